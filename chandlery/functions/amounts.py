@@ -82,6 +82,11 @@ def mean_amount(amount: ColumnOrName) -> Column:
     return F.try_divide(F.coalesce(exact_sum(amount).cast("double"), too_large), F.count(amount))
 
 
+def in_units(amount: ColumnOrName) -> Column:
+    """The amount as a whole number of units of its last place, in which products are exact."""
+    return F.replace(as_column(amount).try_cast("string"), F.lit(".")).cast(_WHOLE)
+
+
 def _fraction(amount: Column) -> Column:
     return F.pmod(amount, F.lit(1))
 
@@ -98,13 +103,12 @@ def _summed_parts(amount: Column) -> tuple[Column, Column]:
 def _join_parts(whole: Column, rest: Column) -> Column:
     """``whole + rest``, added as integers that count units of the last place."""
     units_in_one = F.lit(Decimal(10**_PLACES))
-    rest_units = F.replace(rest.try_cast("string"), F.lit(".")).cast(_WHOLE)
     # The whole part alone may be out of range although the total is not.
     inside = F.greatest(
         F.least(whole, F.lit(Decimal(_LARGEST_WHOLE))), F.lit(Decimal(-_LARGEST_WHOLE))
     )
     units = F.try_add(
         F.try_multiply(inside, units_in_one),
-        F.try_add(F.try_multiply(whole - inside, units_in_one), rest_units),
+        F.try_add(F.try_multiply(whole - inside, units_in_one), in_units(rest)),
     )
     return F.concat(units.cast("string"), F.lit(f"e-{_PLACES}")).try_cast(AMOUNT)

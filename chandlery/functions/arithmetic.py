@@ -35,6 +35,11 @@ def width_bucket(
     return F.width_bucket(value, F.lit(low), F.lit(high), F.lit(buckets)).cast("int")
 
 
+def repeatable_mean(value: ColumnOrName) -> Column:
+    """Aggregate: the mean of doubles below 100,000, the same to the last bit in any row order."""
+    return F.avg(as_column(value).cast("decimal(27,22)")).cast("double")
+
+
 def _null_as_zero(columns: Sequence[ColumnOrName]) -> list[Column]:
     if not isinstance(columns, list | tuple) or not columns:
         raise ValueError("expected a list of at least one column")

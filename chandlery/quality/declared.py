@@ -20,7 +20,7 @@ SPREAD_RULES = {
 }
 
 
-def declared_checks(feeds: Sequence[Feed] = FEEDS) -> list[Check]:
+def declared_checks(feeds: Sequence[Feed] = FEEDS, fact_name: str = "candle_fact") -> list[Check]:
     """For each relation: its required columns, its key and the rules that its rows obey."""
     suite = []
     for feed in feeds:
@@ -30,7 +30,7 @@ def declared_checks(feeds: Sequence[Feed] = FEEDS) -> list[Check]:
         "unify_venue_candles", ("venue", "asset_pair", "candle_start", "close"), CANDLE_KEY, {}
     )
     suite += _expect(
-        "candle_fact",
+        fact_name,
         ("ohlc_key", "venue", "asset_pair", "quote_asset", "candle_start", "close"),
         ("ohlc_key",),
         PRICE_RULES,

@@ -64,6 +64,14 @@ def read_as_one(tables: Mapping[TableName, DataFrame]) -> DataFrame:
     return union_tables(labelled, source_column=None)
 
 
+def shard_inventory(shards: Mapping[TableName, DataFrame]) -> DataFrame:
+    """Per shard of a raw table and symbol: how many rows it holds, and its latest load."""
+    symbols = read_as_one(shards).groupBy(
+        *TableName._fields, F.col("_venue_symbol").alias("venue_symbol")
+    )
+    return symbols.agg(F.count("*").alias("row_count"), F.max("_loaded_at").alias("last_loaded_at"))
+
+
 def stored_column_values(
     spark: SparkSession,
     path: str,
@@ -84,3 +92,8 @@ def stored_column_values(
     return listed.select(
         "value", F.lit(0).cast("long").alias("row_count"), (F.col("index") + 1).alias("position")
     )
+
+
+def _matches(name: str, pattern: str) -> bool:
+    wildcards = re.escape(pattern).replace("%", ".*").replace("_", ".")
+    return re.fullmatch(wildcards, name, re.IGNORECASE) is not None

@@ -50,10 +50,11 @@ class Inputs:
 class InputStreams(Inputs):
     """The same tables as streams that deliver each file once, in batches of bounded size."""
 
-    max_bytes_per_batch: int = 64 * 2**30
+    max_bytes_per_batch: int | None = 64 * 2**30
 
     def table(self, name: str, schema: str) -> DataFrame:
         reader = self.spark.readStream.schema(schema)
-        reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
+        if self.max_bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         # As a glob, the path may match a single file, or nothing until the first load arrives.
         return reader.parquet(table_path(self.folder, "{" + name + "}"), recursiveFileLookup=True)
