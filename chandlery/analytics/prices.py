@@ -45,7 +45,8 @@ def peg_adjusted(settled_candles: DataFrame, coin: str = PEGGED_COIN) -> DataFra
         aggregates.append(figures.alias(name))
     by_quote = (
         settled_candles.where(F.col("asset_pair").endswith(f"-{DOLLAR}") & quote.isin(DOLLAR, coin))
-        .where(F.col("close") > 0)
+        # The join would add the test for null on the rates' side alone, and so scan twice.
+        .where((F.col("close") > 0) & F.isnotnull("candle_start"))
         .withColumn("close", F.col("close").cast("double"))
         .groupBy(*MARKET_CANDLE)
         .agg(*aggregates)

@@ -74,6 +74,22 @@ class Warehouse:
             for feed, tables in found.items()
         }
 
+    def relations(self, pair_map: DataFrame | None = None) -> dict[str, DataFrame]:
+        """The raw tables, the views and the built tables by name, without writing anything.
+
+        All are registered in the session too, which is how a later session gets at the views.
+        """
+        pair_map = pair_map or self.pair_map.read()
+        raw = self.raw_tables()
+        found = {("seeds", self.pair_map.name): pair_map}
+        for feed, rows in raw.items():
+            found["raw", feed.table] = rows
+            found["staging", f"stage_{feed.venue}"] = stage({feed: rows})
+        found["intermediate", "unify_venue_candles"] = attach_pairs(stage(raw), pair_map)
+        stored = [("marts", self.fact), ("marts", self.dislocation), ("snapshots", self.snapshot)]
+        found |= {(layer, table.name): table.read() for layer, table in stored if table.exists()}
+        return {name: self._register(layer, name, rows) for (layer, name), rows in found.items()}
+
     def publish_pair_map(self, pair_map: DataFrame) -> DataFrame:
         """Replace the stored symbol map."""
         self.pair_map.replace(pair_map)

@@ -2,6 +2,7 @@
 
 A feed is a venue, symbol and granularity. Its file holds the body exactly as it was sent, at
 ``<archive>/venue=<venue>/feed=<symbol>@<granularity>.json`` with the three names URL-encoded.
+A name that is too long for a file continues in a subfolder.
 """
 
 import posixpath
@@ -28,8 +29,10 @@ from chandlery.storage.files import Location
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_FILE_FORMAT = "venue=%s/feed=%s@%s.json"
+_FILE_STEM = "venue=%s/feed=%s@%s"
 _FILE_PATTERN = r"/venue=([^/]*)/feed=([^/@]*)@([^/@]*)\.json$"
+_LONGEST_PART = "[^/]{200}"
+_CONTINUED = "/="
 
 
 def archive_payloads(payloads: DataFrame, archive: str) -> int:
@@ -41,7 +44,8 @@ def archive_payloads(payloads: DataFrame, archive: str) -> int:
         SERIES,
         [F.desc("fetched_at"), F.desc("payload_id")],
     )
-    name = F.format_string(_FILE_FORMAT, *map(F.url_encode, SERIES))
+    stem = F.format_string(_FILE_STEM, *map(F.url_encode, SERIES))
+    name = F.concat(F.regexp_replace(stem, _LONGEST_PART, f"$0{_CONTINUED}"), F.lit(".json"))
     saved = newest.select(name.alias("name"), "body").mapInArrow(
         partial(_save_files, quote(root.qualified(), safe="/:@")), "files long"
     )
@@ -54,13 +58,15 @@ def read_archive(spark: SparkSession, archive: str, wanted: DataFrame | None = N
     ``wanted`` lists the feeds to read. It is an error if one of them has no file.
     """
     files = spark.read.format("binaryFile").load(
-        archive, recursiveFileLookup=True, pathGlobFilter="feed=*.json"
+        archive, recursiveFileLookup=True, pathGlobFilter="*.json"
     )
+    path = F.replace("path", F.lit(_CONTINUED))
     names = [
-        F.url_decode(F.regexp_extract("path", _FILE_PATTERN, group)).alias(column)
+        F.url_decode(F.regexp_extract(path, _FILE_PATTERN, group)).alias(column)
         for group, column in enumerate(SERIES, start=1)
     ]
-    documents = files.select(*names, F.col("content").cast("string").alias("body"))
+    body = F.col("content").cast("string").alias("body")
+    documents = files.where(path.rlike(_FILE_PATTERN)).select(*names, body)
     if wanted is None:
         return documents
     absent = wanted.select(*SERIES).join(documents, list(SERIES), "anti").first()
