@@ -76,7 +76,7 @@ def approx_spread_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def dislocation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures per pair and granularity, and overall."""
-    return spreads.summary(fact_view(spark, folder))
+    return spreads.summary(fact_view(spark, folder), dislocation_view(spark, folder))
 
 
 def top_dislocations(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,13 @@
 """Reports on the spreads in the dislocation table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chandlery.functions.arithmetic import width_bucket
-from chandlery.functions.columns import case_of
+from chandlery.functions.columns import ColumnOrName, case_of
 from chandlery.functions.time import add_periods, utc_date
-from chandlery.operators.candles import settled
 from chandlery.operators.dedupe import top_per_group
 from chandlery.operators.dislocation import dislocation
 from chandlery.schema import GRANULARITY_SECONDS, MARKET
@@ -49,20 +48,16 @@ def daily_quantiles(spreads: DataFrame, percents: Sequence[int] = (50, 90, 99))
     )
 
 
-def summary(fact: DataFrame) -> DataFrame:
+def summary(fact: DataFrame, spreads: DataFrame) -> DataFrame:
     """Candles, comparable candles, mean and greatest spread per market; null keys mean overall."""
     candles = fact.groupBy(*MARKET).agg(F.count("*").alias("candles"))
-    spreads = (
-        dislocation(settled(fact))
-        .groupBy(*MARKET)
-        .agg(
-            F.count("*").alias("comparable"),
-            F.count("spread_bps").alias("known"),
-            F.sum("spread_bps").alias("total"),
-            F.max("spread_bps").alias("greatest"),
-        )
+    compared = spreads.groupBy(*MARKET).agg(
+        F.count("*").alias("comparable"),
+        F.count("spread_bps").alias("known"),
+        F.sum("spread_bps").alias("total"),
+        F.max("spread_bps").alias("greatest"),
     )
-    parts = candles.unionByName(spreads, allowMissingColumns=True)
+    parts = candles.unionByName(compared, allowMissingColumns=True)
     figures = [
         F.zeroifnull(F.sum("candles")).alias("candle_count"),
         F.zeroifnull(F.sum("comparable")).alias("comparable_count"),
@@ -79,7 +74,7 @@ def widest(settled_candles: DataFrame, count: int = 5, venues: Sequence[str] = V
     Ties go to the earlier candle, and to the first venue by name.
     """
 
-    def venue_with(extreme) -> Column:
+    def venue_with(extreme: Callable[[ColumnOrName], Column]) -> Column:
         own = {name: extreme(F.when(F.col("venue") == name, F.col("close"))) for name in venues}
         return F.coalesce(*[F.when(own[name] == extreme("close"), name) for name in sorted(venues)])
 

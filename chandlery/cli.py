@@ -9,6 +9,7 @@ import uuid
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +24,19 @@ from chandlery.plans.warehouse import Warehouse
 from chandlery.quality.suite import ERROR, PASS, Outcome, as_report, parse_suite, run_suite
 from chandlery.session import get_session
 from chandlery.sources.archive import archive_payloads, as_payloads, read_archive
-from chandlery.sources.feeds import VENUES
-from chandlery.sources.fetch import TIMEOUT_SECONDS, fetch_payloads
+from chandlery.sources.feeds import FEEDS, Feed, parse_feeds
+from chandlery.sources.fetch import TIMEOUT_SECONDS, fetch_payloads, plan_requests
 from chandlery.sources.inputs import Inputs, InputStreams
 from chandlery.sources.loader import failures, load_payloads
 from chandlery.sources.payloads import http_succeeded
 from chandlery.sources.seed import load_pair_map
-from chandlery.streaming import candles, responses
+from chandlery.streaming.candles import (
+    LiveDislocation,
+    board_table,
+    start_close_board,
+    start_restatement,
+)
+from chandlery.streaming.responses import health_table, start_feed_health, start_landing
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +44,11 @@ _PROBLEMS_SHOWN = 20
 
 
 def fetch(spark: SparkSession, args: Namespace) -> bool:
-    """Fetch a table of requests and store the responses."""
-    stored = fetch_payloads(spark.read.parquet(args.requests), args.inbox, timeout=args.timeout)
+    """Request candles for every mapped symbol and store the responses."""
+    pair_map = _pair_map(Warehouse(spark, args.target), args)
+    feeds = [feed for feed in args.feeds if not args.venue or feed.venue in args.venue]
+    requests = plan_requests(pair_map, args.granularity or ["1h"], feeds)
+    stored = fetch_payloads(requests, args.inbox, timeout=args.timeout)
     return _none(stored.where(~http_succeeded()).drop("body"), "requests failed")
 
 
@@ -51,8 +61,13 @@ def archive(spark: SparkSession, args: Namespace) -> bool:
 
 def load(spark: SparkSession, args: Namespace) -> bool:
     """Append the candles of good responses to the warehouse's raw tables."""
-    target = Warehouse(spark, args.target).raw_folder
-    report = load_payloads(_payloads(spark, args), target, venues=args.venue, load_id=args.load_id)
+    report = load_payloads(
+        _payloads(spark, args),
+        Warehouse(spark, args.target).raw_folder,
+        venues=args.venue,
+        feeds=args.feeds,
+        load_id=args.load_id,
+    )
     return _none(failures(report), "responses failed")
 
 
@@ -137,24 +152,23 @@ def check(spark: SparkSession, args: Namespace) -> bool:
 
 def stream(spark: SparkSession, args: Namespace) -> bool:
     """Keep a table current from the files that arrive in the source folder."""
-    warehouse, streams = Warehouse(spark, args.target), InputStreams(spark, args.source)
+    warehouse = Warehouse(spark, args.target)
+    streams = InputStreams(spark, args.source, args.feeds)
     live = f"{warehouse.root}/live"
-    pace = {"checkpoint": f"{warehouse.root}/checkpoints/{args.job}", "every": args.every}
     if args.job == "landing":
-        query = responses.start_landing(streams.payloads(), warehouse.raw_folder, **pace)
+        start = partial(start_landing, streams.payloads(), warehouse.raw_folder, feeds=args.feeds)
     elif args.job == "health":
-        table = responses.health_table(spark, live)
-        query = responses.start_feed_health(streams.payloads(), table, **pace)
+        table = health_table(spark, live)
+        start = partial(start_feed_health, streams.payloads(), table, feeds=args.feeds)
     else:
         inputs = streams.raw_tables(), _pair_map(warehouse, args)
-        if args.job == "fact":
-            query = candles.start_restatement(
-                *inputs, warehouse.fact, lookback_hours=args.lookback_hours, **pace
-            )
-        elif args.job == "dislocation":
-            query = candles.LiveDislocation(spark, live).start(*inputs, **pace)
-        else:
-            query = candles.start_close_board(*inputs, candles.board_table(spark, live), **pace)
+        restate = partial(start_restatement, lookback_hours=args.lookback_hours)
+        start = {
+            "fact": partial(restate, *inputs, warehouse.fact),
+            "dislocation": partial(LiveDislocation(spark, live).start, *inputs),
+            "closes": partial(start_close_board, *inputs, board_table(spark, live)),
+        }[args.job]
+    query = start(f"{warehouse.root}/checkpoints/{args.job}", every=args.every)
     query.awaitTermination()
     return True
 
@@ -163,14 +177,19 @@ def _moment(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
 
+def _feeds(path: str) -> tuple[Feed, ...]:
+    return parse_feeds(Path(path).read_text(encoding="utf-8"))
+
+
 _OPTIONS = {
+    "--feeds": {"type": _feeds, "default": FEEDS, "help": "a TOML file that defines the venues"},
     "job": {"choices": ["landing", "health", "fact", "dislocation", "closes"]},
     "--target": {"required": True, "help": "the warehouse's folder"},
     "--source": {"required": True, "help": "the folder of input tables"},
     "--raw": {"action": "append", "default": [], "help": "a further folder of raw tables"},
     "--pair-map": {"help": "a folder with the table pair_map, instead of the warehouse's map"},
     "--from-archive": {"action": "store_true", "help": "the source is an archive of JSON files"},
-    "--venue": {"action": "append", "choices": VENUES, "help": "load this venue only; repeatable"},
+    "--venue": {"action": "append", "help": "this venue only; repeatable"},
     "--load-id": {"help": "a name for the load; repeating it under that name lands nothing twice"},
     "--full-refresh": {"action": "store_true", "help": "rebuild the fact from all raw rows"},
     "--lookback-hours": {"type": int, "default": LOOKBACK_HOURS, "help": "the window to restate"},
@@ -178,7 +197,7 @@ _OPTIONS = {
     "--hold-back": {"action": "store_true", "help": "publish nothing that rests on a failed check"},
     "--start": {"required": True, "type": _moment, "help": "ISO date or time, included"},
     "--end": {"required": True, "type": _moment, "help": "ISO date or time, not included"},
-    "--requests": {"required": True, "help": "Parquet with venue, venue_symbol, granularity, url"},
+    "--granularity": {"action": "append", "help": "the candle width, by default 1h; repeatable"},
     "--inbox": {"required": True, "help": "the folder whose table payloads takes the responses"},
     "--timeout": {"type": float, "default": TIMEOUT_SECONDS, "help": "seconds to wait for a venue"},
     "--archive": {"required": True, "help": "the archive's folder"},
@@ -186,11 +205,12 @@ _OPTIONS = {
     "--suite": {"required": True, "help": "a TOML file of checks"},
     "--every": {"help": "keep running at an interval such as '1 minute'; else stop when caught up"},
 }
-_ON_WAREHOUSE = ("--target", "--raw", "--pair-map")
+_WITH_MAP = ("--target", "--feeds", "--pair-map")
+_ON_WAREHOUSE = (*_WITH_MAP, "--raw")
 _COMMANDS: dict[Callable[[SparkSession, Namespace], bool], tuple[str, ...]] = {
-    fetch: ("--requests", "--inbox", "--timeout"),
+    fetch: (*_WITH_MAP, "--inbox", "--venue", "--granularity", "--timeout"),
     archive: ("--source", "--archive"),
-    load: ("--source", "--target", "--from-archive", "--venue", "--load-id"),
+    load: ("--source", "--target", "--feeds", "--from-archive", "--venue", "--load-id"),
     seed: ("--csv", "--target"),
     build: (*_ON_WAREHOUSE, "--full-refresh", "--lookback-hours", "--hold-back"),
     fact: (*_ON_WAREHOUSE, "--full-refresh", "--lookback-hours", "--per-series"),
@@ -199,7 +219,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], bool], tuple[str, ...]] = {
     snapshot: ("--source", "--target"),
     audit: (*_ON_WAREHOUSE, "--lookback-hours"),
     check: (*_ON_WAREHOUSE, "--suite"),
-    stream: ("job", "--source", "--target", "--pair-map", "--lookback-hours", "--every"),
+    stream: ("job", *_WITH_MAP, "--source", "--lookback-hours", "--every"),
 }
 
 
@@ -219,7 +239,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _open(spark: SparkSession, args: Namespace) -> tuple[Warehouse, DataFrame]:
-    warehouse = Warehouse(spark, args.target, args.raw)
+    warehouse = Warehouse(spark, args.target, args.raw, args.feeds)
     return warehouse, _pair_map(warehouse, args)
 
 

@@ -23,8 +23,8 @@ _SAFE_TO_SUM = 10**10
 
 _PLAIN_NUMBER = r"\A[0-9]{1,19}+(?:\.[0-9]*+)?+\z"
 _ANY_NUMBER = r"\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
-_ZERO_WITH_EXPONENT = r"\A[^1-9eE]*+[eE]"
-_NEGATIVE_EXPONENT = r"[eE]-([0-9]++)"
+# Zero with any exponent, or an exponent of -100,000 or less that no digits before it make up for.
+_VANISHING = r"\A(?:[^1-9eE]*+[eE]|[^.eE]{0,99000}+(?:\.[0-9]*+)?+[eE]-0*+[0-9]{6})"
 
 
 def is_amount(text: ColumnOrName) -> Column:
@@ -40,10 +40,8 @@ def to_amount(text: ColumnOrName) -> Column:
     """The amount in text that passes ``is_amount``. Extra places round half away from zero."""
     text = as_column(text)
     # The cast refuses '0e50' and would try to write out '1e-999999999'. Both are zero.
-    shift = F.regexp_extract(text, _NEGATIVE_EXPONENT, 1).try_cast("double")
-    vanishes = text.rlike(_ZERO_WITH_EXPONENT) | (shift > F.length(text) + _PLACES)
     has_exponent = text.contains("e") | text.contains("E")
-    return F.when(has_exponent & vanishes, "0").otherwise(text).try_cast(AMOUNT)
+    return F.when(has_exponent & text.rlike(_VANISHING), "0").otherwise(text).try_cast(AMOUNT)
 
 
 def exact_total(added: Sequence[ColumnOrName], subtracted: Sequence[ColumnOrName] = ()) -> Column:

@@ -46,8 +46,8 @@ def newest_copies(copies: DataFrame) -> DataFrame:
 
     It is a single aggregation, so it takes raw copies, staged candles or a stream alike.
     """
-    newest = F.max(F.struct("candle_start", *COPY_ORDER)).alias("newest")
-    return copies.groupBy(*SERIES).agg(newest).select(*SERIES, "newest.*")
+    packed = copies.select(*SERIES, F.struct("candle_start", *COPY_ORDER).alias("copy"))
+    return packed.groupBy(*SERIES).agg(F.max("copy").alias("copy")).select(*SERIES, "copy.*")
 
 
 def close_board(newest: DataFrame, pair_map: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Each pass is an aggregation and a join whose result is written to shared scratch
 stay short and a lost executor costs only the pass in progress.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.operators.joins import join_lookup
@@ -22,9 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.union(links.select("other", "node"))
     renamings = []
     while True:
-        edges = edges.where(F.col("node") != F.col("other")).distinct()
-        edges, remaining = _finish_pass(edges, F.lit(True))
-        if not remaining:
+        edges = materialize(edges.where(F.col("node") != F.col("other")).distinct(), "edges")
+        if edges.isEmpty():
             break
         own, neighbour = (_shuffled(name, seed=len(renamings)) for name in ("node", "other"))
         leader = F.min(F.least(own, neighbour))["name"]
@@ -53,10 +52,10 @@ def shortest_routes(edges: DataFrame, goal: str) -> DataFrame:
         target.alias("via"),
         _leg(target, F.lit(1).cast("long"), factor).alias("leg"),
         F.when(target == goal, _route(F.lit(1).cast("long"), target, factor)).alias("route"),
+        (target == goal).alias("changed"),
     )
-    legs, changed = _finish_pass(legs, F.isnotnull("route"))
     leg, way_on, best = F.col("leg"), F.col("way_on"), F.col("best")
-    while changed:
+    while not legs.where("changed").isEmpty():
         ahead = legs.groupBy(F.col("node").alias("end")).agg(
             F.when(F.count("*") == 1, F.min("leg")).alias("way_on"), F.min("route").alias("best")
         )
@@ -75,18 +74,11 @@ def shortest_routes(edges: DataFrame, goal: str) -> DataFrame:
             route.alias("route"),
             (~route.eqNullSafe(F.col("route"))).alias("changed"),
         )
-        legs, changed = _finish_pass(legs, F.col("changed"))
+        legs = materialize(legs, "legs")
     routes = legs.where(F.isnotnull("route")).groupBy("node").agg(F.min("route").alias("best"))
     return routes.select("node", "best.*")
 
 
-def _finish_pass(rows: DataFrame, counted: Column) -> tuple[DataFrame, int]:
-    """Write a pass out, and count on the way the rows that meet a condition."""
-    seen = Observation()
-    written = materialize(rows.observe(seen, F.count_if(counted).alias("rows")), "pass")
-    return written, seen.get["rows"]
-
-
 def _shuffled(name: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), name).alias("place"), F.col(name).alias("name"))
 

@@ -4,17 +4,17 @@ A plain window sorts each group in a single task, and one series may be a third
 """
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chandlery.functions.columns import ColumnOrName
-from chandlery.operators.joins import join_lookup
 from chandlery.storage.scratch import materialize
 
-# Spans of these many steps, nested in each other. Even 64-bit positions scattered at random leave
-# no window with more than about half a million rows.
-_SPAN_WIDTHS = (2**12, 2**30, 2**47)
+# Spans of these widths, nested in each other. However 64-bit positions are spread, no window
+# then holds the rims of more than 65,536 stretches.
+_SPAN_WIDTHS = (2**16, 2**32, 2**48)
 
 # monotonically_increasing_id counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
@@ -60,17 +60,13 @@ def look_back(
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """The rows numbered from 1 through the whole table, after one parallel sort."""
-    in_order = materialize(
-        rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "sorted"
-    ).withColumn("_part", F.shiftright("_id", _ROW_BITS))
-    # This window sees one row per partition of the sort.
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        in_order.groupBy("_part")
-        .count()
-        .select("_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
-    )
-    number = F.col("_offset") + F.col("_id") % 2**_ROW_BITS + 1
-    numbered = join_lookup(in_order, offsets, ["_part"]).withColumn(name, number)
-    return numbered.drop("_id", "_part", "_offset")
+    """The rows numbered from 1 through the whole table, after one parallel sort.
+
+    Only the sizes of the sorted partitions are collected.
+    """
+    in_order = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+    in_order = materialize(in_order, "sorted")
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(in_order.groupBy(partition).count().collect())
+    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    return in_order.withColumn(name, F.lit([*offsets])[partition] + F.col(name) % 2**_ROW_BITS + 1)

@@ -58,14 +58,17 @@ def tally_rows(**tables: DataFrame) -> DataFrame:
     Null equals null. One pre-aggregated shuffle answers what a set difference in each direction
     would.
     """
-    columns = [quoted(name) for name in next(iter(tables.values())).columns]
+    names = next(iter(tables.values())).columns
+    columns = [quoted(name) for name in names]
     tagged = stack(
         table.select(*columns, F.lit(number).alias("_table"))
         for number, table in enumerate(tables.values())
     )
-    return tagged.groupBy(*columns).agg(
-        *[F.count_if(F.col("_table") == number).alias(name) for number, name in enumerate(tables)]
-    )
+    counts = [F.count_if(F.col("_table") == n).alias(name) for n, name in enumerate(tables)]
+    if not names:
+        return tagged.agg(*counts)
+    packed = tagged.groupBy(F.struct(*columns).alias("_row")).agg(*counts)
+    return packed.select("_row.*", *tables)
 
 
 def symmetric_difference(left: DataFrame, right: DataFrame, *, repeats: bool = False) -> DataFrame:

@@ -12,7 +12,7 @@ from chandlery.functions.columns import case_of
 from chandlery.functions.time import utc_literal
 from chandlery.operators.dedupe import deduplicate
 from chandlery.operators.sets import stack
-from chandlery.schema import AMOUNTS, CANDLE_KEY, COPY_ORDER, LOAD, STAGED_COLUMNS
+from chandlery.schema import AMOUNTS, CANDLE_SORT_KEY, COPY_ORDER, LOAD, STAGED_COLUMNS
 from chandlery.sources.feeds import Feed, RawTables
 
 
@@ -28,7 +28,10 @@ def readable_copies(raw: RawTables) -> DataFrame:
 
 def latest_copies(copies: DataFrame) -> DataFrame:
     """One row per candle: the copy that was loaded last."""
-    return deduplicate(copies, CANDLE_KEY, [F.desc_nulls_last(name) for name in COPY_ORDER])
+    # In a struct, the decimals pass through the sorts as bytes instead of being decoded in each.
+    packed = copies.withColumn("_copy", F.struct(*COPY_ORDER)).drop(*COPY_ORDER)
+    latest = deduplicate(packed, CANDLE_SORT_KEY, [F.desc("_copy")])
+    return latest.select("*", "_copy.*").select(*copies.columns)
 
 
 def rejected_rows(raw: RawTables) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions.time import utc_literal, utc_now
+from chandlery.operators.candles import settled
 from chandlery.operators.sets import stack
 from chandlery.plans.fact import LOOKBACK_HOURS
 from chandlery.plans.warehouse import Warehouse
@@ -99,7 +100,8 @@ def refresh_cycle(
     the same ``load_id`` it leaves the raw tables the same as well.
     """
     report = load_payloads(payloads, warehouse.raw_folder, feeds=warehouse.feeds, load_id=load_id)
-    warehouse.publish_dislocation(warehouse.publish_fact(pair_map, lookback_hours=lookback_hours))
+    warehouse.publish_fact(pair_map, lookback_hours=lookback_hours)
+    warehouse.publish_dislocation()
     return report
 
 
@@ -113,6 +115,9 @@ def _steps(
         # The same rows as the view's, but from the raw tables, where a lookback can skip files.
         return warehouse.publish_fact(stored_map, **fact_settings)
 
+    def spreads(stored_fact: DataFrame) -> DataFrame:
+        return warehouse.publish_dislocation(settled(stored_fact))
+
     def snapshot(stored_map: DataFrame) -> DataFrame:
         return warehouse.publish_snapshot(stored_map.withColumn("saved_at", utc_literal(as_of)))
 
@@ -126,7 +131,7 @@ def _steps(
         *staging,
         _Step("intermediate", "unify_venue_candles", ("pair_map", *staged), unified),
         _Step("marts", "candle_fact", ("pair_map", "unify_venue_candles"), fact),
-        _Step("marts", "venue_dislocation", ("candle_fact",), warehouse.publish_dislocation),
+        _Step("marts", "venue_dislocation", ("candle_fact",), spreads),
         _Step("snapshots", "pair_map_snapshot", ("pair_map",), snapshot),
     ]
 

@@ -49,10 +49,11 @@ def refresh_fact(
         table.overwrite(candle_fact(stage(raw), pair_map))
         return
     if per_series:
-        copies = _within_own_lookback(readable_copies(raw), table.read_or_empty(), lookback_hours)
+        batch = _changes_per_series(table.read_or_empty(), raw, pair_map, lookback_hours)
     else:
-        copies = readable_copies(starting_within(raw, window_start(table, lookback_hours)))
-    table.upsert(candle_fact(latest_copies(copies), pair_map), CANDLE_KEY)
+        recent = starting_within(raw, window_start(table, lookback_hours))
+        batch = candle_fact(stage(recent), pair_map)
+    table.upsert(batch, CANDLE_KEY)
 
 
 def window_start(table: StoredTable, lookback_hours: int) -> datetime:
@@ -110,8 +111,21 @@ def drift(stored: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def _within_own_lookback(copies: DataFrame, stored: DataFrame, lookback_hours: int) -> DataFrame:
+def _changes_per_series(
+    stored: DataFrame, raw: RawTables, pair_map: DataFrame, lookback_hours: int
+) -> DataFrame:
+    """The new and changed fact rows within the lookback of their own series.
+
+    Unchanged rows are left out. Otherwise every series that ever stopped would have the day of
+    its last candle rewritten in every run.
+    """
     earliest = add_periods("hour", -lookback_hours, "candle_start").alias("_earliest")
     windows = newest_starts(stored).select(*SERIES, earliest)
     inside = F.isnull("_earliest") | (F.col("candle_start") >= F.col("_earliest"))
-    return join_lookup(copies, windows, SERIES, "left").where(inside).drop("_earliest")
+
+    def recent(candles: DataFrame) -> DataFrame:
+        return join_lookup(candles, windows, SERIES, "left").where(inside).drop("_earliest")
+
+    candidates = candle_fact(latest_copies(recent(readable_copies(raw))), pair_map)
+    unchanged = F.struct(*stored.columns) == F.col("_stored")
+    return candidates.join(recent(stored).select(F.struct("*").alias("_stored")), unchanged, "anti")

@@ -11,7 +11,7 @@ from chandlery.plans.audit import audit_fact
 from chandlery.plans.build import build_warehouse, refresh_cycle
 from chandlery.plans.fact import backfill_fact, drift, fact_table, refresh_fact
 from chandlery.plans.pair_history import snapshot_pair_map
-from chandlery.plans.views import fact_view, staged_view
+from chandlery.plans.views import fact_view, settled_view, staged_view
 from chandlery.plans.warehouse import Warehouse
 from chandlery.schema import PAIR_COLUMNS, SYMBOL
 from chandlery.sources.feeds import BRAMBLE, CINDER, KESTREL
@@ -75,7 +75,7 @@ def backfill_fact_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def venue_dislocation(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store how far apart the venues closed on each settled candle."""
-    return Warehouse.in_scratch(spark, folder).publish_dislocation(fact_view(spark, folder))
+    return Warehouse.in_scratch(spark, folder).publish_dislocation(settled_view(spark, folder))
 
 
 def pair_map_history(spark: SparkSession, folder: str) -> DataFrame:

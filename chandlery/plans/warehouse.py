@@ -18,7 +18,6 @@ from chandlery.plans.pair_history import snapshot_pair_map
 from chandlery.schema import DISLOCATION_SCHEMA, PAIR_HISTORY_SCHEMA, PAIR_MAP_SCHEMA
 from chandlery.sources.feeds import FEEDS, Feed, RawTables
 from chandlery.sources.inputs import Inputs
-from chandlery.storage.files import Location
 from chandlery.storage.scratch import scratch_path
 from chandlery.storage.table import StoredTable, small_table, table_path
 
@@ -59,20 +58,19 @@ class Warehouse:
         """An empty warehouse on shared scratch space, which lasts until this process ends."""
         return cls(spark, scratch_path(spark, "warehouse"), sources)
 
+    def raw_table(self, feed: Feed) -> DataFrame:
+        """All landed rows of a venue; none if it has landed nothing yet."""
+        folders = [Inputs(self.spark, folder) for folder in (*self.sources, self.raw_folder)]
+        parts = [folder.raw(feed) for folder in folders if folder.has(feed.table)]
+        return stack(parts) if parts else small_table(self.spark, [], feed.raw_schema)
+
     def raw_tables(self) -> RawTables:
-        """All landed rows of each venue. A venue that has landed nothing yet has no rows."""
-        found = {feed: [] for feed in self.feeds}
-        for folder in (*self.sources, self.raw_folder):
-            landed = [feed for feed in self.feeds if self._has_table(folder, feed)]
-            # A mistyped folder must not pass for an empty one, or a rebuild would empty the marts.
-            if not landed and (folder in self.sources or not self.sources):
+        """All landed rows of each venue."""
+        # A mistyped folder must not pass for an empty one, or a rebuild would empty the marts.
+        for folder in self.sources or [self.raw_folder]:
+            if not any(Inputs(self.spark, folder).has(feed.table) for feed in self.feeds):
                 raise FileNotFoundError(f"there are no raw tables in {folder}")
-            for feed in landed:
-                found[feed].append(Inputs(self.spark, folder).raw(feed))
-        return {
-            feed: stack(tables) if tables else small_table(self.spark, [], feed.raw_schema)
-            for feed, tables in found.items()
-        }
+        return {feed: self.raw_table(feed) for feed in self.feeds}
 
     def relations(self, pair_map: DataFrame | None = None) -> dict[str, DataFrame]:
         """The raw tables, the views and the built tables by name, without writing anything.
@@ -97,7 +95,7 @@ class Warehouse:
 
     def publish_staging(self, feed: Feed) -> DataFrame:
         """Publish a venue's staging view, and report the raw rows that it leaves out."""
-        raw = {feed: self.raw_tables()[feed]}
+        raw = {feed: self.raw_table(feed)}
         self.report_rows(f"{feed.venue}_rejects", rejected_rows(raw))
         return self._register("staging", f"stage_{feed.venue}", stage(raw))
 
@@ -124,9 +122,9 @@ class Warehouse:
         )
         return self._register("marts", self.fact.name, self.fact.read())
 
-    def publish_dislocation(self, fact: DataFrame) -> DataFrame:
-        """Replace the dislocation table by that of a fact."""
-        self.dislocation.overwrite(dislocation(settled(fact)))
+    def publish_dislocation(self, settled_candles: DataFrame | None = None) -> DataFrame:
+        """Replace the dislocation table. The candles are the stored fact's, unless given."""
+        self.dislocation.overwrite(dislocation(settled_candles or settled(self.fact.read())))
         return self._register("marts", self.dislocation.name, self.dislocation.read())
 
     def publish_snapshot(self, editions: DataFrame) -> DataFrame:
@@ -146,9 +144,6 @@ class Warehouse:
             path = table_path(self.reports_folder, name)
             log.warning("%d rows could not be used; they are listed in %s", count, path)
 
-    def _has_table(self, folder: str, feed: Feed) -> bool:
-        return Location(self.spark, table_path(folder, feed.table)).exists()
-
     def _register(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         rows.createOrReplaceTempView(f"{layer}__{name}")
         return self.spark.table(f"{layer}__{name}")

@@ -103,8 +103,9 @@ def check_not_null_proportion(spark: SparkSession, folder: str) -> DataFrame:
 def check_sequential_values(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly candles that do not start exactly one hour after the one before."""
     candles = hourly(fact_view(spark, folder))
-    gaps = sequences.sequential_values(candles, "candle_start", period="hour", group_by=SYMBOL)
-    return gaps.withColumnRenamed("previous_candle_start", "previous_start").drop("row_count")
+    gaps = sequences.sequential_values(candles, "candle_start", period="hour", group_by=SERIES)
+    previous = F.col("previous_candle_start").alias("previous_start")
+    return gaps.select(*SYMBOL, "candle_start", previous)
 
 
 def check_sequential_ids(spark: SparkSession, folder: str) -> DataFrame:

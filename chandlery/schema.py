@@ -6,6 +6,8 @@ AMOUNTS = ("open", "high", "low", "close", "volume")
 SYMBOL = ("venue", "venue_symbol")
 SERIES = (*SYMBOL, "granularity")
 CANDLE_KEY = (*SERIES, "candle_start")
+# The same key with its most telling columns first, which is how Spark sorts it fastest.
+CANDLE_SORT_KEY = ("venue_symbol", "candle_start", "granularity", "venue")
 
 PAIR_COLUMNS = ("asset_pair", "base_asset", "quote_asset")
 PAIR_MAP_COLUMNS = (*SYMBOL, *PAIR_COLUMNS)

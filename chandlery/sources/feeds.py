@@ -1,7 +1,8 @@
 """What each venue sends. Supporting another venue means adding a ``Feed``, not another model."""
 
+import tomllib
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from chandlery.functions.columns import evaluate_once
 from chandlery.functions.json_text import parse_document
 from chandlery.functions.time import EPOCH, as_utc, from_epoch_millis, from_epoch_seconds
-from chandlery.schema import AMOUNT
+from chandlery.schema import AMOUNT, AMOUNTS
 
 CANDLE_ARRAYS = "array<array<string>>"
 
@@ -29,7 +30,7 @@ class EpochUnit:
 
     period: str
     length: timedelta
-    to_utc: Callable[[str], Column]
+    to_utc: Callable[[Column], Column]
 
 
 SECONDS = EpochUnit("second", timedelta(seconds=1), from_epoch_seconds)
@@ -59,7 +60,8 @@ class Feed:
 
     ``fields`` names and types the positions of a candle, and must include ``epoch_field`` and
     the five amounts. ``extract`` finds the candles in a JSON body, as arrays of text, and gives
-    null if the body has another shape.
+    null if the body has another shape. ``url`` is the address of a request, in which
+    ``{symbol}``, ``{granularity}`` and its width in ``{seconds}`` or ``{minutes}`` are filled in.
     """
 
     venue: str
@@ -67,6 +69,16 @@ class Feed:
     epoch_field: str
     epoch_unit: EpochUnit
     extract: Callable[[Column], Column] = bare_candles
+    url: str | None = None
+
+    def __post_init__(self) -> None:
+        if not self.venue.isidentifier():
+            raise ValueError(f"the venue {self.venue!r} cannot be part of a table's name")
+        kinds = dict(self.fields)
+        if kinds.get(self.epoch_field) != "bigint":
+            raise ValueError(f"{self.venue} needs its epoch {self.epoch_field} as a bigint field")
+        if unfit := [name for name in AMOUNTS if kinds.get(name) not in ("string", AMOUNT)]:
+            raise ValueError(f"{self.venue} needs {', '.join(unfit)} as string or {AMOUNT}")
 
     @property
     def table(self) -> str:
@@ -78,6 +90,11 @@ class Feed:
         """The raw table's columns: the venue's own, then the provenance."""
         return ", ".join(f"`{name}` {kind}" for name, kind, *_ in (*self.fields, *PROVENANCE))
 
+    @property
+    def last_epoch(self) -> int:
+        """The last epoch of the year 9999."""
+        return (datetime.max - EPOCH) // self.epoch_unit.length
+
     def is_text(self, field: str) -> bool:
         """Whether the field is landed as text."""
         return dict(self.fields)[field] == "string"
@@ -85,12 +102,17 @@ class Feed:
     def has_start(self) -> Column:
         """Whether a raw row's epoch lies in the years 1970 to 9999."""
         epoch = F.col(self.epoch_field)
-        latest = (datetime.max - EPOCH) // self.epoch_unit.length
-        return epoch.isNotNull() & epoch.between(0, latest)
+        return epoch.isNotNull() & epoch.between(0, self.last_epoch)
 
     def start(self) -> Column:
-        """The UTC start of a raw row that passes ``has_start``."""
-        return self.epoch_unit.to_utc(self.epoch_field)
+        """The UTC start of a raw row that passes ``has_start``.
+
+        Clamping the epoch keeps other rows from overflowing, wherever Spark moves this expression.
+        It also shows that a start is never null, so that joins add no filter of their own and all
+        branches of a plan can share one scan.
+        """
+        clamped = F.greatest(F.least(self.epoch_field, F.lit(self.last_epoch)), F.lit(0))
+        return self.epoch_unit.to_utc(clamped)
 
     def first_epoch_from(self, moment: datetime) -> int:
         """The least epoch that is not before the moment."""
@@ -118,6 +140,7 @@ BRAMBLE = Feed(
     ),
     epoch_field="open_time",
     epoch_unit=MILLISECONDS,
+    url="https://feed.bramble.example/rest/bars?symbol={symbol}&width={granularity}&limit=500",
 )
 CINDER = Feed(
     venue="cinder",
@@ -131,6 +154,7 @@ CINDER = Feed(
     ),
     epoch_field="time",
     epoch_unit=SECONDS,
+    url="https://feed.cinder.example/markets/{symbol}/history?width={granularity}",
 )
 KESTREL = Feed(
     venue="kestrel",
@@ -147,6 +171,26 @@ KESTREL = Feed(
     epoch_field="time",
     epoch_unit=SECONDS,
     extract=enveloped_candles,
+    url="https://feed.kestrel.example/open/2/Bars?width={granularity}&symbol={symbol}",
 )
 FEEDS = (BRAMBLE, CINDER, KESTREL)
 VENUES = tuple(feed.venue for feed in FEEDS)
+
+
+def parse_feeds(toml_text: str) -> tuple[Feed, ...]:
+    """The feeds in a TOML document of ``[[feed]]`` tables.
+
+    Each is ``like`` one of the built-in venues, except for the fields of ``Feed`` that it states.
+    ``fields`` is a table of names and types, and ``epoch_unit`` is 'second' or 'millisecond'.
+    """
+    models = dict(zip(VENUES, FEEDS))
+    units = {unit.period: unit for unit in (SECONDS, MILLISECONDS)}
+    feeds = []
+    for entry in tomllib.loads(toml_text)["feed"]:
+        model = models.get(entry.pop("like", None))
+        if model is None:
+            raise ValueError(f"each feed must be like one of {', '.join(VENUES)}")
+        entry["fields"] = tuple(dict(entry.get("fields", model.fields)).items())
+        entry["epoch_unit"] = units[entry.get("epoch_unit", model.epoch_unit.period)]
+        feeds.append(replace(model, **entry))
+    return tuple(feeds)

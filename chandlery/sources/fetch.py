@@ -5,7 +5,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
@@ -17,7 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery import __version__
-from chandlery.schema import PAYLOAD_SCHEMA, SERIES
+from chandlery.functions.columns import case_of
+from chandlery.operators.ordering import number_rows
+from chandlery.schema import GRANULARITY_SECONDS, PAYLOAD_SCHEMA, SERIES
+from chandlery.sources.feeds import FEEDS, Feed
+from chandlery.sources.inputs import Inputs
 from chandlery.storage.table import table_path
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
@@ -30,6 +34,7 @@ Transport = Callable[[Mapping[str, Any], float], tuple[int, str | None]]
 
 _RESPONSES_HELD = 256
 _RESPONSE_FIELDS = (
+    ("payload_id", "bigint", pa.int64()),
     ("venue", "string", pa.string()),
     ("venue_symbol", "string", pa.string()),
     ("granularity", "string", pa.string()),
@@ -41,6 +46,29 @@ _RESPONSE_FIELDS = (
 )
 
 
+def plan_requests(
+    symbols: DataFrame, granularities: Sequence[str], feeds: Sequence[Feed] = FEEDS
+) -> DataFrame:
+    """One request per granularity and row of ``symbols``, such as the map, whose venue has a feed."""
+    seconds = case_of("granularity", GRANULARITY_SECONDS)
+    fillings = {
+        "{symbol}": F.url_encode("venue_symbol"),
+        "{granularity}": F.url_encode("granularity"),
+        "{seconds}": seconds,
+        "{minutes}": F.when(seconds % 60 == 0, F.floor(seconds / 60)),
+    }
+    url = case_of("venue", {feed.venue: feed.url for feed in feeds}).cast("string")
+    for placeholder, filling in fillings.items():
+        # A placeholder without a value stays, so that the venue refuses the request.
+        text = F.coalesce(filling.cast("string"), F.lit(placeholder))
+        url = F.replace(url, F.lit(placeholder), text)
+    return (
+        symbols.where(F.col("venue").isin([feed.venue for feed in feeds]))
+        .withColumn("granularity", F.explode(F.lit(list(granularities))))
+        .select(*SERIES, url.alias("url"))
+    )
+
+
 def http_get(request: Mapping[str, Any], timeout: float) -> tuple[int, str]:
     """GET the request's ``url``. An error status is a response like any other."""
     url = request["url"]
@@ -68,25 +96,25 @@ def fetch_payloads(
 
     ``requests`` has ``venue``, ``venue_symbol``, ``granularity`` and ``url``. A request that
     fails is stored with its ``error`` and stops nothing. At most ``tasks * connections_per_task``
-    are in flight. The responses share a new ``batch_id``, within which ``payload_id`` is unique.
-
-    They are returned from storage, so using them never calls a venue again.
+    are in flight. The responses share a new ``batch_id``, and their ``payload_id`` continues the
+    table's numbering. They are returned from storage, so using them never calls a venue again.
     """
     spark = requests.sparkSession
-    batch_id = str(uuid.uuid4())
+    inbox, batch_id = Inputs(spark, target), str(uuid.uuid4())
+    last_id = inbox.payloads().agg(F.max("payload_id")).first()[0] if inbox.has("payloads") else 0
+    numbered = number_rows(requests, SERIES, "payload_id")
     fetch_all = partial(_fetch_all, partial(_fetch, transport, timeout), connections_per_task)
-    responses = requests.repartition(tasks or spark.sparkContext.defaultParallelism).mapInArrow(
+    responses = numbered.repartition(tasks or spark.sparkContext.defaultParallelism).mapInArrow(
         fetch_all, ", ".join(f"{name} {kind}" for name, kind, _ in _RESPONSE_FIELDS)
     )
+    stamps = {"payload_id": F.col("payload_id") + (last_id or 0), "batch_id": F.lit(batch_id)}
     folder = f"{table_path(target, 'payloads')}/fetch=id-{batch_id}"
-    responses.select(
-        F.monotonically_increasing_id().alias("payload_id"), F.lit(batch_id).alias("batch_id"), "*"
-    ).write.parquet(folder)
+    responses.withColumns(stamps).write.parquet(folder)
     return spark.read.schema(f"{PAYLOAD_SCHEMA}, error string").parquet(folder)
 
 
 def _fetch(transport: Transport, timeout: float, request: Mapping[str, Any]) -> dict[str, Any]:
-    response = {name: request[name] for name in (*SERIES, "url")}
+    response = {name: request[name] for name in ("payload_id", *SERIES, "url")}
     try:
         response["http_status"], response["body"] = transport(request, timeout)
     except Exception as failure:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.schema import EDITION_SCHEMA, PAIR_MAP_SCHEMA, PAYLOAD_SCHEMA, ROUTE_SCHEMA
 from chandlery.sources.feeds import FEEDS, Feed, RawTables
+from chandlery.storage.files import Location
 from chandlery.storage.table import table_path
 
 
@@ -17,7 +18,12 @@ class Inputs:
     folder: str
     feeds: tuple[Feed, ...] = FEEDS
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds the table."""
+        return Location(self.spark, table_path(self.folder, name)).exists()
+
     def table(self, name: str, schema: str) -> DataFrame:
+        """Any table of the folder."""
         reader = self.spark.read.schema(schema)
         return reader.parquet(table_path(self.folder, name), recursiveFileLookup=True)
 

@@ -7,6 +7,7 @@ Each load adds one folder to each table, named by the load's id, and writes its
 Repeating a load under the same id therefore completes it, and never lands a row twice.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -23,6 +24,8 @@ from chandlery.storage.files import Location
 from chandlery.storage.scratch import cached
 from chandlery.storage.table import table_path
 
+log = logging.getLogger(__name__)
+
 REPORT_TABLE = "load_report"
 REPORT_SCHEMA = (
     "payload_id bigint, batch_id string, venue string, venue_symbol string, granularity string, "
@@ -58,6 +61,9 @@ def load_payloads(
 
     if not Location(spark, f"{folder_in(REPORT_TABLE)}/_SUCCESS").exists():
         with cached(judge_payloads(payloads.drop("url"), feeds)) as judged:
+            # Counting fills the cache, so that the writes below do not each parse the bodies.
+            if failed := failures(judged).count():
+                log.warning("%d responses failed; see %s", failed, folder_in(REPORT_TABLE))
 
             def land(feed: Feed) -> None:
                 raw_rows(judged, feed).write.parquet(folder_in(feed.table), "overwrite")

@@ -32,8 +32,11 @@ def find_candles(feeds: Sequence[Feed] = FEEDS) -> Column:
 
     Null if the body does not have the shape of its ``venue``, or if that venue is unknown.
     """
-    body = quote_numbers("body")
-    candles = case_of("venue", {feed.venue: feed.extract(body) for feed in feeds})
+
+    def extract(body: Column) -> Column:
+        return case_of("venue", {feed.venue: feed.extract(body) for feed in feeds})
+
+    candles = evaluate_once(quote_numbers("body"), extract)
     return evaluate_once(candles, lambda found: F.when(~F.exists(found, F.isnull), found))
 
 

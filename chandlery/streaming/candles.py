@@ -115,6 +115,9 @@ def start_close_board(
     """Keep every series' newest close on a board. The state is one row per series."""
 
     def publish(changed: DataFrame, _number: int) -> None:
-        board.upsert(close_board(changed, pair_map), SERIES)
+        with cached(changed):
+            # State is saved as a batch is read, and a join may skip reading one of its sides.
+            if changed.count():
+                board.upsert(close_board(changed, pair_map), SERIES)
 
     return start_batches(newest_copies(readable_copies(raw)), publish, checkpoint, every)

@@ -88,7 +88,8 @@ def test_ties_among_the_widest_go_to_the_earlier_candle_and_first_venue(spark):
 
 
 def test_the_summary_of_nothing_still_has_its_overall_row(spark):
-    assert_rows(spreads.summary(fact(spark, [])), [(None, None, 0, 0, None, None)])
+    found = spreads.summary(fact(spark, []), table(spark, DISLOCATION_SCHEMA, []))
+    assert_rows(found, [(None, None, 0, 0, None, None)])
 
 
 def test_a_slipping_peg_is_not_a_spread(spark):

@@ -126,10 +126,14 @@ def test_editions_are_merged_into_the_snapshot(spark, warehouse, folder):
     assert_rows(warehouse.snapshot.read().select("valid_to"), [(hour(2),), (None,)])
 
 
-def test_a_request_that_cannot_be_made_fails_the_fetch(spark, folder):
-    schema = "venue string, venue_symbol string, granularity string, url string"
-    table(spark, schema, [("cinder", "AB", "1h", "no scheme")]).write.parquet(f"{folder}/requests")
-    assert main(["fetch", "--requests", f"{folder}/requests", "--inbox", folder]) == 1
+def test_venues_can_be_defined_in_a_file(spark, warehouse, tmp_path):
+    feeds, inbox = tmp_path / "feeds.toml", str(tmp_path)
+    feeds.write_text('feed = [{ venue = "cinder", like = "cinder", url = "no-scheme/{symbol}" }]')
+    assert run(warehouse, "fetch", "--feeds", str(feeds), "--inbox", inbox) == 1
+    fetched = spark.read.parquet(table_path(inbox, "payloads")).select("error")
+    assert_rows(fetched, [("ValueError: not an HTTP URL: 'no-scheme/AB'",)])
+    assert run(warehouse, "fact", "--feeds", str(feeds)) == 0
+    assert_rows(warehouse.fact.read().select("venue"), [("cinder",)] * 3)
 
 
 def test_a_mistyped_raw_folder_does_not_empty_the_fact(warehouse, folder):

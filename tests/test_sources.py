@@ -13,7 +13,8 @@ from chandlery.plans.warehouse import Warehouse
 from chandlery.schema import SERIES
 from chandlery.sources import discovery
 from chandlery.sources.archive import archive_payloads, as_payloads, read_archive
-from chandlery.sources.fetch import fetch_payloads, http_get
+from chandlery.sources.feeds import KESTREL, MILLISECONDS, parse_feeds
+from chandlery.sources.fetch import fetch_payloads, http_get, plan_requests
 from chandlery.sources.inputs import Inputs
 from chandlery.sources.loader import load_payloads
 from chandlery.sources.seed import load_pair_map
@@ -37,9 +38,42 @@ def test_a_failed_request_is_stored_and_stops_nothing(spark, folder):
         stored.groupBy("url", "http_status", "error").count(),
         [("fine", 200, None, 300), ("busy", 429, None, 1), ("slow", None, "TimeoutError: after 30.0", 1)],
     )
-    assert stored.select("payload_id").distinct().count() == len(urls)
+    fetch_payloads(requests.where("url = 'busy'"), folder, transport=transport, tasks=1)
     report = load_payloads(Inputs(spark, folder).payloads(), f"{folder}/raw")
-    assert_rows(report.groupBy("status").count(), [("ok", 300), ("http_error", 2)])
+    assert_rows(report.groupBy("status").count(), [("ok", 300), ("http_error", 3)])
+    assert_rows(report.select("payload_id"), spark.range(1, 304))
+
+
+def test_requests_are_planned_from_feeds_defined_as_data(spark):
+    (feed,) = parse_feeds(
+        """
+        [[feed]]
+        venue = "heron"
+        like = "kestrel"
+        epoch_unit = "millisecond"
+        url = "{symbol}/{granularity}/{seconds}/{minutes}"
+        """
+    )
+    assert (feed.fields, feed.epoch_unit) == (KESTREL.fields, MILLISECONDS)
+    symbols = table(spark, "venue string, venue_symbol string", [("heron", "A/Ø"), ("other", "B")])
+    assert_rows(
+        plan_requests(symbols, ["1h", "1s"], [feed]).select("url"),
+        [("A%2F%C3%98/1h/3600/60",), ("A%2F%C3%98/1s/1/{minutes}",)],
+    )
+
+
+@pytest.mark.parametrize(
+    "entry",
+    [
+        'venue = "heron"',
+        'venue = "a/b", like = "cinder"',
+        'like = "cinder", epoch_field = "low"',
+        'like = "cinder", fields = { time = "bigint", close = "double" }',
+    ],
+)
+def test_an_unusable_feed_is_refused(entry):
+    with pytest.raises(ValueError):
+        parse_feeds(f"feed = [{{ {entry} }}]")
 
 
 def test_http_get_passes_the_timeout_and_keeps_error_responses(monkeypatch):
