@@ -59,7 +59,8 @@ def examples(spreads: DataFrame) -> DataFrame:
     return (
         spread_levels(hourly(spreads))
         .withColumnRenamed("level", "actual_level")
-        .withColumns({"hour": period_number("hour", "candle_start"), "past_the_hour": past_the_hour})
+        .withColumn("hour", period_number("hour", "candle_start"))
+        .withColumn("past_the_hour", past_the_hour)
         .withColumns(trailing)
         .where(F.isnotnull("previous_level"))
         .drop("hour", "past_the_hour")

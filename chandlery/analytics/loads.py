@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.time import periods_between, utc_date
 from chandlery.operators.candles import hourly
-from chandlery.schema import AMOUNTS, CANDLE_KEY, LOAD, SERIES
+from chandlery.schema import AMOUNTS, CANDLE_KEY, CANDLE_SORT_KEY, LOAD, SERIES
 
 _MICROS_IN_HOUR = 3_600_000_000
 # Sketches of 2**14 registers have a standard error of 0.8%, and are all but exact when small.
@@ -18,21 +18,30 @@ def candle_histories(copies: DataFrame) -> DataFrame:
     ``final_since`` is when the amounts of the last copy were first loaded. Both steps aggregate
     before they shuffle, so a candle may have any number of copies.
     """
-    versions = copies.groupBy(*CANDLE_KEY, *AMOUNTS).agg(
+    packed = copies.select(
+        *CANDLE_KEY, F.struct(*AMOUNTS).alias("amounts"), F.struct(*LOAD).alias("load")
+    )
+    earliest, latest = F.min("load").alias("earliest"), F.max("load").alias("latest")
+    versions = packed.groupBy(*CANDLE_SORT_KEY, "amounts").agg(
         F.count("*").alias("landings"),
-        F.min(F.struct(*LOAD)).alias("earliest"),
-        F.max(F.struct(*LOAD)).alias("latest"),
+        F.struct(earliest, "amounts").alias("as_first"),
+        F.struct(latest, "amounts", earliest).alias("as_last"),
     )
-    first = F.min(F.struct("earliest", *AMOUNTS))
-    last = F.max(F.struct("latest", *AMOUNTS, "earliest"))
-    return versions.groupBy(*CANDLE_KEY).agg(
+    candles = versions.groupBy(*CANDLE_SORT_KEY).agg(
         F.sum("landings").alias("landings"),
         F.count("*").alias("versions"),
-        first["earliest"]["_loaded_at"].alias("first_loaded_at"),
-        first["close"].alias("first_close"),
-        last["latest"]["_loaded_at"].alias("last_loaded_at"),
-        last["close"].alias("last_close"),
-        last["earliest"]["_loaded_at"].alias("final_since"),
+        F.min("as_first").alias("first"),
+        F.max("as_last").alias("last"),
+    )
+    return candles.select(
+        *CANDLE_KEY,
+        "landings",
+        "versions",
+        F.col("first.earliest._loaded_at").alias("first_loaded_at"),
+        F.col("first.amounts.close").alias("first_close"),
+        F.col("last.latest._loaded_at").alias("last_loaded_at"),
+        F.col("last.amounts.close").alias("last_close"),
+        F.col("last.earliest._loaded_at").alias("final_since"),
     )
 
 

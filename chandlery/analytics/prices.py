@@ -127,7 +127,8 @@ def dollar_prices(settled_candles: DataFrame) -> DataFrame:
     """Every asset's dollar price along the shortest chain of quotes; null if none reaches it."""
     rates = materialize(latest_rates(settled_candles), "rates")
     assets = rates.select(F.explode(F.array("base_asset", "quote_asset")).alias("node")).distinct()
-    priced = assets.where(F.col("node") != DOLLAR).join(shortest_routes(rates, DOLLAR), "node", "left")
+    routes = shortest_routes(rates, DOLLAR)
+    priced = assets.where(F.col("node") != DOLLAR).join(routes, "node", "left")
     dollar = small_table(
         rates.sparkSession,
         [(DOLLAR, 0, None, 1.0)],

@@ -20,7 +20,7 @@ from chandlery.schema import AMOUNTS, CANDLE_KEY, GRANULARITY_SECONDS, SERIES, S
 
 
 def hourly_coverage(fact: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """For every hour of ``[start, end)``: how many hourly candles start on it, of how many pairs."""
+    """For every hour of ``[start, end)``: the hourly candles that start on it, and their pairs."""
     counts = (
         hourly(fact)
         .where(_starts_within(start, end))

@@ -78,7 +78,8 @@ def widest(settled_candles: DataFrame, count: int = 5, venues: Sequence[str] = V
         own = {name: extreme(F.when(F.col("venue") == name, F.col("close"))) for name in venues}
         return F.coalesce(*[F.when(own[name] == extreme("close"), name) for name in sorted(venues)])
 
-    spreads = dislocation(settled_candles, low_venue=venue_with(F.min), high_venue=venue_with(F.max))
+    cheapest, dearest = venue_with(F.min), venue_with(F.max)
+    spreads = dislocation(settled_candles, low_venue=cheapest, high_venue=dearest)
     order = [comparable_spread().desc(), "candle_start"]
     leaders = top_per_group(spreads.where(F.isnotnull("spread_bps")), MARKET, order, count)
     return leaders.select(

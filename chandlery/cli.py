@@ -132,9 +132,10 @@ def snapshot(spark: SparkSession, args: Namespace) -> bool:
 
 
 def audit(spark: SparkSession, args: Namespace) -> bool:
-    """Prove on scratch tables that the incremental fact is sound."""
+    """Prove on scratch tables that the incremental fact is sound, probing the first venue."""
     warehouse, pair_map = _open(spark, args)
-    findings = audit_fact(warehouse.raw_tables(), pair_map, lookback_hours=args.lookback_hours)
+    raw, probed = warehouse.raw_tables(), args.feeds[0]
+    findings = audit_fact(raw, pair_map, probed, lookback_hours=args.lookback_hours)
     findings = warehouse.store_report("audit", findings)
     findings.show(truncate=False)
     return findings.where(~F.col("passed")).isEmpty()

@@ -18,7 +18,6 @@ from chandlery.schema import AMOUNT
 _PLACES = 18
 _WHOLE = "decimal(38,0)"
 _ONE_DIGIT_SPARE = "decimal(37,18)"
-_LARGEST_WHOLE = 10**20 - 1
 _SAFE_TO_SUM = 10**10
 
 _PLAIN_NUMBER = r"\A[0-9]{1,19}+(?:\.[0-9]*+)?+\z"
@@ -100,13 +99,7 @@ def _summed_parts(amount: Column) -> tuple[Column, Column]:
 
 def _join_parts(whole: Column, rest: Column) -> Column:
     """``whole + rest``, added as integers that count units of the last place."""
-    units_in_one = F.lit(Decimal(10**_PLACES))
-    # The whole part alone may be out of range although the total is not.
-    inside = F.greatest(
-        F.least(whole, F.lit(Decimal(_LARGEST_WHOLE))), F.lit(Decimal(-_LARGEST_WHOLE))
-    )
-    units = F.try_add(
-        F.try_multiply(inside, units_in_one),
-        F.try_add(F.try_multiply(whole - inside, units_in_one), in_units(rest)),
-    )
+    # The whole part is added in two halves: alone it may be out of range while the total is not.
+    half = F.try_multiply(whole, F.lit(Decimal(10**_PLACES // 2)))
+    units = F.try_add(F.try_add(half, in_units(rest)), half)
     return F.concat(units.cast("string"), F.lit(f"e-{_PLACES}")).try_cast(AMOUNT)

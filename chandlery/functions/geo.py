@@ -21,13 +21,9 @@ def haversine_distance(
     if unit not in ONE_MILE_IN:
         raise ValueError(f"unit must be one of {', '.join(ONE_MILE_IN)}, not {unit!r}")
     north_1, east_1, north_2, east_2 = map(F.radians, (lat_1, lon_1, lat_2, lon_2))
-    across = F.cos(north_1) * F.cos(north_2) * _haversine(east_2 - east_1)
-    total = _haversine(north_2 - north_1) + across
-    # Rounding can push opposite points just past 1, and equal ones just below 0.
-    angle = 2 * F.asin(F.sqrt(F.greatest(F.least(total, F.lit(1.0)), F.lit(0.0))))
-    finite = total.isNotNull() & ~F.isnan(total)
-    return F.when(finite, angle * EARTH_RADIUS_MILES * ONE_MILE_IN[unit])
-
-
-def _haversine(angle: Column) -> Column:
-    return F.pow(F.sin(angle / 2), 2)
+    parallels, half_turn = F.cos(north_1) * F.cos(north_2), (east_2 - east_1) / 2
+    to_point = F.sin((north_2 - north_1) / 2) ** 2 + parallels * F.sin(half_turn) ** 2
+    to_antipode = F.sin((north_2 + north_1) / 2) ** 2 + parallels * F.cos(half_turn) ** 2
+    # The two haversines add up to 1. Their ratio stays accurate where an arcsine would not.
+    angle = 2 * F.atan2(F.sqrt(F.abs(to_point)), F.sqrt(F.abs(to_antipode)))
+    return F.nanvl(angle * EARTH_RADIUS_MILES * ONE_MILE_IN[unit], F.lit(None))

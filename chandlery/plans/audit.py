@@ -3,6 +3,8 @@
 The audit builds its own tables in scratch space, and changes neither inputs nor warehouse.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,11 +14,10 @@ from chandlery.operators.joins import at_greatest
 from chandlery.operators.sets import stack, tally_rows
 from chandlery.plans.fact import LOOKBACK_HOURS, fact_table, refresh_fact
 from chandlery.quality.checks import unique
-from chandlery.schema import AMOUNTS, LOAD
+from chandlery.schema import AMOUNT, AMOUNTS, LOAD
 from chandlery.session import side_by_side
-from chandlery.sources.feeds import BRAMBLE, Feed, RawTables
-from chandlery.storage.scratch import materialize, scratch_path
-from chandlery.storage.table import StoredTable
+from chandlery.sources.feeds import Feed, RawTables
+from chandlery.storage.scratch import materialize, scratch_folder
 
 # What marks the candles that the audit lands a second time.
 PROBE_CLOSE = 99999
@@ -24,11 +25,7 @@ PROBE_BATCH = "restatement-proof"
 
 
 def audit_fact(
-    raw: RawTables,
-    pair_map: DataFrame,
-    *,
-    feed: Feed = BRAMBLE,
-    lookback_hours: int = LOOKBACK_HOURS,
+    raw: RawTables, pair_map: DataFrame, feed: Feed, *, lookback_hours: int = LOOKBACK_HOURS
 ) -> DataFrame:
     """One row per ``property``, with counts of what differs and whether it ``passed``.
 
@@ -37,50 +34,35 @@ def audit_fact(
     the table is then the same as one built from scratch.
     """
     spark = pair_map.sparkSession
-    folder = scratch_path(spark, "audit")
-    baseline, kept, rebuilt = (fact_table(spark, folder, name) for name in ("base", "kept", "full"))
-
-    refresh_fact(baseline, raw, pair_map)
-    kept.overwrite(baseline.read())
-    refresh_fact(kept, raw, pair_map, lookback_hours=lookback_hours)
-    idempotent = materialize(compare_facts("idempotent", kept.read(), baseline.read()), "finding")
-
-    forming = at_greatest(baseline.read().where(F.col("venue") == feed.venue), "candle_start")
-    forming = materialize(forming, "forming")
-    probes = forming.withColumns(
-        {
-            "close": F.lit(PROBE_CLOSE).cast(forming.schema["close"].dataType),
-            "_loaded_at": add_periods("hour", 1, "_loaded_at"),
-            "_batch_id": F.lit(PROBE_BATCH),
-        }
-    )
-    probed = raw | {feed: raw[feed].unionByName(_as_raw_rows(probes, feed))}
-
-    def refresh(table: StoredTable) -> None:
-        refresh_fact(table, probed, pair_map, lookback_hours=lookback_hours)
-
-    side_by_side(spark, refresh, [kept, rebuilt])
-    restated = compare_facts("restated", kept.read(), baseline.read(), probes, forming)
-    equal = compare_facts("equals_full_refresh", kept.read(), rebuilt.read())
-    return stack([idempotent, restated, equal])
+    refresh = partial(refresh_fact, pair_map=pair_map, lookback_hours=lookback_hours)
+    with scratch_folder(spark, "audit") as folder:
+        first, kept, rebuilt = (fact_table(spark, folder, n) for n in ("first", "kept", "rebuilt"))
+        refresh(first, raw)
+        baseline = first.read()
+        kept.overwrite(baseline)
+        refresh(kept, raw)
+        idempotent = materialize(compare_facts("idempotent", kept.read(), baseline), "finding")
+
+        forming = at_greatest(baseline.where(F.col("venue") == feed.venue), "candle_start")
+        forming = materialize(forming, "forming")
+        probes = _with_probe_values(forming)
+        probed = raw | {feed: raw[feed].unionByName(_as_raw_rows(probes, feed))}
+        side_by_side(spark, lambda table: refresh(table, probed), [kept, rebuilt])
+        restated = compare_facts("restated", kept.read(), baseline, due=(probes, forming))
+        equal = compare_facts("equals_full_refresh", kept.read(), rebuilt.read())
+        return materialize(stack([idempotent, restated, equal]), "findings")
 
 
 def compare_facts(
-    name: str,
-    left: DataFrame,
-    right: DataFrame,
-    due_left: DataFrame | None = None,
-    due_right: DataFrame | None = None,
+    name: str, left: DataFrame, right: DataFrame, due: tuple[DataFrame, DataFrame] | None = None
 ) -> DataFrame:
     """One row on how two facts differ, under the ``property`` name.
 
     It has ``passed`` if they are equally long, no key repeats on the left, and the rows found on
-    only one side are exactly those that are due there: none, unless given.
+    only one side are exactly those that are ``due`` there: none, unless given.
     """
-    nothing = left.limit(0)
-    tally = tally_rows(
-        _left=left, _right=right, _due_left=due_left or nothing, _due_right=due_right or nothing
-    )
+    due_left, due_right = due or (left.limit(0), right.limit(0))
+    tally = tally_rows(_left=left, _right=right, _due_left=due_left, _due_right=due_right)
     left_only = (F.col("_left") > 0) & (F.col("_right") == 0)
     right_only = (F.col("_right") > 0) & (F.col("_left") == 0)
     as_due = (left_only == (F.col("_due_left") > 0)) & (right_only == (F.col("_due_right") > 0))
@@ -103,6 +85,16 @@ def compare_facts(
     )
 
 
+def _with_probe_values(candles: DataFrame) -> DataFrame:
+    return candles.withColumns(
+        {
+            "close": F.lit(PROBE_CLOSE).cast(AMOUNT),
+            "_loaded_at": add_periods("hour", 1, "_loaded_at"),
+            "_batch_id": F.lit(PROBE_BATCH),
+        }
+    )
+
+
 def _as_raw_rows(candles: DataFrame, feed: Feed) -> DataFrame:
     """Fact rows as the venue would have landed them. Fields that the fact lacks are null."""
     return candles.select(

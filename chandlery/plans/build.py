@@ -81,7 +81,7 @@ def build_warehouse(
         if not hold_back:
             run_checks(*published)
         warehouse.store_report("checks", as_report(warehouse.spark, outcomes))
-        described = [_describe(step, published[step.name]) for step in steps if step.name in published]
+        described = [_describe(step, published) for step in steps if step.name in published]
         relations = warehouse.store_report("relations", stack(described))
     return Build(relations, outcomes, [step.name for step in steps if step.name not in published])
 
@@ -136,7 +136,8 @@ def _steps(
     ]
 
 
-def _describe(step: _Step, rows: DataFrame) -> DataFrame:
+def _describe(step: _Step, published: dict[str, DataFrame]) -> DataFrame:
+    rows = published[step.name]
     start = F.col("candle_start") if "candle_start" in rows.columns else F.lit(None)
     return rows.agg(
         F.lit(step.layer).alias("layer"),

@@ -10,7 +10,8 @@ from chandlery.storage.table import StoredTable, small_table
 
 def pair_history(editions: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """The versions of every symbol's mapping after these editions, on top of ``earlier`` ones."""
-    earlier = earlier or small_table(editions.sparkSession, [], PAIR_HISTORY_SCHEMA)
+    if earlier is None:
+        earlier = small_table(editions.sparkSession, [], PAIR_HISTORY_SCHEMA)
     versions = merge_editions(earlier, editions, SYMBOL, PAIR_COLUMNS)
     return versions.select(surrogate_key(SYMBOL).alias("venue_pair_key"), "*")
 

@@ -96,7 +96,7 @@ def pair_map_set_aside(spark: SparkSession, folder: str) -> DataFrame:
 def audit_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Prove that the incremental fact is idempotent, restates in place and equals a rebuild."""
     inputs = Inputs(spark, folder)
-    return audit_fact(inputs.raw_tables(), inputs.pair_map())
+    return audit_fact(inputs.raw_tables(), inputs.pair_map(), BRAMBLE)
 
 
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:

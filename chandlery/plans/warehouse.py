@@ -77,7 +77,7 @@ class Warehouse:
 
         All are registered in the session too, which is how a later session gets at the views.
         """
-        pair_map = pair_map or self.pair_map.read()
+        pair_map = self.pair_map.read() if pair_map is None else pair_map
         raw = self.raw_tables()
         found = {("seeds", self.pair_map.name): pair_map}
         for feed, rows in raw.items():
@@ -124,7 +124,9 @@ class Warehouse:
 
     def publish_dislocation(self, settled_candles: DataFrame | None = None) -> DataFrame:
         """Replace the dislocation table. The candles are the stored fact's, unless given."""
-        self.dislocation.overwrite(dislocation(settled_candles or settled(self.fact.read())))
+        if settled_candles is None:
+            settled_candles = settled(self.fact.read())
+        self.dislocation.overwrite(dislocation(settled_candles))
         return self._register("marts", self.dislocation.name, self.dislocation.read())
 
     def publish_snapshot(self, editions: DataFrame) -> DataFrame:

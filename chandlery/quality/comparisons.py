@@ -31,9 +31,7 @@ def relationships(
     return children.join(parents, list(columns), "anti")
 
 
-def equal_rowcount(
-    table: DataFrame, other: DataFrame, group_by: Sequence[str] = ()
-) -> DataFrame:
+def equal_rowcount(table: DataFrame, other: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
     """Both tables' row counts for every group. The check passes when ``diff_count`` sums to 0.
 
     ``diff_count`` is null for a group that one side lacks or whose key holds a null, so such

@@ -49,7 +49,7 @@ _RESPONSE_FIELDS = (
 def plan_requests(
     symbols: DataFrame, granularities: Sequence[str], feeds: Sequence[Feed] = FEEDS
 ) -> DataFrame:
-    """One request per granularity and row of ``symbols``, such as the map, whose venue has a feed."""
+    """One request per granularity and symbol of a venue that has a feed, for ``fetch_payloads``."""
     seconds = case_of("granularity", GRANULARITY_SECONDS)
     fillings = {
         "{symbol}": F.url_encode("venue_symbol"),

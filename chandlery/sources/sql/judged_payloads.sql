@@ -4,7 +4,7 @@ SELECT *, CASE
     WHEN candles IS NULL THEN 'bad_body'
     WHEN len([c FOR c IN candles IF len(c) <> expected_width]) > 0 THEN 'bad_width'
     WHEN len([f FOR f IN integers IF f IS NOT NULL AND try_cast(f AS BIGINT) IS NULL]) > 0
-        OR len([f FOR f IN decimals IF f IS NOT NULL AND try_cast(f AS DECIMAL(38, 18)) IS NULL]) > 0
+        OR list_count(decimals) > list_count([try_cast(f AS DECIMAL(38, 18)) FOR f IN decimals])
         THEN 'bad_value'
     ELSE 'ok'
 END AS status

@@ -18,10 +18,17 @@ _run_folders: dict[str, OwnFolder] = {}
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path below ``spark.checkpoint.dir``. It lasts until this process ends."""
-    shared = _shared_folder(spark)
-    if shared not in _run_folders:
-        _run_folders[shared] = OwnFolder(spark, shared, "chandlery")
-    return f"{_run_folders[shared].path}/{label}-{uuid.uuid4().hex}"
+    return f"{_run_folder(spark).path}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder in scratch space that is removed when the block ends."""
+    folder = OwnFolder(spark, _run_folder(spark).path, label)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -48,6 +55,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _run_folder(spark: SparkSession) -> OwnFolder:
+    shared = _shared_folder(spark)
+    if shared not in _run_folders:
+        _run_folders[shared] = OwnFolder(spark, shared, "chandlery")
+    return _run_folders[shared]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chandlery.operators.joins import join_lookup
 from chandlery.storage.files import Location, OwnFolder
 from chandlery.storage.scratch import cached
 
@@ -35,7 +36,7 @@ def table_path(folder: str, name: str) -> str:
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
     """A table of a few rows, or none, whose size the optimizer knows."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = _as_struct(schema)
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
@@ -59,7 +60,7 @@ class StoredTable:
         self.spark = spark
         self.name = name
         self.path = table_path(folder, name)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = _as_struct(schema).toNullable()
         self._day = None if day is None else F.coalesce(day.cast("string"), F.lit(_UNDATED))
         self._changes_folder = f"{folder}/_changes"
         self._journal = Location(spark, f"{folder}/_{name}.journal")
@@ -116,9 +117,9 @@ class StoredTable:
         Nothing is deduplicated, and a key that holds a null matches nothing. In a partitioned
         table the key must determine the day.
         """
-        with cached(batch):
+        with cached(batch.to(self.schema)) as batch:
             days = self.days_of(batch)
-            kept = self.read_or_empty(days).join(batch.select(*key).distinct(), list(key), "anti")
+            kept = join_lookup(self.read_or_empty(days), batch.select(*key).distinct(), key, "anti")
             self.replace(kept.unionByName(batch), days)
 
     def recover(self) -> None:
@@ -149,7 +150,7 @@ class StoredTable:
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rows in stored form. Rebalancing merges small days and splits large ones among tasks."""
-        rows = self._with_day(rows.to(self.schema.toNullable()))
+        rows = self._with_day(rows.to(self.schema))
         return rows if self._day is None else rows.hint("rebalance", _DAY)
 
     def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
@@ -165,3 +166,7 @@ class StoredTable:
             raise FileExistsError(f"{self.path} was not written by this library; it is left alone")
         if unfinished != self._unfinished():
             self._journal.write_text(json.dumps(unfinished))
+
+
+def _as_struct(schema: str | StructType) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import product
+from operator import itemgetter
 from statistics import fmean
 
 import pytest
@@ -13,7 +14,7 @@ from chandlery.analytics import loads, prices, series, spreads
 from chandlery.analytics.lineage import pair_lineages
 from chandlery.analytics.suggestions import suggest_pairs
 from chandlery.operators.staging import readable_copies
-from chandlery.schema import AMOUNTS, DISLOCATION_SCHEMA, EDITION_SCHEMA, STAGED_COLUMNS
+from chandlery.schema import DISLOCATION_SCHEMA, EDITION_SCHEMA, STAGED_COLUMNS
 from chandlery.sources.feeds import VENUES
 from tests.build import candle, copy, fact, hour, pair_map, raw_tables, table
 from tests.compare import assert_rows
@@ -39,10 +40,9 @@ def test_gaps_are_filled_from_the_last_close_on_the_hour(spark):
 
 
 def test_a_day_agrees_when_even_its_nulls_match(spark):
-    blank = dict.fromkeys(AMOUNTS[:3])
     candles = [
-        *[candle("cinder", start, close) for start, close in ((0, 1), (23.5, None), (24, 3), (48, 4))],
-        *[candle("cinder", start, None, granularity="1d", **blank) for start in (0, 24, 49, 72)],
+        *[candle("cinder", *quote) for quote in ((0, 1), (23.5, None), (24, 3), (48, 4))],
+        *[candle("cinder", start, None, granularity="1d") for start in (0, 24, 49, 72)],
     ]
     days = series.reconcile_days(fact(spark, candles)).select("hour_count", "close", "agrees")
     assert_rows(days, [(2, None, True), (1, 3, False), (1, 4, None)])
@@ -82,9 +82,14 @@ def test_episodes_cross_midnight_and_whole_days(spark):
 
 def test_ties_among_the_widest_go_to_the_earlier_candle_and_first_venue(spark):
     closes = [(2, 1, 1), (1, 2, 1), (None, 5, 5), (0, 0, 0)]
-    candles = [candle(v, n, close) for n, each in enumerate(closes) for v, close in zip(VENUES, each)]
+    candles = [
+        candle(venue, start, close)
+        for start, of_all_venues in enumerate(closes)
+        for venue, close in zip(VENUES, of_all_venues)
+    ]
     found = spreads.widest(fact(spark, candles)).select("position", "low_venue", "high_venue")
-    assert_rows(found, [(1, "cinder", "bramble"), (2, "bramble", "cinder"), (3, "cinder", "cinder")])
+    expected = [(1, "cinder", "bramble"), (2, "bramble", "cinder"), (3, "cinder", "cinder")]
+    assert_rows(found, expected)
 
 
 def test_the_summary_of_nothing_still_has_its_overall_row(spark):
@@ -100,7 +105,8 @@ def test_a_slipping_peg_is_not_a_spread(spark):
             candle("bramble", start, 3, quote_asset="DOLQ"),
             candle("kestrel", start, 50, quote_asset="EUR"),
         ]
-    assert_rows(prices.peg_adjusted(fact(spark, candles)), [("AB-USD", "1h", hour(0), 2, 1, 2.7, 0.0)])
+    adjusted = prices.peg_adjusted(fact(spark, candles))
+    assert_rows(adjusted, [("AB-USD", "1h", hour(0), 2, 1, 2.7, 0.0)])
 
 
 def test_premiums_equal_those_of_all_matches_listed(spark):
@@ -113,7 +119,7 @@ def test_premiums_equal_those_of_all_matches_listed(spark):
     found = prices.daily_premiums(fact(spark, [candle(*quote) for quote in quotes]))
     assert_rows(
         found.drop("asset_pair", "granularity", "candle_date"),
-        [(*both, len(all_), sum(p > 0 for p in all_), fmean(all_)) for both, all_ in premiums.items()],
+        [(*both, len(bps), sum(p > 0 for p in bps), fmean(bps)) for both, bps in premiums.items()],
     )
 
 
@@ -128,19 +134,21 @@ def test_dollar_prices_use_the_newest_rates_and_skip_loops(spark):
     quotes += [(0, 2, "X-Y"), (0, 2, "Y-X"), (0, 2, "USD-Z")]
     found = prices.dollar_prices(fact(spark, [candle("cinder", *quote) for quote in quotes]))
     unpriced = [(asset, None, None, None) for asset in "XYZ"]
-    assert_rows(found, [("USD", 0, None, 1.0), ("A", 1, "USD", 2.0), ("B", 2, "A", 10.0), *unpriced])
+    priced = [("USD", 0, None, 1.0), ("A", 1, "USD", 2.0), ("B", 2, "A", 10.0)]
+    assert_rows(found, priced + unpriced)
     assert_rows(prices.dollar_prices(fact(spark, [])), [("USD", 0, None, 1.0)])
 
 
 def test_lineages_follow_chains_but_not_blanks(spark):
     carried = ["1c", "1b", "2b", "2Z", "3d"]
-    rows = [(hour(0), "v", *each, None, None) for each in [*carried, ("", "d"), ("", "c"), ("3", "")]]
+    blanks = [("", "d"), ("", "c"), ("3", "")]
+    rows = [(hour(0), "v", symbol, pair, None, None) for symbol, pair in carried + blanks]
     found = pair_lineages(table(spark, EDITION_SCHEMA, rows))
     assert_rows(found, [("b", "Z", 3), ("c", "Z", 3), ("Z", "Z", 3), ("d", "d", 1)])
 
 
 def suggestions(spark, quotes, mapped, **options):
-    candles = [candle(venue, start, close, venue_symbol=name) for venue, name, start, close in quotes]
+    candles = [candle(venue, *quote, venue_symbol=name) for venue, name, *quote in quotes]
     staged = fact(spark, candles).select(*STAGED_COLUMNS)
     return suggest_pairs(staged, pair_map(spark, mapped), **options)
 
@@ -168,10 +176,14 @@ def test_suggestions_do_not_depend_on_what_counts_as_crowded(spark, crowded):
     votes, counts = defaultdict(Counter), Counter()
     for venue, name, start, close in (quote for quote in quotes if quote[1] not in mapped):
         counts[venue, name] += 1
-        near = {q[1] for q in quotes if q[0] != venue and q[2] == start and abs(close - q[3]) * 200 <= q[3]}
+        near = {
+            symbol
+            for where, symbol, when, price in quotes
+            if where != venue and when == start and abs(close - price) * 200 <= price
+        }
         votes[venue, name].update(f"{pair}-USD" for pair in near.intersection(mapped))
     expected = [
-        (*symbol, count, *min(votes[symbol].items(), key=lambda v: (-v[1], v[0]), default=(None, 0)))
+        (*symbol, count, *max(sorted(votes[symbol].items()), key=itemgetter(1), default=(None, 0)))
         for symbol, count in counts.items()
     ]
     assert_rows(suggestions(spark, quotes, mapped, crowded=crowded), expected)

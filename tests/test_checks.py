@@ -21,7 +21,8 @@ def values(spark, kind, *found):
 
 
 def test_row_rules_let_unknown_results_pass(spark):
-    numbers, texts = values(spark, "int", 0, 1, 2, None), values(spark, "string", "", " ", "\t", None)
+    numbers = values(spark, "int", 0, 1, 2, None)
+    texts = values(spark, "string", "", " ", "\t", None)
     for rows, rule, broken in [
         (numbers, rules.not_null("x"), [None]),
         (numbers, rules.expression_is_true("x % 2 = 0"), [1]),
@@ -54,7 +55,8 @@ def test_listed_values(spark):
 
 
 def test_checks_on_groups_and_on_whole_tables(spark):
-    rows = table(spark, GROUPED, [("void", None), ("flat", 1), ("flat", None), ("ok", 1), ("ok", 2)])
+    found = [("void", None), ("flat", 1), ("flat", None), ("ok", 1), ("ok", 2)]
+    rows = table(spark, GROUPED, found)
     assert_rows(checks.at_least_one(rows, "x", ["g"]), [("void", 1)])
     assert_rows(checks.at_least_one(rows, "x"), [])
     assert_rows(checks.at_least_one(rows.limit(0), "x"), [(0,)])
@@ -133,7 +135,7 @@ def test_sequences_show_gaps_and_repeats(spark):
 def test_sequences_of_times_and_dates(spark):
     times = values(spark, "timestamp_ntz", *map(hour, (0, 1, 2, 3, 3.5)))
     assert_rows(sequences.sequential_values(times, "x", period="hour"), [(hour(3.5), hour(3), 1)])
-    instants = spark.range(1772940600, 1772960000, 3600).select(F.timestamp_seconds("id").alias("x"))
+    instants = spark.range(1772940600, 1772960000, 3600).select(F.timestamp_seconds("id")).toDF("x")
     assert_rows(sequences.sequential_values(instants, "x", period="hour"), [])
     months = [date(2026, month, 1) for month in (1, 2, 3, 5)]
     found = sequences.sequential_values(values(spark, "date", *months), "x", period="month")
@@ -144,7 +146,11 @@ def test_sequences_of_times_and_dates(spark):
 
 @pytest.mark.parametrize(
     ("gaps", "fits", "zero_length"),
-    [("allowed", operator.le, False), ("not_allowed", operator.eq, True), ("required", operator.lt, True)],
+    [
+        ("allowed", operator.le, False),
+        ("not_allowed", operator.eq, True),
+        ("required", operator.lt, True),
+    ],
 )
 def test_ranges_are_held_against_a_sorted_walk(spark, gaps, fits, zero_length):
     chance, rows = random.Random(3), []

@@ -88,8 +88,10 @@ def test_chosen_venues_load_from_an_archive_and_are_backfilled(spark, warehouse,
     assert main(["archive", "--source", folder, "--archive", archive]) == 0
     assert run(warehouse, "fact") == 0
     for venue, status in (("cinder", 0), ("bramble", 1)):
-        assert run(warehouse, "load", "--from-archive", "--source", archive, "--venue", venue) == status
-    assert run(warehouse, "backfill", "--start", "2026-03-08T04:00+01:00", "--end", "2026-03-09") == 0
+        options = ("--from-archive", "--source", archive, "--venue", venue)
+        assert run(warehouse, "load", *options) == status
+    period = ("--start", "2026-03-08T04:00+01:00", "--end", "2026-03-09")
+    assert run(warehouse, "backfill", *period) == 0
     assert warehouse.fact.read().count() == 10
 
 

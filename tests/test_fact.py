@@ -8,6 +8,7 @@ from chandlery.operators.candles import candle_fact
 from chandlery.operators.staging import stage
 from chandlery.plans.audit import audit_fact
 from chandlery.plans.fact import backfill_fact, drift, fact_table, refresh_fact
+from chandlery.sources.feeds import BRAMBLE
 from chandlery.storage.table import StoredTable
 from tests.build import copy, files_in, hour, pair_map, raw_tables
 from tests.compare import assert_rows
@@ -57,7 +58,12 @@ def test_a_run_restates_its_window_and_leaves_earlier_days_alone(spark, stored):
     current = candle_fact(stage(raw_tables(spark, FIRST + LATER)), pair_map(spark))
     assert_rows(
         drift(stored.read(), current).select("drift", "stored_close", "current_close"),
-        [("stale_provenance", 1, 1), ("stale_values", 2, 20), ("missing", None, 6), ("missing", None, 7)],
+        [
+            ("stale_provenance", 1, 1),
+            ("stale_values", 2, 20),
+            ("missing", None, 6),
+            ("missing", None, 7),
+        ],
     )
     run(stored, FIRST + LATER, full_refresh=True)
     assert_rows(stored.read(), current)
@@ -119,5 +125,5 @@ def doubling(table, batch, key):
 def test_the_audit_catches_an_increment_that_freezes_or_doubles(spark, upsert, passed):
     raw = raw_tables(spark, [*FIRST, copy("bramble", 24, None), copy("bramble", 23, 1)])
     with patch.object(StoredTable, "upsert", upsert):
-        findings = audit_fact(raw, pair_map(spark)).select("property", "passed")
+        findings = audit_fact(raw, pair_map(spark), BRAMBLE).select("property", "passed")
     assert_rows(findings, zip(["idempotent", "restated", "equals_full_refresh"], passed))

@@ -121,7 +121,8 @@ def test_urls_are_split_whatever_their_form(spark):
     }
     limits = url_parameter("url", "limit"), url_parameter("url", "limit", strict=True)
     parts = F.struct(url_host("url"), url_path("url"), *limits)
-    assert evaluate(spark, "url string", [(url,) for url in expected], parts) == [*expected.values()]
+    found = evaluate(spark, "url string", [(url,) for url in expected], parts)
+    assert found == list(expected.values())
 
 
 def test_slugs_are_stable_and_alike_for_columns_and_names(spark):

@@ -71,4 +71,5 @@ def test_a_version_holds_from_its_start_to_before_its_end(spark):
     expected = {hour(0.5): None, hour(1): "P", hour(2): "Q", hour(2.99): "Q", hour(99): "P"}
     schema = "venue string, venue_symbol string, at timestamp_ntz"
     rows = table(spark, schema, [("v", "a", moment) for moment in expected])
-    assert_rows(join_as_of(rows, history, SYMBOL, "at").select("at", "asset_pair"), expected.items())
+    mapped = join_as_of(rows, history, SYMBOL, "at")
+    assert_rows(mapped.select("at", "asset_pair"), expected.items())

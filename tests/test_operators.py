@@ -35,7 +35,8 @@ def test_union_options(unlike_tables):
         unlike_tables, include=["ID"], types={"id": "string"}, where="id > 1", source_column=None
     )
     assert_rows(only_id, [("2",)])
-    assert union_tables(unlike_tables, exclude=["PRICE"]).columns == ["source_relation", "id", "a.b"]
+    without_price = union_tables(unlike_tables, exclude=["PRICE"])
+    assert without_price.columns == ["source_relation", "id", "a.b"]
     with pytest.raises(ValueError, match="not both"):
         union_tables(unlike_tables, include=["id"], exclude=["price"])
     with pytest.raises(ValueError, match="no column"):

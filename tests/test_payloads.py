@@ -64,7 +64,8 @@ def test_the_first_fault_decides_the_status(spark):
 def test_only_a_2xx_response_is_read(spark):
     codes = {None: "no response", 199: "HTTP status 199", 299: None, 300: "HTTP status 300"}
     sent = [{"venue": "cinder", "body": "[]", "http_status": code} for code in codes]
-    assert_rows(judge_payloads(payloads(spark, sent)).select("http_status", "reason"), codes.items())
+    judged = judge_payloads(payloads(spark, sent))
+    assert_rows(judged.select("http_status", "reason"), codes.items())
 
 
 def test_damaged_bodies_are_read_as_a_strict_parser_reads_them(spark):

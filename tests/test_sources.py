@@ -36,7 +36,11 @@ def test_a_failed_request_is_stored_and_stops_nothing(spark, folder):
     stored = fetch_payloads(requests, folder, transport=transport, tasks=1)
     assert_rows(
         stored.groupBy("url", "http_status", "error").count(),
-        [("fine", 200, None, 300), ("busy", 429, None, 1), ("slow", None, "TimeoutError: after 30.0", 1)],
+        [
+            ("fine", 200, None, 300),
+            ("busy", 429, None, 1),
+            ("slow", None, "TimeoutError: after 30.0", 1),
+        ],
     )
     fetch_payloads(requests.where("url = 'busy'"), folder, transport=transport, tasks=1)
     report = load_payloads(Inputs(spark, folder).payloads(), f"{folder}/raw")
