@@ -5,13 +5,14 @@ from datetime import datetime
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from chandlery.analytics.spreads import spread_levels
 from chandlery.functions.arithmetic import repeatable_mean
 from chandlery.functions.time import floor_time, period_number, utc_literal
 from chandlery.operators.candles import hourly
+from chandlery.operators.ordering import look_back
 from chandlery.schema import GRANULARITY_SECONDS
 from chandlery.storage.scratch import materialize
 
@@ -48,23 +49,27 @@ def forecast(spreads: DataFrame, train_before: datetime) -> DataFrame:
 def examples(spreads: DataFrame) -> DataFrame:
     """The hourly levels that have one exactly an hour earlier, with features from the past only.
 
-    Candles off the hour form series of their own, so a window has at most one row per hour.
+    Candles off the hour form series of their own, so that each has at most one row per hour.
     """
-    past_the_hour = F.col("candle_start") - floor_time("candle_start", GRANULARITY_SECONDS["1h"])
-    series = Window.partitionBy("asset_pair", "past_the_hour").orderBy("hour")
-    trailing = {
-        name: F.avg("actual_level").over(series.rangeBetween(-hours, -1))
-        for name, hours in ({"previous_level": 1} | _TRAILING_HOURS).items()
-    }
-    return (
-        spread_levels(hourly(spreads))
-        .withColumnRenamed("level", "actual_level")
-        .withColumn("hour", period_number("hour", "candle_start"))
-        .withColumn("past_the_hour", past_the_hour)
-        .withColumns(trailing)
-        .where(F.isnotnull("previous_level"))
-        .drop("hour", "past_the_hour")
+    reaches = {"previous_level": 1} | _TRAILING_HOURS
+
+    def with_features(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        mean = F.avg("actual_level")
+        return rows.withColumns(
+            {name: mean.over(window.rangeBetween(-hours, -1)) for name, hours in reaches.items()}
+        )
+
+    moment = F.col("candle_start")
+    levels = spread_levels(hourly(spreads)).select(
+        "asset_pair",
+        moment,
+        F.col("level").alias("actual_level"),
+        period_number("hour", moment).alias("hour"),
+        (moment - floor_time(moment, GRANULARITY_SECONDS["1h"])).alias("past_the_hour"),
     )
+    series, reach = ["asset_pair", "past_the_hour"], max(reaches.values())
+    rows = look_back(levels, series, ["hour"], [F.year(moment)], reach, with_features)
+    return rows.where(F.isnotnull("previous_level")).drop("hour", "past_the_hour")
 
 
 def fit(training: DataFrame) -> LinearModel:

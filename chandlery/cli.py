@@ -22,6 +22,7 @@ from chandlery.plans.build import build_warehouse, refresh_cycle
 from chandlery.plans.fact import LOOKBACK_HOURS, backfill_fact
 from chandlery.plans.warehouse import Warehouse
 from chandlery.quality.suite import ERROR, PASS, Outcome, as_report, parse_suite, run_suite
+from chandlery.schema import SERIES
 from chandlery.session import get_session
 from chandlery.sources.archive import archive_payloads, as_payloads, read_archive
 from chandlery.sources.feeds import FEEDS, Feed, parse_feeds
@@ -30,6 +31,7 @@ from chandlery.sources.inputs import Inputs, InputStreams
 from chandlery.sources.loader import failures, load_payloads
 from chandlery.sources.payloads import http_succeeded
 from chandlery.sources.seed import load_pair_map
+from chandlery.storage.scratch import materialize
 from chandlery.streaming.candles import (
     LiveDislocation,
     board_table,
@@ -68,7 +70,7 @@ def load(spark: SparkSession, args: Namespace) -> bool:
         feeds=args.feeds,
         load_id=args.load_id,
     )
-    return _none(failures(report), "responses failed")
+    return _all_landed(report)
 
 
 def seed(spark: SparkSession, args: Namespace) -> bool:
@@ -122,7 +124,7 @@ def refresh(spark: SparkSession, args: Namespace) -> bool:
         lookback_hours=args.lookback_hours,
         load_id=args.load_id,
     )
-    return _none(failures(report), "responses failed")
+    return _all_landed(report)
 
 
 def snapshot(spark: SparkSession, args: Namespace) -> bool:
@@ -162,7 +164,8 @@ def stream(spark: SparkSession, args: Namespace) -> bool:
         table = health_table(spark, live)
         start = partial(start_feed_health, streams.payloads(), table, feeds=args.feeds)
     else:
-        inputs = streams.raw_tables(), _pair_map(warehouse, args)
+        # The stream keeps its own copy of the map, which may be replaced while it runs.
+        inputs = streams.raw_tables(), materialize(_pair_map(warehouse, args), "pair-map")
         restate = partial(start_restatement, lookback_hours=args.lookback_hours)
         start = {
             "fact": partial(restate, *inputs, warehouse.fact),
@@ -258,6 +261,14 @@ def _payloads(spark: SparkSession, args: Namespace) -> DataFrame:
     return Inputs(spark, args.source).payloads()
 
 
+def _all_landed(report: DataFrame) -> bool:
+    totals = report.groupBy("venue", "status").agg(
+        F.count("*").alias("responses"), F.sum("rows_landed").alias("rows_landed")
+    )
+    totals.orderBy("venue", "status").show(truncate=False)
+    return _none(failures(report).select(*SERIES, "payload_id", "reason"), "responses failed")
+
+
 def _none(problems: DataFrame, what: str) -> bool:
     """Whether there are no problems. If there are, say how many and show the first."""
     if count := problems.count():

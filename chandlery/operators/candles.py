@@ -13,9 +13,14 @@ def attach_pairs(staged: DataFrame, pair_map: DataFrame) -> DataFrame:
     return join_lookup(staged, pair_map, SYMBOL).select(*UNIFIED_COLUMNS)
 
 
+def with_fact_key(unified: DataFrame) -> DataFrame:
+    """The candles after ``ohlc_key``, a hash of their series and start."""
+    return unified.select(surrogate_key(CANDLE_KEY).alias("ohlc_key"), "*")
+
+
 def candle_fact(staged: DataFrame, pair_map: DataFrame) -> DataFrame:
     """The fact rows for these staged candles. Candles that are still forming stay."""
-    return attach_pairs(staged, pair_map).select(surrogate_key(CANDLE_KEY).alias("ohlc_key"), "*")
+    return with_fact_key(attach_pairs(staged, pair_map))
 
 
 def hourly(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,8 +58,7 @@ def build_warehouse(
     a stop or not, gives the same tables.
     """
     suite = declared_checks(warehouse.feeds)
-    settings = {"full_refresh": full_refresh, "lookback_hours": lookback_hours}
-    steps = _steps(warehouse, pair_map, as_of or utc_now(), settings)
+    steps = _steps(warehouse, pair_map, as_of or utc_now(), full_refresh, lookback_hours)
     published: dict[str, DataFrame] = {}
     outcomes: list[Outcome] = []
 
@@ -74,7 +72,7 @@ def build_warehouse(
                 continue
             published[step.name] = step.publish(*[published[name] for name in step.reads])
             if step.layer == "staging":
-                # Checks and counts read both layers of views six times in all.
+                # Checks, counts and a full refresh all read these views.
                 caches.enter_context(cached(published[step.name]))
             if hold_back:
                 run_checks(step.name)
@@ -106,14 +104,20 @@ def refresh_cycle(
 
 
 def _steps(
-    warehouse: Warehouse, pair_map: DataFrame, as_of: datetime, fact_settings: dict[str, Any]
+    warehouse: Warehouse,
+    pair_map: DataFrame,
+    as_of: datetime,
+    full_refresh: bool,
+    lookback_hours: int,
 ) -> list[_Step]:
     def unified(stored_map: DataFrame, *staged: DataFrame) -> DataFrame:
         return warehouse.publish_unified(stack(staged), stored_map)
 
-    def fact(stored_map: DataFrame, _unified: DataFrame) -> DataFrame:
-        # The same rows as the view's, but from the raw tables, where a lookback can skip files.
-        return warehouse.publish_fact(stored_map, **fact_settings)
+    def fact(stored_map: DataFrame, unified_view: DataFrame) -> DataFrame:
+        if full_refresh or not warehouse.fact.exists():
+            return warehouse.rebuild_fact(unified_view)
+        # An increment starts from the raw tables, where its lookback can skip files.
+        return warehouse.publish_fact(stored_map, lookback_hours=lookback_hours)
 
     def spreads(stored_fact: DataFrame) -> DataFrame:
         return warehouse.publish_dislocation(settled(stored_fact))
@@ -123,7 +127,7 @@ def _steps(
 
     staging = [
         _Step("staging", f"stage_{feed.venue}", (), partial(warehouse.publish_staging, feed))
-        for feed in warehouse.feeds
+        for feed in warehouse.raw_tables()
     ]
     staged = [step.name for step in staging]
     return [

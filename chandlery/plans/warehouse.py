@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chandlery.operators.candles import attach_pairs, settled
+from chandlery.operators.candles import attach_pairs, settled, with_fact_key
 from chandlery.operators.dislocation import dislocation
 from chandlery.operators.sets import stack
 from chandlery.operators.staging import rejected_rows, stage
@@ -122,6 +122,11 @@ class Warehouse:
         )
         return self._register("marts", self.fact.name, self.fact.read())
 
+    def rebuild_fact(self, unified: DataFrame) -> DataFrame:
+        """Replace the stored fact by the rows of the unified view."""
+        self.fact.overwrite(with_fact_key(unified))
+        return self._register("marts", self.fact.name, self.fact.read())
+
     def publish_dislocation(self, settled_candles: DataFrame | None = None) -> DataFrame:
         """Replace the dislocation table. The candles are the stored fact's, unless given."""
         if settled_candles is None:

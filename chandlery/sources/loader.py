@@ -59,16 +59,18 @@ def load_payloads(
     def folder_in(table: str) -> str:
         return f"{table_path(target, table)}/load=id-{load_id}"
 
-    if not Location(spark, f"{folder_in(REPORT_TABLE)}/_SUCCESS").exists():
+    def is_written(table: str) -> bool:
+        return Location(spark, f"{folder_in(table)}/_SUCCESS").exists()
+
+    def land(feed: Feed) -> None:
+        raw_rows(judged, feed).write.parquet(folder_in(feed.table), "overwrite")
+
+    if not is_written(REPORT_TABLE):
         with cached(judge_payloads(payloads.drop("url"), feeds)) as judged:
             # Counting fills the cache, so that the writes below do not each parse the bodies.
             if failed := failures(judged).count():
                 log.warning("%d responses failed; see %s", failed, folder_in(REPORT_TABLE))
-
-            def land(feed: Feed) -> None:
-                raw_rows(judged, feed).write.parquet(folder_in(feed.table), "overwrite")
-
-            side_by_side(spark, land, feeds)
+            side_by_side(spark, land, [feed for feed in feeds if not is_written(feed.table)])
             report = judged.to(StructType.fromDDL(REPORT_SCHEMA))
             report.write.parquet(folder_in(REPORT_TABLE), "overwrite")
     return spark.read.schema(REPORT_SCHEMA).parquet(folder_in(REPORT_TABLE))

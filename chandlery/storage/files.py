@@ -22,8 +22,8 @@ class Location:
         return self._files.makeQualified(self._path).toString()
 
     def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
+        """The sorted names in this folder; none if there is no such folder."""
+        if not self._files.isDirectory(self._path):
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
@@ -49,7 +49,8 @@ class OwnFolder(Location):
     """A new folder under a random name. It is the only kind of path that the library removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
         self.make_folder()
 
     def remove(self) -> None:

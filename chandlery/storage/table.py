@@ -22,7 +22,8 @@ TABLE_SUFFIX = ".parquet"
 
 _DAY = "partition_day"
 _UNDATED = "undated"
-_REBUILDING = {"rebuilding": True}
+_FIRST_BUILD = {"building": "first"}
+_REBUILD = {"building": "again"}
 
 
 class UnfinishedWriteError(RuntimeError):
@@ -66,8 +67,8 @@ class StoredTable:
         self._journal = Location(spark, f"{folder}/_{name}.journal")
 
     def exists(self) -> bool:
-        """Whether the table has been built. One whose rebuild stopped midway has not."""
-        return Location(self.spark, self.path).exists() and self._unfinished() != _REBUILDING
+        """Whether the table has been built. One whose overwrite stopped midway has not."""
+        return Location(self.spark, self.path).exists() and "building" not in self._unfinished()
 
     def days(self) -> list[str]:
         """The stored days in ascending order, from the folder names alone."""
@@ -89,13 +90,16 @@ class StoredTable:
         return self._scan([self._day_path(day) for day in self.days() if day in days])
 
     def read_or_empty(self, days: Collection[str] | None = None) -> DataFrame:
-        """What a writer builds on: the rows after any stopped change, or none at first."""
+        """What a writer builds on: the rows after any stopped change, or none at first.
+
+        A table that lost its rows in a stopped ``overwrite`` does not pass for an empty one.
+        """
         self.recover()
-        return self.read(days) if self.exists() else self._scan([])
+        return self._scan([]) if self._is_new() else self.read(days)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Rebuild the table in a single write, from rows that do not depend on it."""
-        self._note(_REBUILDING)
+        self._note(_FIRST_BUILD if self._is_new() else _REBUILD)
         self._write(self._laid_out(rows), self.path, "static")
         self._note({})
 
@@ -107,7 +111,7 @@ class StoredTable:
         elif days is None or days:
             change = OwnFolder(self.spark, self._changes_folder, self.name)
             self._write(self._laid_out(rows), change.path, "static")
-            self._note({"change": change.path, "days": None if days is None else sorted(days)})
+            self._note({"change": change.name, "days": None if days is None else sorted(days)})
             self.recover()
             change.remove()
 
@@ -127,7 +131,7 @@ class StoredTable:
         unfinished = self._unfinished()
         if "change" not in unfinished:
             return
-        source, days = unfinished["change"], unfinished["days"]
+        source, days = f"{self._changes_folder}/{unfinished['change']}", unfinished["days"]
         rows = self._with_day(self._scan([source]))
         self._write(rows, self.path, "static" if days is None else "dynamic")
         # A dynamic overwrite passes over the days that it has no rows for.
@@ -157,6 +161,9 @@ class StoredTable:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(path, partitionBy=None if self._day is None else _DAY)
 
+    def _is_new(self) -> bool:
+        return not self.exists() and self._unfinished() != _REBUILD
+
     def _unfinished(self) -> dict:
         text = self._journal.read_text() if self._journal.exists() else ""
         return json.loads(text or "{}")

@@ -140,6 +140,7 @@ def test_venues_can_be_defined_in_a_file(spark, warehouse, tmp_path):
 
 def test_a_mistyped_raw_folder_does_not_empty_the_fact(warehouse, folder):
     assert run(warehouse, "fact") == 0
-    with pytest.raises(FileNotFoundError, match="no raw tables"):
-        run(warehouse, "fact", "--full-refresh", "--raw", f"{folder}/mistyped")
+    for command in ("fact", "build"):
+        with pytest.raises(FileNotFoundError, match="no raw tables"):
+            run(warehouse, command, "--full-refresh", "--raw", f"{folder}/mistyped")
     assert warehouse.fact.read().count() == 9

@@ -63,10 +63,19 @@ def test_an_overwrite_replaces_every_day_whatever_the_session_says(spark, folder
     assert_rows(stored.read(), BATCH)
 
 
-def test_a_table_whose_rebuild_stopped_counts_as_unbuilt(spark, folder):
-    stored = stored_table(spark, folder)
-    assert stopped_at_write(0, lambda: stored.overwrite(table(spark, SCHEMA, BATCH)))
+def test_a_stopped_rebuild_must_be_repeated_before_anything_builds_on_it(spark, folder):
+    stored, batch = stored_table(spark, folder), table(spark, SCHEMA, BATCH)
+    assert stopped_at_write(0, lambda: stored.overwrite(batch))
     assert not stored.exists()
+    with pytest.raises(UnfinishedWriteError):
+        stored.upsert(batch, KEY)
+
+
+def test_a_first_upsert_can_be_stopped_and_repeated(spark, folder):
+    stored, batch = StoredTable(spark, folder, "things", SCHEMA), table(spark, SCHEMA, BATCH)
+    assert stopped_at_write(0, lambda: stored.upsert(batch, KEY))
+    stored.upsert(batch, KEY)
+    assert_rows(stored.read(), BATCH)
 
 
 def test_data_from_elsewhere_is_never_overwritten(spark, folder):
