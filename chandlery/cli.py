@@ -21,7 +21,7 @@ from chandlery.plans.audit import audit_fact
 from chandlery.plans.build import build_warehouse, refresh_cycle
 from chandlery.plans.fact import LOOKBACK_HOURS, backfill_fact
 from chandlery.plans.warehouse import Warehouse
-from chandlery.quality.suite import ERROR, PASS, Outcome, as_report, parse_suite, run_suite
+from chandlery.quality.suite import ERROR, PASS, Outcome, parse_suite, run_suite
 from chandlery.schema import SERIES
 from chandlery.session import get_session
 from chandlery.sources.archive import archive_payloads, as_payloads, read_archive
@@ -147,9 +147,8 @@ def check(spark: SparkSession, args: Namespace) -> bool:
     """Run a suite of checks on the warehouse's relations and store the failing rows."""
     warehouse, pair_map = _open(spark, args)
     suite = parse_suite(Path(args.suite).read_text(encoding="utf-8"))
-    outcomes = run_suite(suite, warehouse.relations(pair_map), f"{warehouse.root}/failures")
-    report_name = slugify_name(f"checks {Path(args.suite).stem}")
-    warehouse.store_report(report_name, as_report(spark, outcomes))
+    outcomes = run_suite(suite, warehouse.relations(pair_map), warehouse.failures_folder)
+    warehouse.report_checks(slugify_name(f"checks {Path(args.suite).stem}"), outcomes)
     return _no_errors(outcomes)
 
 
@@ -157,7 +156,7 @@ def stream(spark: SparkSession, args: Namespace) -> bool:
     """Keep a table current from the files that arrive in the source folder."""
     warehouse = Warehouse(spark, args.target)
     streams = InputStreams(spark, args.source, args.feeds)
-    live = f"{warehouse.root}/live"
+    live = warehouse.live_folder
     if args.job == "landing":
         start = partial(start_landing, streams.payloads(), warehouse.raw_folder, feeds=args.feeds)
     elif args.job == "health":

@@ -3,6 +3,7 @@
 A plain window sorts each group in a single task, and one series may be a third of a table.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
@@ -22,7 +23,9 @@ _ROW_BITS = 33
 
 def nested_spans(position: Column) -> list[Column]:
     """Spans for ``look_back`` from any number that rises or falls along the order."""
-    return [F.floor(position.cast("double") / width) for width in _SPAN_WIDTHS]
+    sorted_last = F.lit(math.inf)
+    position = F.nanvl(position.cast("double"), sorted_last)
+    return [F.floor(position / width) for width in _SPAN_WIDTHS]
 
 
 def look_back(

@@ -15,7 +15,7 @@ from chandlery.operators.sets import stack
 from chandlery.plans.fact import LOOKBACK_HOURS
 from chandlery.plans.warehouse import Warehouse
 from chandlery.quality.declared import declared_checks
-from chandlery.quality.suite import ERROR, Outcome, as_report, run_suite
+from chandlery.quality.suite import ERROR, Outcome, run_suite
 from chandlery.sources.loader import load_payloads
 from chandlery.storage.scratch import cached
 
@@ -78,7 +78,7 @@ def build_warehouse(
                 run_checks(step.name)
         if not hold_back:
             run_checks(*published)
-        warehouse.store_report("checks", as_report(warehouse.spark, outcomes))
+        warehouse.report_checks("checks", outcomes)
         described = [_describe(step, published) for step in steps if step.name in published]
         relations = warehouse.store_report("relations", stack(described))
     return Build(relations, outcomes, [step.name for step in steps if step.name not in published])

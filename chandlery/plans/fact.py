@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chandlery.functions.time import EPOCH, add_periods, utc_date, utc_literal
+from chandlery.functions.time import EPOCH, add_periods, as_utc, utc_date, utc_literal
 from chandlery.operators.candles import candle_fact, newest_starts
 from chandlery.operators.joins import join_lookup
 from chandlery.operators.staging import latest_copies, readable_copies, stage, starting_within
@@ -70,6 +70,7 @@ def backfill_fact(
     table: StoredTable, raw: RawTables, pair_map: DataFrame, start: datetime, end: datetime
 ) -> None:
     """Rebuild the candles that start in ``[start, end)``, UTC, and leave all others as they are."""
+    start, end = as_utc(start), as_utc(end)
     if start >= end:
         raise ValueError(f"the range from {start} to {end} is empty")
     if not table.exists():

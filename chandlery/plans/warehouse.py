@@ -15,6 +15,7 @@ from chandlery.operators.sets import stack
 from chandlery.operators.staging import rejected_rows, stage
 from chandlery.plans.fact import LOOKBACK_HOURS, fact_table, refresh_fact
 from chandlery.plans.pair_history import snapshot_pair_map
+from chandlery.quality.suite import Outcome, as_report
 from chandlery.schema import DISLOCATION_SCHEMA, PAIR_HISTORY_SCHEMA, PAIR_MAP_SCHEMA
 from chandlery.sources.feeds import FEEDS, Feed, RawTables
 from chandlery.sources.inputs import Inputs
@@ -44,6 +45,8 @@ class Warehouse:
         self.feeds = tuple(feeds)
         self.raw_folder = f"{root}/raw"
         self.reports_folder = f"{root}/reports"
+        self.failures_folder = f"{root}/failures"
+        self.live_folder = f"{root}/live"
         self.pair_map = StoredTable(spark, f"{root}/seeds", "pair_map", PAIR_MAP_SCHEMA)
         self.fact = fact_table(spark, f"{root}/marts")
         self.dislocation = StoredTable(
@@ -145,6 +148,10 @@ class Warehouse:
         table.overwrite(rows)
         return self._register("reports", name, table.read())
 
+    def report_checks(self, name: str, outcomes: Sequence[Outcome]) -> DataFrame:
+        """Store how each check of a suite went."""
+        return self.store_report(name, as_report(self.spark, outcomes))
+
     def report_rows(self, name: str, rows: DataFrame) -> None:
         """Store rows that a job could not use, and log a warning if there are any."""
         if count := self.store_report(name, rows).count():

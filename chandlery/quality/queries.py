@@ -13,13 +13,14 @@ from chandlery.operators.joins import at_greatest
 from chandlery.operators.sets import union_tables
 from chandlery.operators.staging import landings, loaded_before, stage
 from chandlery.plans.views import fact_view, staged_view
+from chandlery.plans.warehouse import Warehouse
 from chandlery.quality import checks, comparisons, rules, sequences
 from chandlery.quality.declared import declared_checks
-from chandlery.quality.suite import PASS, as_report, parse_suite, run_suite
+from chandlery.quality.suite import PASS, parse_suite, run_suite
 from chandlery.schema import AMOUNTS, LOAD, PAIR_MAP_COLUMNS, SERIES, SYMBOL
 from chandlery.sources.feeds import BRAMBLE, CINDER, KESTREL, VENUES, Feed
 from chandlery.sources.inputs import Inputs
-from chandlery.storage.scratch import materialize, scratch_path
+from chandlery.storage.scratch import materialize
 
 RELOAD_TIME = datetime(2026, 3, 7, 12, 30)
 CHECK_TIME = datetime(2026, 3, 9)
@@ -164,8 +165,9 @@ def run_check_suite(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     suite = parse_suite(files(__package__).joinpath("cinder_raw.toml").read_text(encoding="utf-8"))
     relations = {CINDER.table: inputs.raw(CINDER), "pair_map": inputs.pair_map()}
-    outcomes = run_suite(suite, relations, scratch_path(spark, "failures"))
-    return as_report(spark, outcomes).select("check_name", "failures", "status")
+    warehouse = Warehouse.in_scratch(spark)
+    outcomes = run_suite(suite, relations, warehouse.failures_folder)
+    return warehouse.report_checks("checks", outcomes).select("check_name", "failures", "status")
 
 
 def declared_checks_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,7 +182,8 @@ def declared_checks_report(spark: SparkSession, folder: str) -> DataFrame:
         "venue_dislocation": dislocation(candle_fact(settled(staged), pair_map)),
         "pair_map": pair_map,
     }
-    report = as_report(spark, run_suite(declared_checks(fact_name=fact_name), relations))
+    outcomes = run_suite(declared_checks(fact_name=fact_name), relations)
+    report = Warehouse.in_scratch(spark).report_checks("checks", outcomes)
     status = F.when(F.col("status") == PASS, PASS).otherwise("fail")
     return report.select("relation", "check_name", "failures", status.alias("status"))
 

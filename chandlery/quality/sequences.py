@@ -66,7 +66,7 @@ def exclusive_ranges(
     names = [*group_by, "lower_bound", "upper_bound"]
     ranges = row_counts(table.select(*group_by, lower, upper).toDF(*names), names)
     # Many ranges may share a lower bound, such as a default date, so the upper one divides them.
-    finest = F.struct(low, _spans(ranges, "upper_bound")[0])
+    finest = F.struct(low, _spans(ranges, "upper_bound")[0].alias("upper_span"))
     backwards = [low.desc_nulls_first(), high.desc_nulls_first()]
     linked = look_back(
         ranges, group_by, backwards, [finest, *_spans(ranges, "lower_bound")], 1, with_following

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chandlery.functions.columns import quoted
 from chandlery.operators.joins import join_lookup
 from chandlery.storage.files import Location, OwnFolder
 from chandlery.storage.scratch import cached
@@ -72,8 +73,7 @@ class StoredTable:
 
     def days(self) -> list[str]:
         """The stored days in ascending order, from the folder names alone."""
-        names = Location(self.spark, self.path).names()
-        return [name.removeprefix(f"{_DAY}=") for name in names if name.startswith(f"{_DAY}=")]
+        return self._days_in(self.path)
 
     def days_of(self, rows: DataFrame) -> set[str] | None:
         """The days that these rows belong to. The calendar bounds their number."""
@@ -109,8 +109,7 @@ class StoredTable:
         if not self.exists():
             self.overwrite(rows)
         elif days is None or days:
-            change = OwnFolder(self.spark, self._changes_folder, self.name)
-            self._write(self._laid_out(rows), change.path, "static")
+            change = self._write_change(rows, days)
             self._note({"change": change.name, "days": None if days is None else sorted(days)})
             self.recover()
             change.remove()
@@ -121,7 +120,7 @@ class StoredTable:
         Nothing is deduplicated, and a key that holds a null matches nothing. In a partitioned
         table the key must determine the day.
         """
-        with cached(batch.to(self.schema)) as batch:
+        with cached(self._conformed(batch)) as batch:
             days = self.days_of(batch)
             kept = join_lookup(self.read_or_empty(days), batch.select(*key).distinct(), key, "anti")
             self.replace(kept.unionByName(batch), days)
@@ -135,12 +134,25 @@ class StoredTable:
         rows = self._with_day(self._scan([source]))
         self._write(rows, self.path, "static" if days is None else "dynamic")
         # A dynamic overwrite passes over the days that it has no rows for.
-        written = set(Location(self.spark, source).names())
-        for day in set(self.days()).intersection(days or ()):
-            if f"{_DAY}={day}" not in written:
-                self._scan([]).write.parquet(self._day_path(day), "overwrite")
+        for day in set(days or ()).intersection(self.days()).difference(self._days_in(source)):
+            self._scan([]).write.parquet(self._day_path(day), "overwrite")
         self._note({})
 
+    def _write_change(self, rows: DataFrame, days: Collection[str] | None) -> OwnFolder:
+        change = OwnFolder(self.spark, self._changes_folder, self.name)
+        try:
+            self._write(self._laid_out(rows), change.path, "static")
+            if days is not None and (strays := set(self._days_in(change.path)) - set(days)):
+                raise ValueError(f"rows of {min(strays)} are not among the days to replace")
+        except Exception:
+            change.remove()
+            raise
+        return change
+
+    def _days_in(self, path: str) -> list[str]:
+        names = Location(self.spark, path).names()
+        return [name.removeprefix(f"{_DAY}=") for name in names if name.startswith(f"{_DAY}=")]
+
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return small_table(self.spark, [], self.schema)
@@ -149,12 +161,15 @@ class StoredTable:
     def _day_path(self, day: str) -> str:
         return f"{self.path}/{_DAY}={day}"
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*map(quoted, self.schema.names)).to(self.schema)
+
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows if self._day is None else rows.withColumn(_DAY, self._day)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rows in stored form. Rebalancing merges small days and splits large ones among tasks."""
-        rows = self._with_day(rows.to(self.schema))
+        rows = self._with_day(self._conformed(rows))
         return rows if self._day is None else rows.hint("rebalance", _DAY)
 
     def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:

@@ -3,6 +3,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from chandlery.storage.scratch import materialize, scratch_path
@@ -56,6 +57,16 @@ def test_a_day_can_be_replaced_by_no_rows(spark, folder):
     assert_rows(stored.read(), [(FIRST, "a", 1), (None, "a", 3)])
 
 
+def test_rows_that_do_not_fit_a_change_are_refused(spark, folder):
+    stored, batch = stored_table(spark, folder), table(spark, SCHEMA, BATCH)
+    with pytest.raises(ValueError, match=str(SECOND)):
+        stored.replace(batch, [str(FIRST)])
+    with pytest.raises(AnalysisException, match="value"):
+        stored.upsert(batch.drop("value"), KEY)
+    assert_rows(stored.read(), STORED)
+    assert not files_in(f"{folder}/_changes")
+
+
 def test_an_overwrite_replaces_every_day_whatever_the_session_says(spark, folder, settings):
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     stored = stored_table(spark, folder)
