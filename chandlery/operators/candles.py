@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chandlery.functions.keys import surrogate_key
 from chandlery.operators.joins import join_lookup
 from chandlery.schema import CANDLE_KEY, COPY_ORDER, SERIES, SYMBOL, UNIFIED_COLUMNS
+from chandlery.storage.scratch import materialize
 
 
 def attach_pairs(staged: DataFrame, pair_map: DataFrame) -> DataFrame:
@@ -46,6 +47,15 @@ def settled(candles: DataFrame, newest: DataFrame | None = None) -> DataFrame:
     return candles.join(newest, list(CANDLE_KEY), "anti").select(*candles.columns)
 
 
+def settled_stored(candles: DataFrame) -> DataFrame:
+    """``settled`` for candles that come straight from files.
+
+    The newest starts are written out first. Spark can then tell whether they are small enough to
+    broadcast, instead of shuffling all candles before it finds out.
+    """
+    return settled(candles, materialize(newest_starts(candles), "newest"))
+
+
 def newest_copies(copies: DataFrame) -> DataFrame:
     """The latest load of each series' newest candle.
 

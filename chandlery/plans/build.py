@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions.time import utc_literal, utc_now
-from chandlery.operators.candles import settled
+from chandlery.operators.candles import settled_stored
 from chandlery.operators.sets import stack
 from chandlery.plans.fact import LOOKBACK_HOURS
 from chandlery.plans.warehouse import Warehouse
@@ -120,7 +120,7 @@ def _steps(
         return warehouse.publish_fact(stored_map, lookback_hours=lookback_hours)
 
     def spreads(stored_fact: DataFrame) -> DataFrame:
-        return warehouse.publish_dislocation(settled(stored_fact))
+        return warehouse.publish_dislocation(settled_stored(stored_fact))
 
     def snapshot(stored_map: DataFrame) -> DataFrame:
         return warehouse.publish_snapshot(stored_map.withColumn("saved_at", utc_literal(as_of)))

@@ -18,6 +18,7 @@ from chandlery.operators.joins import join_lookup
 from chandlery.operators.staging import latest_copies, readable_copies, stage, starting_within
 from chandlery.schema import AMOUNTS, CANDLE_KEY, FACT_SCHEMA, LOAD, SERIES
 from chandlery.sources.feeds import RawTables
+from chandlery.storage.scratch import materialize
 from chandlery.storage.table import StoredTable
 
 LOOKBACK_HOURS = 3
@@ -121,12 +122,13 @@ def _changes_per_series(
     its last candle rewritten in every run.
     """
     earliest = add_periods("hour", -lookback_hours, "candle_start").alias("_earliest")
-    windows = newest_starts(stored).select(*SERIES, earliest)
+    windows = materialize(newest_starts(stored).select(*SERIES, earliest), "windows")
     inside = F.isnull("_earliest") | (F.col("candle_start") >= F.col("_earliest"))
 
     def recent(candles: DataFrame) -> DataFrame:
         return join_lookup(candles, windows, SERIES, "left").where(inside).drop("_earliest")
 
     candidates = candle_fact(latest_copies(recent(readable_copies(raw))), pair_map)
-    unchanged = F.struct(*stored.columns) == F.col("_stored")
-    return candidates.join(recent(stored).select(F.struct("*").alias("_stored")), unchanged, "anti")
+    before = recent(stored).select(*CANDLE_KEY, F.struct("*").alias("_before"))
+    unchanged = F.struct(*stored.columns).eqNullSafe(F.col("_before"))
+    return candidates.join(before, list(CANDLE_KEY), "left").where(~unchanged).drop("_before")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chandlery.operators.candles import attach_pairs, settled, with_fact_key
+from chandlery.operators.candles import attach_pairs, settled_stored, with_fact_key
 from chandlery.operators.dislocation import dislocation
 from chandlery.operators.sets import stack
 from chandlery.operators.staging import rejected_rows, stage
@@ -133,7 +133,7 @@ class Warehouse:
     def publish_dislocation(self, settled_candles: DataFrame | None = None) -> DataFrame:
         """Replace the dislocation table. The candles are the stored fact's, unless given."""
         if settled_candles is None:
-            settled_candles = settled(self.fact.read())
+            settled_candles = settled_stored(self.fact.read())
         self.dislocation.overwrite(dislocation(settled_candles))
         return self._register("marts", self.dislocation.name, self.dislocation.read())
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.functions.columns import case_of
-from chandlery.operators.candles import attach_pairs, candle_fact, hourly, settled
+from chandlery.operators.candles import attach_pairs, candle_fact, hourly, settled_stored
 from chandlery.operators.dislocation import dislocation
 from chandlery.operators.joins import at_greatest
 from chandlery.operators.sets import union_tables
@@ -179,7 +179,7 @@ def declared_checks_report(spark: SparkSession, folder: str) -> DataFrame:
         **{f"stage_{venue}": staged.where(F.col("venue") == venue) for venue in VENUES},
         "unify_venue_candles": attach_pairs(staged, pair_map),
         fact_name: candle_fact(staged, pair_map),
-        "venue_dislocation": dislocation(candle_fact(settled(staged), pair_map)),
+        "venue_dislocation": dislocation(candle_fact(settled_stored(staged), pair_map)),
         "pair_map": pair_map,
     }
     outcomes = run_suite(declared_checks(fact_name=fact_name), relations)

@@ -35,7 +35,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows to scratch space and read them back.
 
     This cuts the lineage, fixes the rows for every later use, and tells the optimizer their
-    true size.
+    true size, by which it decides whether they may be broadcast.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)

@@ -77,6 +77,9 @@ def test_a_longer_lookback_reaches_further(stored):
 def test_marks_per_series_catch_lagging_and_new_series(stored):
     run(stored, FIRST + LATER, per_series=True)
     assert_closes(stored, AFTER_TWO_RUNS | {11: 6, -40: 7})
+    written = files_in(stored.path)
+    run(stored, FIRST + LATER, per_series=True)
+    assert files_in(stored.path) == written
 
 
 @pytest.mark.parametrize("write", [0, 1])

@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from chandlery.analytics import queries as reports
+from chandlery.functions.queries import null_safe_arithmetic
+from chandlery.operators.candles import settled_stored
 from chandlery.operators.joins import join_lookup
 from chandlery.operators.queries import latest_close
 from chandlery.operators.staging import stage, starting_within
-from chandlery.plans.views import dislocation_view
+from chandlery.plans.views import dislocation_view, fact_view
 from chandlery.quality import queries as checks
 from chandlery.sources.inputs import Inputs
+from chandlery.storage.scratch import materialize
 from tests.build import executed_plan, hour
 from tests.compare import data_folder
 
@@ -57,6 +60,20 @@ def test_raw_tables_are_scanned_once_and_thinned_before_the_shuffle(spark, query
     assert not re.search("Broadcast|Cartesian|Python|Arrow", plan)
 
 
+def test_stored_candles_are_not_shuffled_to_be_settled(spark, settings):
+    stored = materialize(fact_view(spark, data_folder("sf0.01")), "fact")
+    settings({"spark.sql.autoBroadcastJoinThreshold": "50k"})
+    assert "Exchange hashpartitioning" not in executed_plan(settled_stored(stored))
+
+
+@pytest.mark.parametrize("query", [dislocation_view, null_safe_arithmetic])
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, settings, capsys, query):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    query(spark, data_folder("sf0.001")).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_the_board_of_closes_shuffles_no_candles(spark):
     plan = executed_plan(latest_close(spark, data_folder("sf0.001")))
     assert "partial_max" in plan and not re.search(r"Exchange.*candle_start", plan)
