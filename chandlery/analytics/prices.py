@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chandlery.functions.amounts import exact_difference, mean_amount
@@ -79,38 +79,46 @@ def daily_premiums(settled_candles: DataFrame, venues: Sequence[str] = VENUES) -
 
     Every close of one venue counts against every close of the other on the same candle, but the
     matches are never listed. Each close is held against the other venue's count, least close and
-    total excess over that least close, which stays linear however many symbols share a pair.
+    total excess over that least close. Equal closes are counted first, so however many symbols
+    share a pair, a window holds only the distinct prices of one moment.
     """
-    venue, close = F.col("venue"), F.col("close")
+    venue, close, count = F.col("venue"), F.col("close"), F.col("count")
     # Among equal closes the later venue comes first, so that equal is not counted as above.
     dearest_first = Window.partitionBy(*MARKET_CANDLE).orderBy(close.desc(), venue.desc())
     so_far = dearest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = dearest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     least = {name: F.min(F.when(venue == name, close)).over(whole) for name in venues}
+
+    def total(name: str, value: Column, frame: WindowSpec) -> Column:
+        return F.sum(F.when(venue == name, value).otherwise(0)).over(frame)
+
     sides = [
         F.struct(
             F.lit(name).alias("venue_a"),
-            F.count_if(venue == name).over(whole).alias("count_a"),
-            F.count_if(venue == name).over(so_far).alias("above"),
+            total(name, count, whole).alias("count_a"),
+            total(name, count, so_far).alias("above"),
             least[name].alias("least_a"),
-            F.sum(F.when(venue == name, F.col("excess"))).over(whole).alias("excess_a"),
+            total(name, count * F.col("excess"), whole).alias("excess_a"),
         )
         for name in sorted(venues)[:-1]
     ]
     gap = exact_difference("least_a", close).cast("double")
     premiums = (F.col("count_a") * gap + F.col("excess_a")) / close.cast("double") * BASIS_POINTS
+    matches = F.sum(count * F.col("count_a"))
     return (
         settled_candles.where(close > 0)
+        .groupBy(*MARKET_CANDLE, venue, close)
+        .count()
         .withColumn("own_least", case_of(venue, least))
         .withColumn("excess", exact_difference(close, "own_least").cast("double"))
         .withColumn("sides", F.array(*sides))
-        .select(*MARKET_CANDLE, venue.alias("venue_b"), close, F.inline("sides"))
+        .select(*MARKET_CANDLE, venue.alias("venue_b"), close, count, F.inline("sides"))
         .where((F.col("venue_a") < F.col("venue_b")) & (F.col("count_a") > 0))
         .groupBy(*MARKET, utc_date("candle_start").alias("candle_date"), "venue_a", "venue_b")
         .agg(
-            F.sum("count_a").alias("match_count"),
-            F.sum("above").alias("above_count"),
-            (F.sum(premiums) / F.sum("count_a")).alias("mean_premium_bps"),
+            matches.alias("match_count"),
+            F.sum(count * F.col("above")).alias("above_count"),
+            (F.sum(count * premiums) / matches).alias("mean_premium_bps"),
         )
     )
 

@@ -22,6 +22,7 @@ from chandlery.plans.build import build_warehouse, refresh_cycle
 from chandlery.plans.fact import LOOKBACK_HOURS, backfill_fact
 from chandlery.plans.warehouse import Warehouse
 from chandlery.quality.suite import ERROR, PASS, Outcome, parse_suite, run_suite
+from chandlery.ready_made import ready_made_queries
 from chandlery.schema import SERIES
 from chandlery.session import get_session
 from chandlery.sources.archive import archive_payloads, as_payloads, read_archive
@@ -171,8 +172,13 @@ def stream(spark: SparkSession, args: Namespace) -> bool:
             "dislocation": partial(LiveDislocation(spark, live).start, *inputs),
             "closes": partial(start_close_board, *inputs, board_table(spark, live)),
         }[args.job]
-    query = start(f"{warehouse.root}/checkpoints/{args.job}", every=args.every)
-    query.awaitTermination()
+    start(f"{warehouse.root}/checkpoints/{args.job}", every=args.every).awaitTermination()
+    return True
+
+
+def query(spark: SparkSession, args: Namespace) -> bool:
+    """Run a ready-made query on a folder of tables and write its result."""
+    ready_made_queries()[args.name](spark, args.source).write.parquet(args.output)
     return True
 
 
@@ -187,6 +193,8 @@ def _feeds(path: str) -> tuple[Feed, ...]:
 _OPTIONS = {
     "--feeds": {"type": _feeds, "default": FEEDS, "help": "a TOML file that defines the venues"},
     "job": {"choices": ["landing", "health", "fact", "dislocation", "closes"]},
+    "name": {"choices": list(ready_made_queries()), "metavar": "NAME", "help": "%(choices)s"},
+    "--output": {"required": True, "help": "a new folder for the result"},
     "--target": {"required": True, "help": "the warehouse's folder"},
     "--source": {"required": True, "help": "the folder of input tables"},
     "--raw": {"action": "append", "default": [], "help": "a further folder of raw tables"},
@@ -223,6 +231,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], bool], tuple[str, ...]] = {
     audit: (*_ON_WAREHOUSE, "--lookback-hours"),
     check: (*_ON_WAREHOUSE, "--suite"),
     stream: ("job", *_WITH_MAP, "--source", "--lookback-hours", "--every"),
+    query: ("name", "--source", "--output"),
 }
 
 

@@ -138,6 +138,12 @@ def test_venues_can_be_defined_in_a_file(spark, warehouse, tmp_path):
     assert_rows(warehouse.fact.read().select("venue"), [("cinder",)] * 3)
 
 
+def test_a_ready_made_query_writes_its_result(spark, warehouse, folder):
+    options = ("--source", warehouse.raw_folder, "--output", f"{folder}/result")
+    assert main(["query", "check_not_constant", *options]) == 0
+    assert_rows(spark.read.parquet(f"{folder}/result"), [("AB", "1h", 100)])
+
+
 def test_a_mistyped_raw_folder_does_not_empty_the_fact(warehouse, folder):
     assert run(warehouse, "fact") == 0
     for command in ("fact", "build"):

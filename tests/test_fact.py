@@ -3,12 +3,14 @@
 from unittest.mock import patch
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from chandlery.operators.candles import candle_fact
 from chandlery.operators.staging import stage
 from chandlery.plans.audit import audit_fact
 from chandlery.plans.fact import backfill_fact, drift, fact_table, refresh_fact
-from chandlery.sources.feeds import BRAMBLE
+from chandlery.sources.feeds import BRAMBLE, VENUES
 from chandlery.storage.table import StoredTable
 from tests.build import copy, files_in, hour, pair_map, raw_tables
 from tests.compare import assert_rows
@@ -82,6 +84,35 @@ def test_marks_per_series_catch_lagging_and_new_series(stored):
     assert files_in(stored.path) == written
 
 
+@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@given(
+    schedule=st.lists(
+        st.sets(st.tuples(st.sampled_from(VENUES), st.integers(18, 30)), min_size=3, max_size=8),
+        min_size=3,
+        max_size=3,
+    ),
+    lookback=st.integers(0, 6),
+    per_series=st.booleans(),
+)
+def test_any_schedule_of_loads(spark, tmp_path_factory, schedule, lookback, per_series):
+    table = fact_table(spark, str(tmp_path_factory.mktemp("fact")))
+    copies, landed, expected = [], {}, {}
+    for number, candles in enumerate(schedule):
+        copies += [copy(venue, start, number, loaded=99 + number) for venue, start in candles]
+        run(table, copies, lookback_hours=lookback, per_series=per_series)
+
+        landed |= dict.fromkeys(candles, number)
+        marks = {
+            venue: max((at for own, at in expected if own == venue or not per_series), default=0)
+            for venue in VENUES
+        }
+        expected |= {key: n for key, n in landed.items() if key[1] >= marks[key[0]] - lookback}
+    assert_rows(
+        table.read().select("venue", "candle_start", "close"),
+        [(venue, hour(start), close) for (venue, start), close in expected.items()],
+    )
+
+
 @pytest.mark.parametrize("write", [0, 1])
 def test_a_stopped_run_does_not_move_the_mark(stored, write):
     copies = [*FIRST, *LATER, copy("cinder", 60, 8)]

@@ -65,6 +65,18 @@ def test_each_response_lands_once_across_a_stop_and_restarts(spark, folder):
     assert_rows(report, [(0, "ok"), (1, "bad_body"), (2, "ok")])
 
 
+def test_a_running_stream_takes_files_as_they_appear(spark, folder):
+    stream = InputStreams(spark, folder, max_bytes_per_batch=1).payloads()
+    query = responses.start_landing(stream, folder, f"{folder}/checkpoint", every="1 second")
+    try:
+        for number in range(2):
+            deliver(spark, folder, number, {"venue": "cinder", "body": "[[1,1,1,1,1,1]]"})
+        query.processAllAvailable()
+        assert query.isActive and Inputs(spark, folder).raw(CINDER).count() == 2
+    finally:
+        query.stop()
+
+
 def test_a_late_response_counts_in_its_own_hour(spark, folder):
     table = responses.health_table(spark, folder)
     good = {"venue": "cinder", "body": "[[1,1,1,1,1,1]]"}
