@@ -3,12 +3,16 @@
 Changes are found by comparing tracked columns between whole copies of the table, called editions.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chandlery.operators.joins import join_lookup
+from chandlery.storage.scratch import materialize
+
+_VERSIONS_PER_ERA = 64
 
 
 def judge_editions(editions: DataFrame, key: Sequence[str], tracked: Sequence[str]) -> DataFrame:
@@ -73,7 +77,21 @@ def merge_editions(
 
 
 def join_as_of(rows: DataFrame, history: DataFrame, key: Sequence[str], moment: str) -> DataFrame:
-    """Every row once, with the version of its key that held at ``moment``, or nulls."""
+    """Every row once, with the version of its key that held at ``moment``, or nulls.
+
+    A row is compared with few versions, however long its key's history. If some key has many,
+    the versions are bundled into eras, and each row first finds its era in the same way.
+    """
+    era = f"_era_{uuid.uuid4().hex}"
+    place = F.row_number().over(Window.partitionBy(*key).orderBy("valid_from")) - 1
+    versions = materialize(history.withColumn(era, F.floor(place / _VERSIONS_PER_ERA)), "versions")
+    if not versions.where(F.col(era) > 0).isEmpty():
+        eras = versions.groupBy(*key, era).agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by("valid_to", "valid_from").alias("valid_to"),
+        )
+        rows = join_as_of(rows, eras, key, moment).drop("valid_from", "valid_to")
+        key = [*key, era]
     at = F.col(moment)
     held = (F.col("valid_from") <= at) & (F.isnull("valid_to") | (at < F.col("valid_to")))
-    return join_lookup(rows, history, key, "left", held)
+    return join_lookup(rows, versions, key, "left", held).drop(era)

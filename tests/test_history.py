@@ -73,3 +73,15 @@ def test_a_version_holds_from_its_start_to_before_its_end(spark):
     rows = table(spark, schema, [("v", "a", moment) for moment in expected])
     mapped = join_as_of(rows, history, SYMBOL, "at")
     assert_rows(mapped.select("at", "asset_pair"), expected.items())
+
+
+def test_a_key_with_thousands_of_versions(spark):
+    editions = [(hour(number), "v", "a", str(number), None, None) for number in range(5000)]
+    history = pair_history(table(spark, EDITION_SCHEMA, [*editions, EDITIONS[2]]))
+    expected = [("a", hour(number / 2), str(number // 2)) for number in range(10_000)]
+    expected += [("a", hour(-1), None), ("a", hour(9000), "4999")]
+    expected += [("b", hour(70), "P"), ("c", hour(70), None)]
+    schema = "venue string, venue_symbol string, at timestamp_ntz"
+    rows = table(spark, schema, [("v", symbol, moment) for symbol, moment, _ in expected])
+    mapped = join_as_of(rows, history, SYMBOL, "at")
+    assert_rows(mapped.select("venue_symbol", "at", "asset_pair"), expected)

@@ -102,6 +102,21 @@ def test_damaged_bodies_are_read_as_a_strict_parser_reads_them(spark):
     assert dict(zip(bodies, map(tuple, found))) == {each: by_python(*each) for each in bodies}
 
 
+def test_long_and_deep_bodies_are_judged_to_their_end(spark):
+    remarks = json.dumps(["a\n" * 50_000, *"b" * 50_000])
+    many = ",".join([NARROW] * 20_000)
+    cases = [
+        ("kestrel", f'{{"error":{remarks},"result":{{"Z":[{NESTED}]}}}}', "ok"),
+        ("cinder", f"[{many}]", "ok"),
+        ("cinder", f"[{many},[1]]", "bad_width"),
+        ("cinder", "[" * 50_000 + "]" * 50_000, "bad_body"),
+        ("kestrel", '{"result":{"Z":' + "[" * 50_000, "bad_body"),
+        ("cinder", '[["' + "1," * 50_000, "bad_body"),
+    ]
+    judged = judge_payloads(responses(spark, *[case[:2] for case in cases]))
+    assert_rows(judged.select("payload_id", "status"), enumerate(case[2] for case in cases))
+
+
 def test_numbers_land_with_all_their_digits(spark):
     body = "[[7,61234.123456789012345678,1e-7,3,0.0000000000000000015,null]]"
     places = [Decimal("61234.123456789012345678"), Decimal("1e-7"), 3, Decimal("2e-18"), None]
