@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions.amounts import is_amount, to_amount
-from chandlery.functions.columns import case_of
+from chandlery.functions.columns import ColumnOrName, case_of
 from chandlery.functions.time import utc_literal
 from chandlery.operators.dedupe import deduplicate
 from chandlery.operators.sets import stack
-from chandlery.schema import AMOUNTS, CANDLE_SORT_KEY, COPY_ORDER, LOAD, STAGED_COLUMNS
+from chandlery.schema import AMOUNTS, CANDLE_SORT_KEY, COPY_ORDER, LOAD
 from chandlery.sources.feeds import Feed, RawTables
 
 
@@ -86,16 +86,16 @@ def _series(feed: Feed) -> list[Column]:
 
 
 @cache
-def _conversion(feed: Feed) -> tuple[Column, list[Column]]:
+def _conversion(feed: Feed) -> tuple[Column, list[ColumnOrName]]:
     """Which raw rows are readable, and their staged columns. Nearly every plan starts here."""
-    amounts = [to_amount(name) if feed.is_text(name) else F.col(name) for name in AMOUNTS]
-    columns = [*_series(feed), feed.start(), *amounts, *map(F.col, LOAD)]
+    amounts = [to_amount(name).alias(name) if feed.is_text(name) else name for name in AMOUNTS]
+    columns = [*_series(feed), feed.start().alias("candle_start"), *amounts, *LOAD]
     return reduce(operator.and_, _readable_fields(feed).values()), columns
 
 
 def _convert(feed: Feed, rows: DataFrame) -> DataFrame:
     readable, columns = _conversion(feed)
-    return rows.where(readable).select(columns).toDF(*STAGED_COLUMNS)
+    return rows.where(readable).select(columns)
 
 
 def _rejects(feed: Feed, rows: DataFrame) -> DataFrame:

@@ -63,10 +63,10 @@ def exclusive_ranges(
     def with_following(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn(following, F.lag(low).over(window))
 
-    names = [*group_by, "lower_bound", "upper_bound"]
-    ranges = row_counts(table.select(*group_by, lower, upper).toDF(*names), names)
+    bounds = {"lower_bound": F.col(lower), "upper_bound": F.col(upper)}
+    ranges = row_counts(table.withColumns(bounds), [*group_by, *bounds])
     # Many ranges may share a lower bound, such as a default date, so the upper one divides them.
-    finest = F.struct(low, _spans(ranges, "upper_bound")[0].alias("upper_span"))
+    finest = F.struct(low, _spans(ranges, "upper_bound")[0])
     backwards = [low.desc_nulls_first(), high.desc_nulls_first()]
     linked = look_back(
         ranges, group_by, backwards, [finest, *_spans(ranges, "lower_bound")], 1, with_following

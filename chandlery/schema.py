@@ -21,7 +21,6 @@ LOAD = ("_loaded_at", "_batch_id")
 # break ties inside one load, so that the winner never depends on row order.
 COPY_ORDER = (*LOAD, *AMOUNTS)
 
-STAGED_COLUMNS = (*CANDLE_KEY, *AMOUNTS, *LOAD)
 UNIFIED_COLUMNS = (*SYMBOL, *PAIR_COLUMNS, "granularity", "candle_start", *AMOUNTS, *LOAD)
 
 # The width in seconds of the granularity labels that have a known meaning.

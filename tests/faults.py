@@ -1,4 +1,4 @@
-"""Stopping a job at each of the points where it writes."""
+"""Stopping a job, or taking its executors' data away, at the points where it writes."""
 
 from itertools import count
 from unittest.mock import patch
@@ -29,3 +29,17 @@ def stopped_at_write(number, job):
         except Stopped:
             return True
     return False
+
+
+def losing_executors(spark):
+    """A context in which all shuffle output and cached blocks vanish before each write."""
+    write, context = StoredTable._write, spark.sparkContext._jsc
+    services = context.sc().env()
+
+    def after_a_loss(self, *arguments):
+        services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+        for cache in context.getPersistentRDDs():
+            services.blockManager().master().removeRdd(cache, True)
+        write(self, *arguments)
+
+    return patch.object(StoredTable, "_write", after_a_loss)

@@ -14,7 +14,7 @@ from chandlery.analytics import loads, prices, series, spreads
 from chandlery.analytics.lineage import pair_lineages
 from chandlery.analytics.suggestions import suggest_pairs
 from chandlery.operators.staging import readable_copies
-from chandlery.schema import DISLOCATION_SCHEMA, EDITION_SCHEMA, STAGED_COLUMNS
+from chandlery.schema import DISLOCATION_SCHEMA, EDITION_SCHEMA, PAIR_COLUMNS
 from chandlery.sources.feeds import VENUES
 from tests.build import candle, copy, fact, hour, pair_map, raw_tables, table
 from tests.compare import assert_rows
@@ -149,7 +149,7 @@ def test_lineages_follow_chains_but_not_blanks(spark):
 
 def suggestions(spark, quotes, mapped, **options):
     candles = [candle(venue, *quote, venue_symbol=name) for venue, name, *quote in quotes]
-    staged = fact(spark, candles).select(*STAGED_COLUMNS)
+    staged = fact(spark, candles).drop("ohlc_key", *PAIR_COLUMNS)
     return suggest_pairs(staged, pair_map(spark, mapped), **options)
 
 

@@ -14,7 +14,7 @@ from chandlery.sources.feeds import BRAMBLE, VENUES
 from chandlery.storage.table import StoredTable
 from tests.build import copy, files_in, hour, pair_map, raw_tables
 from tests.compare import assert_rows
-from tests.faults import stopped_at_write
+from tests.faults import losing_executors, stopped_at_write
 
 # The mark after the first run is hour 25, so the window opens at hour 22 of the day before.
 FIRST = [
@@ -121,6 +121,12 @@ def test_a_stopped_run_does_not_move_the_mark(stored, write):
     assert_closes(stored, AFTER_TWO_RUNS | {60: 8})
 
 
+def test_a_run_outlives_the_loss_of_its_executors(spark, stored):
+    with losing_executors(spark):
+        run(stored, FIRST + LATER)
+    assert_closes(stored, AFTER_TWO_RUNS)
+
+
 def test_an_empty_fact_takes_everything_at_the_next_run(spark, folder):
     table = fact_table(spark, folder)
     run(table, [])

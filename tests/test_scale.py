@@ -60,6 +60,13 @@ def test_raw_tables_are_scanned_once_and_thinned_before_the_shuffle(spark, query
     assert not re.search("Broadcast|Cartesian|Python|Arrow", plan)
 
 
+@pytest.mark.parametrize("query", [checks.check_exclusive_ranges, checks.check_sequential_ids])
+def test_each_level_of_stretches_is_shuffled_once(spark, query):
+    plan = executed_plan(query(spark, data_folder("sf0.01")))
+    assert plan.count("FileScan") == 1
+    assert len(re.findall(r"- Exchange.*_span", plan)) == plan.count("ReusedExchange")
+
+
 def test_stored_candles_are_not_shuffled_to_be_settled(spark, settings):
     stored = materialize(fact_view(spark, data_folder("sf0.01")), "fact")
     settings({"spark.sql.autoBroadcastJoinThreshold": "50k"})
