@@ -80,7 +80,8 @@ def daily_premiums(settled_candles: DataFrame, venues: Sequence[str] = VENUES) -
     Every close of one venue counts against every close of the other on the same candle, but the
     matches are never listed. Each close is held against the other venue's count, least close and
     total excess over that least close. Equal closes are counted first, so however many symbols
-    share a pair, a window holds only the distinct prices of one moment.
+    share a pair, a window holds only the distinct prices of one moment. ``venues`` must list all
+    venues that occur.
     """
     venue, close, count = F.col("venue"), F.col("close"), F.col("count")
     # Among equal closes the later venue comes first, so that equal is not counted as above.

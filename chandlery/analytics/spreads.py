@@ -71,7 +71,7 @@ def summary(fact: DataFrame, spreads: DataFrame) -> DataFrame:
 def widest(settled_candles: DataFrame, count: int = 5, venues: Sequence[str] = VENUES) -> DataFrame:
     """Each market's widest spreads, with the cheapest and the dearest venue.
 
-    Ties go to the earlier candle, and to the first venue by name.
+    Ties go to the earlier candle, and to the first venue by name. ``venues`` must list them all.
     """
 
     def venue_with(extreme: Callable[[ColumnOrName], Column]) -> Column:

@@ -20,6 +20,7 @@ from chandlery.operators.candles import (
     settled,
 )
 from chandlery.operators.dislocation import dislocation
+from chandlery.operators.joins import join_lookup
 from chandlery.operators.staging import latest_copies, readable_copies
 from chandlery.plans.fact import LOOKBACK_HOURS, fact_table, window_start
 from chandlery.schema import AMOUNT, CANDLE_KEY, DISLOCATION_SCHEMA, SERIES
@@ -39,7 +40,9 @@ def merge_candles(fact: StoredTable, arrived: DataFrame) -> Collection[str]:
     """Store each arrived fact row unless a later load is stored. Returns the days touched."""
     with cached(arrived):
         days = fact.days_of(arrived)
-        fact.replace(latest_copies(fact.read_or_empty(days).unionByName(arrived)), days)
+        stored, keys = fact.read_or_empty(days), arrived.select(*CANDLE_KEY).distinct()
+        contested, kept = (join_lookup(stored, keys, CANDLE_KEY, how) for how in ("semi", "anti"))
+        fact.replace(kept.unionByName(latest_copies(contested.unionByName(arrived))), days)
     return days
 
 
