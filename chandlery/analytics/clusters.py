@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chandlery.analytics.spreads import spread_levels
 from chandlery.functions.arithmetic import repeatable_mean
@@ -22,6 +23,10 @@ from chandlery.storage.scratch import materialize
 Point = tuple[float, float]
 
 _AXES = ("mean_level", "max_level")
+_RESULT_SCHEMA = (
+    "asset_pair string, mean_level double, max_level double, cluster_id int, "
+    "centre_mean double, centre_max double"
+)
 # Refinement ends when a step lowers the cost by less than this share.
 _TOLERANCE = 0.001
 
@@ -48,16 +53,13 @@ def cluster_pairs(behaviour: DataFrame, clusters: int = 4) -> DataFrame:
     """
     points = materialize(behaviour, "points")
     count = points.count()
-    if count:
-        split = min(
-            side_by_side(
-                points.sparkSession,
-                lambda axis: _refine(points, _even_groups(points, axis, count, clusters), clusters),
-                _AXES,
-            )
-        )
-    else:
-        split = _Split(0.0, [(0.0, 0.0)], [(0.0, 0.0)])
+    if not count:
+        return points.to(StructType.fromDDL(_RESULT_SCHEMA))
+
+    def split_from(axis: str) -> _Split:
+        return _refine(points, _even_groups(points, axis, count, clusters), clusters)
+
+    split = min(side_by_side(points.sparkSession, split_from, _AXES))
     nearest = _nearest(split.anchors)["cluster"]
     ids = [sorted(split.centres).index(centre) for centre in split.centres]
     return points.withColumns(

@@ -32,6 +32,7 @@ class LinearModel:
     weights: tuple[float, ...]
 
     def predict(self) -> Column:
+        """The forecast for a row of ``examples``."""
         terms = [weight * F.col(name) for name, weight in zip(FEATURES, self.weights)]
         return sum(terms, F.lit(self.intercept))
 
@@ -95,7 +96,8 @@ def fit(training: DataFrame) -> LinearModel:
     covariance = np.reshape(products, (len(names), len(names))) - np.outer(means, means)
 
     def least_squares(features: int) -> np.ndarray:
-        return np.linalg.lstsq(covariance[:features, :features], covariance[:features, -1], 1e-9)[0]
+        among_features, with_level = covariance[:features, :features], covariance[:features, -1]
+        return np.linalg.lstsq(among_features, with_level, rcond=1e-9)[0]
 
     weights = least_squares(1) * only_previous
     if count >= _ENOUGH_FOR_ALL_FEATURES:

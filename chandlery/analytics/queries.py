@@ -1,21 +1,17 @@
 """Ready-made reports over a folder of input tables."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.analytics import clusters, forecast, lineage, loads, prices, series, spreads
 from chandlery.analytics.suggestions import suggest_pairs
 from chandlery.operators.history import join_as_of
 from chandlery.operators.staging import landings, readable_copies
+from chandlery.periods import REPORT_PERIOD, TRAINING_END
 from chandlery.plans.pair_history import pair_history
 from chandlery.plans.views import dislocation_view, fact_view, settled_view, staged_view
 from chandlery.schema import CANDLE_KEY, PAIR_COLUMNS, SYMBOL
 from chandlery.sources.inputs import Inputs
 
-REPORT_PERIOD = (datetime(2026, 2, 27), datetime(2026, 3, 10))
-TRAINING_END = datetime(2026, 3, 7)
-
 
 def candle_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """The candles that changed between loads: how often, and from which close to which."""

@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chandlery.functions.amounts import exact_difference, exact_sum
-from chandlery.functions.time import (
-    add_periods,
-    floor_time,
-    periods_between,
-    utc_date,
-    utc_literal,
-)
+from chandlery.functions.time import add_periods, floor_time, is_within, periods_between, utc_date
 from chandlery.operators.candles import hourly
 from chandlery.operators.ordering import look_back
 from chandlery.operators.spine import date_spine
@@ -23,7 +17,7 @@ def hourly_coverage(fact: DataFrame, start: datetime, end: datetime) -> DataFram
     """For every hour of ``[start, end)``: the hourly candles that start on it, and their pairs."""
     counts = (
         hourly(fact)
-        .where(_starts_within(start, end))
+        .where(is_within("candle_start", start, end))
         .groupBy(F.col("candle_start").alias("date_hour"))
         .agg(F.count("*").alias("candle_count"), F.count_distinct("asset_pair").alias("pair_count"))
     )
@@ -39,11 +33,12 @@ def fill_gaps(fact: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """
     moment = F.col("candle_start")
     on_the_hour = moment == floor_time(moment, GRANULARITY_SECONDS["1h"])
-    observed = hourly(fact).where(_starts_within(start, end) & on_the_hour & F.isnotnull("close"))
+    observed = hourly(fact).where(is_within(moment, start, end) & on_the_hour)
     following = F.lead(moment).over(Window.partitionBy(*SYMBOL).orderBy(moment))
     hours = F.coalesce(periods_between("hour", moment, "following"), F.lit(1))
     return (
-        observed.withColumn("following", following)
+        observed.where(F.isnotnull("close"))
+        .withColumn("following", following)
         .withColumn("age", F.explode(F.sequence(F.lit(0), hours - 1)))
         .select(
             *SYMBOL,
@@ -114,11 +109,6 @@ def returns(candles: DataFrame, periods: int = 24) -> DataFrame:
     return result.select(*CANDLE_KEY, "previous_start", "simple_return", volatility)
 
 
-def _starts_within(start: datetime, end: datetime) -> Column:
-    moment = F.col("candle_start")
-    return (moment >= utc_literal(start)) & (moment < utc_literal(end))
-
-
 def _rolled_up(is_part: Column) -> list[Column]:
     """The aggregates that make one candle of its parts. A null first open or last close stays."""
 

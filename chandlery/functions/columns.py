@@ -1,6 +1,8 @@
 """Small helpers for building column expressions."""
 
-from collections.abc import Callable, Mapping
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column
@@ -19,6 +21,11 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def all_filled(columns: Sequence[ColumnOrName]) -> Column:
+    """Whether none of the columns is null."""
+    return reduce(operator.and_, map(F.isnotnull, columns), F.lit(True))
+
+
 def case_of(selector: ColumnOrName, results: Mapping[Any, Any]) -> Column:
     """The result listed for the selector's value, else null. Only that result is evaluated."""
     selector = as_column(selector)

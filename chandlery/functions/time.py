@@ -56,6 +56,12 @@ def utc_date(moment: ColumnOrName) -> Column:
     return as_column(moment).cast("date")
 
 
+def is_within(moment: ColumnOrName, start: datetime, end: datetime) -> Column:
+    """Whether the moment lies in ``[start, end)``."""
+    moment = as_column(moment)
+    return (moment >= utc_literal(start)) & (moment < utc_literal(end))
+
+
 def add_periods(period: str, count: Column | int, moment: ColumnOrName) -> Column:
     """The date or time moved by ``count`` periods."""
     return F.timestamp_add(_known(period), F.lit(count), as_column(moment).cast("timestamp_ntz"))

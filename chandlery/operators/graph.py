@@ -44,6 +44,7 @@ def shortest_routes(edges: DataFrame, goal: str) -> DataFrame:
 
     Each pass offers every edge the best known route from where it ends. An edge that ends at a
     node with only one way on is also stretched over that way, so a chain halves with each pass.
+    Only the nodes on a route that have a choice of ways cost a pass each.
     """
     source, target, factor = map(F.col, edges.columns)
     # A leg starts with an edge and ends at `end`, after `length` edges that leave no choice.

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chandlery.functions.columns import all_filled
 from chandlery.operators.joins import join_lookup
 from chandlery.storage.scratch import materialize
 
@@ -21,9 +22,8 @@ def judge_editions(editions: DataFrame, key: Sequence[str], tracked: Sequence[st
     Identical rows count once. The faults are 'null_key' and 'conflicting_rows'.
     """
     values = F.struct(*tracked)
-    has_null = F.array_contains(F.array(*map(F.isnull, key)), True)
     conflicting = F.min(values) != F.max(values)
-    fault = F.when(has_null, "null_key").when(conflicting, "conflicting_rows")
+    fault = F.when(~all_filled(key), "null_key").when(conflicting, "conflicting_rows")
     return (
         editions.groupBy("saved_at", *key)
         .agg(F.min(values).alias("_values"), fault.alias("fault"))

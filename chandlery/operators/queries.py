@@ -1,7 +1,6 @@
 """Ready-made uses of the table operators over a folder of input tables."""
 
 import operator
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from chandlery.operators.joins import single_value
 from chandlery.operators.reshape import pivot_columns, unpivot
 from chandlery.operators.sets import difference_counts, union_tables
 from chandlery.operators.staging import readable_copies, rejected_rows
+from chandlery.periods import RELOAD_TIME
 from chandlery.plans.views import fact_view, settled_view
 from chandlery.schema import COPY_ORDER, LOAD, MARKET_CANDLE, SYMBOL
 from chandlery.sources.discovery import stored_column_values
@@ -22,8 +22,6 @@ from chandlery.sources.feeds import BRAMBLE, CINDER, KESTREL, VENUES
 from chandlery.sources.inputs import Inputs
 from chandlery.storage.table import table_path
 
-RELOAD_TIME = datetime(2026, 3, 7, 12, 30)
-
 
 def staging_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The raw rows whose epoch or amounts cannot be read, with the field at fault."""

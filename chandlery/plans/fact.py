@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chandlery.functions.time import EPOCH, add_periods, as_utc, utc_date, utc_literal
+from chandlery.functions.time import EPOCH, add_periods, as_utc, is_within, utc_date
 from chandlery.operators.candles import candle_fact, newest_starts
 from chandlery.operators.joins import join_lookup
 from chandlery.operators.staging import latest_copies, readable_copies, stage, starting_within
@@ -78,8 +78,7 @@ def backfill_fact(
         raise FileNotFoundError(f"{table.path} must be built before it can be backfilled")
     first, last = start.date(), (end - timedelta.resolution).date()
     days = {str(first + timedelta(days=offset)) for offset in range((last - first).days + 1)}
-    moment = F.col("candle_start")
-    outside = (moment < utc_literal(start)) | (moment >= utc_literal(end))
+    outside = ~is_within("candle_start", start, end)
     rebuilt = candle_fact(stage(starting_within(raw, start, end)), pair_map)
     table.replace(table.read_or_empty(days).where(outside).unionByName(rebuilt), days)
 

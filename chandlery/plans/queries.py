@@ -1,12 +1,11 @@
 """Ready-made warehouse jobs over a folder of input tables. They build in scratch space."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.operators.history import rows_set_aside
 from chandlery.operators.staging import loaded_before
+from chandlery.periods import OUTAGE, RUN_TIMES
 from chandlery.plans.audit import audit_fact
 from chandlery.plans.build import build_warehouse, refresh_cycle
 from chandlery.plans.fact import backfill_fact, drift, fact_table, refresh_fact
@@ -19,10 +18,6 @@ from chandlery.sources.inputs import Inputs
 from chandlery.storage.scratch import scratch_path
 from chandlery.storage.table import StoredTable
 
-# The incremental jobs replay runs at these times, and then one over everything.
-RUN_TIMES = (datetime(2026, 3, 4, 12, 30), datetime(2026, 3, 7, 12, 30))
-OUTAGE = (datetime(2026, 3, 3), datetime(2026, 3, 5))
-
 
 def stage_bramble(spark: SparkSession, folder: str) -> DataFrame:
     """Publish bramble's staging view: milliseconds to UTC, text to exact amounts."""

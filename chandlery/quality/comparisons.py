@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, FractionalType
 
-from chandlery.functions.columns import quoted
+from chandlery.functions.columns import all_filled, quoted
 from chandlery.operators.columns import column_names
 from chandlery.operators.sets import symmetric_difference, tally_rows
 from chandlery.quality.checks import row_counts
@@ -25,9 +25,7 @@ def relationships(
     """
     parents = other if other_where is None else other.where(other_where)
     parents = parents.select(*(other_columns or columns)).toDF(*columns).distinct()
-    children = row_counts(table, columns)
-    for name in columns:
-        children = children.where(F.isnotnull(name))
+    children = row_counts(table.where(all_filled(columns)), columns)
     return children.join(parents, list(columns), "anti")
 
 
@@ -40,7 +38,7 @@ def equal_rowcount(table: DataFrame, other: DataFrame, group_by: Sequence[str] =
     count_a, count_b = F.col("count_a"), F.col("count_b")
     return _group_counts(table, other, group_by).withColumns(
         {
-            "diff_count": F.when(_has_whole_key(group_by), F.abs(count_a - count_b)),
+            "diff_count": F.when(all_filled(group_by), F.abs(count_a - count_b)),
             "strict_diff": F.abs(F.zeroifnull(count_a) - F.zeroifnull(count_b)),
         }
     )
@@ -58,7 +56,7 @@ def fewer_rows_than(
     if strict:
         excess = F.zeroifnull(count_a) - F.zeroifnull(count_b)
     else:
-        excess = F.when(_has_whole_key(group_by), count_a - count_b)
+        excess = F.when(all_filled(group_by), count_a - count_b)
     delta = F.when(excess > 0, excess).when(excess == 0, 1).otherwise(0)
     return _group_counts(table, other, group_by).withColumn("row_count_delta", delta)
 
@@ -113,10 +111,6 @@ def _group_counts(table: DataFrame, other: DataFrame, group_by: Sequence[str]) -
     return counts.withColumns({name: F.nullifzero(name) for name in ("count_a", "count_b")})
 
 
-def _has_whole_key(group_by: Sequence[str]) -> Column:
-    return F.forall(F.array(F.lit(True), *map(F.isnotnull, group_by)), lambda filled: filled)
-
-
 def _rounded(table: DataFrame, places: int) -> DataFrame:
     rounded = {}
     for field in table.schema:

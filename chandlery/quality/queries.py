@@ -1,6 +1,5 @@
 """Ready-made data checks over a folder of input tables."""
 
-from datetime import datetime
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from chandlery.operators.dislocation import dislocation
 from chandlery.operators.joins import at_greatest
 from chandlery.operators.sets import union_tables
 from chandlery.operators.staging import landings, loaded_before, stage
+from chandlery.periods import CHECK_TIME, RELOAD_TIME
 from chandlery.plans.views import fact_view, staged_view
 from chandlery.plans.warehouse import Warehouse
 from chandlery.quality import checks, comparisons, rules, sequences
@@ -22,9 +22,6 @@ from chandlery.sources.feeds import BRAMBLE, CINDER, KESTREL, VENUES, Feed
 from chandlery.sources.inputs import Inputs
 from chandlery.storage.scratch import materialize
 
-RELOAD_TIME = datetime(2026, 3, 7, 12, 30)
-CHECK_TIME = datetime(2026, 3, 9)
-
 _RAW_SERIES = ("_venue_symbol", "_granularity")
 
 

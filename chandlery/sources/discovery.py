@@ -18,6 +18,8 @@ from chandlery.storage.table import TABLE_SUFFIX, table_path
 
 
 class TableName(NamedTuple):
+    """Where a table was found."""
+
     table_schema: str
     table_name: str
 

@@ -59,6 +59,7 @@ class InputStreams(Inputs):
     max_bytes_per_batch: int | None = 64 * 2**30
 
     def table(self, name: str, schema: str) -> DataFrame:
+        """Any table of the folder, as a stream."""
         reader = self.spark.readStream.schema(schema)
         if self.max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)

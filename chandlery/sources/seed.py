@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chandlery.functions.columns import all_filled
 from chandlery.operators.columns import empty_to_null
 from chandlery.operators.joins import join_lookup
 from chandlery.quality.checks import unique_combination
@@ -36,8 +37,6 @@ def load_pair_map(path: str, table: StoredTable) -> DataFrame:
 
 def validate_pair_map(pair_map: DataFrame) -> DataFrame:
     """The map with ``is_valid``: required columns are filled and no other row has the symbol."""
-    complete = ~F.array_contains(F.array(*map(F.isnull, PAIR_MAP_REQUIRED)), True)
     repeated = unique_combination(pair_map, SYMBOL)
-    return join_lookup(pair_map, repeated, SYMBOL, "left").select(
-        *PAIR_MAP_COLUMNS, (complete & F.isnull("row_count")).alias("is_valid")
-    )
+    is_valid = (all_filled(PAIR_MAP_REQUIRED) & F.isnull("row_count")).alias("is_valid")
+    return join_lookup(pair_map, repeated, SYMBOL, "left").select(*PAIR_MAP_COLUMNS, is_valid)

@@ -15,6 +15,7 @@ class Location:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
     def qualified(self) -> str:
@@ -28,9 +29,11 @@ class Location:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
     def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
 
     def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -38,6 +41,7 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create or replace a small UTF-8 file."""
         stream = self._files.create(self._path, True)
         try:
             stream.write(bytearray(text.encode()))
@@ -54,4 +58,5 @@ class OwnFolder(Location):
         self.make_folder()
 
     def remove(self) -> None:
+        """Remove the folder that this object made, with all that was put in it."""
         self._files.delete(self._path, True)

@@ -10,6 +10,7 @@ import pytest
 from chandlery.analytics import queries
 from chandlery.analytics.clusters import cluster_pairs
 from chandlery.analytics.forecast import forecast
+from chandlery.periods import TRAINING_END
 from chandlery.schema import DISLOCATION_SCHEMA
 from chandlery.sql_files import load_sql
 from tests.build import hour, table
@@ -84,8 +85,8 @@ def test_the_forecast_beats_a_plain_line_on_unseen_days(spark, size):
         for (pair, start), level in levels.items()
         if (pair, start - timedelta(hours=1)) in levels
     ]
-    unseen = [example for example in examples if example[1] >= queries.TRAINING_END]
-    line = np.polyfit(*zip(*[each[2:] for each in examples if each[1] < queries.TRAINING_END]), 1)
+    unseen = [example for example in examples if example[1] >= TRAINING_END]
+    line = np.polyfit(*zip(*[each[2:] for each in examples if each[1] < TRAINING_END]), 1)
     line_error = np.mean([(np.polyval(line, before) - level) ** 2 for *_, before, level in unseen])
 
     found = queries.spread_forecast(spark, folder).collect()
