@@ -27,6 +27,7 @@ _BAND = ("candle_start", "band")
 # However crowded they are, so many of a symbol's candles are searched for a first leader. As many
 # again are searched beyond the number that a rival can afford to miss, to weed out chance hits.
 _PROBES = 4
+_TIERS_PER_SIZE = 1_024
 
 
 def suggest_pairs(staged: DataFrame, pair_map: DataFrame, *, crowded: int = 1_000) -> DataFrame:
@@ -47,13 +48,14 @@ def suggest_pairs(staged: DataFrame, pair_map: DataFrame, *, crowded: int = 1_00
     )
     unmapped = closes.where(F.isnull("asset_pair")).drop("asset_pair")
     candles = materialize(_ranked_by_crowd(unmapped, mapped), "unmapped")
+    symbols = candles.groupBy(*SYMBOL).agg(F.count("*").alias("candle_count"))
 
     is_cheap = (F.col("crowd") <= crowded) | (F.col("rank") <= _PROBES)
     votes = _search(candles.where(is_cheap), mapped)
     if not candles.where(~is_cheap).isEmpty():
-        votes = _settle(materialize(votes, "votes"), candles.where(~is_cheap), mapped)
+        rest = join_lookup(candles.where(~is_cheap), symbols, SYMBOL)
+        votes = _settle(materialize(votes, "votes"), rest, mapped)
 
-    symbols = candles.where(F.col("rank") == 1).select(*SYMBOL, "candle_count")
     return symbols.join(_leaders(votes), list(SYMBOL), "left").select(
         *SYMBOL,
         "candle_count",
@@ -63,16 +65,22 @@ def suggest_pairs(staged: DataFrame, pair_map: DataFrame, *, crowded: int = 1_00
 
 
 def _ranked_by_crowd(unmapped: DataFrame, mapped: DataFrame) -> DataFrame:
-    """The candles with the number of mapped closes near each, and their ``rank`` by that."""
+    """The candles with the ``crowd`` of mapped closes near each, and their ``rank`` by that.
+
+    A symbol's candles are ranked in a bounded number of tiers whose members share a rank, so a
+    long series is never sorted. At least n candles have a rank of n or less.
+    """
     crowds = _with_adjacent_bands(mapped.groupBy(*_BAND).count())
     crowds = crowds.groupBy(*_BAND).agg(F.sum("count").alias("crowd"))
-    per_symbol = Window.partitionBy(*SYMBOL)
-    return (
-        join_lookup(unmapped, crowds, _BAND, "left")
-        .fillna(0, ["crowd"])
-        .withColumn("rank", F.row_number().over(per_symbol.orderBy("crowd", "candle_start")))
-        .withColumn("candle_count", F.count("*").over(per_symbol))
-    )
+    size_class = F.floor(F.log2(F.col("crowd") + 1))
+    tier = size_class * _TIERS_PER_SIZE + F.pmod(F.hash("candle_start"), F.lit(_TIERS_PER_SIZE))
+    candles = join_lookup(unmapped, crowds, _BAND, "left").fillna(0, ["crowd"])
+    candles = candles.withColumn("tier", tier)
+
+    up_to_here = F.sum("count").over(Window.partitionBy(*SYMBOL).orderBy("tier"))
+    rank = (up_to_here - F.col("count") + 1).alias("rank")
+    tiers = candles.groupBy(*SYMBOL, "tier").count().select(*SYMBOL, "tier", rank)
+    return join_lookup(candles, tiers, [*SYMBOL, "tier"])
 
 
 def _settle(votes: DataFrame, rest: DataFrame, mapped: DataFrame) -> DataFrame:

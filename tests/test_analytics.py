@@ -163,8 +163,9 @@ def test_agreement_is_exact_at_the_limit(spark):
     )
 
 
-@pytest.mark.parametrize("crowded", [0, 12, 1000])
-def test_suggestions_do_not_depend_on_what_counts_as_crowded(spark, crowded):
+@pytest.mark.parametrize(("crowded", "tiers"), [(0, 1024), (0, 3), (12, 1024), (1000, 1024)])
+def test_suggestions_do_not_depend_on_what_counts_as_crowded(spark, monkeypatch, crowded, tiers):
+    monkeypatch.setattr("chandlery.analytics.suggestions._TIERS_PER_SIZE", tiers)
     chance, mapped = random.Random(7), [f"M{number}" for number in range(12)]
     quotes = []
     for venue, name in product(VENUES, [*mapped, *"abcdefghij"]):
