@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.operators.joins import join_lookup
-from chandlery.storage.scratch import materialize
+from chandlery.storage.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,16 +19,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     (randomised contraction; Bögeholz, Brand and Todor, 2020). No neighbourhood is ever gathered.
     """
     links = links.toDF("node", "other")
-    edges = links.union(links.select("other", "node"))
+    backwards = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    edges = _stored_edges(links.select(F.inline(F.array(F.struct("node", "other"), backwards))))
     renamings = []
-    while True:
-        edges = materialize(edges.where(F.col("node") != F.col("other")).distinct(), "edges")
-        if edges.isEmpty():
-            break
+    while not edges.isEmpty():
         own, neighbour = (_shuffled(name, seed=len(renamings)) for name in ("node", "other"))
         leader = F.min(F.least(own, neighbour))["name"]
-        renamings.append(edges.groupBy("node").agg(leader.alias("component")))
-        edges = _renamed(_renamed(edges, "node", renamings[-1]), "other", renamings[-1])
+        renaming = materialize(edges.groupBy("node").agg(leader.alias("component")), "renaming")
+        renamings.append(renaming)
+        contracted = _stored_edges(_renamed(_renamed(edges, "node", renaming), "other", renaming))
+        release(edges)
+        edges = contracted
 
     components = renamings.pop() if renamings else edges.toDF("node", "component")
     for earlier in reversed(renamings):
@@ -68,18 +69,24 @@ def shortest_routes(edges: DataFrame, goal: str) -> DataFrame:
         )
         offered = _route(leg["length"] + best["hops"], F.col("via"), leg["factor"] * best["gain"])
         route = F.when(best.isNotNull(), offered).otherwise(F.col("route"))
-        legs = join_lookup(legs.withColumn("end", leg["end"]), ahead, ["end"], "left").select(
+        longer = join_lookup(legs.withColumn("end", leg["end"]), ahead, ["end"], "left").select(
             "node",
             "via",
             F.when(way_on.isNotNull(), stretched).otherwise(leg).alias("leg"),
             route.alias("route"),
             (~route.eqNullSafe(F.col("route"))).alias("changed"),
         )
-        legs = materialize(legs, "legs")
+        longer = materialize(longer, "legs")
+        release(legs)
+        legs = longer
     routes = legs.where(F.isnotnull("route")).groupBy("node").agg(F.min("route").alias("best"))
     return routes.select("node", "best.*")
 
 
+def _stored_edges(edges: DataFrame) -> DataFrame:
+    return materialize(edges.where(F.col("node") != F.col("other")).distinct(), "edges")
+
+
 def _shuffled(name: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), name).alias("place"), F.col(name).alias("name"))
 

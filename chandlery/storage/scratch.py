@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from chandlery.storage.files import OwnFolder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _run_folders: dict[str, OwnFolder] = {}
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -38,9 +40,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     true size, by which it decides whether they may be broadcast.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = OwnFolder(spark, _run_folder(spark).path, label)
+    rows.write.parquet(folder.path, "append")
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the scratch space of results of ``materialize``. Any other table is left alone."""
+    for table in tables:
+        if table in _table_folders:
+            _table_folders.pop(table).remove()
 
 
 @contextmanager
