@@ -170,17 +170,21 @@ def _compare_windows(width: int, next_gram: int, batch: pa.RecordBatch) -> Itera
     kinds = windows.dictionary_encode().indices.to_numpy()
     is_first = np.diff(np.maximum.accumulate(kinds), prepend=-1) > 0
 
+    def runs_of(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        continues = chosen[1:] & chosen[:-1] & (owners[1:] == owners[:-1])
+        opens, closes = np.append(True, ~continues), np.append(~continues, True)
+        return at[chosen & opens], at[chosen & closes] + 1
+
     def in_documents(begin: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
         row = np.searchsorted(offsets, begin, "right") - 1
         shift = starts[row] - offsets[row]
         return [doc_ids[row], begin + shift, end + shift]
 
-    spans = in_documents(*merged(at[~is_first], at[~is_first] + 1))
+    spans = in_documents(*runs_of(~is_first))
     yield *spans, *[pa.nulls(len(spans[0]))] * 2
 
-    undecided = at[is_first & (parts[owners] > 0)]
-    if len(undecided):
-        begin, end = merged(undecided, undecided + 1)
+    begin, end = runs_of(is_first & (parts[owners] > 0))
+    if len(begin):
         again = minimizers(data, begin, end + width - 1, width, next_gram)
         excerpts = [data[a : b + width - 1].tobytes() for a, b in zip(again.start, again.end)]
         yield *in_documents(again.start, again.end), again.key, excerpts
