@@ -5,6 +5,7 @@ import os
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 TABLES = (
@@ -21,13 +22,15 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 
 def data_folder(name: str) -> str:
     """One of the folders of test tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
+def duck(folder: str, tables: Sequence[str] = TABLES) -> duckdb.DuckDBPyConnection:
     """An in-process connection with the folder's tables as views."""
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in tables:
         path = f"{folder}/{table}.parquet"
         files = f"{path}/**/*.parquet" if os.path.isdir(path) else path
         connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
@@ -42,9 +45,9 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str):
+def assert_matches_sql(actual: DataFrame, sql: str, folder: str, tables: Sequence[str] = TABLES):
     """The result has the columns, types and rows that the statement gives."""
-    result = duck(folder).execute(sql)
+    result = duck(folder, tables).execute(sql)
     kinds = [(name, str(kind).lower()) for name, kind, *_ in result.description]
     assert actual.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in kinds]
     assert_rows(actual, result.fetchall())
