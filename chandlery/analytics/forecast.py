@@ -1,105 +1,53 @@
-"""Forecasting each pair's next hourly spread with one linear model for all pairs."""
+"""Forecasting each pair's next hourly spread from its last, with one line for all pairs."""
 
-from dataclasses import dataclass
 from datetime import datetime
-from itertools import product
+from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.analytics.spreads import spread_levels
 from chandlery.functions.arithmetic import repeatable_mean
-from chandlery.functions.time import floor_time, period_number, utc_literal
+from chandlery.functions.time import add_periods, utc_literal
 from chandlery.operators.candles import hourly
-from chandlery.operators.ordering import look_back
-from chandlery.schema import GRANULARITY_SECONDS
 from chandlery.storage.scratch import materialize
 
-# Besides the last level, the model sees the pair's mean level over so many earlier hours.
-_TRAILING_HOURS = {"recent_level": 6, "usual_level": 72}
-FEATURES = ("previous_level", *_TRAILING_HOURS)
 
-# With fewer examples than this, the trailing means would only fit noise.
-_ENOUGH_FOR_ALL_FEATURES = 200
-
-
-@dataclass(frozen=True)
-class LinearModel:
-    """An intercept, and a weight for each of ``FEATURES``."""
+class Line(NamedTuple):
+    """The level to expect is ``intercept + slope * previous_level``."""
 
     intercept: float
-    weights: tuple[float, ...]
-
-    def predict(self) -> Column:
-        """The forecast for a row of ``examples``."""
-        terms = [weight * F.col(name) for name, weight in zip(FEATURES, self.weights)]
-        return sum(terms, F.lit(self.intercept))
+    slope: float
 
 
 def forecast(spreads: DataFrame, train_before: datetime) -> DataFrame:
     """Fit the examples before a moment, and give the ``predicted_level`` of all later ones."""
     known = materialize(examples(spreads), "examples")
     is_training = F.col("candle_start") < utc_literal(train_before)
-    predicted = fit(known.where(is_training)).predict().alias("predicted_level")
-    return known.where(~is_training).select(
-        "asset_pair", "candle_start", "previous_level", "actual_level", predicted
-    )
+    line = fit(known.where(is_training))
+    predicted = line.intercept + line.slope * F.col("previous_level")
+    return known.where(~is_training).withColumn("predicted_level", predicted)
 
 
 def examples(spreads: DataFrame) -> DataFrame:
-    """The hourly levels that have one exactly an hour earlier, with features from the past only.
-
-    Candles off the hour form series of their own, so that each has at most one row per hour.
-    """
-    reaches = {"previous_level": 1} | _TRAILING_HOURS
-
-    def with_features(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        mean = F.avg("actual_level")
-        return rows.withColumns(
-            {name: mean.over(window.rangeBetween(-hours, -1)) for name, hours in reaches.items()}
-        )
-
-    moment = F.col("candle_start")
-    levels = spread_levels(hourly(spreads)).select(
-        "asset_pair",
-        moment,
-        F.col("level").alias("actual_level"),
-        period_number("hour", moment).alias("hour"),
-        (moment - floor_time(moment, GRANULARITY_SECONDS["1h"])).alias("past_the_hour"),
-    )
-    series, reach = ["asset_pair", "past_the_hour"], max(reaches.values())
-    rows = look_back(levels, series, ["hour"], [F.year(moment)], reach, with_features)
-    return rows.where(F.isnotnull("previous_level")).drop("hour", "past_the_hour")
+    """Each hourly ``actual_level`` whose pair has a ``previous_level`` exactly an hour earlier."""
+    levels, key = spread_levels(hourly(spreads)), ["asset_pair", "candle_start"]
+    earlier = levels.withColumn("candle_start", add_periods("hour", 1, "candle_start"))
+    return earlier.toDF(*key, "previous_level").join(levels.toDF(*key, "actual_level"), key)
 
 
-def fit(training: DataFrame) -> LinearModel:
-    """Least squares, from the means and products that one pass over the examples gives.
-
-    The weights lie halfway between the fit on all features and the line on the previous level
-    alone. Trailing means help in calm markets but lag when spreads shift, as when a peg slips;
-    the blend keeps most of the gain without that risk. If the previous level never varies there
-    is nothing to learn, and the model repeats it.
-    """
-    names = (*FEATURES, "actual_level")
-    count, varies, means, products = training.agg(
-        F.count("*"),
-        F.min("previous_level") < F.max("previous_level"),
-        F.array(*[repeatable_mean(F.col(name)) for name in names]),
-        F.array(*[repeatable_mean(F.col(a) * F.col(b)) for a, b in product(names, names)]),
+def fit(training: DataFrame) -> Line:
+    """The least-squares line. If the previous level never varies, the line repeats it."""
+    previous, actual = F.col("previous_level"), F.col("actual_level")
+    width, mean_previous, mean_actual = training.agg(
+        F.max(previous) - F.min(previous), repeatable_mean(previous), repeatable_mean(actual)
     ).first()
-    only_previous = np.eye(len(FEATURES))[0]
-    if not varies:
-        return LinearModel(0.0, tuple(only_previous.tolist()))
-
-    means = np.array(means)
-    covariance = np.reshape(products, (len(names), len(names))) - np.outer(means, means)
-
-    def least_squares(features: int) -> np.ndarray:
-        among_features, with_level = covariance[:features, :features], covariance[:features, -1]
-        return np.linalg.lstsq(among_features, with_level, rcond=1e-9)[0]
-
-    weights = least_squares(1) * only_previous
-    if count >= _ENOUGH_FOR_ALL_FEATURES:
-        weights = (weights + least_squares(len(FEATURES))) / 2
-    return LinearModel(float(means[-1] - weights @ means[:-1]), tuple(weights.tolist()))
+    if not width:
+        return Line(0.0, 1.0)
+    # Centred and scaled, levels that barely differ keep their digits in the products.
+    offset = (previous - mean_previous) / width
+    variance, covariance = training.agg(
+        repeatable_mean(offset * offset), repeatable_mean(offset * (actual - mean_actual))
+    ).first()
+    slope = covariance / variance / width
+    return Line(mean_actual - slope * mean_previous, slope)

@@ -75,7 +75,7 @@ def test_distinct_counts_are_within_five_percent(spark):
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
-def test_the_forecast_beats_a_plain_line_on_unseen_days(spark, size):
+def test_the_forecast_is_as_good_as_the_least_squares_line_on_unseen_days(spark, size):
     folder = data_folder(size)
     select = """SELECT asset_pair, candle_start, ln(1 + spread_bps)
         FROM {} WHERE granularity = '1h' AND spread_bps IS NOT NULL"""
@@ -91,7 +91,19 @@ def test_the_forecast_beats_a_plain_line_on_unseen_days(spark, size):
 
     found = queries.spread_forecast(spark, folder).collect()
     assert_rows([row[:4] for row in found], unseen)
-    assert np.mean([(row.predicted_level - row.actual_level) ** 2 for row in found]) < line_error
+    error = np.mean([(row.predicted_level - row.actual_level) ** 2 for row in found])
+    assert error == pytest.approx(line_error)
+
+
+@pytest.mark.parametrize(("training", "shift"), [(199, 0), (200, 0), (300, 80)])
+def test_the_forecast_is_that_line_at_any_size_and_across_a_shift(spark, training, shift):
+    chance = random.Random(training)
+    spreads = [chance.uniform(0, 30) + shift * (at > training) for at in range(400)]
+    levels = np.log1p(spreads)
+    line = np.polyfit(levels[:training], levels[1 : training + 1], 1)
+    found = forecast(spreads_of(spark, dict(enumerate(spreads))), hour(training + 1))
+    expected = [(hour(at + 1), np.polyval(line, levels[at])) for at in range(training, 399)]
+    assert_rows(found.select("candle_start", "predicted_level"), expected)
 
 
 def test_a_forecast_is_repeatable_and_blind_to_the_future(spark):
