@@ -1,12 +1,9 @@
 """Comparing prices across venues and quote assets."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chandlery.functions.amounts import exact_difference, mean_amount
-from chandlery.functions.columns import case_of
 from chandlery.functions.time import utc_date
 from chandlery.operators.candles import hourly
 from chandlery.operators.dedupe import deduplicate
@@ -14,7 +11,6 @@ from chandlery.operators.dislocation import BASIS_POINTS
 from chandlery.operators.graph import shortest_routes
 from chandlery.operators.joins import join_lookup
 from chandlery.schema import MARKET, MARKET_CANDLE
-from chandlery.sources.feeds import VENUES
 from chandlery.storage.scratch import materialize
 from chandlery.storage.table import small_table
 
@@ -74,35 +70,30 @@ def peg_adjusted(settled_candles: DataFrame, coin: str = PEGGED_COIN) -> DataFra
     )
 
 
-def daily_premiums(settled_candles: DataFrame, venues: Sequence[str] = VENUES) -> DataFrame:
+def daily_premiums(settled_candles: DataFrame) -> DataFrame:
     """Per market and day: how often and how far ``venue_a`` closed above ``venue_b``.
 
     Every close of one venue counts against every close of the other on the same candle, but the
     matches are never listed. Each close is held against the other venue's count, least close and
     total excess over that least close. Equal closes are counted first, so however many symbols
-    share a pair, a window holds only the distinct prices of one moment. ``venues`` must list all
-    venues that occur.
+    share a pair, a window holds only the distinct prices of one moment.
     """
     venue, close, count = F.col("venue"), F.col("close"), F.col("count")
+    moment = Window.partitionBy(*MARKET_CANDLE)
+    earlier_venues = F.filter("venues", lambda other: other <= venue)
     # Among equal closes the later venue comes first, so that equal is not counted as above.
-    dearest_first = Window.partitionBy(*MARKET_CANDLE).orderBy(close.desc(), venue.desc())
-    so_far = dearest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = dearest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    least = {name: F.min(F.when(venue == name, close)).over(whole) for name in venues}
-
-    def total(name: str, value: Column, frame: WindowSpec) -> Column:
-        return F.sum(F.when(venue == name, value).otherwise(0)).over(frame)
-
-    sides = [
-        F.struct(
-            F.lit(name).alias("venue_a"),
-            total(name, count, whole).alias("count_a"),
-            total(name, count, so_far).alias("above"),
-            least[name].alias("least_a"),
-            total(name, count * F.col("excess"), whole).alias("excess_a"),
-        )
-        for name in sorted(venues)[:-1]
-    ]
+    rivals = Window.partitionBy(*MARKET_CANDLE, "venue_a").orderBy(close.desc(), venue.desc())
+    so_far = rivals.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def of_a(value: Column) -> Column:
+        return F.when(venue == F.col("venue_a"), value)
+
+    side_a = {
+        "count_a": F.sum(of_a(count)).over(whole),
+        "above": F.zeroifnull(F.sum(of_a(count)).over(so_far)),
+        "least_a": F.min(of_a(close)).over(whole),
+    }
     gap = exact_difference("least_a", close).cast("double")
     premiums = (F.col("count_a") * gap + F.col("excess_a")) / close.cast("double") * BASIS_POINTS
     matches = F.sum(count * F.col("count_a"))
@@ -110,11 +101,12 @@ def daily_premiums(settled_candles: DataFrame, venues: Sequence[str] = VENUES) -
         settled_candles.where(close > 0)
         .groupBy(*MARKET_CANDLE, venue, close)
         .count()
-        .withColumn("own_least", case_of(venue, least))
-        .withColumn("excess", exact_difference(close, "own_least").cast("double"))
-        .withColumn("sides", F.array(*sides))
-        .select(*MARKET_CANDLE, venue.alias("venue_b"), close, count, F.inline("sides"))
-        .where((F.col("venue_a") < F.col("venue_b")) & (F.col("count_a") > 0))
+        .withColumn("venues", F.collect_set(venue).over(moment))
+        .select(*MARKET_CANDLE, venue, close, count, F.explode(earlier_venues).alias("venue_a"))
+        .withColumns(side_a)
+        .withColumn("excess_a", F.sum(of_a(-count * gap)).over(whole))
+        .where(F.col("venue_a") < venue)
+        .withColumnRenamed("venue", "venue_b")
         .groupBy(*MARKET, utc_date("candle_start").alias("candle_date"), "venue_a", "venue_b")
         .agg(
             matches.alias("match_count"),

@@ -1,17 +1,17 @@
 """Reports on the spreads in the dislocation table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chandlery.functions.amounts import exact_difference
 from chandlery.functions.arithmetic import width_bucket
-from chandlery.functions.columns import ColumnOrName, case_of
+from chandlery.functions.columns import case_of
 from chandlery.functions.time import add_periods, utc_date
 from chandlery.operators.dedupe import top_per_group
 from chandlery.operators.dislocation import dislocation
-from chandlery.schema import GRANULARITY_SECONDS, MARKET
-from chandlery.sources.feeds import VENUES
+from chandlery.schema import AMOUNT, GRANULARITY_SECONDS, MARKET
 
 # A quantile's rank is off by at most the number of values divided by this.
 _QUANTILE_ACCURACY = 10_000
@@ -68,17 +68,17 @@ def summary(fact: DataFrame, spreads: DataFrame) -> DataFrame:
     return per_market.unionByName(parts.agg(*figures), allowMissingColumns=True)
 
 
-def widest(settled_candles: DataFrame, count: int = 5, venues: Sequence[str] = VENUES) -> DataFrame:
+def widest(settled_candles: DataFrame, count: int = 5) -> DataFrame:
     """Each market's widest spreads, with the cheapest and the dearest venue.
 
-    Ties go to the earlier candle, and to the first venue by name. ``venues`` must list them all.
+    Ties go to the earlier candle, and to the first venue by name.
     """
 
-    def venue_with(extreme: Callable[[ColumnOrName], Column]) -> Column:
-        own = {name: extreme(F.when(F.col("venue") == name, F.col("close"))) for name in venues}
-        return F.coalesce(*[F.when(own[name] == extreme("close"), name) for name in sorted(venues)])
+    def venue_with_least(value: Column) -> Column:
+        return F.min(F.when(F.isnotnull("close"), F.struct(value, "venue")))["venue"]
 
-    cheapest, dearest = venue_with(F.min), venue_with(F.max)
+    cheapest = venue_with_least(F.col("close"))
+    dearest = venue_with_least(exact_difference(F.lit(0).cast(AMOUNT), "close"))
     spreads = dislocation(settled_candles, low_venue=cheapest, high_venue=dearest)
     order = [comparable_spread().desc(), "candle_start"]
     leaders = top_per_group(spreads.where(F.isnotnull("spread_bps")), MARKET, order, count)

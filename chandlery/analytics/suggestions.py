@@ -2,8 +2,9 @@
 
 A candle agrees with a pair if another venue closed that pair on the same hour within 0.5% of it.
 Closes meet only within narrow price bands of the same hour. A crowded band, such as that of all
-coins pegged to one dollar, would still pair everything with everything, so its candles are
-searched only as far as they can change the winner. The result is exact.
+coins pegged to one dollar, would still pair everything with everything. So symbols with the same
+closes are searched once, the least-named pair nearby is tried before any search, and crowded
+candles are searched only as far as they can change the winner. The result is exact.
 """
 
 import math
@@ -47,16 +48,20 @@ def suggest_pairs(staged: DataFrame, pair_map: DataFrame, *, crowded: int = 1_00
         "asset_pair", *_BAND, F.struct("venue", "close", "price").alias("mapped")
     )
     unmapped = closes.where(F.isnull("asset_pair")).drop("asset_pair")
-    candles = materialize(_ranked_by_crowd(unmapped, mapped), "unmapped")
-    symbols = candles.groupBy(*SYMBOL).agg(F.count("*").alias("candle_count"))
+    symbols = materialize(_with_twins(unmapped), "symbols")
+    distinct = symbols.where("venue_symbol = twin").select(*SYMBOL, "candle_count")
+    unmapped = join_lookup(unmapped, distinct, SYMBOL)
+    obvious = materialize(_unbeatable(unmapped, mapped), "obvious")
+    doubtful = join_lookup(unmapped, obvious.select(*SYMBOL), SYMBOL, "anti")
+    candles = materialize(_ranked_by_crowd(doubtful, mapped), "unmapped")
 
     is_cheap = (F.col("crowd") <= crowded) | (F.col("rank") <= _PROBES)
     votes = _search(candles.where(is_cheap), mapped)
     if not candles.where(~is_cheap).isEmpty():
-        rest = join_lookup(candles.where(~is_cheap), symbols, SYMBOL)
-        votes = _settle(materialize(votes, "votes"), rest, mapped)
+        votes = _settle(materialize(votes, "votes"), candles.where(~is_cheap), mapped)
 
-    return symbols.join(_leaders(votes), list(SYMBOL), "left").select(
+    winners = _leaders(votes).unionByName(obvious).withColumnRenamed("venue_symbol", "twin")
+    return join_lookup(symbols, winners, ["venue", "twin"], "left").select(
         *SYMBOL,
         "candle_count",
         F.col("asset_pair").alias("suggested_pair"),
@@ -64,6 +69,33 @@ def suggest_pairs(staged: DataFrame, pair_map: DataFrame, *, crowded: int = 1_00
     )
 
 
+def _with_twins(candles: DataFrame) -> DataFrame:
+    """Each symbol's ``candle_count``, and its ``twin``: its venue's first with the same closes."""
+    digest = F.sha2(F.concat_ws(" ", "candle_start", "close"), 256)
+    parts = [F.conv(F.substring(digest, at, 15), 16, 10).cast("long") for at in (1, 16, 31)]
+    symbols = candles.groupBy(*SYMBOL).agg(
+        F.count("*").alias("candle_count"), F.array(*map(F.bit_xor, parts)).alias("closes")
+    )
+    twins = symbols.groupBy("venue", "closes").agg(F.min("venue_symbol").alias("twin"))
+    return join_lookup(symbols, twins, ["venue", "closes"]).drop("closes")
+
+
+def _unbeatable(candles: DataFrame, mapped: DataFrame) -> DataFrame:
+    """The winners that need no search, with their votes.
+
+    A pair that is near all of a symbol's candles has at least the name of each candle's least-named
+    neighbour. If the greatest of those agrees with every candle that has a neighbour at all, no
+    other pair has more votes or wins the tie.
+    """
+    least = mapped.groupBy(*_BAND, F.col("mapped.venue").alias("elsewhere"))
+    least = least.agg(F.min("asset_pair").alias("name"))
+    nearby = join_lookup(_with_adjacent_bands(candles), least, _BAND).where("venue != elsewhere")
+    per_candle = nearby.groupBy(*SYMBOL, "candle_start").agg(F.min("name").alias("name"))
+    guesses = per_candle.groupBy(*SYMBOL).agg(F.max("name"), F.count("*"))
+    guesses = materialize(guesses.toDF(*SYMBOL, "asset_pair", "votes"), "guesses")
+    return _verify(guesses, candles, mapped).intersect(guesses)
+
+
 def _ranked_by_crowd(unmapped: DataFrame, mapped: DataFrame) -> DataFrame:
     """The candles with the ``crowd`` of mapped closes near each, and their ``rank`` by that.
 

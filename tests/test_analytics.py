@@ -11,10 +11,11 @@ from statistics import fmean
 import pytest
 
 from chandlery.analytics import loads, prices, series, spreads
+from chandlery.analytics import suggestions as suggesting
 from chandlery.analytics.lineage import pair_lineages
 from chandlery.analytics.suggestions import suggest_pairs
 from chandlery.operators.staging import readable_copies
-from chandlery.schema import DISLOCATION_SCHEMA, EDITION_SCHEMA, PAIR_COLUMNS
+from chandlery.schema import AMOUNTS, DISLOCATION_SCHEMA, EDITION_SCHEMA, PAIR_COLUMNS
 from chandlery.sources.feeds import VENUES
 from tests.build import candle, copy, fact, hour, pair_map, raw_tables, table
 from tests.compare import assert_rows
@@ -188,3 +189,59 @@ def test_suggestions_do_not_depend_on_what_counts_as_crowded(spark, monkeypatch,
         for symbol, count in counts.items()
     ]
     assert_rows(suggestions(spark, quotes, mapped, crowded=crowded), expected)
+
+
+@pytest.mark.parametrize("step", [0, Decimal("0.0001")])
+def test_symbols_at_one_price_cost_in_proportion_to_their_number(spark, monkeypatch, step):
+    count_votes, met = suggesting._count_votes, Counter()
+
+    def counting(meetings):
+        met[size] += meetings.count()
+        return count_votes(meetings)
+
+    monkeypatch.setattr(suggesting, "_count_votes", counting)
+    for size in (20, 40):
+        sides = product([("bramble", "M"), ("cinder", "u")], range(size), range(6))
+        quotes = [(venue, f"{kind}{n}", at, 100 + n * step) for (venue, kind), n, at in sides]
+        found = suggestions(spark, quotes, [f"M{n}" for n in range(size)], crowded=0)
+        assert_rows(found.select("suggested_pair", "agreeing_count"), [("M0-USD", 6)] * size)
+    assert 0 < met[40] <= 2 * met[20] <= 40 * 6
+
+
+def test_a_fourth_venue_is_reported_like_the_others(spark):
+    closes = {"bramble": 100, "cinder": 104, "heron": 80, "kestrel": 104}
+    candles = fact(spark, [candle(venue, 0, close) for venue, close in closes.items()])
+    assert_rows(spreads.widest(candles).select("low_venue", "high_venue"), [("heron", "cinder")])
+    assert_rows(
+        prices.daily_premiums(candles).select("venue_a", "venue_b", "mean_premium_bps"),
+        [(a, b, (closes[a] / closes[b] - 1) * 1e4) for a, b in product(closes, closes) if a < b],
+    )
+
+
+def test_wider_candles_take_the_first_open_and_the_last_close(spark):
+    parts = {1: (5, 9, 4, 6, 1), 23: (7, 8, 2, 3, 2), 4: (6, 7, 5, 7, 4), 24: (3, 3, 3, 3, 8)}
+    candles = [
+        candle("cinder", start, 0) | dict(zip(AMOUNTS, map(Decimal, amounts)))
+        for start, amounts in parts.items()
+    ]
+    candles.append(candle("cinder", 2, 99, granularity="1m"))
+    days = series.resample(fact(spark, candles), "1h", "1d").drop("venue", "venue_symbol")
+    assert_rows(days, [("1d", hour(0), 3, 5, 9, 2, 3, 7), ("1d", hour(24), 1, 3, 3, 3, 3, 8)])
+
+
+def test_coverage_lists_empty_hours_and_leaves_out_the_end(spark):
+    candles = [candle("cinder", 1, 1), candle("kestrel", 1, 1), candle("cinder", 1, 1, "CD-USD")]
+    candles += [candle("cinder", start, 1) for start in (0, 2.5, 3, 4)]
+    candles.append(candle("cinder", 2, 1, granularity="1m"))
+    coverage = series.hourly_coverage(fact(spark, candles), hour(1), hour(4))
+    assert_rows(
+        coverage.select("date_hour", "candle_count", "pair_count"),
+        [(hour(1), 3, 2), (hour(2), 0, 0), (hour(3), 1, 1)],
+    )
+
+
+def test_a_bucket_holds_its_lower_edge(spark):
+    values = [0.0, 4.99, 5.0, 4.9999999999, 99.9, 100.0, 1e9, None]
+    rows = table(spark, "granularity string, spread_bps double", [("1h", bps) for bps in values])
+    counts = spreads.histogram(rows).select("bucket", "candle_count")
+    assert_rows(counts, [(1, 2), (2, 2), (20, 1), (21, 2), (None, 1)])
