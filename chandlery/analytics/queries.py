@@ -8,7 +8,7 @@ from chandlery.operators.history import join_as_of
 from chandlery.operators.staging import landings, readable_copies
 from chandlery.periods import REPORT_PERIOD, TRAINING_END
 from chandlery.plans.pair_history import pair_history
-from chandlery.plans.views import dislocation_view, fact_view, settled_view, staged_view
+from chandlery.plans.views import dislocation_view, fact_view, period_view, settled_view, staged_view
 from chandlery.schema import CANDLE_KEY, PAIR_COLUMNS, SYMBOL
 from chandlery.sources.inputs import Inputs
 
@@ -37,12 +37,12 @@ def candles_as_of_mapping(spark: SparkSession, folder: str) -> DataFrame:
 
 def hour_spine_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many candles each hour of the report period has, empty hours included."""
-    return series.hourly_coverage(fact_view(spark, folder), *REPORT_PERIOD)
+    return series.hourly_coverage(period_view(spark, folder, *REPORT_PERIOD), *REPORT_PERIOD)
 
 
 def gap_filled_closes(spark: SparkSession, folder: str) -> DataFrame:
     """Regular hourly series over the report period, with the last close carried across gaps."""
-    return series.fill_gaps(fact_view(spark, folder), *REPORT_PERIOD)
+    return series.fill_gaps(period_view(spark, folder, *REPORT_PERIOD), *REPORT_PERIOD)
 
 
 def daily_rollup_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,11 +3,13 @@
 Filters on a venue or a granularity reach the raw scans from here.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.operators.candles import candle_fact, settled
 from chandlery.operators.dislocation import dislocation
-from chandlery.operators.staging import stage
+from chandlery.operators.staging import stage, starting_within
 from chandlery.sources.inputs import Inputs
 
 
@@ -21,6 +23,12 @@ def fact_view(spark: SparkSession, folder: str) -> DataFrame:
     return candle_fact(staged_view(spark, folder), Inputs(spark, folder).pair_map())
 
 
+def period_view(spark: SparkSession, folder: str, start: datetime, end: datetime) -> DataFrame:
+    """The fact rows that start in ``[start, end)``. The scans skip all other times."""
+    inputs = Inputs(spark, folder)
+    return candle_fact(stage(starting_within(inputs.raw_tables(), start, end)), inputs.pair_map())
+
+
 def settled_view(spark: SparkSession, folder: str) -> DataFrame:
     """The fact without each series' newest candle."""
     # Settling first uses the partitioning of staging, which a shuffled map join would lose.

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.time import add_periods, utc_date, utc_literal, utc_now
 
+# Repeated hashes are reduced by this modulus, which bounds their broadcast for a table of any size.
+_SUSPECT_SLOTS = 2**21
+
 
 def breaking(table: DataFrame, rule: Column) -> DataFrame:
     """The rows that break a rule."""
@@ -33,8 +36,15 @@ def unique_combination(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def unique(table: DataFrame, column: str) -> DataFrame:
-    """The values other than null that occur more than once, with their ``row_count``."""
-    return unique_combination(table.where(F.isnotnull(column)), [column])
+    """The values other than null that occur more than once, with their ``row_count``.
+
+    Hashes are counted first, so that long values are shuffled only if they may be repeated.
+    """
+    values = table.select(column).dropna()
+    repeated = unique_combination(values.select(F.xxhash64(column).alias("hash")), ["hash"])
+    suspects = repeated.select((F.col("hash") % _SUSPECT_SLOTS).alias("slot")).distinct()
+    in_slot = F.xxhash64(values[column]) % _SUSPECT_SLOTS == suspects["slot"]
+    return unique_combination(values.join(F.broadcast(suspects), in_slot, "semi"), [column])
 
 
 def accepted_values(table: DataFrame, column: str, values: Sequence[Any]) -> DataFrame:

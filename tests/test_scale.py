@@ -93,3 +93,15 @@ def test_a_lookback_and_a_granularity_reach_the_parquet_reader(spark):
     assert plan.count("GreaterThanOrEqual(time,1772928000)") == 2
     assert plan.count("EqualTo(_granularity,1h)") == 3
     assert "vwap" not in plan
+
+
+@pytest.mark.parametrize("query", [reports.hour_spine_coverage, reports.gap_filled_closes])
+def test_the_period_of_a_report_reaches_the_parquet_reader(spark, query):
+    plan = executed_plan(query(spark, data_folder("sf0.001")))
+    period = r"PushedFilters.*GreaterThanOrEqual\(\w+,1772150400\d*\), LessThan\(\w+,1773100800"
+    assert len(re.findall(period, plan)) == 3
+
+
+def test_only_bodies_with_a_repeated_hash_are_shuffled(spark):
+    plan = executed_plan(checks.check_unique(spark, data_folder("sf0.01")))
+    assert re.search(r"Exchange hashpartitioning\(body.*\n.*\n.*BroadcastHashJoin.*LeftSemi", plan)
