@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chandlery.functions.columns import ColumnOrName, as_column
+from chandlery.functions.columns import ColumnOrName, as_column, sql_text
 from chandlery.schema import AMOUNT
 
 _PLACES = 18
@@ -43,6 +43,12 @@ def to_amount(text: ColumnOrName) -> Column:
     return F.when(has_exponent & text.rlike(_VANISHING), "0").otherwise(text).try_cast(AMOUNT)
 
 
+def amount_sql(column: str) -> str:
+    """SQL for ``to_amount`` of a text column where it passes ``is_amount``, and else null."""
+    digits = f"if({column} RLIKE {sql_text(_VANISHING)}, '0', {column})"
+    return f"if({column} RLIKE {sql_text(_ANY_NUMBER)}, try_cast({digits} AS {AMOUNT}), NULL)"
+
+
 def exact_total(added: Sequence[ColumnOrName], subtracted: Sequence[ColumnOrName] = ()) -> Column:
     """The sum of ``added`` less the sum of ``subtracted`` within a row; null if any is null."""
     first, *others = map(as_column, added)

@@ -15,6 +15,9 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 # From the end of the last match, skip strings and punctuation up to a number that is no key.
 _NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?!\s*+:)'
+# A string, with its content as a group only if it is a key.
+_KEY_OR_VALUE = r'"(?:((?:[^"\\]++|\\.)*+)"(?=\s*+:)|(?:[^"\\]++|\\.)*+")'
+_MAYBE_QUOTED_JSON = r'"\s*+[\[{\\]'
 
 
 def quote_numbers(text: ColumnOrName) -> Column:
@@ -22,6 +25,19 @@ def quote_numbers(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
 
 
+def outline(text: ColumnOrName) -> Column:
+    """The JSON text with every string emptied, except for keys.
+
+    Read as text, a nested value and a string that spells one look alike. In the outline they don't.
+    """
+    return F.regexp_replace(text, _KEY_OR_VALUE, '"$1"')
+
+
+def may_quote_json(text: ColumnOrName) -> Column:
+    """False only if no string in the JSON text spells an array or an object. It is a cheap test."""
+    return as_column(text).rlike(_MAYBE_QUOTED_JSON)
+
+
 def parse_document(text: ColumnOrName, data_type: str) -> Column:
     """The text as ``data_type``; null unless all of it is one JSON value of that shape."""
     return _sole_entry(as_column(text), data_type)["value"]

@@ -7,13 +7,16 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.amounts import is_amount, to_amount
-from chandlery.functions.columns import ColumnOrName, case_of
-from chandlery.functions.time import utc_literal
+from chandlery.functions.amounts import amount_sql, is_amount, to_amount
+from chandlery.functions.columns import ColumnOrName, sql_name
+from chandlery.functions.time import is_within, utc_literal
 from chandlery.operators.dedupe import deduplicate
 from chandlery.operators.sets import stack
-from chandlery.schema import AMOUNTS, CANDLE_SORT_KEY, COPY_ORDER, LOAD
+from chandlery.schema import AMOUNTS, CANDLE_KEY, CANDLE_SORT_KEY, COPY_ORDER, LOAD, SERIES
 from chandlery.sources.feeds import Feed, RawTables
+from chandlery.storage.scratch import materialize
+
+_STAGED_COLUMNS = (*CANDLE_KEY, *AMOUNTS, *LOAD)
 
 
 def stage(raw: RawTables) -> DataFrame:
@@ -21,6 +24,50 @@ def stage(raw: RawTables) -> DataFrame:
     return latest_copies(readable_copies(raw))
 
 
+def stage_with_rejects(raw: RawTables) -> tuple[DataFrame, DataFrame]:
+    """``stage`` and ``rejected_rows`` from one scan, stored in scratch space for repeated use."""
+    tagged = stack(
+        rows.select(*_conversion(feed)[1], _rejection(feed).alias("_reject"))
+        for feed, rows in raw.items()
+    )
+    folded = tagged.groupBy(*CANDLE_SORT_KEY, "_reject").agg(
+        F.max(F.struct(*COPY_ORDER)).alias("_copy"), F.count("*").alias("_copies")
+    )
+    stored = materialize(folded.select(*CANDLE_KEY, "_copy.*", "_reject", "_copies"), "staged")
+    each_copy = F.explode(F.sequence(F.lit(1), F.col("_copies")))
+    rejects = stored.where(F.isnotnull("_reject")).withColumn("_copies", each_copy)
+    staged = stored.where(F.isnull("_reject")).select(*_STAGED_COLUMNS)
+    return staged, rejects.select(*SERIES, "_reject.*")
+
+
+def staging_sql(feed: Feed, raw_query: str) -> str:
+    """``stage`` for one venue as SQL text, which is the form that a catalog view needs."""
+    epoch = sql_name(feed.epoch_field)
+    amounts = {name: amount_sql(name) if feed.is_text(name) else name for name in AMOUNTS}
+    readable = [f"({name} IS NULL OR {value} IS NOT NULL)" for name, value in amounts.items()]
+    return f"""
+        SELECT {", ".join(_STAGED_COLUMNS)} FROM (
+            SELECT *, row_number() OVER (
+                PARTITION BY {", ".join(CANDLE_SORT_KEY)}
+                ORDER BY struct({", ".join(COPY_ORDER)}) DESC
+            ) AS place
+            FROM (
+                SELECT '{feed.venue}' AS venue, _venue_symbol AS venue_symbol,
+                    _granularity AS granularity, {", ".join(LOAD)},
+                    timestampadd(
+                        {feed.epoch_unit.period}, greatest(least({epoch}, {feed.last_epoch}), 0),
+                        TIMESTAMP_NTZ '1970-01-01'
+                    ) AS candle_start,
+                    {", ".join(f"{value} AS {name}" for name, value in amounts.items())}
+                FROM ({raw_query})
+                WHERE {epoch} BETWEEN 0 AND {feed.last_epoch} AND {" AND ".join(readable)}
+                    AND _venue_symbol IS NOT NULL AND _granularity IS NOT NULL
+            )
+        )
+        WHERE place = 1
+    """
+
+
 def readable_copies(raw: RawTables) -> DataFrame:
     """Every readable raw row in the shared layout, repeats included. Works on streams too."""
     return stack(_convert(feed, rows) for feed, rows in raw.items())
@@ -53,6 +100,11 @@ def loaded_before(raw: RawTables, moment: datetime) -> RawTables:
     return {feed: rows.where(earlier) for feed, rows in raw.items()}
 
 
+def loaded_within(raw: RawTables, start: datetime, end: datetime) -> RawTables:
+    """The raw rows that were loaded in ``[start, end)``."""
+    return {feed: rows.where(is_within("_loaded_at", start, end)) for feed, rows in raw.items()}
+
+
 def starting_within(raw: RawTables, start: datetime, end: datetime = datetime.max) -> RawTables:
     """The raw rows of candles that start in ``[start, end)``.
 
@@ -98,18 +150,23 @@ def _convert(feed: Feed, rows: DataFrame) -> DataFrame:
     return rows.where(readable).select(columns)
 
 
-def _rejects(feed: Feed, rows: DataFrame) -> DataFrame:
+@cache
+def _rejection(feed: Feed) -> Column:
+    """For a raw row that is not readable: its epoch, its first fault and its load. Else null."""
     readable = _readable_fields(feed)
     bad_field = F.coalesce(*[F.when(~fine, name) for name, fine in readable.items()])
-    texts = {name: F.col(name) if name in AMOUNTS else None for name in readable}
-    return (
-        rows.where(~reduce(operator.and_, readable.values()))
-        .withColumn("bad_field", bad_field)
-        .select(
-            *_series(feed),
-            F.col(feed.epoch_field).alias("epoch"),
-            "bad_field",
-            case_of("bad_field", texts).cast("string").alias("bad_text"),
-            *LOAD,
-        )
+    bad_text = F.when(~readable["series"] | ~readable["epoch"], None)
+    for name in filter(feed.is_text, AMOUNTS):
+        bad_text = bad_text.when(~readable[name], F.col(name))
+    fault = F.struct(
+        F.col(feed.epoch_field).alias("epoch"),
+        bad_field.alias("bad_field"),
+        bad_text.cast("string").alias("bad_text"),
+        *LOAD,
     )
+    return F.when(~_conversion(feed)[0], fault)
+
+
+def _rejects(feed: Feed, rows: DataFrame) -> DataFrame:
+    faulty = rows.where(~_conversion(feed)[0]).withColumn("_reject", _rejection(feed))
+    return faulty.select(*_series(feed), "_reject.*")

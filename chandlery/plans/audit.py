@@ -39,7 +39,7 @@ def audit_fact(
         first, kept, rebuilt = (fact_table(spark, folder, n) for n in ("first", "kept", "rebuilt"))
         refresh(first, raw)
         baseline = first.read()
-        kept.overwrite(baseline)
+        kept.replace(baseline)
         refresh(kept, raw)
         idempotent = materialize(compare_facts("idempotent", kept.read(), baseline), "finding")
 

@@ -1,7 +1,6 @@
 """The two jobs that cover a whole warehouse: a build of every layer, and a refresh cycle."""
 
 from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -10,14 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions.time import utc_literal, utc_now
-from chandlery.operators.candles import settled_stored
+from chandlery.operators.candles import attach_pairs, settled_stored
 from chandlery.operators.sets import stack
+from chandlery.operators.staging import stage, stage_with_rejects
 from chandlery.plans.fact import LOOKBACK_HOURS
 from chandlery.plans.warehouse import Warehouse
 from chandlery.quality.declared import declared_checks
 from chandlery.quality.suite import ERROR, Outcome, run_suite
+from chandlery.session import side_by_side
+from chandlery.sources.feeds import Feed
 from chandlery.sources.loader import load_payloads
-from chandlery.storage.scratch import cached
 
 _VIEW_LAYERS = ("staging", "intermediate")
 
@@ -55,32 +56,36 @@ def build_warehouse(
     With ``hold_back``, nothing is published that depends on a relation with a failed check.
     ``as_of`` dates the snapshot of the map, and is now unless given. The check results and the
     description of the relations are also stored in the layer ``reports``. Building again, after
-    a stop or not, gives the same tables.
+    a stop or not, gives the same tables. A full build scans each raw table once.
     """
     suite = declared_checks(warehouse.feeds)
     steps = _steps(warehouse, pair_map, as_of or utc_now(), full_refresh, lookback_hours)
     published: dict[str, DataFrame] = {}
     outcomes: list[Outcome] = []
 
-    def run_checks(*names: str) -> None:
-        outcomes.extend(run_suite([check for check in suite if check.relation in names], published))
-
-    with ExitStack() as caches:
-        for step in steps:
-            failed = {each.check.relation for each in outcomes if each.status == ERROR}
-            if any(name in failed or name not in published for name in step.reads):
-                continue
-            published[step.name] = step.publish(*[published[name] for name in step.reads])
-            if step.layer == "staging":
-                # Checks, counts and a full refresh all read these views.
-                caches.enter_context(cached(published[step.name]))
-            if hold_back:
-                run_checks(step.name)
-        if not hold_back:
-            run_checks(*published)
-        warehouse.report_checks("checks", outcomes)
-        described = [_describe(step, published) for step in steps if step.name in published]
-        relations = warehouse.store_report("relations", stack(described))
+    def is_ready(step: _Step) -> bool:
+        failed = {each.check.relation for each in outcomes if hold_back and each.status == ERROR}
+        return step.name not in published and published.keys() - failed >= set(step.reads)
+
+    def publish(step: _Step) -> None:
+        published[step.name] = step.publish(*[published[name] for name in step.reads])
+
+    def check(wave: list[_Step]) -> None:
+        names = {step.name for step in wave}
+        due = [check for check in suite if check.relation in names]
+        outcomes.extend(run_suite(due, dict(published)))
+
+    # Unless they may hold it back, the checks of one wave of relations run beside the next.
+    unchecked: list[_Step] = []
+    while wave := list(filter(is_ready, steps)):
+        jobs = [partial(publish, step) for step in wave] + [partial(check, unchecked)]
+        side_by_side(warehouse.spark, lambda job: job(), jobs)
+        check(wave if hold_back else [])
+        unchecked = [] if hold_back else wave
+    check(unchecked)
+    warehouse.report_checks("checks", outcomes)
+    described = [_describe(step, published) for step in steps if step.name in published]
+    relations = warehouse.store_report("relations", stack(described))
     return Build(relations, outcomes, [step.name for step in steps if step.name not in published])
 
 
@@ -110,8 +115,18 @@ def _steps(
     full_refresh: bool,
     lookback_hours: int,
 ) -> list[_Step]:
-    def unified(stored_map: DataFrame, *staged: DataFrame) -> DataFrame:
-        return warehouse.publish_unified(stack(staged), stored_map)
+    """The published views stay plans over the raw tables. Later steps read their stored rows."""
+    raw = warehouse.raw_tables()
+    candles, rejects = stage_with_rejects(raw)
+
+    def venue(feed: Feed) -> DataFrame:
+        is_own = F.col("venue") == feed.venue
+        warehouse.publish_staging(feed, rejects.where(is_own))
+        return candles.where(is_own)
+
+    def unified(stored_map: DataFrame, *_staged: DataFrame) -> DataFrame:
+        warehouse.publish_unified(stage(raw), stored_map)
+        return attach_pairs(candles, stored_map)
 
     def fact(stored_map: DataFrame, unified_view: DataFrame) -> DataFrame:
         if full_refresh or not warehouse.fact.exists():
@@ -125,10 +140,7 @@ def _steps(
     def snapshot(stored_map: DataFrame) -> DataFrame:
         return warehouse.publish_snapshot(stored_map.withColumn("saved_at", utc_literal(as_of)))
 
-    staging = [
-        _Step("staging", f"stage_{feed.venue}", (), partial(warehouse.publish_staging, feed))
-        for feed in warehouse.raw_tables()
-    ]
+    staging = [_Step("staging", f"stage_{feed.venue}", (), partial(venue, feed)) for feed in raw]
     staged = [step.name for step in staging]
     return [
         _Step("seeds", "pair_map", (), partial(warehouse.publish_pair_map, pair_map)),

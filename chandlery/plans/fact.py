@@ -2,7 +2,7 @@
 
 The newest candle of any pull is still forming. Taking only candles after the newest stored one
 would freeze it at its first values, so each run restates a trailing window instead. The fact is
-partitioned by day, and a run reads and rewrites only the days that the window touches.
+partitioned by hour, and a run reads and rewrites only the hours of that window.
 
 Every job here can be stopped at any point and started again.
 """
@@ -12,21 +12,21 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chandlery.functions.time import EPOCH, add_periods, as_utc, is_within, utc_date
-from chandlery.operators.candles import candle_fact, newest_starts
-from chandlery.operators.joins import join_lookup
-from chandlery.operators.staging import latest_copies, readable_copies, stage, starting_within
-from chandlery.schema import AMOUNTS, CANDLE_KEY, FACT_SCHEMA, LOAD, SERIES
+from chandlery.functions.time import EPOCH, as_utc, is_within
+from chandlery.operators.candles import candle_fact
+from chandlery.operators.staging import stage, starting_within
+from chandlery.schema import AMOUNTS, CANDLE_KEY, FACT_SCHEMA, LOAD
 from chandlery.sources.feeds import RawTables
-from chandlery.storage.scratch import materialize
-from chandlery.storage.table import StoredTable
+from chandlery.storage.table import StoredTable, by_hour, hour_name
 
 LOOKBACK_HOURS = 3
 
+_HOUR = timedelta(hours=1)
+
 
 def fact_table(spark: SparkSession, folder: str, name: str = "candle_fact") -> StoredTable:
     """The stored fact in a folder, whether or not it has been built."""
-    return StoredTable(spark, folder, name, FACT_SCHEMA, day=utc_date("candle_start"))
+    return StoredTable(spark, folder, name, FACT_SCHEMA, by_hour("candle_start"))
 
 
 def refresh_fact(
@@ -36,35 +36,29 @@ def refresh_fact(
     *,
     full_refresh: bool = False,
     lookback_hours: int = LOOKBACK_HOURS,
-    per_series: bool = False,
 ) -> None:
     """Bring the fact up to date. The first run, like a ``full_refresh``, builds all of it.
 
     Later runs restate the candles that start at most ``lookback_hours`` before the newest stored
-    one, and so miss older late candles and corrections. ``per_series`` gives each series its own
-    mark, which catches lagging venues, daily candles and new symbols, but must read all raw rows.
+    one, and so miss older late candles and corrections.
     """
     if lookback_hours < 0:
         raise ValueError(f"the lookback cannot be negative, but is {lookback_hours}")
     if full_refresh or not table.exists():
-        table.overwrite(candle_fact(stage(raw), pair_map))
-        return
-    if per_series:
-        batch = _changes_per_series(table.read_or_empty(), raw, pair_map, lookback_hours)
+        table.replace(candle_fact(stage(raw), pair_map))
     else:
         recent = starting_within(raw, window_start(table, lookback_hours))
-        batch = candle_fact(stage(recent), pair_map)
-    table.upsert(batch, CANDLE_KEY)
+        table.upsert(candle_fact(stage(recent), pair_map), CANDLE_KEY)
 
 
 def window_start(table: StoredTable, lookback_hours: int) -> datetime:
-    """The newest stored start, or 1970 if there is none, less the lookback. Reads one day."""
+    """The newest stored start, or 1970 if there is none, less the lookback. Reads one hour."""
     table.recover()
-    for day in reversed(table.days() if table.exists() else []):
-        (mark,) = table.read([day]).agg(F.max("candle_start")).first()
+    for hour in reversed(table.partitions() if table.exists() else []):
+        (mark,) = table.read([hour]).agg(F.max("candle_start")).first()
         if mark:
-            return mark - timedelta(hours=lookback_hours)
-    return EPOCH - timedelta(hours=lookback_hours)
+            return mark - lookback_hours * _HOUR
+    return EPOCH - lookback_hours * _HOUR
 
 
 def backfill_fact(
@@ -76,11 +70,12 @@ def backfill_fact(
         raise ValueError(f"the range from {start} to {end} is empty")
     if not table.exists():
         raise FileNotFoundError(f"{table.path} must be built before it can be backfilled")
-    first, last = start.date(), (end - timedelta.resolution).date()
-    days = {str(first + timedelta(days=offset)) for offset in range((last - first).days + 1)}
-    outside = ~is_within("candle_start", start, end)
+    last = end - timedelta.resolution
+    moments = [start + step * _HOUR for step in range((last - start) // _HOUR + 1)]
+    hours = set(map(hour_name, [*moments, last]))
+    rims = table.read_or_empty({hour_name(start), hour_name(last)})
     rebuilt = candle_fact(stage(starting_within(raw, start, end)), pair_map)
-    table.replace(table.read_or_empty(days).where(outside).unionByName(rebuilt), days)
+    table.replace(rims.where(~is_within("candle_start", start, end)).unionByName(rebuilt), hours)
 
 
 def drift(stored: DataFrame, current: DataFrame) -> DataFrame:
@@ -110,24 +105,3 @@ def drift(stored: DataFrame, current: DataFrame) -> DataFrame:
         )
         .where(F.isnotnull("drift"))
     )
-
-
-def _changes_per_series(
-    stored: DataFrame, raw: RawTables, pair_map: DataFrame, lookback_hours: int
-) -> DataFrame:
-    """The new and changed fact rows within the lookback of their own series.
-
-    Unchanged rows are left out. Otherwise every series that ever stopped would have the day of
-    its last candle rewritten in every run.
-    """
-    earliest = add_periods("hour", -lookback_hours, "candle_start").alias("_earliest")
-    windows = materialize(newest_starts(stored).select(*SERIES, earliest), "windows")
-    inside = F.isnull("_earliest") | (F.col("candle_start") >= F.col("_earliest"))
-
-    def recent(candles: DataFrame) -> DataFrame:
-        return join_lookup(candles, windows, SERIES, "left").where(inside).drop("_earliest")
-
-    candidates = candle_fact(latest_copies(recent(readable_copies(raw))), pair_map)
-    before = recent(stored).select(*CANDLE_KEY, F.struct("*").alias("_before"))
-    unchanged = F.struct(*stored.columns).eqNullSafe(F.col("_before"))
-    return candidates.join(before, list(CANDLE_KEY), "left").where(~unchanged).drop("_before")

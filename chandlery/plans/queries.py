@@ -1,15 +1,19 @@
 """Ready-made warehouse jobs over a folder of input tables. They build in scratch space."""
 
+from datetime import datetime
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.operators.history import rows_set_aside
-from chandlery.operators.staging import loaded_before
+from chandlery.operators.staging import loaded_before, loaded_within
 from chandlery.periods import OUTAGE, RUN_TIMES
 from chandlery.plans.audit import audit_fact
 from chandlery.plans.build import build_warehouse, refresh_cycle
 from chandlery.plans.fact import backfill_fact, drift, fact_table, refresh_fact
 from chandlery.plans.pair_history import snapshot_pair_map
+from chandlery.plans.per_series import refresh_per_series
 from chandlery.plans.views import fact_view, settled_view, staged_view
 from chandlery.plans.warehouse import Warehouse
 from chandlery.schema import PAIR_COLUMNS, SYMBOL
@@ -53,7 +57,12 @@ def candle_fact_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 def candle_fact_per_series_lookback(spark: SparkSession, folder: str) -> DataFrame:
     """The fact as three incremental runs leave it, with a mark for each series."""
-    return _replay_runs(spark, folder, per_series=True).read()
+    inputs, table = Inputs(spark, folder), fact_table(spark, scratch_path(spark, "marts"))
+    raw = inputs.raw_tables()
+    for last_run, now in pairwise([datetime.min, *RUN_TIMES, datetime.max]):
+        arrived = loaded_within(raw, last_run, now)
+        refresh_per_series(table, loaded_before(raw, now), inputs.pair_map(), arrived=arrived)
+    return table.read()
 
 
 def incremental_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,9 +117,9 @@ def payloads_to_dislocation(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.dislocation.read()
 
 
-def _replay_runs(spark: SparkSession, folder: str, *, per_series: bool = False) -> StoredTable:
+def _replay_runs(spark: SparkSession, folder: str) -> StoredTable:
     inputs, table = Inputs(spark, folder), fact_table(spark, scratch_path(spark, "marts"))
     raw = inputs.raw_tables()
     for seen in [*(loaded_before(raw, moment) for moment in RUN_TIMES), raw]:
-        refresh_fact(table, seen, inputs.pair_map(), per_series=per_series)
+        refresh_fact(table, seen, inputs.pair_map())
     return table

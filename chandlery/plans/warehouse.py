@@ -1,11 +1,15 @@
 """Where a warehouse keeps its relations, and how each one is published.
 
 Tables lie at ``<root>/<layer>/<name>.parquet``. Every published relation, table or view, can also
-be queried in the session as ``<layer>__<name>``.
+be queried in the session as ``<layer>__<name>``; ``layers`` enters them in the catalog.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime
+from hashlib import blake2b
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +17,16 @@ from chandlery.operators.candles import attach_pairs, settled_stored, with_fact_
 from chandlery.operators.dislocation import dislocation
 from chandlery.operators.sets import stack
 from chandlery.operators.staging import rejected_rows, stage
-from chandlery.plans.fact import LOOKBACK_HOURS, fact_table, refresh_fact
+from chandlery.plans.fact import LOOKBACK_HOURS, backfill_fact, fact_table, refresh_fact
 from chandlery.plans.pair_history import snapshot_pair_map
+from chandlery.plans.per_series import refresh_per_series
+from chandlery.plans.rejects import RejectReport
 from chandlery.quality.suite import Outcome, as_report
 from chandlery.schema import DISLOCATION_SCHEMA, PAIR_HISTORY_SCHEMA, PAIR_MAP_SCHEMA
+from chandlery.session import side_by_side
 from chandlery.sources.feeds import FEEDS, Feed, RawTables
 from chandlery.sources.inputs import Inputs
+from chandlery.storage.files import Location
 from chandlery.storage.scratch import scratch_path
 from chandlery.storage.table import StoredTable, small_table, table_path
 
@@ -61,10 +69,14 @@ class Warehouse:
         """An empty warehouse on shared scratch space, which lasts until this process ends."""
         return cls(spark, scratch_path(spark, "warehouse"), sources)
 
+    def raw_folders(self, feed: Feed) -> list[Inputs]:
+        """The folders that have a raw table of the venue."""
+        folders = [Inputs(self.spark, folder) for folder in (*self.sources, self.raw_folder)]
+        return [folder for folder in folders if folder.has(feed.table)]
+
     def raw_table(self, feed: Feed) -> DataFrame:
         """All landed rows of a venue; none if it has landed nothing yet."""
-        folders = [Inputs(self.spark, folder) for folder in (*self.sources, self.raw_folder)]
-        parts = [folder.raw(feed) for folder in folders if folder.has(feed.table)]
+        parts = [folder.raw(feed) for folder in self.raw_folders(feed)]
         return stack(parts) if parts else small_table(self.spark, [], feed.raw_schema)
 
     def raw_tables(self) -> RawTables:
@@ -75,6 +87,28 @@ class Warehouse:
                 raise FileNotFoundError(f"there are no raw tables in {folder}")
         return {feed: self.raw_table(feed) for feed in self.feeds}
 
+    @contextmanager
+    def arrivals(self, reader: str) -> Iterator[RawTables]:
+        """The raw rows in files that are new to ``reader``. Once the block ends well, they aren't.
+
+        Raw files never change, so their names are enough and no old one is opened.
+        """
+        ledger = Location(self.spark, f"{self.root}/_arrivals/{reader}.json")
+        taken, present, arrived = set(ledger.read_json().get("files", ())), [], {}
+        for feed, rows in self.raw_tables().items():
+            files = {blake2b(f.encode(), digest_size=12).hexdigest(): f for f in rows.inputFiles()}
+            new = [unquote(file) for digest, file in files.items() if digest not in taken]
+            scan = self.spark.read.schema(feed.raw_schema)
+            arrived[feed] = scan.parquet(*new) if new else small_table(self.spark, [], rows.schema)
+            present += files
+        yield arrived
+        ledger.write_json({"files": present})
+
+    def stored_tables(self) -> list[tuple[str, StoredTable]]:
+        """The layer and the table of the map, the marts and the snapshot, as far as built."""
+        tables = self.pair_map, self.fact, self.dislocation, self.snapshot
+        return [(table.folder.rpartition("/")[2], table) for table in tables if table.exists()]
+
     def relations(self, pair_map: DataFrame | None = None) -> dict[str, DataFrame]:
         """The raw tables, the views and the built tables by name, without writing anything.
 
@@ -82,13 +116,12 @@ class Warehouse:
         """
         pair_map = self.pair_map.read() if pair_map is None else pair_map
         raw = self.raw_tables()
-        found = {("seeds", self.pair_map.name): pair_map}
+        found = {(layer, table.name): table.read() for layer, table in self.stored_tables()}
+        found["seeds", self.pair_map.name] = pair_map
         for feed, rows in raw.items():
             found["raw", feed.table] = rows
             found["staging", f"stage_{feed.venue}"] = stage({feed: rows})
         found["intermediate", "unify_venue_candles"] = attach_pairs(stage(raw), pair_map)
-        stored = [("marts", self.fact), ("marts", self.dislocation), ("snapshots", self.snapshot)]
-        found |= {(layer, table.name): table.read() for layer, table in stored if table.exists()}
         return {name: self._register(layer, name, rows) for (layer, name), rows in found.items()}
 
     def publish_pair_map(self, pair_map: DataFrame) -> DataFrame:
@@ -96,10 +129,10 @@ class Warehouse:
         self.pair_map.replace(pair_map)
         return self._register("seeds", self.pair_map.name, self.pair_map.read())
 
-    def publish_staging(self, feed: Feed) -> DataFrame:
-        """Publish a venue's staging view, and report the raw rows that it leaves out."""
+    def publish_staging(self, feed: Feed, rejects: DataFrame | None = None) -> DataFrame:
+        """Publish a venue's staging view, and report the ``rejects``, found anew unless given."""
         raw = {feed: self.raw_table(feed)}
-        self.report_rows(f"{feed.venue}_rejects", rejected_rows(raw))
+        self.rejects(feed).replace(rejected_rows(raw) if rejects is None else rejects)
         return self._register("staging", f"stage_{feed.venue}", stage(raw))
 
     def publish_unified(self, staged: DataFrame, pair_map: DataFrame) -> DataFrame:
@@ -114,27 +147,50 @@ class Warehouse:
         lookback_hours: int = LOOKBACK_HOURS,
         per_series: bool = False,
     ) -> DataFrame:
-        """Bring the stored fact up to date with the raw tables; see ``refresh_fact``."""
-        refresh_fact(
-            self.fact,
-            self.raw_tables(),
-            pair_map,
-            full_refresh=full_refresh,
-            lookback_hours=lookback_hours,
-            per_series=per_series,
-        )
+        """Bring the stored fact up to date, and report the new raw rows that cannot be read.
+
+        See ``refresh_fact`` and, for a mark ``per_series``, ``refresh_per_series``.
+        """
+        inputs = self.fact, self.raw_tables(), pair_map
+
+        def refresh() -> None:
+            if per_series and not full_refresh:
+                with self.arrivals("series") as arrived:
+                    refresh_per_series(*inputs, arrived=arrived, lookback_hours=lookback_hours)
+            else:
+                refresh_fact(*inputs, full_refresh=full_refresh, lookback_hours=lookback_hours)
+
+        side_by_side(self.spark, lambda job: job(), [refresh, self.report_new_rejects])
         return self._register("marts", self.fact.name, self.fact.read())
 
+    def backfill(self, pair_map: DataFrame, start: datetime, end: datetime) -> None:
+        """Rebuild a range of time in the fact, and report the new raw rows that cannot be read."""
+        backfill_fact(self.fact, self.raw_tables(), pair_map, start, end)
+        self.report_new_rejects()
+
+    def rejects(self, feed: Feed) -> RejectReport:
+        """The report of a venue's raw rows that staging cannot read."""
+        return RejectReport(self.spark, self.reports_folder, feed)
+
+    def report_new_rejects(self) -> None:
+        """Add the unreadable rows of the files that have landed since this was last done."""
+        with self.arrivals("rejects") as arrived:
+
+            def report(feed: Feed) -> None:
+                self.rejects(feed).add(rejected_rows({feed: arrived[feed]}))
+
+            side_by_side(self.spark, report, arrived)
+
     def rebuild_fact(self, unified: DataFrame) -> DataFrame:
         """Replace the stored fact by the rows of the unified view."""
-        self.fact.overwrite(with_fact_key(unified))
+        self.fact.replace(with_fact_key(unified))
         return self._register("marts", self.fact.name, self.fact.read())
 
     def publish_dislocation(self, settled_candles: DataFrame | None = None) -> DataFrame:
         """Replace the dislocation table. The candles are the stored fact's, unless given."""
         if settled_candles is None:
             settled_candles = settled_stored(self.fact.read())
-        self.dislocation.overwrite(dislocation(settled_candles))
+        self.dislocation.replace(dislocation(settled_candles))
         return self._register("marts", self.dislocation.name, self.dislocation.read())
 
     def publish_snapshot(self, editions: DataFrame) -> DataFrame:
@@ -145,7 +201,7 @@ class Warehouse:
     def store_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table in the layer ``reports``."""
         table = StoredTable(self.spark, self.reports_folder, name, rows.schema)
-        table.overwrite(rows)
+        table.replace(rows)
         return self._register("reports", name, table.read())
 
     def report_checks(self, name: str, outcomes: Sequence[Outcome]) -> DataFrame:

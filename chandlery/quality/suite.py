@@ -176,7 +176,7 @@ class _Runner:
     def _store(self, check: Check, violations: DataFrame) -> DataFrame:
         name, schema = check.failure_table, violations.schema
         table = StoredTable(self.spark, self.failures_folder, name, schema)
-        table.overwrite(violations)
+        table.replace(violations)
         return table.read()
 
 

@@ -30,6 +30,12 @@ PAYLOAD_SCHEMA = (
     "payload_id bigint, batch_id string, venue string, venue_symbol string, granularity string, "
     "fetched_at timestamp_ntz, url string, http_status int, body string"
 )
+SERIES_SCHEMA = ", ".join(f"{name} string" for name in SERIES)
+CANDLE_KEY_SCHEMA = f"{SERIES_SCHEMA}, candle_start timestamp_ntz"
+REJECT_SCHEMA = (
+    f"{SERIES_SCHEMA}, epoch bigint, bad_field string, bad_text string, "
+    "_loaded_at timestamp_ntz, _batch_id string"
+)
 PAIR_MAP_SCHEMA = ", ".join(f"{name} string" for name in PAIR_MAP_COLUMNS)
 EDITION_SCHEMA = f"saved_at timestamp_ntz, {PAIR_MAP_SCHEMA}"
 PAIR_HISTORY_SCHEMA = (

@@ -1,7 +1,7 @@
 """What each venue sends. Supporting another venue means adding a ``Feed``, not another model."""
 
 import tomllib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions.columns import evaluate_once
-from chandlery.functions.json_text import parse_document
+from chandlery.functions.json_text import may_quote_json, outline, parse_document
 from chandlery.functions.time import EPOCH, as_utc, from_epoch_millis, from_epoch_seconds
 from chandlery.schema import AMOUNT, AMOUNTS
 
@@ -44,14 +44,15 @@ def bare_candles(body: Column) -> Column:
 
 def enveloped_candles(body: Column) -> Column:
     """The candles in the first member of ``result`` that is not the paging cursor ``last``."""
-    result = parse_document(body, "struct<result:map<string,variant>>")["result"]
-    members = F.filter(F.map_entries(result), lambda member: member["key"] != "last")
+    is_a_string = F.when(may_quote_json(body), _first_member(outline(body)) == "")
+    return F.when(is_a_string, None).otherwise(evaluate_once(_first_member(body), bare_candles))
 
-    def first_or_none(found: Column) -> Column:
-        first = F.get(found, 0)["value"].try_cast(CANDLE_ARRAYS)
-        return F.when(F.array_size(found) == 0, F.array().cast(CANDLE_ARRAYS)).otherwise(first)
 
-    return evaluate_once(members, first_or_none)
+def _first_member(body: Column) -> Column:
+    """That member as text, so that later members are passed over without being decoded."""
+    result = parse_document(body, "struct<result:map<string,string>>")["result"]
+    members = F.filter(F.map_entries(result), lambda member: member["key"] != "last")
+    return F.get(F.array_append(members["value"], "[]"), 0)
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,7 @@ class Feed:
     the five amounts. ``extract`` finds the candles in a JSON body, as arrays of text, and gives
     null if the body has another shape. ``url`` is the address of a request, in which
     ``{symbol}``, ``{granularity}`` and its width in ``{seconds}`` or ``{minutes}`` are filled in.
+    ``page_limit`` is the most candles that one request may ask for.
     """
 
     venue: str
@@ -70,6 +72,7 @@ class Feed:
     epoch_unit: EpochUnit
     extract: Callable[[Column], Column] = bare_candles
     url: str | None = None
+    page_limit: int = 500
 
     def __post_init__(self) -> None:
         if not self.venue.isidentifier():
@@ -155,6 +158,7 @@ CINDER = Feed(
     epoch_field="time",
     epoch_unit=SECONDS,
     url="https://feed.cinder.example/markets/{symbol}/history?width={granularity}",
+    page_limit=300,
 )
 KESTREL = Feed(
     venue="kestrel",
@@ -172,11 +176,19 @@ KESTREL = Feed(
     epoch_unit=SECONDS,
     extract=enveloped_candles,
     url="https://feed.kestrel.example/open/2/Bars?width={granularity}&symbol={symbol}",
+    page_limit=720,
 )
 FEEDS = (BRAMBLE, CINDER, KESTREL)
 VENUES = tuple(feed.venue for feed in FEEDS)
 
 
+def chosen_feeds(feeds: Sequence[Feed], venues: Sequence[str] | None) -> list[Feed]:
+    """The feeds of these venues, or all feeds for ``None``. A venue without a feed is an error."""
+    if unknown := set(venues or ()) - {feed.venue for feed in feeds}:
+        raise ValueError(f"no feed is defined for {', '.join(sorted(unknown))}")
+    return [feed for feed in feeds if venues is None or feed.venue in venues]
+
+
 def parse_feeds(toml_text: str) -> tuple[Feed, ...]:
     """The feeds in a TOML document of ``[[feed]]`` tables.
 

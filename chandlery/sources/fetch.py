@@ -1,14 +1,17 @@
 """Fetching a table of requests from the venues, in parallel on the executors."""
 
 import sys
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
+from http import HTTPStatus
 from typing import Any
 
 import pyarrow as pa
@@ -22,12 +25,16 @@ from chandlery.operators.ordering import number_rows
 from chandlery.schema import GRANULARITY_SECONDS, PAYLOAD_SCHEMA, SERIES
 from chandlery.sources.feeds import FEEDS, Feed
 from chandlery.sources.inputs import Inputs
+from chandlery.storage.files import Location
 from chandlery.storage.table import table_path
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TIMEOUT_SECONDS = 30.0
+CONNECTIONS_PER_VENUE = 8
+# The seconds to wait before each further try, when a venue answers that it is asked too often.
+WAITS = (2.0, 10.0, 60.0)
 
 # Takes a request's columns and a timeout in seconds; gives the HTTP status and the body.
 Transport = Callable[[Mapping[str, Any], float], tuple[int, str | None]]
@@ -89,34 +96,51 @@ def fetch_payloads(
     *,
     transport: Transport = http_get,
     timeout: float = TIMEOUT_SECONDS,
-    tasks: int | None = None,
-    connections_per_task: int = 8,
+    connections_per_venue: int = CONNECTIONS_PER_VENUE,
+    waits: Sequence[float] = WAITS,
+    batch_id: str | None = None,
 ) -> DataFrame:
     """Fetch every request and add the responses to the table ``payloads`` in ``target``.
 
     ``requests`` has ``venue``, ``venue_symbol``, ``granularity`` and ``url``. A request that
-    fails is stored with its ``error`` and stops nothing. At most ``tasks * connections_per_task``
-    are in flight. The responses share a new ``batch_id``, and their ``payload_id`` continues the
-    table's numbering. They are returned from storage, so using them never calls a venue again.
+    fails is stored with its ``error`` and stops nothing. Each venue's requests are dealt into
+    ``connections_per_venue`` queues that send one at a time, however large the cluster is. After a
+    429, a queue pauses for each of ``waits`` in turn and asks again.
+
+    The responses share a ``batch_id``, new unless given, and a batch that is already stored is not
+    fetched again. Their ``payload_id`` continues the table's numbering. They are returned from
+    storage, so using them never calls a venue again.
     """
-    spark = requests.sparkSession
-    inbox, batch_id = Inputs(spark, target), str(uuid.uuid4())
-    last_id = inbox.payloads().agg(F.max("payload_id")).first()[0] if inbox.has("payloads") else 0
-    numbered = number_rows(requests, SERIES, "payload_id")
-    fetch_all = partial(_fetch_all, partial(_fetch, transport, timeout), connections_per_task)
-    responses = numbered.repartition(tasks or spark.sparkContext.defaultParallelism).mapInArrow(
-        fetch_all, ", ".join(f"{name} {kind}" for name, kind, _ in _RESPONSE_FIELDS)
-    )
-    stamps = {"payload_id": F.col("payload_id") + (last_id or 0), "batch_id": F.lit(batch_id)}
+    spark, batch_id = requests.sparkSession, batch_id or str(uuid.uuid4())
     folder = f"{table_path(target, 'payloads')}/fetch=id-{batch_id}"
-    responses.withColumns(stamps).write.parquet(folder)
+    if not Location(spark, f"{folder}/_SUCCESS").exists():
+        queue = F.col("payload_id") % connections_per_venue
+        queued = number_rows(requests, SERIES, "payload_id").withColumn("_queue", queue)
+        tasks = max(spark.sparkContext.defaultParallelism, connections_per_venue)
+        responses = queued.repartition(tasks, "venue", "_queue").mapInArrow(
+            partial(_fetch_all, partial(_fetch, transport, timeout, waits)),
+            ", ".join(f"{name} {kind}" for name, kind, _ in _RESPONSE_FIELDS),
+        )
+        number = F.col("payload_id") + _last_payload_id(Inputs(spark, target))
+        stamped = responses.withColumns({"payload_id": number, "batch_id": F.lit(batch_id)})
+        stamped.write.parquet(folder, "overwrite")
     return spark.read.schema(f"{PAYLOAD_SCHEMA}, error string").parquet(folder)
 
 
-def _fetch(transport: Transport, timeout: float, request: Mapping[str, Any]) -> dict[str, Any]:
+def _last_payload_id(inbox: Inputs) -> int:
+    return inbox.has("payloads") and inbox.payloads().agg(F.max("payload_id")).first()[0] or 0
+
+
+def _fetch(
+    transport: Transport, timeout: float, waits: Sequence[float], request: Mapping[str, Any]
+) -> dict[str, Any]:
     response = {name: request[name] for name in ("payload_id", *SERIES, "url")}
     try:
-        response["http_status"], response["body"] = transport(request, timeout)
+        for wait in (0, *waits):
+            time.sleep(wait)
+            response["http_status"], response["body"] = transport(request, timeout)
+            if response["http_status"] != HTTPStatus.TOO_MANY_REQUESTS:
+                break
     except Exception as failure:
         response["error"] = f"{type(failure).__name__}: {failure}"
     response["fetched_at"] = datetime.now(UTC).replace(tzinfo=None)
@@ -124,13 +148,15 @@ def _fetch(transport: Transport, timeout: float, request: Mapping[str, Any]) ->
 
 
 def _fetch_all(
-    fetch: Callable[[Mapping[str, Any]], dict[str, Any]],
-    connections: int,
-    batches: Iterator[pa.RecordBatch],
+    fetch: Callable[[Mapping[str, Any]], dict[str, Any]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Work off the queues of one task side by side, each in a thread of its own."""
     schema = pa.schema([(name, kind) for name, _, kind in _RESPONSE_FIELDS])
-    with ThreadPoolExecutor(connections) as pool:
-        for batch in batches:
-            for offset in range(0, batch.num_rows, _RESPONSES_HELD):
-                requests = batch.slice(offset, _RESPONSES_HELD).to_pylist()
-                yield pa.RecordBatch.from_pylist(list(pool.map(fetch, requests)), schema)
+    for batch in batches:
+        for offset in range(0, batch.num_rows, _RESPONSES_HELD):
+            queues = defaultdict(list)
+            for request in batch.slice(offset, _RESPONSES_HELD).to_pylist():
+                queues[request["venue"], request["_queue"]].append(request)
+            with ThreadPoolExecutor(len(queues)) as pool:
+                answered = list(pool.map(lambda queue: list(map(fetch, queue)), queues.values()))
+            yield pa.RecordBatch.from_pylist(sum(answered, []), schema)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.schema import EDITION_SCHEMA, PAIR_MAP_SCHEMA, PAYLOAD_SCHEMA, ROUTE_SCHEMA
 from chandlery.sources.feeds import FEEDS, Feed, RawTables
+from chandlery.storage.exchange import finish_exchanges
 from chandlery.storage.files import Location
 from chandlery.storage.table import table_path
 
@@ -29,6 +30,7 @@ class Inputs:
 
     def raw(self, feed: Feed) -> DataFrame:
         """One venue's landed candles, in its own columns and units."""
+        finish_exchanges(self.spark, table_path(self.folder, feed.table))
         return self.table(feed.table, feed.raw_schema)
 
     def raw_tables(self) -> RawTables:

@@ -3,8 +3,9 @@
 Rows keep the venue's own column names, order, units and number text. Reshaping is left to
 staging, so that a mistake there can be mended without fetching anything again.
 
-Each load adds one folder to each table, named by the load's id, and writes its report last.
-Repeating a load under the same id therefore completes it, and never lands a row twice.
+A load adds the folder ``load_date=<day>/load=id-<id>`` to each table. It first notes its day and
+its venues under its id, and marks itself done last. Repeating a load under the same id therefore
+completes it, and never lands a row twice.
 """
 
 import logging
@@ -12,20 +13,25 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chandlery.functions.time import utc_now
 from chandlery.session import side_by_side
-from chandlery.sources.feeds import FEEDS, Feed
+from chandlery.sources.feeds import FEEDS, Feed, chosen_feeds
 from chandlery.sources.inputs import Inputs
 from chandlery.sources.payloads import OK, judge_payloads, raw_rows
+from chandlery.storage.catalog import notice_change
+from chandlery.storage.exchange import finish_exchanges
 from chandlery.storage.files import Location
-from chandlery.storage.scratch import cached
+from chandlery.storage.scratch import materialize, release
 from chandlery.storage.table import table_path
 
 log = logging.getLogger(__name__)
 
+DAY_FOLDER, LOAD_FOLDER = "load_date=", "load=id-"
+ROWS_PER_FILE = 4_000_000
 REPORT_TABLE = "load_report"
 REPORT_SCHEMA = (
     "payload_id bigint, batch_id string, venue string, venue_symbol string, granularity string, "
@@ -44,38 +50,57 @@ def load_payloads(
     """Append the candles of the good responses to the raw tables in the folder ``target``.
 
     Tables are created as needed. A failed response lands nothing and stops nothing. ``venues``
-    restricts the load to their responses. Returns this load's report, one row per response.
+    restricts the load to their responses. A ``load_id`` that was used for other venues is refused.
+    Returns this load's report, one row per response.
     """
-    spark = payloads.sparkSession
-    load_id = load_id or uuid.uuid4().hex
-    if not re.fullmatch(r"[\w.-]+", load_id):
-        raise ValueError(f"a load id holds only letters, digits and '_.-', not {load_id!r}")
+    spark, load_id = payloads.sparkSession, load_id or uuid.uuid4().hex
+    feeds = chosen_feeds(feeds, venues)
     if venues is not None:
-        if unknown := set(venues) - {feed.venue for feed in feeds}:
-            raise ValueError(f"no feed is defined for {', '.join(sorted(unknown))}")
-        feeds = [feed for feed in feeds if feed.venue in venues]
         payloads = payloads.where(F.col("venue").isin(*venues))
+    notes = claim_load(spark, target, load_id, feeds)
 
     def folder_in(table: str) -> str:
-        return f"{table_path(target, table)}/load=id-{load_id}"
-
-    def is_written(table: str) -> bool:
-        return Location(spark, f"{folder_in(table)}/_SUCCESS").exists()
-
-    def land(feed: Feed) -> None:
-        raw_rows(judged, feed).write.parquet(folder_in(feed.table), "overwrite")
-
-    if not is_written(REPORT_TABLE):
-        with cached(judge_payloads(payloads.drop("url"), feeds)) as judged:
-            # Counting fills the cache, so that the writes below do not each parse the bodies.
-            if failed := failures(judged).count():
-                log.warning("%d responses failed; see %s", failed, folder_in(REPORT_TABLE))
-            side_by_side(spark, land, [feed for feed in feeds if not is_written(feed.table)])
-            report = judged.to(StructType.fromDDL(REPORT_SCHEMA))
-            report.write.parquet(folder_in(REPORT_TABLE), "overwrite")
+        return f"{table_path(target, table)}/{DAY_FOLDER}{notes['day']}/{LOAD_FOLDER}{load_id}"
+
+    def write(table: str, rows: DataFrame, count: int) -> None:
+        finish_exchanges(spark, table_path(target, table))
+        if not Location(spark, f"{folder_in(table)}/_SUCCESS").exists():
+            writer = rows.coalesce(count // ROWS_PER_FILE + 1).write
+            writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder_in(table), "overwrite")
+        notice_change(spark, table_path(target, table))
+
+    if not notes["done"]:
+        judged = materialize(judge_payloads(payloads.drop("url"), feeds), "judged")
+        landed = [F.sum(F.when(judged.venue == feed.venue, judged.rows_landed)) for feed in feeds]
+        total, failed, *counts = judged.agg(F.count("*"), F.count_if(_failed()), *landed).first()
+        tables = [(f.table, raw_rows(judged, f), count or 0) for f, count in zip(feeds, counts)]
+        tables.append((REPORT_TABLE, judged.to(StructType.fromDDL(REPORT_SCHEMA)), total))
+        side_by_side(spark, lambda table: write(*table), tables)
+        _notes_of(spark, target, load_id).write_json(notes | {"done": True})
+        release(judged)
+        if failed:
+            log.warning("%d responses failed; see %s", failed, folder_in(REPORT_TABLE))
     return spark.read.schema(REPORT_SCHEMA).parquet(folder_in(REPORT_TABLE))
 
 
+def claim_load(spark: SparkSession, target: str, load_id: str, feeds: Sequence[Feed]) -> dict:
+    """Take the id for a load of these feeds. Gives its ``day``, and whether it is ``done``."""
+    if not re.fullmatch(r"[\w.-]+", load_id):
+        raise ValueError(f"a load id holds only letters, digits and '_.-', not {load_id!r}")
+    file, venues = _notes_of(spark, target, load_id), sorted(feed.venue for feed in feeds)
+    if not (notes := file.read_json()):
+        notes = {"day": str(utc_now().date()), "venues": venues, "done": False}
+        file.write_json(notes)
+    if notes["venues"] != venues:
+        raise ValueError(f"the load {load_id} is for {', '.join(notes['venues'])}; take a new id")
+    return notes
+
+
+def is_unfinished(spark: SparkSession, target: str, load_id: str) -> bool:
+    """Whether a load of this id has begun and is not done."""
+    return not _notes_of(spark, target, load_id).read_json().get("done", True)
+
+
 def read_load_report(spark: SparkSession, target: str) -> DataFrame:
     """The outcome of every response that was ever loaded into ``target``."""
     return Inputs(spark, target).table(REPORT_TABLE, REPORT_SCHEMA)
@@ -83,4 +108,12 @@ def read_load_report(spark: SparkSession, target: str) -> DataFrame:
 
 def failures(report: DataFrame) -> DataFrame:
     """The responses in a load report that landed nothing because of a fault."""
-    return report.where(F.col("status") != OK)
+    return report.where(_failed())
+
+
+def _failed() -> Column:
+    return F.col("status") != OK
+
+
+def _notes_of(spark: SparkSession, target: str, load_id: str) -> Location:
+    return Location(spark, f"{target}/_loads/{load_id}.json")

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions.amounts import is_amount, to_amount
-from chandlery.functions.columns import case_of, evaluate_once
-from chandlery.functions.json_text import quote_numbers
+from chandlery.functions.columns import ColumnOrName, case_of, evaluate_once
+from chandlery.functions.json_text import outline, quote_numbers
 from chandlery.schema import AMOUNT
 from chandlery.sources.feeds import FEEDS, PROVENANCE, Feed
 
@@ -27,16 +27,16 @@ def http_succeeded() -> Column:
     return F.isnotnull("http_status") & F.col("http_status").between(200, 299)
 
 
-def find_candles(feeds: Sequence[Feed] = FEEDS) -> Column:
+def find_candles(feeds: Sequence[Feed] = FEEDS, body: ColumnOrName = "body") -> Column:
     """The candles in ``body`` as arrays of text, exactly as sent.
 
     Null if the body does not have the shape of its ``venue``, or if that venue is unknown.
     """
 
-    def extract(body: Column) -> Column:
-        return case_of("venue", {feed.venue: feed.extract(body) for feed in feeds})
+    def extract(text: Column) -> Column:
+        return case_of("venue", {feed.venue: feed.extract(text) for feed in feeds})
 
-    candles = evaluate_once(quote_numbers("body"), extract)
+    candles = evaluate_once(quote_numbers(body), extract)
     return evaluate_once(candles, lambda found: F.when(~F.exists(found, F.isnull), found))
 
 
@@ -47,15 +47,15 @@ def judge_payloads(payloads: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFr
     of 'http_error', 'bad_body', 'bad_width' and 'bad_value', else 'ok'. ``row_index`` and
     ``found_width`` describe the first candle that is not ``expected_width`` fields wide.
     """
-    candles, findings, verdict = _judgement(tuple(feeds))
+    parsed, findings, verdict = _judgement(tuple(feeds))
     return (
-        payloads.withColumn("candles", candles)
+        payloads.select("*", parsed)
         .drop("body")
         .withColumns(findings)
         .withColumn("found_width", F.array_size(F.get("candles", "row_index")))
         .withColumn("_verdict", verdict)
         .select("*", "_verdict.*")
-        .drop("_verdict", "_bad_field")
+        .drop("_verdict", "_bad_field", "_nested")
     )
 
 
@@ -107,11 +107,23 @@ def _first_bad_field(feed: Feed) -> Column:
     return F.get(F.array_compact(F.transform("candles", in_candle)), 0)
 
 
+def _has_bracket(candles: Column) -> Column:
+    """Whether some field begins as an array or an object does."""
+    return F.exists(F.flatten(candles), lambda text: text.startswith("[") | text.startswith("{"))
+
+
 @cache
 def _judgement(feeds: tuple[Feed, ...]) -> tuple[Column, dict[str, Column], Column]:
     """The three steps of judging: parse the body, look for faults, give the verdict."""
+
+    def with_nesting(candles: Column) -> Column:
+        # Only if a field looks nested is the body parsed again, to tell that from a string.
+        nested = F.when(_has_bracket(candles), _has_bracket(find_candles(feeds, outline("body"))))
+        return F.struct(candles.alias("candles"), nested.alias("_nested"))
+
     # Filters are not pushed through a generator, so no later step can repeat the parse.
-    candles = F.explode(F.array(F.when(http_succeeded(), find_candles(feeds))))
+    candles = F.array(F.when(http_succeeded(), find_candles(feeds)))
+    parsed = F.inline(F.transform(candles, with_nesting))
 
     width = case_of("venue", {feed.venue: len(feed.fields) for feed in feeds})
     misfits = F.transform("candles", lambda candle, index: F.when(F.size(candle) != width, index))
@@ -139,9 +151,10 @@ def _judgement(feeds: tuple[Feed, ...]) -> tuple[Column, dict[str, Column], Colu
         .when(F.isnull("candles"), outcome(BAD_BODY, "not JSON in the venue's shape"))
         .when(F.isnotnull("row_index"), outcome(BAD_WIDTH, misfit))
         .when(F.isnotnull("_bad_field"), outcome(BAD_VALUE, unreadable))
+        .when(F.col("_nested"), outcome(BAD_VALUE, "a field holds an array or an object"))
         .otherwise(outcome(OK, None, F.size("candles")))
     )
-    return candles, findings, verdict
+    return parsed, findings, verdict
 
 
 @cache

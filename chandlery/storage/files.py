@@ -1,6 +1,8 @@
 """Folder operations on any file system that Spark can read: local, HDFS or an object store."""
 
+import json
 import uuid
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +13,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -22,11 +24,23 @@ class Location:
         """The absolute path with its scheme, such as ``file:/data`` or ``hdfs://host/data``."""
         return self._files.makeQualified(self._path).toString()
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if there is no such folder."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in this folder that match; none if there is no such folder."""
         if not self._files.isDirectory(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        return sorted(name for name in names if fnmatchcase(name, pattern))
+
+    def size(self) -> int:
+        """The bytes of all files below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def move_to(self, path: str) -> None:
+        """Rename this file or folder to a path that does not exist yet."""
+        target = Location(self.spark, path)
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"{self.path} could not be moved to {path}")
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
@@ -48,6 +62,14 @@ class Location:
         finally:
             stream.close()
 
+    def read_json(self) -> dict:
+        """The object in a small JSON file; an empty one if the file is missing or empty."""
+        return json.loads(self.exists() and self.read_text() or "{}")
+
+    def write_json(self, content: dict) -> None:
+        """Create or replace a small JSON file."""
+        self.write_text(json.dumps(content))
+
 
 class OwnFolder(Location):
     """A new folder under a random name. It is the only kind of path that the library removes."""

@@ -1,34 +1,40 @@
-"""A Parquet table that can be replaced, whole or day by day, by a job that may stop at any time.
+"""A Parquet table that can be replaced, whole or in parts, by a job that may stop at any time.
 
-The data is ordinary Parquet that any tool can read. Spark's overwrite deletes before it writes, so
-a change is first written beside the table and noted in a small journal file. If the job stops
-while the change is being copied in, the next writer finishes the copy. One job writes at a time.
+The data is ordinary partitioned Parquet that any tool can read. A change is written once, by
+Spark's dynamic overwrite: new partitions are staged beside the old ones, which stay readable, and
+are switched in only when all are complete. If a job is killed during that switch, the next writer
+finishes it. One job writes at a time.
 """
 
-import json
+import uuid
 from collections.abc import Collection, Sequence
+from datetime import datetime
 
 import pyarrow as pa
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chandlery.functions.columns import quoted
+from chandlery.functions.columns import ColumnOrName, quoted, sql_text
+from chandlery.functions.time import utc_date
 from chandlery.operators.joins import join_lookup
-from chandlery.storage.files import Location, OwnFolder
+from chandlery.storage.catalog import notice_change
+from chandlery.storage.files import Location
 from chandlery.storage.scratch import cached
 
 TABLE_SUFFIX = ".parquet"
+PARTITION = "partition_name"
 
-_DAY = "partition_day"
+_WHOLE = "all"
 _UNDATED = "undated"
-_FIRST_BUILD = {"building": "first"}
-_REBUILD = {"building": "again"}
+_STAGING = ".spark-staging-"
+_STRAY = "are not among the partitions to replace"
 
 
 class UnfinishedWriteError(RuntimeError):
-    """The table is being written, or its last writer stopped midway."""
+    """The table's last writer stopped while it was switching partitions in."""
 
 
 def table_path(folder: str, name: str) -> str:
@@ -43,12 +49,22 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str | Struct
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def by_hour(moment: ColumnOrName) -> Column:
+    """Partitioning by the hour of a UTC time. The names sort in order of time."""
+    return F.concat(utc_date(moment), F.lit("_"), F.lpad(F.hour(moment), 2, "0"))
+
+
+def hour_name(moment: datetime) -> str:
+    """The partition that ``by_hour`` gives this moment."""
+    return f"{moment.date()}_{moment.hour:02}"
+
+
 class StoredTable:
     """The table ``<folder>/<name>.parquet``.
 
-    With ``day``, an expression that gives each row's date, the table is partitioned by that date
-    and a change rewrites only the days it touches. Days are named by their ISO date. Wherever a
-    method takes or gives days, ``None`` means the whole table.
+    ``partition`` gives each row's date or hour, and a change rewrites only the partitions that it
+    touches. Without it the table is one partition. Wherever a method takes or gives partitions,
+    ``None`` means the whole table.
     """
 
     def __init__(
@@ -57,137 +73,157 @@ class StoredTable:
         folder: str,
         name: str,
         schema: str | StructType,
-        day: Column | None = None,
+        partition: Column | None = None,
     ):
         self.spark = spark
+        self.folder = folder
         self.name = name
         self.path = table_path(folder, name)
         self.schema = _as_struct(schema).toNullable()
-        self._day = None if day is None else F.coalesce(day.cast("string"), F.lit(_UNDATED))
-        self._changes_folder = f"{folder}/_changes"
+        self._is_whole = partition is None
+        partition = F.lit(_WHOLE) if self._is_whole else partition.cast("string")
+        self._partition = F.coalesce(partition, F.lit(_UNDATED))
         self._journal = Location(spark, f"{folder}/_{name}.journal")
 
     def exists(self) -> bool:
-        """Whether the table has been built. One whose overwrite stopped midway has not."""
-        return Location(self.spark, self.path).exists() and "building" not in self._unfinished()
+        """Whether the table has been built."""
+        return Location(self.spark, self.path).exists() and not self._notes().get("first")
 
-    def days(self) -> list[str]:
-        """The stored days in ascending order, from the folder names alone."""
-        return self._days_in(self.path)
+    def version(self) -> str | None:
+        """A token that is different after every write."""
+        return self._notes().get("version")
 
-    def days_of(self, rows: DataFrame) -> set[str] | None:
-        """The days that these rows belong to. The calendar bounds their number."""
-        if self._day is None:
+    def partitions(self) -> list[str]:
+        """The stored partitions in ascending order, from the folder names alone."""
+        return self._partitions_in(self.path)
+
+    def partitions_of(self, rows: DataFrame) -> set[str] | None:
+        """The partitions that these rows belong to. The calendar bounds their number."""
+        if self._is_whole:
             return None
-        return {day for (day,) in rows.select(self._day).distinct().collect()}
+        return {name for (name,) in rows.select(self._partition).distinct().collect()}
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The stored rows. Only the folders of the given days are listed and opened."""
-        if self._unfinished():
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The stored rows. Only the folders of the given partitions are listed and opened."""
+        if self._half_switched():
             raise UnfinishedWriteError(f"{self.path} is incomplete: run the job that writes it")
-        if days is None:
+        if partitions is None:
             return self._scan([self.path])
-        return self._scan([self._day_path(day) for day in self.days() if day in days])
-
-    def read_or_empty(self, days: Collection[str] | None = None) -> DataFrame:
-        """What a writer builds on: the rows after any stopped change, or none at first.
+        wanted = [name for name in self.partitions() if name in partitions]
+        return self._scan([_folder_of(self.path, name) for name in wanted])
 
-        A table that lost its rows in a stopped ``overwrite`` does not pass for an empty one.
-        """
+    def read_or_empty(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """What a writer builds on: the rows after any stopped switch, or none at first."""
         self.recover()
-        return self._scan([]) if self._is_new() else self.read(days)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Rebuild the table in a single write, from rows that do not depend on it."""
-        self._note(_FIRST_BUILD if self._is_new() else _REBUILD)
-        self._write(self._laid_out(rows), self.path, "static")
-        self._note({})
+        return self.read(partitions) if self.exists() else self._scan([])
 
-    def replace(self, rows: DataFrame, days: Collection[str] | None = None) -> None:
-        """Make ``rows`` the whole content of the given days. They may derive from the table."""
-        self.recover()
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Make ``rows`` the whole content of the given partitions. They may derive from them."""
+        if partitions is not None and not partitions and self.exists():
+            return
+        rows = self._laid_out(rows, partitions)
+        self._begin()
+        due = [name for name in self.partitions() if partitions is None or name in partitions]
+        old_files = {name: self._a_file_in(name) for name in due}
+        try:
+            self._write(rows, "overwrite")
+        except SparkRuntimeException as failure:
+            if _STRAY in str(failure):
+                raise ValueError(failure.getMessageParameters()["errorMessage"]) from None
+            raise
+        # A dynamic overwrite passes over the partitions that it has no rows for.
+        without_rows = [name for name, file in old_files.items() if file and file.exists()]
+        for name in without_rows if self.partitions() else [_WHOLE if self._is_whole else _UNDATED]:
+            self._scan([]).write.parquet(_folder_of(self.path, name), "overwrite")
+        self._finish()
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without rewriting any. A job that is killed meanwhile may add only some."""
         if not self.exists():
-            self.overwrite(rows)
-        elif days is None or days:
-            change = self._write_change(rows, days)
-            self._note({"change": change.name, "days": None if days is None else sorted(days)})
-            self.recover()
-            change.remove()
+            self.replace(rows)
+            return
+        self._begin()
+        self._write(self._laid_out(rows, None), "append")
+        self._finish()
 
     def upsert(self, batch: DataFrame, key: Sequence[str]) -> None:
         """Delete the stored rows whose key occurs in the batch, then insert the whole batch.
 
-        Nothing is deduplicated, and a key that holds a null matches nothing. In a partitioned
-        table the key must determine the day.
+        Nothing is deduplicated, and a key that holds a null matches nothing. The key must
+        determine the partition.
         """
         with cached(self._conformed(batch)) as batch:
-            days = self.days_of(batch)
-            kept = join_lookup(self.read_or_empty(days), batch.select(*key).distinct(), key, "anti")
-            self.replace(kept.unionByName(batch), days)
+            touched, keys = self.partitions_of(batch), batch.select(*key).distinct()
+            kept = join_lookup(self.read_or_empty(touched), keys, key, "anti")
+            self.replace(kept.unionByName(batch), touched)
 
     def recover(self) -> None:
-        """Copy in the change that the journal names, if any. Doing so twice is harmless."""
-        unfinished = self._unfinished()
-        if "change" not in unfinished:
-            return
-        source, days = f"{self._changes_folder}/{unfinished['change']}", unfinished["days"]
-        rows = self._with_day(self._scan([source]))
-        self._write(rows, self.path, "static" if days is None else "dynamic")
-        # A dynamic overwrite passes over the days that it has no rows for.
-        for day in set(days or ()).intersection(self.days()).difference(self._days_in(source)):
-            self._scan([]).write.parquet(self._day_path(day), "overwrite")
-        self._note({})
-
-    def _write_change(self, rows: DataFrame, days: Collection[str] | None) -> OwnFolder:
-        change = OwnFolder(self.spark, self._changes_folder, self.name)
-        try:
-            self._write(self._laid_out(rows), change.path, "static")
-            if days is not None and (strays := set(self._days_in(change.path)) - set(days)):
-                raise ValueError(f"rows of {min(strays)} are not among the days to replace")
-        except Exception:
-            change.remove()
-            raise
-        return change
+        """Finish the switch of a writer that was killed in it. Doing so twice is harmless."""
+        if stagings := self._half_switched():
+            for staged in stagings:
+                folders = [_folder_of(staged, name) for name in self._partitions_in(staged)]
+                self._write(self._laid_out(self._scan(folders), None), "overwrite")
+            self._finish()
+
+    def _begin(self) -> None:
+        if not self._journal.exists() and Location(self.spark, self.path).exists():
+            raise FileExistsError(f"{self.path} was not written by this library; it is left alone")
+        self.recover()
+        notes = {"version": uuid.uuid4().hex, "first": not self.exists(), "stale": self._stagings()}
+        self._journal.write_json(notes)
+
+    def _finish(self) -> None:
+        self._journal.write_json({"version": self.version()})
+        notice_change(self.spark, self.path)
+
+    def _notes(self) -> dict:
+        return self._journal.read_json()
+
+    def _stagings(self) -> list[str]:
+        return Location(self.spark, self.path).names(f"{_STAGING}*")
 
-    def _days_in(self, path: str) -> list[str]:
-        names = Location(self.spark, path).names()
-        return [name.removeprefix(f"{_DAY}=") for name in names if name.startswith(f"{_DAY}=")]
+    def _half_switched(self) -> list[str]:
+        """The unfinished write's staging folders, if Spark has marked them as complete."""
+        if (stale := self._notes().get("stale")) is None:
+            return []
+        folders = [f"{self.path}/{name}" for name in self._stagings() if name not in stale]
+        return [path for path in folders if Location(self.spark, f"{path}/_SUCCESS").exists()]
+
+    def _partitions_in(self, path: str) -> list[str]:
+        names = Location(self.spark, path).names(f"{PARTITION}=*")
+        return [name.removeprefix(f"{PARTITION}=") for name in names]
+
+    def _a_file_in(self, partition: str) -> Location | None:
+        folder = _folder_of(self.path, partition)
+        names = Location(self.spark, folder).names("part-*")
+        return Location(self.spark, f"{folder}/{names[0]}") if names else None
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _day_path(self, day: str) -> str:
-        return f"{self.path}/{_DAY}={day}"
-
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*map(quoted, self.schema.names)).to(self.schema)
 
-    def _with_day(self, rows: DataFrame) -> DataFrame:
-        return rows if self._day is None else rows.withColumn(_DAY, self._day)
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rows in stored form. Rebalancing merges small days and splits large ones among tasks."""
-        rows = self._with_day(self._conformed(rows))
-        return rows if self._day is None else rows.hint("rebalance", _DAY)
+    def _laid_out(self, rows: DataFrame, allowed: Collection[str] | None) -> DataFrame:
+        """Rows in stored form. Rebalancing merges small partitions and splits large ones."""
+        rows = self._conformed(rows).withColumn(PARTITION, self._partition)
+        if allowed:
+            is_allowed = F.expr(f"{PARTITION} IN ({', '.join(map(sql_text, allowed))})")
+            refusal = F.raise_error(F.format_string(f"rows of %s {_STRAY}", PARTITION))
+            checked = F.when(is_allowed, F.col(PARTITION)).otherwise(refusal)
+            rows = rows.withColumn(PARTITION, checked)
+        return rows if self._is_whole else rows.hint("rebalance", PARTITION)
 
-    def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(path, partitionBy=None if self._day is None else _DAY)
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self.path, mode, partitionBy=PARTITION)
 
-    def _is_new(self) -> bool:
-        return not self.exists() and self._unfinished() != _REBUILD
 
-    def _unfinished(self) -> dict:
-        text = self._journal.read_text() if self._journal.exists() else ""
-        return json.loads(text or "{}")
-
-    def _note(self, unfinished: dict) -> None:
-        if not self._journal.exists() and Location(self.spark, self.path).exists():
-            raise FileExistsError(f"{self.path} was not written by this library; it is left alone")
-        if unfinished != self._unfinished():
-            self._journal.write_text(json.dumps(unfinished))
+def _folder_of(table_folder: str, partition: str) -> str:
+    return f"{table_folder}/{PARTITION}={partition}"
 
 
 def _as_struct(schema: str | StructType) -> StructType:

@@ -1,7 +1,7 @@
 """Starting a stream whose micro-batches are written by a function."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +26,16 @@ def start_batches(
     return writer.start(checkpointLocation=checkpoint)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all the streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
     """A name that lasts as long as the checkpoint. Batch numbers are unique only within it."""
     stored = Location(spark, f"{checkpoint}/stream-id")

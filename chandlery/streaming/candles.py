@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chandlery.functions.time import utc_date, utc_literal
+from chandlery.functions.time import utc_literal
 from chandlery.operators.candles import (
     candle_fact,
     close_board,
@@ -21,33 +21,41 @@ from chandlery.operators.candles import (
 )
 from chandlery.operators.dislocation import dislocation
 from chandlery.operators.joins import join_lookup
-from chandlery.operators.staging import latest_copies, readable_copies
+from chandlery.operators.staging import latest_copies, readable_copies, rejected_rows
 from chandlery.plans.fact import LOOKBACK_HOURS, fact_table, window_start
-from chandlery.schema import AMOUNT, CANDLE_KEY, DISLOCATION_SCHEMA, SERIES
+from chandlery.plans.rejects import RejectReport
+from chandlery.schema import (
+    AMOUNT,
+    CANDLE_KEY,
+    CANDLE_KEY_SCHEMA,
+    DISLOCATION_SCHEMA,
+    SERIES,
+    SERIES_SCHEMA,
+)
 from chandlery.sources.feeds import RawTables
+from chandlery.sources.inputs import Inputs, InputStreams
 from chandlery.storage.scratch import cached
-from chandlery.storage.table import StoredTable
+from chandlery.storage.table import StoredTable, by_hour
 from chandlery.streaming.batches import start_batches
 
-_SERIES_SCHEMA = "venue string, venue_symbol string, granularity string"
 _BOARD_SCHEMA = (
-    f"{_SERIES_SCHEMA}, asset_pair string, candle_start timestamp_ntz, close {AMOUNT}, "
+    f"{SERIES_SCHEMA}, asset_pair string, candle_start timestamp_ntz, close {AMOUNT}, "
     "_loaded_at timestamp_ntz"
 )
 
 
 def merge_candles(fact: StoredTable, arrived: DataFrame) -> Collection[str]:
-    """Store each arrived fact row unless a later load is stored. Returns the days touched."""
+    """Store each arrived fact row unless a later load is stored. Returns the hours touched."""
     with cached(arrived):
-        days = fact.days_of(arrived)
-        stored, keys = fact.read_or_empty(days), arrived.select(*CANDLE_KEY).distinct()
+        hours = fact.partitions_of(arrived)
+        stored, keys = fact.read_or_empty(hours), arrived.select(*CANDLE_KEY).distinct()
         contested, kept = (join_lookup(stored, keys, CANDLE_KEY, how) for how in ("semi", "anti"))
-        fact.replace(kept.unionByName(latest_copies(contested.unionByName(arrived))), days)
-    return days
+        fact.replace(kept.unionByName(latest_copies(contested.unionByName(arrived))), hours)
+    return hours
 
 
 def start_restatement(
-    raw: RawTables,
+    source: Inputs,
     pair_map: DataFrame,
     fact: StoredTable,
     checkpoint: str,
@@ -55,7 +63,13 @@ def start_restatement(
     lookback_hours: int = LOOKBACK_HOURS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the fact current. Like a batch run, each batch drops what is before the lookback."""
+    """Keep the fact current from the raw files that arrive in a folder.
+
+    Like a batch run, each arrival has one mark and drops what is before its lookback. The streams
+    are opened here, with no limit on a batch: the first part of a cut arrival would move the mark
+    past the candles of the others.
+    """
+    raw = InputStreams(source.spark, source.folder, source.feeds, None).raw_tables()
 
     def restate(copies: DataFrame, _number: int) -> None:
         earliest = utc_literal(window_start(fact, lookback_hours))
@@ -64,21 +78,33 @@ def start_restatement(
     return start_batches(readable_copies(raw), restate, checkpoint, every)
 
 
+def start_reject_reports(
+    raw: RawTables, folder: str, checkpoint: str, *, every: str | None = None
+) -> StreamingQuery:
+    """Add the rows that the other streams here cannot read to the reports in ``folder``."""
+
+    def report(rejects: DataFrame, _number: int) -> None:
+        with cached(rejects):
+            for feed in raw:
+                own = rejects.where(F.col("venue") == feed.venue)
+                RejectReport(rejects.sparkSession, folder, feed).add(own)
+
+    return start_batches(rejected_rows(raw), report, checkpoint, every)
+
+
 class LiveDislocation:
     """A dislocation table that follows streams of raw rows, with no row dropped for being late.
 
     Beside it in ``folder`` lie the candles it is made from and each series' forming candle. A
-    batch recomputes only the days on which a candle arrived or settled.
+    batch recomputes only the hours in which a candle arrived or settled.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = StoredTable(
-            spark, folder, "venue_dislocation", DISLOCATION_SCHEMA, day=utc_date("candle_start")
+            spark, folder, "venue_dislocation", DISLOCATION_SCHEMA, by_hour("candle_start")
         )
         self.candles = fact_table(spark, folder, "dislocation_candles")
-        self.forming = StoredTable(
-            spark, folder, "dislocation_forming", f"{_SERIES_SCHEMA}, candle_start timestamp_ntz"
-        )
+        self.forming = StoredTable(spark, folder, "dislocation_forming", CANDLE_KEY_SCHEMA)
 
     def start(
         self, raw: RawTables, pair_map: DataFrame, checkpoint: str, *, every: str | None = None
@@ -93,12 +119,12 @@ class LiveDislocation:
     def update(self, arrived: DataFrame) -> None:
         """Take in fact rows, among which a candle may occur many times."""
         with cached(arrived):
-            days = set(merge_candles(self.candles, arrived))
+            hours = set(merge_candles(self.candles, arrived))
             was_forming = self.forming.read_or_empty()
             with cached(newest_starts(was_forming.union(arrived.select(*CANDLE_KEY)))) as forming:
-                days |= self.candles.days_of(settled(was_forming, forming))
-                self.table.replace(dislocation(settled(self.candles.read(days), forming)), days)
-                # Last of all: a batch that is repeated after a stop must find the same days.
+                hours |= self.candles.partitions_of(settled(was_forming, forming))
+                self.table.replace(dislocation(settled(self.candles.read(hours), forming)), hours)
+                # Last of all: a batch that is repeated after a stop must find the same hours.
                 self.forming.replace(forming)
 
 

@@ -44,7 +44,7 @@ def start_landing(
 
 def health_table(spark: SparkSession, folder: str) -> StoredTable:
     """The table that ``start_feed_health`` keeps."""
-    return StoredTable(spark, folder, "feed_health", _HEALTH_SCHEMA, day=utc_date("window_start"))
+    return StoredTable(spark, folder, "feed_health", _HEALTH_SCHEMA, utc_date("window_start"))
 
 
 def feed_health(judged: DataFrame) -> DataFrame:

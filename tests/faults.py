@@ -1,9 +1,11 @@
 """Stopping a job, or taking its executors' data away, at the points where it writes."""
 
+import uuid
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
-from chandlery.storage.table import StoredTable
+from chandlery.storage.table import PARTITION, StoredTable
 
 
 class Stopped(Exception):
@@ -11,17 +13,26 @@ class Stopped(Exception):
 
 
 def stopped_at_write(number, job):
-    """Run the job, stopping it in that write. Returns whether it got so far.
+    """Run the job, stopping it at that point. Returns whether it got so far.
 
-    The stop comes at the worst moment: the old rows are gone and only one new row is there.
+    Each write has two points. At the first, its rows are not all staged. At the second they are,
+    and the switch has reached its worst moment: a partition has gone and its successor is not in.
     """
     write, calls = StoredTable._write, count()
 
-    def failing(self, rows, path, overwrite_mode):
-        if next(calls) == number:
-            write(self, rows.limit(1), path, overwrite_mode)
-            raise Stopped
-        write(self, rows, path, overwrite_mode)
+    def failing(self, rows, mode):
+        if next(calls) != number // 2:
+            return write(self, rows, mode)
+        if mode == "overwrite":
+            staging = Path(self.path, f".spark-staging-{uuid.uuid4()}")
+            staged = rows if number % 2 else rows.limit(1)
+            staged.write.parquet(str(staging), partitionBy=PARTITION)
+            replaced = [Path(self.path, new.name) for new in staging.glob(f"{PARTITION}=*")]
+            if number % 2 == 0:
+                (staging / "_SUCCESS").unlink()
+            elif old := next(filter(Path.exists, replaced), None):
+                old.rename(staging / "_gone")
+        raise Stopped
 
     with patch.object(StoredTable, "_write", failing):
         try:

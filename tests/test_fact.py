@@ -10,8 +10,9 @@ from chandlery.operators.candles import candle_fact
 from chandlery.operators.staging import stage
 from chandlery.plans.audit import audit_fact
 from chandlery.plans.fact import backfill_fact, drift, fact_table, refresh_fact
+from chandlery.plans.per_series import refresh_per_series
 from chandlery.sources.feeds import BRAMBLE, VENUES
-from chandlery.storage.table import StoredTable
+from chandlery.storage.table import PARTITION, StoredTable, hour_name
 from tests.build import copy, files_in, hour, pair_map, raw_tables
 from tests.compare import assert_rows
 from tests.faults import losing_executors, stopped_at_write
@@ -41,8 +42,9 @@ def stored(spark, folder):
     return table
 
 
-def run(table, copies, **options):
-    refresh_fact(table, raw_tables(table.spark, copies), pair_map(table.spark), **options)
+def run(table, copies, per_series=False, **options):
+    refresh = refresh_per_series if per_series else refresh_fact
+    refresh(table, raw_tables(table.spark, copies), pair_map(table.spark), **options)
 
 
 def assert_closes(table, expected):
@@ -50,12 +52,16 @@ def assert_closes(table, expected):
     assert_rows(closes, [(hour(start), close) for start, close in expected.items()])
 
 
-def test_a_run_restates_its_window_and_leaves_earlier_days_alone(spark, stored):
-    earlier = files_in(f"{stored.path}/partition_day={hour(-20).date()}")
+def test_a_run_restates_its_window_and_leaves_earlier_hours_alone(spark, stored):
+    earlier = {
+        file: written
+        for start in (-20, 10, 21)
+        for file, written in files_in(f"{stored.path}/{PARTITION}={hour_name(hour(start))}").items()
+    }
     for _ in range(2):
         run(stored, FIRST + LATER)
         assert_closes(stored, AFTER_TWO_RUNS)
-    assert earlier and earlier.items() < files_in(stored.path).items()
+    assert len(earlier) == 3 and earlier.items() < files_in(stored.path).items()
 
     current = candle_fact(stage(raw_tables(spark, FIRST + LATER)), pair_map(spark))
     assert_rows(
@@ -98,8 +104,10 @@ def test_any_schedule_of_loads(spark, tmp_path_factory, schedule, lookback, per_
     table = fact_table(spark, str(tmp_path_factory.mktemp("fact")))
     copies, landed, expected = [], {}, {}
     for number, candles in enumerate(schedule):
-        copies += [copy(venue, start, number, loaded=99 + number) for venue, start in candles]
-        run(table, copies, lookback_hours=lookback, per_series=per_series)
+        new = [copy(venue, start, number, loaded=99 + number) for venue, start in candles]
+        copies += new
+        arrived = {"arrived": raw_tables(spark, new)} if per_series else {}
+        run(table, copies, per_series, lookback_hours=lookback, **arrived)
 
         landed |= dict.fromkeys(candles, number)
         marks = {

@@ -35,6 +35,13 @@ def test_the_first_fault_decides_the_status(spark):
         ("cinder", '[[1.0e3,"0.5",2,1,1,7]]', "ok", 1),
         ("kestrel", '{"result":{"last":1}}', "ok", 0),
         ("kestrel", f'{{"result":{{"last":1,"Z":[{NESTED}],"A":3}}}}', "ok", 1),
+        ("kestrel", f'{{"result":{{"A":[{NESTED}],"B":{{"x":1,"x":2}}}}}}', "ok", 1),
+        ("kestrel", f'{{"result":{{"A":[{NESTED}],"A":"[]"}}}}', "ok", 1),
+        ("kestrel", '{"result":{"A":[[1,"[1, 2]","{}","\\u005b","","","",3]]}}', "ok", 1),
+        ("kestrel", '{"result":{"A":[[1,[1, 2],"2","0","1","1","7",3]]}}', "bad_value", 0),
+        ("kestrel", '{"result":{"A":[[1,"[",[],"0","1","1","7",3]]}}', "bad_value", 0),
+        ("bramble", "[%s]" % WIDE.replace('"1.0"', '{"a":1.50}'), "bad_value", 0),
+        ("kestrel", '{"result":{"Z":"\\u005b]"}}', "bad_body", 0),
         ("cinder", None, "bad_body", 0),
         ("cinder", "", "bad_body", 0),
         ("cinder", "null", "bad_body", 0),
@@ -157,6 +164,13 @@ def test_loads_append_unless_they_share_an_id(spark, folder):
     assert_rows(read_load_report(spark, folder).select("venue"), [("bramble",)] * 2)
 
 
+def test_a_load_id_cannot_be_reused_for_other_venues(spark, folder):
+    sent = responses(spark, ("bramble", f"[{WIDE}]"), ("cinder", f"[{NARROW}]"))
+    load_payloads(sent, folder, venues=["bramble"], load_id="first")
+    with pytest.raises(ValueError, match="is for bramble"):
+        load_payloads(sent, folder, venues=["cinder"], load_id="first")
+
+
 @pytest.mark.parametrize("options", [{"venues": ["elsewhere"]}, {"load_id": "../up"}])
 def test_a_load_refuses_bad_options(spark, folder, options):
     with pytest.raises(ValueError):

@@ -33,7 +33,7 @@ def test_a_failed_request_is_stored_and_stops_nothing(spark, folder):
 
     urls = ["fine"] * 300 + ["slow", "busy"]
     requests = table(spark, f"{FEED_SCHEMA}, url string", [("cinder", "AB", "1h", u) for u in urls])
-    stored = fetch_payloads(requests, folder, transport=transport, tasks=1)
+    stored = fetch_payloads(requests, folder, transport=transport, waits=())
     assert_rows(
         stored.groupBy("url", "http_status", "error").count(),
         [
@@ -42,7 +42,7 @@ def test_a_failed_request_is_stored_and_stops_nothing(spark, folder):
             ("slow", None, "TimeoutError: after 30.0", 1),
         ],
     )
-    fetch_payloads(requests.where("url = 'busy'"), folder, transport=transport, tasks=1)
+    fetch_payloads(requests.where("url = 'busy'"), folder, transport=transport, waits=())
     report = load_payloads(Inputs(spark, folder).payloads(), f"{folder}/raw")
     assert_rows(report.groupBy("status").count(), [("ok", 300), ("http_error", 3)])
     assert_rows(report.select("payload_id"), spark.range(1, 304))

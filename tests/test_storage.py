@@ -1,12 +1,13 @@
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from chandlery.storage.scratch import materialize, scratch_path
+from chandlery.storage.scratch import materialize, release, scratch_path
 from chandlery.storage.table import StoredTable, UnfinishedWriteError
 from tests.build import files_in, table
 from tests.compare import assert_rows
@@ -23,7 +24,7 @@ BATCH = [(SECOND, "a", 6), (SECOND, "a", 6), (SECOND, "c", 7), (None, "a", 8)]
 
 def stored_table(spark, folder, by_day=True):
     stored = StoredTable(spark, folder, "things", SCHEMA, F.col("day") if by_day else None)
-    stored.overwrite(table(spark, SCHEMA, STORED))
+    stored.replace(table(spark, SCHEMA, STORED))
     return stored
 
 
@@ -40,11 +41,11 @@ def test_a_stopped_upsert_loses_nothing(spark, folder, by_day, write):
 
 def test_an_upsert_rewrites_only_the_days_it_touches(spark, folder):
     stored = stored_table(spark, folder)
-    before = files_in(f"{stored.path}/partition_day={FIRST}")
+    before = files_in(f"{stored.path}/partition_name={FIRST}")
     stored.upsert(table(spark, SCHEMA, BATCH), KEY)
     assert before and before.items() < files_in(stored.path).items()
-    assert_rows(spark.read.parquet(stored.path).drop("partition_day"), UNTOUCHED + BATCH)
-    assert not files_in(f"{folder}/_changes")
+    assert_rows(spark.read.parquet(stored.path).drop("partition_name"), UNTOUCHED + BATCH)
+    assert not list(Path(stored.path).glob(".spark-staging-*"))
 
     before = files_in(stored.path)
     stored.upsert(table(spark, SCHEMA, []), KEY)
@@ -64,22 +65,40 @@ def test_rows_that_do_not_fit_a_change_are_refused(spark, folder):
     with pytest.raises(AnalysisException, match="value"):
         stored.upsert(batch.drop("value"), KEY)
     assert_rows(stored.read(), STORED)
-    assert not files_in(f"{folder}/_changes")
+    assert not list(Path(stored.path).glob(".spark-staging-*"))
 
 
 def test_an_overwrite_replaces_every_day_whatever_the_session_says(spark, folder, settings):
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     stored = stored_table(spark, folder)
-    stored.overwrite(table(spark, SCHEMA, BATCH))
+    stored.replace(table(spark, SCHEMA, BATCH))
     assert_rows(stored.read(), BATCH)
 
 
-def test_a_stopped_rebuild_must_be_repeated_before_anything_builds_on_it(spark, folder):
+@pytest.mark.parametrize("by_day", [True, False])
+def test_a_failed_or_stopped_rebuild_leaves_the_old_rows_readable(spark, folder, by_day):
+    stored, batch = stored_table(spark, folder, by_day), table(spark, SCHEMA, BATCH)
+    failing = batch.repartition(4).where(F.assert_true(F.col("value") != 8).isNull())
+    with pytest.raises(SparkRuntimeException):
+        stored.replace(failing)
+    assert stopped_at_write(0, lambda: stored.replace(batch))
+    assert_rows(stored.read(), STORED)
+    assert_rows(spark.read.parquet(stored.path).drop("partition_name"), STORED)
+
+
+def test_a_change_is_written_once(spark, folder):
+    stored, parquet = stored_table(spark, folder), DataFrameWriter.parquet
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=parquet) as write:
+        stored.upsert(table(spark, SCHEMA, BATCH), KEY)
+    assert write.call_count == 1
+
+
+def test_a_finished_switch_is_not_applied_again(spark, folder):
     stored, batch = stored_table(spark, folder), table(spark, SCHEMA, BATCH)
-    assert stopped_at_write(0, lambda: stored.overwrite(batch))
-    assert not stored.exists()
-    with pytest.raises(UnfinishedWriteError):
-        stored.upsert(batch, KEY)
+    assert stopped_at_write(1, lambda: stored.upsert(batch, KEY))
+    stored.replace(table(spark, SCHEMA, UNTOUCHED))
+    assert stopped_at_write(0, lambda: stored.upsert(batch, KEY))
+    assert_rows(stored.read_or_empty(), UNTOUCHED)
 
 
 def test_a_first_upsert_can_be_stopped_and_repeated(spark, folder):
@@ -108,3 +127,11 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster, "work")
+
+
+def test_only_scratch_tables_are_released(spark, folder):
+    spark.range(3).write.parquet(f"{folder}/own")
+    scratch = materialize(spark.range(3), "numbers")
+    file = Path(scratch.inputFiles()[0].removeprefix("file:"))
+    release(scratch, spark.read.parquet(f"{folder}/own"))
+    assert not file.exists() and files_in(folder)

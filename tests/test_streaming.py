@@ -11,7 +11,7 @@ from chandlery.operators.dislocation import dislocation
 from chandlery.operators.staging import stage
 from chandlery.plans.fact import fact_table
 from chandlery.sources import loader
-from chandlery.sources.feeds import CINDER, VENUES
+from chandlery.sources.feeds import CINDER, FEEDS, VENUES
 from chandlery.sources.inputs import Inputs, InputStreams
 from chandlery.storage.table import table_path
 from chandlery.streaming import candles, responses
@@ -101,13 +101,23 @@ def test_restatement_keeps_the_latest_load_within_the_lookback(spark, folder):
     ]
     for copies in ([copy("cinder", 10, 2), copy("cinder", 9, 3)], late, late):
         land(spark, folder, copies)
-        raw = InputStreams(spark, folder).raw_tables()
-        query = candles.start_restatement(raw, pair_map(spark), table, f"{folder}/checkpoint")
+        source = Inputs(spark, folder)
+        query = candles.start_restatement(source, pair_map(spark), table, f"{folder}/checkpoint")
         query.awaitTermination()
     closes = table.read().select("candle_start", "close")
     assert_rows(closes, [(hour(10), 2), (hour(9), 4), (hour(7), 5)])
 
 
+def test_an_arrival_of_many_files_has_one_mark_whatever_its_size(spark, folder):
+    files = [[copy("cinder", day * 24 + at, 1) for at in range(24)] for day in (2, 1, 0)]
+    for newest_first in files:
+        land(spark, folder, newest_first)
+    table, tiny_batches = fact_table(spark, folder), InputStreams(spark, folder, FEEDS, 1)
+    query = candles.start_restatement(tiny_batches, pair_map(spark), table, f"{folder}/checkpoint")
+    query.awaitTermination()
+    assert_rows(table.read(), fact_of(spark, sum(files, [])))
+
+
 def test_dislocation_and_board_are_right_after_every_batch(spark, folder):
     live, board = candles.LiveDislocation(spark, folder), candles.board_table(spark, folder)
     seen = []
