@@ -19,24 +19,35 @@ from chandlery.functions.text import slugify_name
 from chandlery.functions.time import as_utc, utc_now
 from chandlery.plans.audit import audit_fact
 from chandlery.plans.build import build_warehouse, refresh_cycle
-from chandlery.plans.fact import LOOKBACK_HOURS, backfill_fact
+from chandlery.plans.fact import LOOKBACK_HOURS
+from chandlery.plans.layers import describe_layers, publish_layers
+from chandlery.plans.map_edit import InvalidMapError, apply_pair_map
 from chandlery.plans.warehouse import Warehouse
 from chandlery.quality.suite import ERROR, PASS, Outcome, parse_suite, run_suite
 from chandlery.ready_made import ready_made_queries
-from chandlery.schema import SERIES
+from chandlery.schema import PAIR_MAP_SCHEMA, SERIES
 from chandlery.session import get_session
 from chandlery.sources.archive import archive_payloads, as_payloads, read_archive
-from chandlery.sources.feeds import FEEDS, Feed, parse_feeds
-from chandlery.sources.fetch import TIMEOUT_SECONDS, fetch_payloads, plan_requests
+from chandlery.sources.compaction import FILE_BYTES, compact_raw
+from chandlery.sources.feeds import FEEDS, Feed, chosen_feeds, parse_feeds
+from chandlery.sources.fetch import (
+    CONNECTIONS_PER_VENUE,
+    TIMEOUT_SECONDS,
+    fetch_payloads,
+    plan_requests,
+)
 from chandlery.sources.inputs import Inputs, InputStreams
 from chandlery.sources.loader import failures, load_payloads
 from chandlery.sources.payloads import http_succeeded
-from chandlery.sources.seed import load_pair_map
+from chandlery.sources.poll import poll_feeds
+from chandlery.sources.seed import load_pair_map, read_seed
 from chandlery.storage.scratch import materialize
+from chandlery.streaming.batches import await_all
 from chandlery.streaming.candles import (
     LiveDislocation,
     board_table,
     start_close_board,
+    start_reject_reports,
     start_restatement,
 )
 from chandlery.streaming.responses import health_table, start_feed_health, start_landing
@@ -48,13 +59,23 @@ _PROBLEMS_SHOWN = 20
 
 def fetch(spark: SparkSession, args: Namespace) -> bool:
     """Request candles for every mapped symbol and store the responses."""
-    pair_map = _pair_map(Warehouse(spark, args.target), args)
-    feeds = [feed for feed in args.feeds if not args.venue or feed.venue in args.venue]
-    requests = plan_requests(pair_map, args.granularity or ["1h"], feeds)
-    stored = fetch_payloads(requests, args.inbox, timeout=args.timeout)
+    stored = fetch_payloads(_requests(spark, args), args.inbox, **_fetching(args))
     return _none(stored.where(~http_succeeded()).drop("body"), "requests failed")
 
 
+def poll(spark: SparkSession, args: Namespace) -> bool:
+    """Request candles for every mapped symbol and land them in the warehouse's raw tables."""
+    report = poll_feeds(
+        _requests(spark, args),
+        Warehouse(spark, args.target).raw_folder,
+        venues=args.venue,
+        feeds=args.feeds,
+        batch_id=args.load_id,
+        **_fetching(args),
+    )
+    return _all_landed(report)
+
+
 def archive(spark: SparkSession, args: Namespace) -> bool:
     """Save each feed's newest response as a JSON file."""
     saved = archive_payloads(Inputs(spark, args.source).payloads(), args.archive)
@@ -74,12 +95,32 @@ def load(spark: SparkSession, args: Namespace) -> bool:
     return _all_landed(report)
 
 
+def compact(spark: SparkSession, args: Namespace) -> bool:
+    """Rewrite the raw tables' small loads into few files ordered by candle time."""
+    folder = Warehouse(spark, args.target).raw_folder
+    options = {"venues": args.venue, "feeds": args.feeds, "file_bytes": args.file_bytes}
+    log.info("compacted %d days of loads", compact_raw(spark, folder, **options))
+    return True
+
+
 def seed(spark: SparkSession, args: Namespace) -> bool:
     """Replace the warehouse's symbol map by a CSV file."""
     rows = load_pair_map(args.csv, Warehouse(spark, args.target).pair_map)
     return _none(rows.where(~F.col("is_valid")), "rows of the map are not valid")
 
 
+def remap(spark: SparkSession, args: Namespace) -> bool:
+    """Put an edited symbol map in force for the stored history, and report what changed."""
+    warehouse = Warehouse(spark, args.target, args.raw, args.feeds)
+    try:
+        changes = apply_pair_map(warehouse, read_seed(spark, args.csv, PAIR_MAP_SCHEMA))
+    except InvalidMapError as refusal:
+        log.error("%s", refusal)
+        return False
+    changes.groupBy("change").count().show()
+    return True
+
+
 def build(spark: SparkSession, args: Namespace) -> bool:
     """Publish and check every layer of the warehouse."""
     warehouse, pair_map = _open(spark, args)
@@ -96,6 +137,14 @@ def build(spark: SparkSession, args: Namespace) -> bool:
     return _no_errors(built.checks)
 
 
+def publish(spark: SparkSession, args: Namespace) -> bool:
+    """Build the warehouse, and enter its layers in the catalog as schemas."""
+    is_sound = build(spark, args)
+    publish_layers(Warehouse(spark, args.target, args.raw, args.feeds), args.schema_prefix)
+    describe_layers(spark, args.schema_prefix).show(truncate=False)
+    return is_sound
+
+
 def fact(spark: SparkSession, args: Namespace) -> bool:
     """Bring the candle fact alone up to date."""
     warehouse, pair_map = _open(spark, args)
@@ -111,7 +160,7 @@ def fact(spark: SparkSession, args: Namespace) -> bool:
 def backfill(spark: SparkSession, args: Namespace) -> bool:
     """Rebuild a range of time in the candle fact."""
     warehouse, pair_map = _open(spark, args)
-    backfill_fact(warehouse.fact, warehouse.raw_tables(), pair_map, args.start, args.end)
+    warehouse.backfill(pair_map, args.start, args.end)
     return True
 
 
@@ -157,7 +206,7 @@ def stream(spark: SparkSession, args: Namespace) -> bool:
     """Keep a table current from the files that arrive in the source folder."""
     warehouse = Warehouse(spark, args.target)
     streams = InputStreams(spark, args.source, args.feeds)
-    live = warehouse.live_folder
+    live, starts = warehouse.live_folder, {}
     if args.job == "landing":
         start = partial(start_landing, streams.payloads(), warehouse.raw_folder, feeds=args.feeds)
     elif args.job == "health":
@@ -165,14 +214,21 @@ def stream(spark: SparkSession, args: Namespace) -> bool:
         start = partial(start_feed_health, streams.payloads(), table, feeds=args.feeds)
     else:
         # The stream keeps its own copy of the map, which may be replaced while it runs.
-        inputs = streams.raw_tables(), materialize(_pair_map(warehouse, args), "pair-map")
+        raw, pair_map = streams.raw_tables(), materialize(_pair_map(warehouse, args), "pair-map")
         restate = partial(start_restatement, lookback_hours=args.lookback_hours)
         start = {
-            "fact": partial(restate, *inputs, warehouse.fact),
-            "dislocation": partial(LiveDislocation(spark, live).start, *inputs),
-            "closes": partial(start_close_board, *inputs, board_table(spark, live)),
+            "fact": partial(restate, streams, pair_map, warehouse.fact),
+            "dislocation": partial(LiveDislocation(spark, live).start, raw, pair_map),
+            "closes": partial(start_close_board, raw, pair_map, board_table(spark, live)),
         }[args.job]
-    start(f"{warehouse.root}/checkpoints/{args.job}", every=args.every).awaitTermination()
+        # These streams may run at the same time, and a report takes one writer.
+        reports = warehouse.reports_folder if args.job == "fact" else f"{live}/{args.job}_reports"
+        starts[f"{args.job}-rejects"] = partial(start_reject_reports, raw, reports)
+    running = [
+        start(f"{warehouse.root}/checkpoints/{name}", every=args.every)
+        for name, start in (starts | {args.job: start}).items()
+    ]
+    await_all(running)
     return True
 
 
@@ -211,6 +267,9 @@ _OPTIONS = {
     "--granularity": {"action": "append", "help": "the candle width, by default 1h; repeatable"},
     "--inbox": {"required": True, "help": "the folder whose table payloads takes the responses"},
     "--timeout": {"type": float, "default": TIMEOUT_SECONDS, "help": "seconds to wait for a venue"},
+    "--connections": {"type": int, "default": CONNECTIONS_PER_VENUE, "help": "at most, per venue"},
+    "--file-bytes": {"type": int, "default": FILE_BYTES, "help": "the wanted size of a file"},
+    "--schema-prefix": {"default": "", "help": "what the name of each schema begins with"},
     "--archive": {"required": True, "help": "the archive's folder"},
     "--csv": {"required": True, "help": "the symbol map, with a header"},
     "--suite": {"required": True, "help": "a TOML file of checks"},
@@ -218,12 +277,18 @@ _OPTIONS = {
 }
 _WITH_MAP = ("--target", "--feeds", "--pair-map")
 _ON_WAREHOUSE = (*_WITH_MAP, "--raw")
+_REQUESTING = (*_WITH_MAP, "--venue", "--granularity", "--timeout", "--connections")
+_BUILDING = (*_ON_WAREHOUSE, "--full-refresh", "--lookback-hours", "--hold-back")
 _COMMANDS: dict[Callable[[SparkSession, Namespace], bool], tuple[str, ...]] = {
-    fetch: (*_WITH_MAP, "--inbox", "--venue", "--granularity", "--timeout"),
+    fetch: (*_REQUESTING, "--inbox"),
+    poll: (*_REQUESTING, "--load-id"),
     archive: ("--source", "--archive"),
     load: ("--source", "--target", "--feeds", "--from-archive", "--venue", "--load-id"),
+    compact: ("--target", "--feeds", "--venue", "--file-bytes"),
     seed: ("--csv", "--target"),
-    build: (*_ON_WAREHOUSE, "--full-refresh", "--lookback-hours", "--hold-back"),
+    remap: ("--csv", "--target", "--feeds", "--raw"),
+    build: _BUILDING,
+    publish: (*_BUILDING, "--schema-prefix"),
     fact: (*_ON_WAREHOUSE, "--full-refresh", "--lookback-hours", "--per-series"),
     backfill: (*_ON_WAREHOUSE, "--start", "--end"),
     refresh: (*_ON_WAREHOUSE, "--source", "--from-archive", "--lookback-hours", "--load-id"),
@@ -263,6 +328,15 @@ def _pair_map(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return warehouse.pair_map.read_or_empty()
 
 
+def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
+    pair_map = _pair_map(Warehouse(spark, args.target), args)
+    return plan_requests(pair_map, args.granularity or ["1h"], chosen_feeds(args.feeds, args.venue))
+
+
+def _fetching(args: Namespace) -> dict:
+    return {"timeout": args.timeout, "connections_per_venue": args.connections}
+
+
 def _payloads(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.from_archive:
         return as_payloads(read_archive(spark, args.source), str(uuid.uuid4()), utc_now())

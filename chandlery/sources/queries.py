@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chandlery.periods import REPORT_PERIOD
+from chandlery.plans.views import period_view
 from chandlery.sources.archive import archive_payloads, read_archive
+from chandlery.sources.catch_up import plan_catch_up
 from chandlery.sources.feeds import BRAMBLE, CINDER, KESTREL, Feed
 from chandlery.sources.inputs import Inputs
 from chandlery.sources.loader import load_payloads
@@ -45,6 +48,11 @@ def archive_and_replay_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return read_archive(spark, archive).withColumn("candle_count", count)
 
 
+def catch_up_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The fewest requests that would fetch every gap of the report period again."""
+    return plan_catch_up(period_view(spark, folder, *REPORT_PERIOD), *REPORT_PERIOD)
+
+
 def _land(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     target = scratch_path(spark, "raw")
     load_payloads(Inputs(spark, folder).payloads(), target, venues=[feed.venue])

@@ -8,8 +8,8 @@ from chandlery.cli import main
 from chandlery.functions.time import EPOCH
 from chandlery.plans.warehouse import Warehouse
 from chandlery.schema import EDITION_SCHEMA
-from chandlery.sources.feeds import VENUES
-from chandlery.storage.table import table_path
+from chandlery.sources.feeds import CINDER, VENUES
+from chandlery.storage.table import PARTITION, table_path
 from tests.build import copy, hour, land, payloads, table
 from tests.compare import assert_rows
 from tests.faults import stopped_at_write
@@ -33,7 +33,7 @@ def run(warehouse, *arguments):
 
 
 def report(warehouse, name):
-    return warehouse.spark.read.parquet(table_path(warehouse.reports_folder, name))
+    return warehouse.spark.read.parquet(table_path(warehouse.reports_folder, name)).drop(PARTITION)
 
 
 def deliver(spark, inbox, *extra):
@@ -150,3 +150,42 @@ def test_a_mistyped_raw_folder_does_not_empty_the_fact(warehouse, folder):
         with pytest.raises(FileNotFoundError, match="no raw tables"):
             run(warehouse, command, "--full-refresh", "--raw", f"{folder}/mistyped")
     assert warehouse.fact.read().count() == 9
+
+
+@pytest.mark.parametrize(
+    ("command", "reports"),
+    [
+        ("refresh --source {inbox}", "reports"),
+        ("fact", "reports"),
+        ("backfill --start 2026-03-08 --end 2026-03-09", "reports"),
+        ("stream fact --source {raw}", "reports"),
+        ("stream dislocation --source {raw}", "live/dislocation_reports"),
+        ("stream closes --source {raw}", "live/closes_reports"),
+    ],
+)
+def test_every_job_reports_unreadable_rows_once(spark, warehouse, folder, command, reports):
+    deliver(spark, folder)
+    assert run(warehouse, "fact") == 0
+    land(spark, warehouse.raw_folder, [copy("kestrel", 3, "n/a"), copy("kestrel", 3, 1, time=None)])
+    for _ in range(2):
+        assert run(warehouse, *command.format(inbox=folder, raw=warehouse.raw_folder).split()) == 0
+    rejects = spark.read.parquet(table_path(f"{warehouse.root}/{reports}", "kestrel_rejects"))
+    assert_rows(rejects.select("bad_field", "bad_text"), [("open", "n/a"), ("epoch", None)])
+
+
+def test_a_poll_whose_requests_fail_says_so_and_can_be_compacted(warehouse, tmp_path):
+    feeds = tmp_path / "feeds.toml"
+    feeds.write_text('feed = [{ venue = "cinder", like = "cinder", url = "no-scheme/{symbol}" }]')
+    assert run(warehouse, "poll", "--feeds", str(feeds), "--connections", "1") == 1
+    assert run(warehouse, "compact", "--venue", "cinder") == 0
+    assert warehouse.raw_table(CINDER).count() == 3
+
+
+def test_a_published_warehouse_follows_an_edit_of_its_map(spark, warehouse, tmp_path):
+    assert run(warehouse, "publish", "--schema-prefix", "edited_") == 0
+    assert spark.table("edited_marts.candle_fact").count() == 9
+    lines = (tmp_path / "map.csv").read_text().splitlines()
+    for edited, status in ((lines + lines[-1:], 1), (lines[:-1], 0)):
+        (tmp_path / "edited.csv").write_text("\n".join(edited))
+        assert run(warehouse, "remap", "--csv", str(tmp_path / "edited.csv")) == status
+    assert spark.table("edited_marts.candle_fact").count() == 6
