@@ -104,8 +104,9 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> Data
     def find_rule(candidates: pa.Array) -> pa.Array:
         return _first_stored(files, candidates)
 
-    probed = pages.withColumns(parts).withColumn("rule", find_rule(_candidates(index)))
-    found = F.col("rule")
+    # The generator keeps the optimizer from copying the candidates into each use of the result.
+    asked = pages.withColumns(parts).withColumn("rule", F.explode(F.array(_candidates(index))))
+    probed, found = asked.withColumn("rule", find_rule("rule")), F.col("rule")
     verdict = F.when(found.blocks, BLOCK).when(~found.blocks, ALLOW).otherwise(default)
     return probed.withColumns({"rule": found.rule.cast("string"), "verdict": verdict})
 
