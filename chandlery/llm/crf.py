@@ -60,10 +60,22 @@ def fit(
         return np.append(by_feature - penalty * weights, [surplus.sum(), by_bonus])
 
     prior = np.log((inside.sum() + 0.5) / ((~inside).sum() + 0.5))
-    best = _climb(gradient, np.append(np.zeros(count), [prior, 0]), passes)
+    best = climb(gradient, np.append(np.zeros(count), [prior, 0]), passes)
     return best[:count], float(best[count]), float(best[count + 1])
 
 
+def climb(gradient: Callable, point: np.ndarray, passes: int) -> np.ndarray:
+    """Maximize by resilient propagation: a coordinate's step grows until its slope turns."""
+    steps, previous = np.full(len(point), 0.5), np.zeros(len(point))
+    for _ in range(passes):
+        direction = np.sign(gradient(point))
+        turn = direction * previous
+        steps = np.minimum(steps * np.select([turn > 0, turn < 0], [1.2, 0.5], 1.0), 1.0)
+        previous = np.where(turn < 0, 0, direction)
+        point = point + steps * previous
+    return point
+
+
 def _iterate(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     """All ``x[t] = (a[t] * x[t-1] + b[t]) / (c[t] * x[t-1] + 1)``, starting from 0.
 
@@ -82,15 +94,3 @@ def _iterate(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     previous = values[1:-1:2]
     values[2::2] = (a[2::2] * previous + b[2::2]) / (c[2::2] * previous + 1)
     return values
-
-
-def _climb(gradient: Callable, point: np.ndarray, passes: int) -> np.ndarray:
-    """Resilient propagation: each coordinate's step grows until its slope changes sign."""
-    steps, previous = np.full(len(point), 0.5), np.zeros(len(point))
-    for _ in range(passes):
-        direction = np.sign(gradient(point))
-        turn = direction * previous
-        steps = np.minimum(steps * np.select([turn > 0, turn < 0], [1.2, 0.5], 1.0), 1.0)
-        previous = np.where(turn < 0, 0, direction)
-        point = point + steps * previous
-    return point

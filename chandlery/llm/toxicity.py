@@ -1,13 +1,15 @@
 """Tagging toxic spans with a linear-chain conditional random field.
 
 The field learns from labelled tokens. Where only whole documents are labelled, ``label_tokens``
-first works out which of their tokens are to blame. Training takes a sample of bounded size; scoring
-runs on every whole text where it is read, with no shuffle.
+first works out which of their tokens are to blame. A logistic curve over a document's greatest
+marginals then gives its score, so length alone never raises that. Training takes a sample of
+bounded size; scoring runs on every whole text where it is read, with no shuffle.
 """
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import lru_cache
 from heapq import nlargest
 from itertools import chain, compress
@@ -19,31 +21,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chandlery.llm.corpus import distinct_documents, text_bytes, texts_of
-from chandlery.llm.crf import fit, forward_backward
+from chandlery.llm.crf import climb, fit, forward_backward
 from chandlery.llm.words import WORD, plain_words
 from chandlery.storage.scratch import materialize, release
 
 _PREFIX_LENGTHS = (4, 5, 6)
-# A feature can be blamed if this many toxic documents have it, and this share of all that do.
-_MIN_DOCUMENTS = 3
-_MIN_PURITY = 0.9
-_BLAMED_PER_DOCUMENT = 2
+# A feature is suspect if it is this much denser in toxic documents, with this log-likelihood ratio.
+_MIN_LIFT = 15
+_MIN_EVIDENCE = 10
+# So many uses count in one document, since a word that has occurred is likely to occur again.
+_USES_PER_DOCUMENT = 3
+# A toxic document blames up to so many tokens, and one more for each stretch of so many. Each must
+# have this share of the evidence against its worst.
+_BLAMED_TOKENS, _TOKENS_PER_BLAME, _SHARE_OF_WORST = 2, 100, 0.3
+_TOP_MARGINALS = 3
 _REMEMBERED_WORDS = 2**17
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "probability": pa.float64()})
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weights of the field. The default has learned nothing and finds nothing toxic."""
+    """The weights of the field, then the intercept and slopes of the documents' ``curve``.
+
+    The default has learned nothing and finds nothing toxic.
+    """
 
     weights: dict[str, float] = field(default_factory=dict)
     bias: float = -np.inf
     bonus: float = 0.0
+    curve: tuple[float, ...] | None = None
 
     def score(self, word: str) -> float:
         """The log odds that the word is toxic, before its neighbours are considered."""
         return self.bias + sum([self.weights.get(feature, 0.0) for feature in _features(word)])
 
+    def document_score(self, marginals: np.ndarray) -> float:
+        """How likely a document is toxic. Without a curve, that is its greatest marginal."""
+        if self.curve is None or not len(marginals):
+            return marginals.max(initial=0.0)
+        return _logistic(_summary(marginals) @ self.curve)
+
 
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, max_documents: int = 1000, max_bytes: int = 2**22
@@ -57,38 +74,31 @@ def train_toxicity_model(
     texts, toxic = _sample(docs, labels, max_documents, max_bytes)
     spellings = {}
     words = [[spellings.setdefault(word, word) for word in _words(text)] for text in texts]
-    return fit_tagger(words, label_tokens(words, toxic))
+    model = fit_tagger(words, label_tokens(words, toxic))
+    if not model.weights:
+        return model
+    marginals = _marginals(texts, lru_cache(_REMEMBERED_WORDS)(model.score), model.bonus)
+    return replace(model, curve=_fit_curve(np.array(list(map(_summary, marginals))), toxic))
 
 
 def label_tokens(documents: Sequence[list[str]], toxic: Sequence[bool]) -> list[list[bool]]:
     """Turn the labels of documents, given as lists of words, into labels of their tokens.
 
-    A feature is suspect if nearly all documents that have it are toxic. Each toxic document blames
-    only its tokens with the most widespread suspects, so the vocabulary of one much-copied text
-    does not count. In toxic documents, the tokens with a blamed feature are toxic.
+    Each toxic document blames only its few most suspect tokens, so the ordinary vocabulary of one
+    much-copied text does not count. In toxic documents, the tokens with a blamed feature are toxic.
     """
-    features_of = lru_cache(_REMEMBERED_WORDS)(_features)
-    uses, in_toxic, in_clean = Counter(), Counter(), Counter()
-    for words, label in zip(documents, toxic):
-        features = list(chain.from_iterable(map(features_of, words)))
-        (in_toxic if label else in_clean).update(set(features))
-        uses.update(features if label else ())
-    suspects = {
-        feature: (count - in_clean[feature], uses[feature], len(feature), feature)
-        for feature, count in in_toxic.items()
-        if count >= max(_MIN_DOCUMENTS, _MIN_PURITY * (count + in_clean[feature]))
-    }
-    vocabulary = set(chain.from_iterable(compress(documents, toxic)))
+    evidence = _suspects(documents, toxic)
     suspicion = {
-        word: max(own)
-        for word in vocabulary
-        if (own := [suspects[feature] for feature in features_of(word) if feature in suspects])
+        word: max((evidence[feature], feature) for feature in own)
+        for word in set(chain.from_iterable(compress(documents, toxic)))
+        if (own := evidence.keys() & _features(word))
     }
     blamed = set()
     for words in compress(documents, toxic):
-        worst = nlargest(_BLAMED_PER_DOCUMENT, filter(None, map(suspicion.get, words)))
-        blamed.update(feature for *_, feature in worst)
-    guilty = {word for word in suspicion if not blamed.isdisjoint(features_of(word))}
+        count = _BLAMED_TOKENS + len(words) // _TOKENS_PER_BLAME
+        worst = nlargest(count, filter(None, map(suspicion.get, words)))
+        blamed.update(name for found, name in worst if found >= _SHARE_OF_WORST * worst[0][0])
+    guilty = {word for word in suspicion if not blamed.isdisjoint(_features(word))}
     return [[label and word in guilty for word in words] for words, label in zip(documents, toxic)]
 
 
@@ -113,11 +123,10 @@ def fit_tagger(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, min_marginal: float = 0.3) -> DataFrame:
     """Each row with a ``score`` from 0 to 1 and the ``toxic_spans`` of its whole ``text``.
 
-    The score is the greatest marginal of a token, so length alone never raises it. A span is a run
-    of tokens with marginals of at least ``min_marginal``. It has the ``start`` and ``end`` of its
-    characters, from 0 and half open, and its greatest marginal as ``probability``. A text that is
-    null or has no word scores 0. Every row stays, repeated or not; columns of these two names are
-    replaced.
+    A span is a run of tokens with marginals of at least ``min_marginal``. It has the ``start`` and
+    ``end`` of its characters, from 0 and half open, and its greatest marginal as ``probability``. A
+    text that is null or has no word scores 0. Every row stays, repeated or not; columns of these
+    two names are replaced.
     """
 
     @F.arrow_udf("score double, spans array<struct<start: int, end: int, probability: double>>")
@@ -126,7 +135,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, min_marginal: float =
         for batch in batches:
             texts = [text.decode(errors="replace") for text in batch.to_pylist()]
             marginals = _marginals(texts, score_of, model.bonus)
-            scores = [own.max(initial=0.0) for own in marginals]
+            scores = list(map(model.document_score, marginals))
             spans = [_spans(text, own, min_marginal) for text, own in zip(texts, marginals)]
             columns = [pa.array(scores, pa.float64()), pa.array(spans, pa.list_(_SPAN))]
             yield pa.StructArray.from_arrays(columns, ["score", "spans"])
@@ -154,6 +163,47 @@ def _sample(
     return [row.text.decode(errors="replace") for row in rows], [row.toxic for row in rows]
 
 
+def _suspects(documents: Sequence[list[str]], toxic: Sequence[bool]) -> dict[str, float]:
+    """The features that are far denser in toxic documents, with the evidence for that."""
+    features_of = lru_cache(_REMEMBERED_WORDS)(_features)
+    in_toxic, in_clean, totals = Counter(), Counter(), Counter()
+    for label, words in sorted(zip(toxic, documents), key=lambda pair: not pair[0]):
+        totals[label] += len(words)
+        for feature, times in Counter(chain.from_iterable(map(features_of, words))).items():
+            if label or feature in in_toxic:
+                (in_toxic if label else in_clean)[feature] += min(times, _USES_PER_DOCUMENT)
+
+    def evidence(feature: str) -> float:
+        counts = {True: in_toxic[feature], False: in_clean[feature]}
+        rate = sum(counts.values()) / totals.total()
+        return sum(n * math.log(n / (rate * totals[label])) for label, n in counts.items() if n)
+
+    dense = (
+        feature
+        for feature, times in in_toxic.items()
+        if times > _USES_PER_DOCUMENT
+        and times * totals[False] >= _MIN_LIFT * in_clean[feature] * totals[True]
+    )
+    return {feature: found for feature in dense if (found := evidence(feature)) >= _MIN_EVIDENCE}
+
+
+def _fit_curve(summaries: np.ndarray, toxic: list[bool], penalty: float = 0.05) -> tuple:
+    def gradient(curve: np.ndarray) -> np.ndarray:
+        return (toxic - _logistic(summaries @ curve)) @ summaries - penalty * curve
+
+    return tuple(climb(gradient, np.zeros(summaries.shape[1]), passes=200).tolist())
+
+
+def _summary(marginals: np.ndarray) -> np.ndarray:
+    """A 1 for the intercept, then the greatest marginals in ascending order."""
+    padded = np.append(np.zeros(_TOP_MARGINALS), marginals)
+    return np.append(1, np.sort(padded)[-_TOP_MARGINALS:])
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def _marginals(texts: list[str], score_of: Callable, bonus: float) -> list[np.ndarray]:
     """For each text, the probability of each of its tokens that it is toxic."""
     scores = [np.fromiter(map(score_of, _words(text)), float) for text in texts]
