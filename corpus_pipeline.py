@@ -4,8 +4,12 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of co
 works on all that the stage before it kept. All but the last give back rows of ``docs`` with their
 columns unchanged, whatever those are called. No rows give no rows. From the second stage to the
 fourth, rows without a ``doc_id`` are left out and rows with one ``doc_id`` are one document.
+
+As a job: ``spark-submit corpus_pipeline.py FOLDER OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from chandlery.llm.exact_dedup import drop_exact_duplicates
 from chandlery.llm.language_id import keep_identified, train_language_model
 from chandlery.llm.simhash import drop_near_duplicates
 from chandlery.llm.tables import CorpusTables
+from chandlery.session import get_session
 from chandlery.storage.scratch import materialize, release
 
 
@@ -70,3 +75,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="the folder with the tables documents and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(get_session(), args.folder).write.parquet(args.output)
