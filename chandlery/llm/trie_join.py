@@ -26,8 +26,8 @@ TASK_ROWS = 50_000
 _BITS = 64
 _LEVELS_PER_PASS = 3
 _PAIRS_PER_STEP = 2**15
-# A pair of nodes: their trie, the bits that lead to the lesser one, and where the other's differ.
-_NODE_PAIR = ["trie", "node", "differing"]
+# A pair of nodes: where they lie, the bits that lead to the lesser, and where the other's differ.
+_NODE_PAIR = ["trie", "depth", "node", "differing"]
 
 
 def hamming_links(prints: DataFrame, max_distance: int, task_rows: int = TASK_ROWS) -> DataFrame:
@@ -61,7 +61,8 @@ def hamming_links(prints: DataFrame, max_distance: int, task_rows: int = TASK_RO
 def _in_node_pairs(rows: DataFrame, depth: int) -> DataFrame:
     own = F.shiftrightunsigned("path", _BITS - depth)
     partner = own.bitwiseXOR(F.col("differing"))
-    return rows.withColumns({"node": F.least(own, partner), "in_greater": own > partner})
+    pair = {"depth": F.lit(depth), "node": F.least(own, partner), "in_greater": own > partner}
+    return rows.withColumns(pair)
 
 
 def _descended(rows: DataFrame, levels: int, max_distance: int) -> DataFrame:

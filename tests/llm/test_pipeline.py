@@ -3,6 +3,7 @@ import pytest
 import corpus_pipeline
 from chandlery.llm.queries import benchmark_leaks
 from chandlery.llm.tables import CorpusTables
+from chandlery.storage.table import table_path
 from tests.compare import assert_rows, data_folder
 from tests.llm import brute_force
 from tests.llm.corpora import documents, given_texts, odd_documents
@@ -11,8 +12,16 @@ STAGES = dict(corpus_pipeline.STAGES)
 FILTERS = list(STAGES)[:-1]
 
 
-def test_each_stage_acts_on_what_the_last_one_kept(spark):
-    folder, texts = data_folder("sf0.01"), given_texts("sf0.01")
+def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
+    given, texts = CorpusTables(spark, data_folder("sf0.01")), given_texts("sf0.01")
+    longest = max(texts.values(), key=len)
+    # Made-up additions: a near copy, and a text in no language.
+    planted = {-1: f"{longest} too", -2: "1234 ***"}
+    docs = given.documents().unionByName(documents(spark, planted), allowMissingColumns=True)
+    docs.write.parquet(table_path(folder, "documents"))
+    given.benchmark().write.parquet(table_path(folder, "benchmark"))
+    texts |= planted
+
     identified = corpus_pipeline.language_id(spark, CorpusTables(spark, folder).documents(), folder)
     identified = sorted(row.doc_id for row in identified.collect())
     distinct = {texts[doc_id]: doc_id for doc_id in identified}
@@ -20,7 +29,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     leaders = {least for _, least in groups.values()}
     leaks = benchmark_leaks(spark, folder).where("contaminated").collect()
     clean = leaders - {row.doc_id for row in leaks}
-    assert len(identified) >= 0.99 * len(texts) > len(distinct) > len(leaders) > len(clean)
+    assert len(texts) > len(identified) >= 0.99 * len(texts)
+    assert len(identified) > len(distinct) > len(leaders) > len(clean)
 
     encode = brute_force.whole_text_encoder()
     expected = [(doc_id, ids := encode(texts[doc_id]), len(ids), True) for doc_id in clean]
