@@ -27,7 +27,7 @@ from chandlery.storage.scratch import materialize, release
 
 _PREFIX_LENGTHS = (4, 5, 6)
 # A feature is suspect if it is this much denser in toxic documents, with this log-likelihood ratio.
-_MIN_LIFT = 15
+_MIN_LIFT = 10
 _MIN_EVIDENCE = 10
 # So many uses count in one document, since a word that has occurred is likely to occur again.
 _USES_PER_DOCUMENT = 3
