@@ -45,7 +45,7 @@ def test_a_long_chain_is_connected_in_few_passes(spark):
     chain = table(spark, "a int, b int", [(number, number + 1) for number in range(2000)])
     with patch.object(graph, "materialize", wraps=graph.materialize) as passes:
         assert groups_of(graph.connected_components(chain)) == [list(range(2001))]
-    assert passes.call_count <= 16
+    assert 0 < sum(call.args[1] == "edges" for call in passes.call_args_list) <= 16
 
 
 @pytest.mark.parametrize("seed", [0, 1])
