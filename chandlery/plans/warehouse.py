@@ -151,14 +151,14 @@ class Warehouse:
 
         See ``refresh_fact`` and, for a mark ``per_series``, ``refresh_per_series``.
         """
-        inputs = self.fact, self.raw_tables(), pair_map
+        options = {"pair_map": pair_map, "lookback_hours": lookback_hours}
 
         def refresh() -> None:
             if per_series and not full_refresh:
                 with self.arrivals("series") as arrived:
-                    refresh_per_series(*inputs, arrived=arrived, lookback_hours=lookback_hours)
+                    refresh_per_series(self.fact, self.raw_tables(), arrived=arrived, **options)
             else:
-                refresh_fact(*inputs, full_refresh=full_refresh, lookback_hours=lookback_hours)
+                refresh_fact(self.fact, self.raw_tables(), full_refresh=full_refresh, **options)
 
         side_by_side(self.spark, lambda job: job(), [refresh, self.report_new_rejects])
         return self._register("marts", self.fact.name, self.fact.read())
