@@ -8,7 +8,13 @@ from chandlery.operators.history import join_as_of
 from chandlery.operators.staging import landings, readable_copies
 from chandlery.periods import REPORT_PERIOD, TRAINING_END
 from chandlery.plans.pair_history import pair_history
-from chandlery.plans.views import dislocation_view, fact_view, period_view, settled_view, staged_view
+from chandlery.plans.views import (
+    dislocation_view,
+    fact_view,
+    period_view,
+    settled_view,
+    staged_view,
+)
 from chandlery.schema import CANDLE_KEY, PAIR_COLUMNS, SYMBOL
 from chandlery.sources.inputs import Inputs
 
