@@ -169,22 +169,23 @@ def _compare_windows(width: int, next_gram: int, batch: pa.RecordBatch) -> Itera
     # Kinds are numbered in the order in which they first appear.
     kinds = windows.dictionary_encode().indices.to_numpy()
     is_first = np.diff(np.maximum.accumulate(kinds), prepend=-1) > 0
-
-    def runs_of(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        continues = chosen[1:] & chosen[:-1] & (owners[1:] == owners[:-1])
-        opens, closes = np.append(True, ~continues), np.append(~continues, True)
-        return at[chosen & opens], at[chosen & closes] + 1
-
-    def in_documents(begin: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
-        row = np.searchsorted(offsets, begin, "right") - 1
-        shift = starts[row] - offsets[row]
-        return [doc_ids[row], begin + shift, end + shift]
-
-    spans = in_documents(*runs_of(~is_first))
-    yield *spans, *[pa.nulls(len(spans[0]))] * 2
-
-    begin, end = runs_of(is_first & (parts[owners] > 0))
-    if len(begin):
-        again = minimizers(data, begin, end + width - 1, width, next_gram)
-        excerpts = [data[a : b + width - 1].tobytes() for a, b in zip(again.start, again.end)]
-        yield *in_documents(again.start, again.end), again.key, excerpts
+    places = starts[owners] + at - offsets[owners]
+
+    first, last = _runs(~is_first, owners)
+    yield doc_ids[owners[first]], places[first], places[last] + 1, *[pa.nulls(len(first))] * 2
+
+    undecided = is_first & (parts[owners] > 0)
+    if undecided.any():
+        narrower = minimizers(data, offsets[:-1], offsets[1:], width, next_gram)
+        stretch_of, _ = positions_in(narrower.start, narrower.end)
+        first, last = _runs(undecided, stretch_of)
+        excerpts = [data[begin : end + width].tobytes() for begin, end in zip(at[first], at[last])]
+        ranks = narrower.key[stretch_of[first]]
+        yield doc_ids[owners[first]], places[first], places[last] + 1, ranks, excerpts
+
+
+def _runs(chosen: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last index of each run of chosen neighbours within one group."""
+    parted = ~(chosen[1:] & chosen[:-1] & (groups[1:] == groups[:-1]))
+    opens, closes = np.append(True, parted), np.append(parted, True)
+    return np.flatnonzero(chosen & opens), np.flatnonzero(chosen & closes)
