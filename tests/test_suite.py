@@ -2,6 +2,7 @@ import pytest
 
 from chandlery.quality.declared import declared_checks
 from chandlery.quality.suite import Check, as_report, parse_suite, run_suite
+from chandlery.storage.table import PARTITION
 from tests.build import hour, table
 from tests.compare import assert_rows
 
@@ -86,7 +87,7 @@ def test_failing_rows_are_stored_and_replaced(spark, relations, folder):
 
     def stored():
         tables = [spark.read.parquet(f"{folder}/{each.failure_table}.parquet") for each in suite]
-        return [rows.collect() for rows in tables]
+        return [rows.drop(PARTITION).collect() for rows in tables]
 
     run_suite(suite, relations, folder)
     assert stored() == [[(None, "c", None)], [], [(1, 2)]]
