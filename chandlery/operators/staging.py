@@ -26,10 +26,12 @@ def stage(raw: RawTables) -> DataFrame:
 
 def stage_with_rejects(raw: RawTables) -> tuple[DataFrame, DataFrame]:
     """``stage`` and ``rejected_rows`` from one scan, stored in scratch space for repeated use."""
-    tagged = stack(
-        rows.select(*_conversion(feed)[1], _rejection(feed).alias("_reject"))
-        for feed, rows in raw.items()
-    )
+
+    def tag(feed: Feed, rows: DataFrame) -> DataFrame:
+        readable, columns = _conversion(feed)
+        return rows.select(*columns, F.when(~readable, F.struct(*_fault(feed))).alias("_reject"))
+
+    tagged = stack(tag(feed, rows) for feed, rows in raw.items())
     folded = tagged.groupBy(*CANDLE_SORT_KEY, "_reject").agg(
         F.max(F.struct(*COPY_ORDER)).alias("_copy"), F.count("*").alias("_copies")
     )
@@ -151,22 +153,21 @@ def _convert(feed: Feed, rows: DataFrame) -> DataFrame:
 
 
 @cache
-def _rejection(feed: Feed) -> Column:
-    """For a raw row that is not readable: its epoch, its first fault and its load. Else null."""
+def _fault(feed: Feed) -> list[ColumnOrName]:
+    """For a raw row that is not readable: its epoch, its first field at fault and its load."""
     readable = _readable_fields(feed)
     bad_field = F.coalesce(*[F.when(~fine, name) for name, fine in readable.items()])
     bad_text = F.when(~readable["series"] | ~readable["epoch"], None)
     for name in filter(feed.is_text, AMOUNTS):
         bad_text = bad_text.when(~readable[name], F.col(name))
-    fault = F.struct(
+    return [
         F.col(feed.epoch_field).alias("epoch"),
         bad_field.alias("bad_field"),
         bad_text.cast("string").alias("bad_text"),
         *LOAD,
-    )
-    return F.when(~_conversion(feed)[0], fault)
+    ]
 
 
 def _rejects(feed: Feed, rows: DataFrame) -> DataFrame:
-    faulty = rows.where(~_conversion(feed)[0]).withColumn("_reject", _rejection(feed))
-    return faulty.select(*_series(feed), "_reject.*")
+    readable, _ = _conversion(feed)
+    return rows.where(~readable).select(*_series(feed), *_fault(feed))

@@ -18,6 +18,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their generated code, and one job alone makes over the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes, and looking for them per session slows every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The default starts a task for each hour of a table just to list its files.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
