@@ -47,11 +47,10 @@ def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
 def map_groups(
     rows: DataFrame,
     key: Sequence[str],
-    order: Sequence[str],
     function: Callable[[pa.RecordBatch], Iterable[Columns]],
     schema: str,
 ) -> DataFrame:
-    """Give ``function`` sorted batches that each hold many whole groups.
+    """Give ``function`` batches that each hold many whole groups.
 
     This spares millions of small groups a Python call each. The caller bounds a group's size.
     """
@@ -67,7 +66,7 @@ def map_groups(
         if waiting:
             yield from function(pa.concat_batches(waiting))
 
-    return map_batches(rows.repartition(*key).sortWithinPartitions(*key, *order), regroup, schema)
+    return map_batches(rows.repartition(*key).sortWithinPartitions(*key), regroup, schema)
 
 
 def group_starts(batch: pa.RecordBatch, key: Sequence[str]) -> np.ndarray:

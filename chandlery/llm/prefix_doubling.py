@@ -1,7 +1,7 @@
 """Ranking sampled suffixes by distributed prefix doubling.
 
 A row is a suffix: its ``doc_id`` and ``start``, and the ``rank`` of its prefix up to ``end``. Equal
-ranks mean equal prefixes. In each round a suffix takes as its partner the furthest one that starts
+ranks mean equal prefixes. In each pass a suffix takes as its partner the furthest one that starts
 within its prefix. Spark sorts the pairs of ranks, and the sorted rows are ranked anew, which about
 doubles every prefix. A suffix leaves once its rank is unique or its prefix is past the threshold.
 
@@ -9,10 +9,11 @@ The sort is by range, with the position as its last key, so a prefix that fills
 corpus is spread over many tasks. It then has a rank, and a first occurrence, in each of them.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -24,34 +25,63 @@ from chandlery.storage.scratch import materialize, release
 
 _PAIR = ["rank", "partner_rank", "offset"]
 _POSITION = ["doc_id", "start"]
+_RANKED = "doc_id long, start int, end int, rank long, repeated boolean"
+_PAIRED = "doc_id long, start int, end int, rank long, partner_rank long, offset int"
 _ROW_BITS = 36
+_ALONE = -1
+_SECTION_BITS = 18
 
 
-def shared_ranks(suffixes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Sort the suffixes by ``key`` and position, and discard those whose key is seen to be unique.
+def salts_for(ranks: np.ndarray) -> np.ndarray:
+    """What ``discard_unique`` needs to know of the first ranks that a task made together.
 
-    Adds ``new_rank``, and whether the suffix is ``repeated``: an earlier one has the same key.
+    A rank that repeats among them is known to be shared. Only its first suffix, with salt 0, has to
+    meet those of other tasks, and the others can go anywhere. So a common rank crowds no task.
     """
-    ordered = suffixes.repartitionByRange(*key, *_POSITION).sortWithinPartitions(*key, *_POSITION)
-    schema = f"{suffixes.schema.toNullable().toDDL()}, new_rank long, repeated boolean"
-    return map_batches(ordered, partial(_rerank, key), schema)
+    ranks = pd.Index(ranks)
+    unsalted = np.where(ranks.duplicated(keep="last"), 0, _ALONE)
+    return np.where(ranks.duplicated(), np.arange(len(ranks)), unsalted)
+
+
+def discard_unique(suffixes: DataFrame) -> DataFrame:
+    """Sort suffixes by their first ``rank``, and drop the ``salt`` and those seen to be unique."""
+
+    def discard(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            shared = _may_be_shared(group_starts(batch, ["rank"]))
+            shared |= batch["salt"].to_numpy() != _ALONE
+            yield batch.drop_columns("salt").filter(shared).columns
+
+    dealt = suffixes.repartition("rank", F.greatest("salt", F.lit(0)))
+    schema = suffixes.drop("salt").schema.toDDL()
+    return map_batches(dealt.sortWithinPartitions("rank"), discard, schema)
+
+
+def map_sections(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``map_groups`` by document, with a long one taken in sections of bounded size.
+
+    A suffix at the end of a section finds no partner beyond it, and leaves a few more windows open.
+    """
+    number = F.shiftright("start", _SECTION_BITS).cast("long")
+    section = F.col("doc_id").bitwiseXOR(F.shiftleft(number, 32 + _SECTION_BITS))
+    return map_groups(rows.withColumn("section", section), ["section"], function, schema)
+
+
+def in_text_order(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows sorted by ``doc_id`` and ``start``."""
+    doc_ids, starts = numbers(batch, *_POSITION)
+    return batch.take(np.argsort(Axis(doc_ids).places(starts)))
 
 
 def repeated_prefixes(suffixes: DataFrame, threshold: int) -> list[DataFrame]:
     """Spans (``doc_id``, ``start``, ``end``) whose windows of ``threshold`` bytes all repeat.
 
-    A span covers the starts of such windows. There is one stored table of them for each round.
+    A span covers the starts of such windows. There is one stored table of them for each pass.
     """
     found = []
     ranked, previous = suffixes.withColumn("repeated", F.lit(False)), suffixes
     while True:
-        paired = map_groups(
-            ranked,
-            ["doc_id"],
-            ["start"],
-            partial(_settle_or_pair, threshold),
-            "doc_id long, start int, end int, rank long, partner_rank long, offset int",
-        )
+        paired = map_sections(ranked, partial(_settle_or_pair, threshold), _PAIRED)
         paired = materialize(paired, "rank-pairs")
         release(previous)
         found.append(materialize(paired.where("rank IS NULL").select(*_POSITION, "end"), "repeats"))
@@ -59,25 +89,33 @@ def repeated_prefixes(suffixes: DataFrame, threshold: int) -> list[DataFrame]:
         if pairs.isEmpty():
             release(paired)
             return found
-        reranked = shared_ranks(pairs, _PAIR)
-        ranked = reranked.select(*_POSITION, "end", F.col("new_rank").alias("rank"), "repeated")
+        ranges = pairs.repartitionByRange(*_PAIR, *_POSITION)
+        ranked = map_batches(ranges.sortWithinPartitions(*_PAIR, *_POSITION), _rerank, _RANKED)
 
 
-def _rerank(key: Sequence[str], batches: Batches) -> Iterator[Columns]:
+def _rerank(batches: Batches) -> Iterator[Columns]:
+    """Number the runs of equal pairs. All but the first suffix of a run are ``repeated``."""
     rank, last_row = TaskContext.get().partitionId() << _ROW_BITS, None
     for batch in batches:
-        first = group_starts(batch, key)
-        first[0] = last_row is None or not last_row.equals(batch.select(key)[:1])
+        first = group_starts(batch, _PAIR)
+        first[0] = last_row is None or not last_row.equals(batch.select(_PAIR)[:1])
         ranks = rank + np.cumsum(first)
-        rank, last_row = ranks[-1], batch.select(key)[-1:]
-        # The rows at the rims may have their equal in another batch or task.
-        shared = ~first | np.append(~first[1:], True)
-        shared[0] = True
-        yield *batch.filter(shared).columns, ranks[shared], ~first[shared]
+        rank, last_row = ranks[-1], batch.select(_PAIR)[-1:]
+        shared = _may_be_shared(first)
+        prefixes = batch.select([*_POSITION, "end"]).filter(shared)
+        yield *prefixes.columns, ranks[shared], ~first[shared]
+
+
+def _may_be_shared(first_of_run: np.ndarray) -> np.ndarray:
+    """All but the runs of one row. Those at the rims may go on in another batch or task."""
+    shared = ~first_of_run | np.append(~first_of_run[1:], True)
+    shared[0] = True
+    return shared
 
 
 def _settle_or_pair(threshold: int, batch: pa.RecordBatch) -> Iterator[Columns]:
-    """For whole documents: spans of windows now known to repeat, then the next pairs of ranks."""
+    """For whole sections: spans of windows now known to repeat, then the next pairs of ranks."""
+    batch = in_text_order(batch)
     doc_ids, starts, ends, ranks, repeated = numbers(batch, *_POSITION, "end", "rank", "repeated")
     axis = Axis(doc_ids)
     first, beyond = axis.places(starts), axis.places(ends)

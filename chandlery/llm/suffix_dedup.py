@@ -1,6 +1,6 @@
 """Removing repeated byte strings with a sparse suffix array, built by prefix doubling.
 
-Sorting every suffix would shuffle some twenty bytes per byte of text in each round. So, as in
+Sorting every suffix would shuffle some twenty bytes per byte of text in each pass. So, as in
 sparse suffix arrays for maximal matches (Khan and others, 2009; Grabowski and Raniszewski, 2015),
 only a sample is sorted, and the ends of the matches are then found in the text:
 
@@ -32,7 +32,13 @@ from chandlery.llm.batches import (
     numbers,
 )
 from chandlery.llm.corpus import by_document, distinct_documents, freeing_shuffles, texts_of
-from chandlery.llm.prefix_doubling import repeated_prefixes, shared_ranks
+from chandlery.llm.prefix_doubling import (
+    discard_unique,
+    in_text_order,
+    map_sections,
+    repeated_prefixes,
+    salts_for,
+)
 from chandlery.llm.spans import Axis, cut_out, merged, positions_in
 from chandlery.llm.windows import minimizers
 from chandlery.operators.joins import join_lookup
@@ -84,9 +90,9 @@ def _repeated_windows(texts: DataFrame, width: int, task_stretches: int) -> Data
     sample = map_batches(
         texts,
         partial(_sample_suffixes, width, gram),
-        "doc_id long, start int, rank long, before int, windows int",
+        "doc_id long, start int, rank long, before int, windows int, salt int",
     )
-    shared = materialize(shared_ranks(sample, ["rank"]).select(*sample.columns), "suffixes")
+    shared = materialize(discard_unique(sample), "suffixes")
     start = F.col("start")
     suffixes = shared.select("doc_id", "start", (start + gram).alias("end"), "rank")
     settled = reduce(DataFrame.union, repeated_prefixes(suffixes, width))
@@ -94,7 +100,7 @@ def _repeated_windows(texts: DataFrame, width: int, task_stretches: int) -> Data
     first = start - F.col("before")
     stretches = shared.select("doc_id", first, first + F.col("windows"), "rank")
     both = stretches.toDF(*_SPAN, "rank").unionByName(settled, allowMissingColumns=True)
-    rims = materialize(map_groups(both, ["doc_id"], [], _left_open, _STRETCH), "open-windows")
+    rims = materialize(map_sections(both, _left_open, _STRETCH), "open-windows")
     release(shared)
     return settled.union(_compared(texts, rims, width, gram, task_stretches))
 
@@ -104,11 +110,12 @@ def _sample_suffixes(width: int, gram: int, batches: Batches) -> Iterator[Column
     for batch in batches:
         data, offsets = flat_bytes(batch["text"])
         text, start, end, anchor, key = minimizers(data, offsets[:-1], offsets[1:], width, gram)
-        yield batch["doc_id"].take(text), anchor - offsets[text], key, anchor - start, end - start
+        position = batch["doc_id"].take(text), anchor - offsets[text]
+        yield *position, key, anchor - start, end - start, salts_for(key)
 
 
 def _left_open(batch: pa.RecordBatch) -> Iterator[Columns]:
-    """Trim the stretches of whole documents by the settled spans: the rows without a rank."""
+    """Trim the stretches of whole sections by the settled spans: the rows without a rank."""
     doc_ids, starts, ends = numbers(batch, *_SPAN)
     axis = Axis(doc_ids)
     starts, ends = axis.places(starts), axis.places(ends)
@@ -140,7 +147,7 @@ def _compared(
     while True:
         gram = width - (width - gram) // _NARROWING
         compare = partial(_compare_windows, width, gram)
-        outcome = map_groups(rows, ["rank", "part"], [], compare, f"{_STRETCH}, text binary")
+        outcome = map_groups(rows, ["rank", "part"], compare, f"{_STRETCH}, text binary")
         outcome = materialize(outcome, "compared-windows")
         release(stretches)
         found.append(outcome.where("rank IS NULL").select(*_SPAN))
@@ -160,7 +167,7 @@ def _in_parts(stretches: DataFrame, task_stretches: int) -> DataFrame:
 
 def _compare_windows(width: int, next_gram: int, batch: pa.RecordBatch) -> Iterator[Columns]:
     """Spans of the windows that occurred earlier in the batch, then the undecided stretches."""
-    batch = batch.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    batch = in_text_order(batch)
     doc_ids, starts, parts = numbers(batch, "doc_id", "start", "part")
     data, offsets = flat_bytes(batch["text"])
     owners, at = positions_in(offsets[:-1], offsets[1:] - width + 1)

@@ -55,7 +55,7 @@ def hamming_links(prints: DataFrame, max_distance: int, task_rows: int = TASK_RO
 
     follow = partial(_links_below, block, max_distance)
     rows = reduce(DataFrame.unionByName, ready, rows)
-    return map_groups(rows, _NODE_PAIR, ["path"], follow, "one long, other long")
+    return map_groups(rows, _NODE_PAIR, follow, "one long, other long")
 
 
 def _in_node_pairs(rows: DataFrame, depth: int) -> DataFrame:
@@ -74,10 +74,12 @@ def _descended(rows: DataFrame, levels: int, max_distance: int) -> DataFrame:
 
 
 def _links_below(block: int, max_distance: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+    is_first = group_starts(batch, _NODE_PAIR)
+    batch = batch.take(np.lexsort([batch["path"].to_numpy(), np.cumsum(is_first)]))
     prints, paths, tries, differing, in_greater = numbers(
         batch, "fingerprint", "path", "trie", "differing", "in_greater"
     )
-    starts = np.flatnonzero(group_starts(batch, _NODE_PAIR))
+    starts = np.flatnonzero(is_first)
     ends = np.append(starts[1:], len(paths))
     middles = ends - np.add.reduceat(in_greater, starts)
     other_starts = np.where(differing[starts] == 0, starts, middles)

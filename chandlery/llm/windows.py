@@ -7,7 +7,7 @@ import numpy as np
 
 # The increment, shifts and multipliers of the SplitMix64 generator.
 _INCREMENT = 0x9E3779B97F4A7C15
-_ROUNDS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+_SCRAMBLES = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 _LAST_SHIFT = 31
 
 # Windows per step: few enough that the work stays in the processor's cache.
@@ -78,7 +78,7 @@ def _doubling_steps(covered: int, width: int, overlap: int = 0) -> Iterator[int]
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
-    for shift, multiplier in _ROUNDS:
+    for shift, multiplier in _SCRAMBLES:
         values ^= values >> np.uint64(shift)
         values *= np.uint64(multiplier)
     values ^= values >> np.uint64(_LAST_SHIFT)
