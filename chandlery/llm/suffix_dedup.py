@@ -45,7 +45,7 @@ from chandlery.operators.joins import join_lookup
 from chandlery.storage.scratch import materialize, release
 
 MIN_BYTES = 100
-TASK_STRETCHES = 10_000
+TASK_STRETCHES = 1_000
 
 # The windows that begin from `start` up to `end` and share the minimizer whose hash is `rank`.
 _STRETCH = "doc_id long, start int, end int, rank long"
