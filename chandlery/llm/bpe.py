@@ -48,10 +48,7 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _Codec(ranks)
-        for texts in batches:
-            ids = [codec.encode(text, piece_length) for text in texts.to_pylist()]
-            yield pa.array(ids, pa.list_(pa.int32()))
+        return map(_Codec(ranks, piece_length).encode, batches)
 
     return encode_texts(text_bytes(text))
 
@@ -65,26 +62,48 @@ def decode(ids: ColumnOrName, rank_file: str | None = None) -> Column:
 
     @F.arrow_udf("binary")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decode_bytes = _Codec(ranks).splitting.decode_bytes
-        for lists in batches:
-            yield pa.array([decode_bytes(ids.tolist()) for ids in values_of(lists)], pa.binary())
+        return map(_Codec(ranks).decode, batches)
 
     return decode_ids(as_column(ids))
 
 
+def encode_and_decode(text: ColumnOrName, rank_file: str | None = None) -> Column:
+    """A struct of the ``ids`` that ``encode`` gives and their ``decoded`` bytes.
+
+    Each task then needs one Python worker, where ``decode(encode(text))`` takes two.
+    """
+    ranks = _read_ranks(rank_file)
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _Codec(ranks)
+        for ids in map(codec.encode, batches):
+            yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
+
+    return there_and_back(text_bytes(text))
+
+
 class _Codec:
     """The encoders of one task."""
 
-    def __init__(self, rank_lines: bytes):
+    def __init__(self, rank_lines: bytes, piece_length: int = PIECE_LENGTH):
         fields = rank_lines.split()
         self._ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
-        self.splitting = self._encoding(SPLIT_PATTERN)
+        self._splitting = self._encoding(SPLIT_PATTERN)
+        self._piece_length = piece_length
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        return pa.array(list(map(self._ids_of, texts.to_pylist())), pa.list_(pa.int32()))
+
+    def decode(self, id_lists: pa.Array) -> pa.Array:
+        decoded = [self._splitting.decode_bytes(ids.tolist()) for ids in values_of(id_lists)]
+        return pa.array(decoded, pa.binary())
 
-    def encode(self, text: bytes, piece_length: int) -> np.ndarray:
+    def _ids_of(self, text: bytes) -> np.ndarray:
         parts = [np.empty(0, np.uint32)]
-        for piece in pieces(text.decode(errors="replace"), _SAFE_BOUNDARY, piece_length):
+        for piece in pieces(text.decode(errors="replace"), _SAFE_BOUNDARY, self._piece_length):
             if len(piece) <= 2 * PIECE_LENGTH:
-                encoding, strings = self.splitting, [piece]
+                encoding, strings = self._splitting, [piece]
             else:
                 # tiktoken's own matcher runs out of stack on a very long run of white space.
                 encoding, strings = self._unsplit, regex.findall(SPLIT_PATTERN, piece)

@@ -6,7 +6,7 @@ Where an operator gives texts or token ids, the job reports their sizes and SHA-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chandlery.llm.bpe import decode, encode
+from chandlery.llm.bpe import encode_and_decode
 from chandlery.llm.chat import format_conversations
 from chandlery.llm.corpus import distinct_documents, text_bytes
 from chandlery.llm.decontamination import find_leaks
@@ -106,11 +106,11 @@ def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token ids, and the bytes that they decode to."""
-    tokens = CorpusTables(spark, folder).documents().select("doc_id", encode("text").alias("ids"))
-    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return tokens.select(
+    tokens = encode_and_decode("text")
+    listed = F.array_join(tokens.ids.cast("array<string>"), " ")
+    return CorpusTables(spark, folder).documents().select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
+        F.size(tokens.ids).cast("long").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2(tokens.decoded, 256).alias("decoded_sha256"),
     )
