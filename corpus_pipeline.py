@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chandlery.llm.bpe import decode, encode
+from chandlery.llm.bpe import encode_and_decode
 from chandlery.llm.corpus import text_bytes
 from chandlery.llm.decontamination import drop_contaminated
 from chandlery.llm.exact_dedup import drop_exact_duplicates
@@ -52,10 +52,13 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no tokens.
     """
-    tokens = docs.select("doc_id", "text", encode("text").alias("token_ids"))
-    round_trip = (decode("token_ids") == text_bytes()).alias("round_trip")
-    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    return tokens.select("doc_id", "token_ids", n_tokens, round_trip)
+    tokens = encode_and_decode("text")
+    return docs.select(
+        "doc_id",
+        tokens.ids.alias("token_ids"),
+        F.size(tokens.ids).cast("long").alias("n_tokens"),
+        (tokens.decoded == text_bytes()).alias("round_trip"),
+    )
 
 
 STAGES = [
