@@ -8,7 +8,7 @@ of item, windows of that size slide over the document:
    it could not pass step 3.
 2. The items' fingerprints are indexed by each of their eight bytes. One within ``radius`` bits of
    the window's is within ``radius // 8`` bits in some byte, so probing those values finds it.
-3. The weighted Jaccard similarity of the two multisets of shingles decides.
+3. The weighted Jaccard similarity of the two multisets of shingles, taken as strings, decides.
 
 The index goes to the documents, which are not shuffled. A large benchmark is taken in blocks.
 """
@@ -17,6 +17,8 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,7 +29,8 @@ from chandlery.llm.batches import flat_map
 from chandlery.llm.corpus import distinct_documents, text_bytes, texts_of, without
 from chandlery.llm.simhash import bits_of, majority
 from chandlery.llm.spans import positions_in
-from chandlery.llm.words import hashes_of, plain_words, shingles
+from chandlery.llm.windows import window_hashes
+from chandlery.llm.words import WordHasher, plain_words, shingles
 from chandlery.storage.scratch import materialize
 from chandlery.storage.table import small_table
 
@@ -77,22 +80,59 @@ def drop_contaminated(
     return without(docs, _leaks(docs, benchmark, matching, BLOCK_BYTES))
 
 
+class ShingledText(NamedTuple):
+    """A case-folded ``text``, and each shingle's hash, weight and span of characters in it."""
+
+    text: str
+    hashes: np.ndarray
+    weights: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+class Shingler:
+    """Takes texts apart into shingles of ``size`` words."""
+
+    def __init__(self, size: int):
+        self._size = size
+        self._hasher = WordHasher()
+
+    def hashed(self, text: bytes) -> ShingledText:
+        """All shingles of a text, as numbers."""
+        folded = text.decode(errors="replace").casefold()
+        words, starts, ends = self._hasher.words_of(folded)
+        spaced = np.append(0, (ends - starts + 1).cumsum())
+        weights = spaced[self._size :] - spaced[: -self._size] - 1
+        hashes = window_hashes(words, self._size)
+        return ShingledText(folded, hashes, weights, starts[: len(hashes)], ends[self._size - 1 :])
+
+    def similarity(self, one: str, other: str) -> float:
+        """The exact weighted Jaccard similarity of two case-folded texts that have shingles."""
+        ones, others = (
+            Counter(chain.from_iterable(shingles(plain_words(text), self._size, " ")))
+            for text in (one, other)
+        )
+        shared, either = ones & others, ones | others
+        return sum(map(len, shared.elements())) / sum(map(len, either.elements()))
+
+
 def _leaks(docs: DataFrame, items: DataFrame, matching: Matching, block_bytes: int) -> DataFrame:
     items = items.select(F.col("item_id").cast("long"), text_bytes()).distinct()
+    shingler = Shingler(matching.shingle_words)
     found = [small_table(docs.sparkSession, [], _LEAK)]
-    for block in _blocks(items.toLocalIterator(), matching.shingle_words, block_bytes):
-        leaks = flat_map(texts_of(docs), _ItemIndex(block, matching).leaks_in, _LEAK)
+    for block in _blocks(items.toLocalIterator(), shingler, block_bytes):
+        leaks = flat_map(texts_of(docs), _ItemIndex(block, shingler, matching).leaks_in, _LEAK)
         found.append(materialize(leaks, "leaks"))
     return reduce(DataFrame.union, found)
 
 
-def _blocks(items: Iterable[Row], shingle_words: int, block_bytes: int) -> Iterator[list[tuple]]:
-    """Lists of each item's id, shingle hashes and weights, for about ``block_bytes`` of text."""
+def _blocks(items: Iterable[Row], shingler: Shingler, block_bytes: int) -> Iterator[list[tuple]]:
+    """Lists of each item's id, text, shingle hashes and weights, of about ``block_bytes``."""
     block, size = [], 0
     for item_id, text in items:
-        hashes, weights = _weighted_shingles(text, shingle_words)
-        if len(hashes):
-            block.append((item_id, hashes, weights))
+        item = shingler.hashed(text)
+        if len(item.hashes):
+            block.append((item_id, item.text, item.hashes, item.weights))
             size += len(text)
         if size >= block_bytes:
             yield block
@@ -101,14 +141,6 @@ def _blocks(items: Iterable[Row], shingle_words: int, block_bytes: int) -> Itera
         yield block
 
 
-def _weighted_shingles(text: bytes, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    hashes, weights = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for some in shingles(plain_words(text.decode(errors="replace").casefold()), shingle_words, " "):
-        hashes.append(hashes_of(some))
-        weights.append(np.fromiter(map(len, some), np.int64, len(some)))
-    return np.concatenate(hashes), np.concatenate(weights)
-
-
 def _running_totals(values: np.ndarray) -> np.ndarray:
     return np.insert(np.cumsum(values, axis=0), 0, 0, axis=0)
 
@@ -116,13 +148,13 @@ def _running_totals(values: np.ndarray) -> np.ndarray:
 class _ItemIndex:
     """A block of items, listed by their size, a byte's place in a fingerprint, and its value."""
 
-    def __init__(self, block: list[tuple], matching: Matching):
-        self._matching = matching
-        self._ids, self._hashes, weights = zip(*block)
-        self._known = pd.Index(np.unique(np.concatenate(self._hashes)))
+    def __init__(self, block: list[tuple], shingler: Shingler, matching: Matching):
+        self._shingler, self._matching = shingler, matching
+        self._ids, self._texts, hashes, weights = zip(*block)
+        self._known = pd.Index(np.unique(np.concatenate(hashes)))
         self._totals = np.array([own.sum() for own in weights])
         self._least_shared = matching.min_similarity * self._totals.min()
-        ones = np.array([own @ bits_of(hashes) for hashes, own in zip(self._hashes, weights)])
+        ones = np.array([own @ bits_of(some) for some, own in zip(hashes, weights)])
         self._prints = majority(ones, self._totals[:, None])
 
         self._sizes, size_numbers = np.unique(list(map(len, weights)), return_inverse=True)
@@ -133,12 +165,13 @@ class _ItemIndex:
 
     def leaks_in(self, doc_id: int, text: bytes) -> Iterator[tuple]:
         """The best window of each item that the text holds."""
-        hashes, weights = _weighted_shingles(text, self._matching.shingle_words)
+        whole = self._shingler.hashed(text)
         best = {}
-        for starts, ends, size_numbers, prints in self._windows(hashes, weights):
+        for starts, ends, size_numbers, prints in self._windows(whole.hashes, whole.weights):
             for window, item, distance in self._near_items(size_numbers, prints):
                 start, end = int(starts[window]), int(ends[window])
-                similarity = self._similarity(item, hashes[start:end], weights[start:end])
+                excerpt = whole.text[whole.starts[start] : whole.ends[end - 1]]
+                similarity = self._shingler.similarity(excerpt, self._texts[item])
                 if item not in best or similarity > best[item][-1]:
                     n_words = end - start + self._matching.shingle_words - 1
                     best[item] = doc_id, self._ids[item], start, n_words, distance, similarity
@@ -175,12 +208,6 @@ class _ItemIndex:
         found = np.column_stack([window, item, np.bitwise_count(unlike)])
         return np.unique(found[found[:, 2] <= self._matching.radius], axis=0).tolist()
 
-    def _similarity(self, item: int, hashes: np.ndarray, weights: np.ndarray) -> float:
-        weight_of = dict(zip(hashes.tolist(), weights.tolist()))
-        both = Counter(hashes.tolist()) & Counter(self._hashes[item].tolist())
-        shared = sum(weight_of[shingle] * times for shingle, times in both.items())
-        return shared / int(weights.sum() + self._totals[item] - shared)
-
     @staticmethod
     def _slots(size_numbers: np.ndarray, prints: np.ndarray) -> np.ndarray:
         return (size_numbers[:, None] * 8 + np.arange(8)) * 256 + prints

@@ -1,6 +1,7 @@
 """Taking a text apart a piece at a time, so that a very long one needs little extra memory."""
 
 import re
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import repeat
 from typing import AnyStr
@@ -15,6 +16,8 @@ _WHITE_SPACE = re.compile(rb"\s")
 _NOT_WORD = re.compile(r"\W")
 # The seed of Spark's xxhash64, so that the same hashes can be had in SQL.
 _SEED = 42
+# Any large odd number has an inverse modulo 2**64.
+_BASE = 0xD1342543DE82EF95
 
 
 def pieces(text: AnyStr, boundary: re.Pattern, length: int = PIECE_LENGTH) -> Iterator[AnyStr]:
@@ -48,3 +51,37 @@ def shingles(word_lists: Iterable[list], size: int, space: AnyStr) -> Iterator[l
 def hashes_of(strings: list) -> np.ndarray:
     """The unsigned XXH64 of each string's UTF-8 bytes."""
     return np.fromiter(map(xxh64_intdigest, strings, repeat(_SEED)), np.uint64, len(strings))
+
+
+class WordHasher:
+    """Finds and hashes the words of ``plain_words`` without making a string of any.
+
+    A word's hash is the polynomial of its code points: the difference of two running sums, shifted
+    back to the word's start.
+    """
+
+    def __init__(self):
+        characters = np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1")
+        self._in_word = np.strings.isalnum(characters) | (characters == "_")
+        self._powers = _powers(2 * PIECE_LENGTH)
+
+    def words_of(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's unsigned 64-bit hash, and where its characters start and end."""
+        hashes, edges, offset = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+        for piece in pieces(text, _NOT_WORD):
+            codes = np.frombuffer(f" {piece} ".encode("utf-32-le"), "<u4").astype(np.int64)
+            in_word = self._in_word[codes]
+            own = np.flatnonzero(in_word[1:] != in_word[:-1])
+            fits = len(codes) <= 2 * PIECE_LENGTH
+            forwards, backwards = self._powers if fits else _powers(len(codes))
+            sums = (codes.view(np.uint64) * forwards[: len(codes)]).cumsum()[own]
+            hashes.append((sums[1::2] - sums[::2]) * backwards[own[::2]])
+            edges.append(own + offset)
+            offset += len(piece)
+        edges = np.concatenate(edges)
+        return np.concatenate(hashes), edges[::2], edges[1::2]
+
+
+def _powers(count: int) -> list[np.ndarray]:
+    """The first powers of the base and of its inverse."""
+    return [np.full(count, base, np.uint64).cumprod() for base in (_BASE, pow(_BASE, -1, 2**64))]

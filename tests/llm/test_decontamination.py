@@ -1,15 +1,17 @@
 import random
 import re
 from collections import Counter
+from functools import cache
 
 import pytest
-from xxhash import xxh64_intdigest
 
-from chandlery.llm.decontamination import Matching, drop_contaminated, find_leaks
+from chandlery.llm.decontamination import Matching, Shingler, drop_contaminated, find_leaks
 from chandlery.storage.table import small_table
 from tests.compare import assert_rows
 from tests.llm.corpora import LONG, ODD_TEXTS, documents, odd_documents, prose
 
+SHINGLER = Shingler(5)
+
 
 def benchmark(spark, items):
     return small_table(spark, list(items), "item_id long, text string")
@@ -20,8 +22,13 @@ def shingles(text):
     return [" ".join(words[start : start + 5]) for start in range(len(words) - 4)]
 
 
+@cache
+def hash_of(shingle):
+    return SHINGLER.hashed(shingle.encode()).hashes.item()
+
+
 def fingerprint(some):
-    votes = [(xxh64_intdigest(shingle, 42), len(shingle)) for shingle in some]
+    votes = [(hash_of(shingle), len(shingle)) for shingle in some]
     return [sum(w if value >> bit & 1 else -w for value, w in votes) > 0 for bit in range(64)]
 
 
