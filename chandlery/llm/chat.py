@@ -1,22 +1,32 @@
 """Chat formatting for logs that hold a conversation again each time it has grown.
 
-Every turn gets a rolling hash of the conversation up to it. A conversation whose last hash also
-stands before the end of another is only a snapshot of that one, and an anti-join removes it. Texts
-take no part in this: they are shuffled once, to assemble the conversations that remain.
+Every turn gets a rolling hash of the conversation before it. A conversation whose whole hash stands
+before a turn of another is only a snapshot of that one, and an anti-join removes it. Texts take no
+part in this: they are shuffled once, to assemble the conversations that remain.
+
+One ``conv_id`` may hold much of a log, as when a client never renews it. So conversations are
+hashed and rendered in parts of a bounded number of turns, and no task holds more than a part.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from chandlery.llm.corpus import freeing_shuffles
 from chandlery.operators.joins import join_lookup
+from chandlery.operators.ordering import number_rows
+from chandlery.storage.scratch import materialize, release
 
 UNKNOWN_ROLE = "unknown"
+PART_TURNS = 10_000
 
 # A prefix hash is two numbers of 15 hexadecimal digits each.
 _HASH = ["high", "low"]
 _DIGITS = 15
+_PREFIX = [*_HASH, "n_turns"]
+_PART = ["conv_id", "part"]
+_TURN = ["turn", "role", "text"]
 
 
 @dataclass(frozen=True)
@@ -28,73 +38,115 @@ class ChatTemplate:
     after_text: str = "<|im_end|>\n"
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """The rows of ``maximal_conversations`` with their ``messages`` and their rendered ``text``.
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
+) -> DataFrame:
+    """The rows of ``maximal_conversations`` with ``part``, ``messages`` and the rendered ``text``.
 
-    Texts are inserted whole and as they are, even if they hold the template's own markers.
+    A conversation of up to ``part_turns`` turns is one row, its part 0. A longer one goes on in
+    parts 1, 2 and so forth, whose texts in that order make the whole. Texts are inserted whole and
+    as they are, even if they hold the template's own markers.
     """
-    in_order = F.sort_array(F.collect_set(F.struct(_place(), "role", "text")))
-    wanted = _cleaned(turns).join(maximal_conversations(turns), "conv_id")
-    gathered = wanted.groupBy("conv_id", "n_turns", "n_copies").agg(in_order.alias("turns"))
-    messages = F.transform("turns", lambda one: F.struct(one.role, one.text))
-    messages = messages.cast("array<struct<role: string, text: string>>")
+    turns = _in_parts(turns, part_turns)
+    parts = F.sequence(F.lit(0), F.expr(f"(n_turns - 1) DIV {part_turns}"))
+    wanted = _maximal(turns, part_turns).withColumn("part", F.explode(parts))
+    gathered = turns.join(wanted, _PART).groupBy(*wanted.columns)
+    placed = F.transform(
+        F.collect_set(F.struct(*_TURN)),
+        lambda turn: F.struct(_place(turn), turn.dropFields("turn").alias("message")),
+    )
+    in_order = gathered.agg(F.sort_array(placed)["message"].alias("messages"))
 
     def render(message: Column) -> Column:
         head = F.concat(F.lit(template.before_role), message.role, F.lit(template.before_text))
         return F.concat(head, message.text, F.lit(template.after_text))
 
-    return gathered.select(
-        "conv_id",
-        "n_turns",
-        "n_copies",
-        messages.alias("messages"),
-        F.array_join(F.transform("turns", render), "").alias("text"),
-    )
+    return in_order.withColumn("text", F.array_join(F.transform("messages", render), ""))
 
 
-def maximal_conversations(turns: DataFrame) -> DataFrame:
+def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """``conv_id``, ``n_turns`` and ``n_copies`` of the conversations that no other continues.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Turn
     numbers only give the order: null comes last, and turns of one number go by the digest of their
     content. A repeated row counts once. A null role is ``unknown``, a null text is empty, and rows
     without a ``conv_id`` are left out. Of equal conversations the least id stays, and counts them
-    in ``n_copies``. No rows give no rows.
+    in ``n_copies``. No rows give no rows. ``part_turns`` does not change the result.
     """
-    digests = _cleaned(turns).select("conv_id", _place().alias("place")).distinct()
-    in_order = Window.partitionBy("conv_id").orderBy("place")
-    numbered = digests.withColumns(
-        {
-            "n_turns": F.row_number().over(in_order).cast("long"),
-            "is_last": F.lead("place").over(in_order).isNull(),
-        }
-    )
-    link = F.sha2(F.concat_ws(":", "n_turns", "place.digest"), 256)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _maximal(_in_parts(turns, part_turns), part_turns)
 
-    def rolling(part: int) -> Column:
-        digits = F.substring(link, part * _DIGITS + 1, _DIGITS)
-        return F.bit_xor(F.conv(digits, 16, 10).cast("long")).over(so_far)
 
-    prefixes = numbered.withColumns({name: rolling(part) for part, name in enumerate(_HASH)})
-    key = [*_HASH, "n_turns"]
-    # Both sides are folded first, so a very common opening is one row of the join.
-    whole = prefixes.where("is_last").groupBy(*key)
-    whole = whole.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    continued = prefixes.where("NOT is_last").select(*key).distinct()
-    return join_lookup(whole, continued, key, "anti").select("conv_id", "n_turns", "n_copies")
+def _maximal(turns: DataFrame, part_turns: int) -> DataFrame:
+    with freeing_shuffles(turns.sparkSession):
+        terms = materialize(_terms(turns, part_turns), "turn-hashes")
+        combined = [F.bit_xor(half).alias(half) for half in _HASH]
+        parts = terms.groupBy(*_PART).agg(*combined, F.count("*").alias("n_turns"))
+        whole = parts.groupBy("conv_id").agg(*combined, F.sum("n_turns").alias("n_turns"))
+        # Both sides are folded first, so a very common opening is one row of the join.
+        copies = whole.groupBy(*_PREFIX)
+        copies = copies.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+        maximal = join_lookup(copies, _prefixes(terms, parts).distinct(), _PREFIX, "anti")
+        maximal = materialize(maximal.select("conv_id", "n_turns", "n_copies"), "conversations")
+    release(terms)
+    return maximal
 
 
-def _cleaned(turns: DataFrame) -> DataFrame:
-    return turns.where(F.col("conv_id").isNotNull()).select(
+def _terms(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Each distinct turn's hash, of its content and of the ``n_turns`` before it.
+
+    The hash of several turns is the exclusive or of theirs, so parts combine in any order.
+    """
+    places = turns.select(*_PART, _place(F.struct(*_TURN)).alias("place"))
+    in_part = F.row_number().over(Window.partitionBy(*_PART).orderBy("place")) - 1
+    places = places.repartition(*_PART).distinct()
+    numbered = places.withColumn("n_turns", F.col("part") * part_turns + in_part)
+    digits = F.sha2(F.concat_ws(":", "n_turns", F.hex("place.digest")), 256)
+    halves = {
+        half: F.conv(F.substring(digits, number * _DIGITS + 1, _DIGITS), 16, 10).cast("long")
+        for number, half in enumerate(_HASH)
+    }
+    return numbered.withColumns(halves).drop("place")
+
+
+def _prefixes(terms: DataFrame, parts: DataFrame) -> DataFrame:
+    """The hash of all before each turn: of the earlier parts, and of earlier turns in its own."""
+
+    def earlier(half: str, order: WindowSpec) -> Column:
+        before = order.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.bit_xor(half).over(before), F.lit(0)).alias(half)
+
+    by_part = Window.partitionBy("conv_id").orderBy("part")
+    by_turn = Window.partitionBy(*_PART).orderBy("n_turns")
+    carried = F.struct(*(earlier(half, by_part) for half in _HASH)).alias("carried")
+    rolling = {half: earlier(half, by_turn).bitwiseXOR(F.col("carried")[half]) for half in _HASH}
+    prefixes = terms.join(parts.select(*_PART, carried), _PART).withColumns(rolling)
+    return prefixes.select(*_PREFIX)
+
+
+def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The usable turns with their ``part``. Only conversations of several parts are sorted."""
+    if part_turns < 1:
+        raise ValueError("part_turns must be at least 1")
+    turns = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         "turn",
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-
-
-def _place() -> Column:
+    in_first = turns.withColumn("part", F.lit(0).cast("long"))
+    long = turns.groupBy("conv_id").count().where(F.col("count") > part_turns)
+    long = materialize(long.select("conv_id"), "long-conversations")
+    if long.isEmpty():
+        return in_first
+    crowded = join_lookup(turns, long, ["conv_id"], "semi").distinct()
+    numbered = number_rows(crowded, ["conv_id", _place(F.struct(*_TURN))], "number")
+    firsts = numbered.groupBy("conv_id").agg(F.min("number").alias("first"))
+    part = F.expr(f"(number - first) DIV {part_turns}").alias("part")
+    parted = join_lookup(numbered, firsts, ["conv_id"]).select(*turns.columns, part)
+    return join_lookup(in_first, long, ["conv_id"], "anti").unionByName(parted)
+
+
+def _place(turn: Column) -> Column:
     """What orders the turns of a conversation and tells them apart."""
-    digest = F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)
-    return F.struct(F.isnull("turn").alias("unnumbered"), "turn", digest.alias("digest"))
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.length(turn.role), turn.role, turn.text), 256))
+    return F.struct(F.isnull(turn.turn), turn.turn, digest.alias("digest"))

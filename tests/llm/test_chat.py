@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from chandlery.llm.chat import ChatTemplate, format_conversations, maximal_conversations
 from chandlery.storage.table import small_table
 from tests.compare import assert_rows
@@ -20,14 +22,15 @@ def test_snapshots_collapse_and_branches_stay(spark):
     rows = [(c, c * n, *turn) for c, chat in logged.items() for n, turn in enumerate(chat)]
     rendered = format_conversations(turns(spark, rows), PLAIN).drop("messages")
     expected = [
-        (2, 2, 2, "user: Hi;assistant: Hello;"),
-        (3, 2, 1, "user: Hi;assistant: Hey;"),
-        (5, 1, 1, "assistant: Hello;"),
+        (2, 2, 2, 0, "user: Hi;assistant: Hello;"),
+        (3, 2, 1, 0, "user: Hi;assistant: Hey;"),
+        (5, 1, 1, 0, "assistant: Hello;"),
     ]
     assert_rows(rendered, expected)
 
 
-def test_it_agrees_with_comparing_all_pairs(spark):
+@pytest.mark.parametrize("part_turns", [2, 100])
+def test_it_agrees_with_comparing_all_pairs(spark, part_turns):
     chance, said = random.Random(1), [("a", "b:c"), ("a:b", "c"), ("a", "")]
     logged = {n: chance.choices(said, k=chance.randint(1, 6)) for n in range(300)}
     rows = [(c, n, *turn) for c, chat in logged.items() for n, turn in enumerate(chat)]
@@ -37,7 +40,20 @@ def test_it_agrees_with_comparing_all_pairs(spark):
         for chat in chats
         if not any(other != chat and other[: len(chat)] == chat for other in chats)
     }
-    assert_rows(maximal_conversations(turns(spark, rows)), expected)
+    assert_rows(maximal_conversations(turns(spark, rows), part_turns), expected)
+
+
+@pytest.mark.parametrize("numbered", [True, False])
+def test_a_conversation_that_fills_the_log_comes_in_bounded_parts(spark, settings, numbered):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(1, n**3 if numbered else None, "user", f"line {n}") for n in range(250)]
+    log = turns(spark, [*rows, *rows[:90], *[(2, 0, "user", "again")] * 150, (3, 0, "user", "Hi")])
+    whole = format_conversations(log, PLAIN).where("conv_id = 1").first()
+    parts = format_conversations(log, PLAIN, part_turns=100).orderBy("conv_id", "part").collect()
+    sizes = [(row.conv_id, row.n_turns, row.part, len(row.messages)) for row in parts]
+    assert sizes[:3] == [(1, 250, 0, 100), (1, 250, 1, 100), (1, 250, 2, 50)]
+    assert sizes[3:] == [(2, 1, 0, 1), (3, 1, 0, 1)]
+    assert "".join(row.text for row in parts[:3]) == whole.text
 
 
 def test_the_default_is_chatml(spark):
@@ -49,7 +65,7 @@ def test_the_default_is_chatml(spark):
 def test_odd_rows(spark):
     rows = [(1, None, "user", "end"), (1, 5, None, None), (1, -1, "user", LONG), (None, 0, "a", "")]
     rendered = format_conversations(turns(spark, rows * 2), PLAIN).drop("messages")
-    assert_rows(rendered, [(1, 3, 1, f"user: {LONG};unknown: ;user: end;")])
+    assert_rows(rendered, [(1, 3, 1, 0, f"user: {LONG};unknown: ;user: end;")])
 
 
 def test_tied_turns_have_one_order(spark):
