@@ -11,7 +11,6 @@ import uuid
 from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -24,7 +23,7 @@ from chandlery.functions.time import utc_literal
 from chandlery.operators.dedupe import deduplicate
 from chandlery.schema import SERIES
 from chandlery.sources.payloads import http_succeeded
-from chandlery.storage.files import Location
+from chandlery.storage.files import Location, arrow_uri
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -47,7 +46,7 @@ def archive_payloads(payloads: DataFrame, archive: str) -> int:
     stem = F.format_string(_FILE_STEM, *map(F.url_encode, SERIES))
     name = F.concat(F.regexp_replace(stem, _LONGEST_PART, f"$0{_CONTINUED}"), F.lit(".json"))
     saved = newest.select(name.alias("name"), "body").mapInArrow(
-        partial(_save_files, quote(root.qualified(), safe="/:@")), "files long"
+        partial(_save_files, arrow_uri(root.qualified())), "files long"
     )
     return saved.agg(F.sum("files")).first()[0] or 0
 

@@ -1,12 +1,19 @@
 """Folder operations on any file system that Spark can read: local, HDFS or an object store."""
 
 import json
+import re
 import uuid
 from fnmatch import fnmatchcase
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
 
+def arrow_uri(qualified: str) -> str:
+    """A qualified Hadoop path as PyArrow names it: escaped, and with its one scheme for S3."""
+    return quote(re.sub(r"^s3[an]:", "s3:", qualified), safe="/:@")
+
+
 class Location:
     """A path on one of the cluster's file systems, reached with the session's credentials."""
 

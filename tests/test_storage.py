@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from chandlery.storage.files import arrow_uri
 from chandlery.storage.scratch import materialize, release, scratch_path
 from chandlery.storage.table import StoredTable, UnfinishedWriteError
 from tests.build import files_in, table
@@ -135,3 +136,16 @@ def test_only_scratch_tables_are_released(spark, folder):
     file = Path(scratch.inputFiles()[0].removeprefix("file:"))
     release(scratch, spark.read.parquet(f"{folder}/own"))
     assert not file.exists() and files_in(folder)
+
+
+@pytest.mark.parametrize(
+    ("qualified", "uri"),
+    [
+        # Made-up buckets and hosts.
+        ("s3a://bucket/s3a:/x", "s3://bucket/s3a:/x"),
+        ("hdfs://name@host:8020/x", "hdfs://name@host:8020/x"),
+        ("file:/two words/100%/#1", "file:/two%20words/100%25/%231"),
+    ],
+)
+def test_paths_are_named_as_arrow_knows_them(qualified, uri):
+    assert arrow_uri(qualified) == uri
