@@ -4,6 +4,8 @@ The fingerprint of bytes ``b`` is the sum of ``b[i] * BASE ** i`` modulo a prime
 starts at offset ``n`` contributes its own fingerprint times ``BASE ** n``, so the chunks of a huge
 document are hashed by different tasks and combined by a sum. Fingerprints only propose copies:
 each proposed copy is compared with the text that stays, one pair of chunks at a time.
+
+Every join on a group is salted, so the copies of one text never meet in a single task.
 """
 
 from collections.abc import Iterator
@@ -11,7 +13,7 @@ from functools import partial, reduce
 from itertools import accumulate, repeat
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chandlery.llm.batches import flat_map
@@ -27,6 +29,8 @@ CHUNK_BYTES = 2**16
 _HALF_BITS = 31
 _MAX_CHUNK_BYTES = 2**24
 _FINGERPRINT = ["n_bytes", "fingerprint"]
+# A group is dealt among at most so many tasks. Its kept text is sent once for so many copies.
+_SALTS, _COPIES_PER_SALT = 4096, 32
 
 
 def exact_duplicates(
@@ -39,9 +43,7 @@ def exact_duplicates(
     columns are ignored, and no rows give no rows. The result depends on neither parameter.
     """
     texts = texts_of(distinct_documents(docs))
-    members = _group_members(texts, chunk_bytes, modulus)
-    sizes = members.groupBy("keep_id").agg(F.count("*").alias("group_size"))
-    grouped = texts.join(join_lookup(members, sizes, ["keep_id"]), "doc_id", "left")
+    grouped = texts.join(_group_members(texts, chunk_bytes, modulus), "doc_id", "left")
     keep_id = F.coalesce("keep_id", "doc_id")
     return grouped.select(
         "doc_id",
@@ -91,38 +93,59 @@ def fingerprints(
 
 
 def _group_members(texts: DataFrame, chunk_bytes: int, modulus: int) -> DataFrame:
-    """``doc_id`` and ``keep_id`` of the documents whose fingerprint is not unique.
+    """``doc_id``, ``keep_id`` and ``group_size`` of the documents whose text is not unique.
 
     Those that differ from the greatest id of their fingerprint meet again in the next pass. Only
-    a collision therefore causes a second one.
+    a collision therefore causes a second one, and a second count of the groups.
     """
     passes = []
     with freeing_shuffles(texts.sparkSession):
         undecided = materialize(fingerprints(texts, chunk_bytes, modulus), "fingerprints")
         while not passes or not undecided.isEmpty():
-            passes.append(materialize(_compared(texts, undecided, chunk_bytes), "compared"))
+            proposed = _in_groups(undecided, _FINGERPRINT)
+            passes.append(materialize(_compared(texts, proposed, chunk_bytes), "compared"))
             release(undecided)
             undecided = passes[-1].where("NOT same").select("doc_id", *_FINGERPRINT)
-    return reduce(DataFrame.union, passes).where("same").select("doc_id", "keep_id")
+    members = reduce(DataFrame.union, passes).where("same")
+    if len(passes) > 1:
+        members = _in_groups(members.select("doc_id", F.col("keep_id").alias("group")), ["group"])
+    return members.select("doc_id", "keep_id", "group_size")
 
 
-def _compared(texts: DataFrame, prints: DataFrame, chunk_bytes: int) -> DataFrame:
-    """For each proposed copy and each text that stays, whether it is the ``same`` as the latter."""
-    leaders = prints.groupBy(*_FINGERPRINT).agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("members")
+def _in_groups(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose key is not unique, with its greatest id, ``keep_id``, and ``group_size``."""
+    salted = rows.withColumn("salt", _salt(F.lit(_SALTS)))
+    shares = salted.groupBy(*key, "salt").agg(
+        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
-    about = ["doc_id", "keep_id", *_FINGERPRINT]
-    proposed = join_lookup(prints, leaders.where("members > 1"), _FINGERPRINT)
+    group = Window.partitionBy(*key)
+    totals = shares.withColumns(
+        {"keep_id": F.max("keep_id").over(group), "group_size": F.sum("group_size").over(group)}
+    )
+    return join_lookup(salted, totals.where("group_size > 1"), [*key, "salt"]).drop("salt")
+
+
+def _compared(texts: DataFrame, proposed: DataFrame, chunk_bytes: int) -> DataFrame:
+    """For each proposed copy and each text that stays, whether it is the ``same`` as the latter."""
+    about = ["doc_id", "keep_id", "group_size", *_FINGERPRINT]
     chunks = flat_map(
         texts.join(proposed, "doc_id").select("text", *about),
         partial(_chunk_rows, chunk_bytes),
-        "doc_id long, keep_id long, n_bytes long, fingerprint long, offset long, chunk binary",
+        f"{proposed.select(*about).schema.toDDL()}, offset long, chunk binary",
     )
-    kept = chunks.where("doc_id = keep_id").select("keep_id", "offset", chunks.chunk.alias("kept"))
-    pairs = join_lookup(chunks, kept, ["keep_id", "offset"])
+    salts = F.least(F.ceil(F.col("group_size") / _COPIES_PER_SALT), F.lit(_SALTS))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+    kept = chunks.where("doc_id = keep_id")
+    kept = kept.select("keep_id", "offset", every_salt, F.col("chunk").alias("kept"))
+    copies = chunks.withColumn("salt", _salt(salts))
+    pairs = join_lookup(copies, kept, ["keep_id", "offset", "salt"])
     return pairs.groupBy(*about).agg(F.bool_and(F.col("chunk") == F.col("kept")).alias("same"))
 
 
+def _salt(salts: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), salts)
+
+
 def _chunk_rows(chunk_bytes: int, text: bytes, *about) -> Iterator[tuple]:
     """A row per chunk, ending in its offset and its bytes. An empty text has one empty chunk."""
     for offset in range(0, max(len(text), 1), chunk_bytes):

@@ -36,6 +36,12 @@ def test_colliding_fingerprints_are_told_apart(spark):
     assert_rows(exact_duplicates(documents(spark, texts), 5, modulus=2), expected(texts))
 
 
+def test_a_large_group_is_whole_when_dealt_among_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = {n: prose(n % 3 and n // 2, 12) for n in range(900)}
+    assert_rows(exact_duplicates(documents(spark, texts), 32), expected(texts))
+
+
 def test_nothing_is_normalised(spark):
     texts = dict(enumerate(["é", "e\u0301", "É", "é ", "é", LONG + "a", LONG + "b"]))
     assert_rows(exact_duplicates(documents(spark, texts)), expected(texts))
