@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from chandlery.llm.batches import Batches, Columns, map_batches
 from chandlery.llm.corpus import text_bytes
 from chandlery.llm.spans import positions_in
-from chandlery.storage.files import Location
+from chandlery.storage.files import Location, arrow_uri
 from chandlery.storage.scratch import materialize, release, scratch_path
 
 ALLOW, BLOCK = "allow", "block"
@@ -75,12 +76,12 @@ def index_rules(
     folder.make_folder()
     entries = distinct.select(digest(key).alias("digest"), key.alias("key"), "blocks")
     ranges = entries.repartitionByRange(size // file_bytes + 1, "digest")
-    write = partial(_write_range, folder.qualified())
+    write = partial(_write_range, arrow_uri(folder.qualified()))
     written = map_batches(ranges.sortWithinPartitions("digest"), write, "file string")
     files = tuple(row.file for row in written.collect())
     release(distinct)
     for name in files:
-        spark.sparkContext.addFile(f"{folder.qualified()}/{name}")
+        spark.sparkContext.addFile(quote(f"{folder.qualified()}/{name}", safe="/:@"))
     return RuleIndex(files, max_labels, tuple(sorted(path_lengths)), digest)
 
 

@@ -71,6 +71,11 @@ def test_odd_rules(spark):
     assert_rows(verdicts.select("rule", "verdict"), [("a.org", "block"), *[(None, "allow")] * 2])
 
 
+def test_the_shared_folder_may_have_any_name(spark, monkeypatch, folder):
+    monkeypatch.setattr("chandlery.llm.url_filter.scratch_path", lambda *_: f"{folder}/my rules #1")
+    assert_rows(judged(spark, [CASES[0][0]], indexed(spark, URL_RULES)), CASES[:1])
+
+
 def test_rules_beyond_the_bound_are_refused(spark):
     with pytest.raises(ValueError, match="max_bytes"):
         indexed(spark, URL_RULES, max_bytes=20)
