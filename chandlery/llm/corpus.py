@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chandlery.functions.columns import ColumnOrName, as_column
 from chandlery.operators.dedupe import deduplicate
 from chandlery.session import session_settings
+from chandlery.storage.scratch import materialize
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = "4m"
@@ -38,8 +39,13 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is not among the unwanted, with their columns unchanged."""
-    ids = unwanted.select(F.col("doc_id").alias("unwanted_id"))
+    """The rows whose ``doc_id`` is not among the unwanted, with their columns unchanged.
+
+    The ids alone are stored, in few files. Spark broadcasts them if it measures them to be small,
+    and otherwise shuffles the documents.
+    """
+    ids = unwanted.select(F.col("doc_id").alias("unwanted_id")).distinct()
+    ids = materialize(ids, "unwanted")
     return docs.join(ids, F.col("doc_id") == ids["unwanted_id"], "anti")
 
 

@@ -54,7 +54,7 @@ def drop_near_duplicates(
     """The document with the least id of each group of ``near_duplicates``, with all its columns."""
     docs = distinct_documents(docs)
     groups = _components(docs, shingle_words, max_distance)
-    return without(docs, materialize(groups.where("doc_id != component_id"), "near-copies"))
+    return without(docs, groups.where("doc_id != component_id"))
 
 
 def bits_of(hashes: np.ndarray) -> np.ndarray:
