@@ -16,7 +16,7 @@ The index goes to the documents, which are not shuffled. A large benchmark is ta
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import chain
 from typing import NamedTuple
 
@@ -39,6 +39,7 @@ BLOCK_BYTES = 2**24
 _LEAK = "doc_id long, item_id long, start_word long, n_words long, distance int, similarity double"
 _STARTS_PER_STEP = 256
 _WINDOWS_PER_PROBE = 1024
+_REMEMBERED_WINDOWS = 256
 
 
 @dataclass(frozen=True)
@@ -166,12 +167,14 @@ class _ItemIndex:
     def leaks_in(self, doc_id: int, text: bytes) -> Iterator[tuple]:
         """The best window of each item that the text holds."""
         whole = self._shingler.hashed(text)
+        # A text that repeats an item offers the same few windows over and over.
+        verify = lru_cache(_REMEMBERED_WINDOWS)(self._shingler.similarity)
         best = {}
         for starts, ends, size_numbers, prints in self._windows(whole.hashes, whole.weights):
             for window, item, distance in self._near_items(size_numbers, prints):
                 start, end = int(starts[window]), int(ends[window])
                 excerpt = whole.text[whole.starts[start] : whole.ends[end - 1]]
-                similarity = self._shingler.similarity(excerpt, self._texts[item])
+                similarity = verify(excerpt, self._texts[item])
                 if item not in best or similarity > best[item][-1]:
                     n_words = end - start + self._matching.shingle_words - 1
                     best[item] = doc_id, self._ids[item], start, n_words, distance, similarity

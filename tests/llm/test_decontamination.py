@@ -77,6 +77,15 @@ def test_case_punctuation_and_layout_hide_nothing(spark):
     assert_rows(find_leaks(docs, benchmark(spark, [(7, item)])), [(1, 7, 1, 7, 0, 1.0)])
 
 
+def test_the_best_of_many_repeats_is_found(spark):
+    item = prose("item", 60)
+    edited = f"edited {item.partition(' ')[2]} "
+    texts = {1: edited * 50, 2: f"{edited * 50}{item} {item}"}
+    expected = [(doc_id, 7, *best_window(text, item, 15)) for doc_id, text in texts.items()]
+    assert [start for _, _, start, *_ in expected] == [0, 3000]
+    assert_rows(find_leaks(documents(spark, texts), benchmark(spark, [(7, item)])), expected)
+
+
 def test_odd_rows(spark):
     ending = " ".join(LONG.split()[-30:])
     items = [(1, ending), (1, ending), (None, ODD_TEXTS[5]), (2, None), (3, ""), (4, "tiny")]
