@@ -67,9 +67,10 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
-    Each of the two classes gives at most ``max_documents`` whole texts of together ``max_bytes``,
-    taken in the order of a hash of their ids. Null labels are ignored, and of conflicting ones 1
-    wins. With too few toxic documents to blame any word, the model finds nothing toxic.
+    Each of the two classes gives at most ``max_documents`` whole texts, drawn by a hash of their
+    ids. If they exceed ``max_bytes`` together, the longest are left out. Null labels are ignored,
+    and of conflicting ones 1 wins. With too few toxic documents to blame any word, the model finds
+    nothing toxic.
     """
     texts, toxic = _sample(docs, labels, max_documents, max_bytes)
     spellings = {}
@@ -156,9 +157,10 @@ def _sample(
         for label in (True, False)
     )
     drawn = materialize(texts.join(F.broadcast(toxic.union(clean)), "doc_id"), "labelled")
-    so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy(*order))
-    fitting = drawn.where(F.length("text") <= max_bytes).withColumn("so_far", so_far)
-    rows = sorted(fitting.where(F.col("so_far") <= max_bytes).collect())
+    sizes = drawn.select("doc_id", "toxic", F.length("text").alias("size"))
+    so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy("size", "doc_id"))
+    fitting = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
+    rows = sorted(drawn.join(F.broadcast(fitting.select("doc_id")), "doc_id", "semi").collect())
     release(drawn)
     return [row.text.decode(errors="replace") for row in rows], [row.toxic for row in rows]
 
