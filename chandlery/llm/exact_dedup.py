@@ -13,7 +13,7 @@ from functools import partial, reduce
 from itertools import accumulate, repeat
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.llm.batches import flat_map
@@ -118,11 +118,14 @@ def _in_groups(rows: DataFrame, key: list[str]) -> DataFrame:
     shares = salted.groupBy(*key, "salt").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
-    group = Window.partitionBy(*key)
-    totals = shares.withColumns(
-        {"keep_id": F.max("keep_id").over(group), "group_size": F.sum("group_size").over(group)}
+    totals = shares.groupBy(*key).agg(
+        F.max("keep_id").alias("keep_id"),
+        F.sum("group_size").alias("group_size"),
+        F.collect_list("salt").alias("salt"),
     )
-    return join_lookup(salted, totals.where("group_size > 1"), [*key, "salt"]).drop("salt")
+    # A group lists each of the _SALTS at most once, however many copies it has.
+    by_salt = totals.where("group_size > 1").withColumn("salt", F.explode("salt"))
+    return join_lookup(salted, by_salt, [*key, "salt"]).drop("salt")
 
 
 def _compared(texts: DataFrame, proposed: DataFrame, chunk_bytes: int) -> DataFrame:
