@@ -103,7 +103,7 @@ def _group_members(texts: DataFrame, chunk_bytes: int, modulus: int) -> DataFram
         undecided = materialize(fingerprints(texts, chunk_bytes, modulus), "fingerprints")
         while not passes or not undecided.isEmpty():
             proposed = _in_groups(undecided, _FINGERPRINT)
-            passes.append(materialize(_compared(texts, proposed, chunk_bytes), "compared"))
+            passes.append(_compared(texts, proposed, chunk_bytes))
             release(undecided)
             undecided = passes[-1].where("NOT same").select("doc_id", *_FINGERPRINT)
     members = reduce(DataFrame.union, passes).where("same")
@@ -129,20 +129,28 @@ def _in_groups(rows: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _compared(texts: DataFrame, proposed: DataFrame, chunk_bytes: int) -> DataFrame:
-    """For each proposed copy and each text that stays, whether it is the ``same`` as the latter."""
+    """For each proposed copy and each text that stays, whether it is the ``same`` as the latter.
+
+    Their chunks are stored first, so that neither side of the comparison passes over unique texts.
+    """
     about = ["doc_id", "keep_id", "group_size", *_FINGERPRINT]
     chunks = flat_map(
         texts.join(proposed, "doc_id").select("text", *about),
         partial(_chunk_rows, chunk_bytes),
         f"{proposed.select(*about).schema.toDDL()}, offset long, chunk binary",
     )
+    chunks = materialize(chunks, "chunks")
     salts = F.least(F.ceil(F.col("group_size") / _COPIES_PER_SALT), F.lit(_SALTS))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
     kept = chunks.where("doc_id = keep_id")
     kept = kept.select("keep_id", "offset", every_salt, F.col("chunk").alias("kept"))
     copies = chunks.withColumn("salt", _salt(salts))
-    pairs = join_lookup(copies, kept, ["keep_id", "offset", "salt"])
-    return pairs.groupBy(*about).agg(F.bool_and(F.col("chunk") == F.col("kept")).alias("same"))
+    # Copies compress so well that their stored size must not decide on a broadcast.
+    pairs = join_lookup(copies, kept.hint("merge"), ["keep_id", "offset", "salt"])
+    same = F.bool_and(F.col("chunk") == F.col("kept")).alias("same")
+    compared = materialize(pairs.groupBy(*about).agg(same), "compared")
+    release(chunks)
+    return compared
 
 
 def _salt(salts: Column) -> Column:
