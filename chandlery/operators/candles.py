@@ -5,15 +5,35 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.keys import surrogate_key
 from chandlery.operators.joins import join_lookup
-from chandlery.schema import CANDLE_KEY, COPY_ORDER, SERIES, SYMBOL, UNIFIED_COLUMNS
+from chandlery.operators.layout import bytes_in_memory
+from chandlery.schema import (
+    CANDLE_KEY,
+    CANDLE_TIME_KEY,
+    COPY_ORDER,
+    SERIES,
+    SYMBOL,
+    UNIFIED_COLUMNS,
+)
 from chandlery.storage.scratch import materialize
 
+BROADCAST_MAP_BYTES = 2**27
+
 
 def attach_pairs(staged: DataFrame, pair_map: DataFrame) -> DataFrame:
     """The candles with their asset pair, base and quote. Unmapped symbols are left out."""
     return join_lookup(staged, pair_map, SYMBOL).select(*UNIFIED_COLUMNS)
 
 
+def attach_pairs_by_time(staged: DataFrame, pair_map: DataFrame) -> DataFrame:
+    """``attach_pairs`` for candles that lie in stretches of time, and are to stay that way.
+
+    The map is measured and, up to a fixed size, broadcast. Only a larger one moves the candles.
+    """
+    if bytes_in_memory(pair_map) <= BROADCAST_MAP_BYTES:
+        return attach_pairs(staged, F.broadcast(pair_map))
+    return attach_pairs(staged, pair_map).repartitionByRange(*CANDLE_TIME_KEY)
+
+
 def with_fact_key(unified: DataFrame) -> DataFrame:
     """The candles after ``ohlc_key``, a hash of their series and start."""
     return unified.select(surrogate_key(CANDLE_KEY).alias("ohlc_key"), "*")
@@ -24,6 +44,11 @@ def candle_fact(staged: DataFrame, pair_map: DataFrame) -> DataFrame:
     return with_fact_key(attach_pairs(staged, pair_map))
 
 
+def fact_by_time(staged: DataFrame, pair_map: DataFrame) -> DataFrame:
+    """``candle_fact`` for candles that lie in stretches of time, and are to stay that way."""
+    return with_fact_key(attach_pairs_by_time(staged, pair_map))
+
+
 def hourly(rows: DataFrame) -> DataFrame:
     """The rows of one-hour candles."""
     return rows.where(F.col("granularity") == "1h")

@@ -71,6 +71,19 @@ def tally_rows(**tables: DataFrame) -> DataFrame:
     return packed.select("_row.*", *tables)
 
 
+def group_checksums(rows: DataFrame, group: Column) -> DataFrame:
+    """Each ``group`` with a ``checksum``: its number of ``rows`` and two sums of their hashes.
+
+    Row order does not matter, and only the sums are shuffled. Groups that differ get the same
+    checksum only if two differently seeded 64-bit hashes collide at once.
+    """
+    columns = [quoted(name) for name in rows.columns]
+    hashes = [F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns)) for seed in (1, 2)]
+    sums = [F.sum(each.cast("decimal(28,0)")).alias(f"sum_{n}") for n, each in enumerate(hashes)]
+    checksum = F.struct(F.count("*").alias("rows"), *sums)
+    return rows.groupBy(group.alias("group")).agg(checksum.alias("checksum"))
+
+
 def symmetric_difference(left: DataFrame, right: DataFrame, *, repeats: bool = False) -> DataFrame:
     """The distinct rows that only one side holds, with ``surplus`` 1 for left and -1 for right.
 

@@ -11,8 +11,17 @@ from chandlery.functions.amounts import amount_sql, is_amount, to_amount
 from chandlery.functions.columns import ColumnOrName, sql_name
 from chandlery.functions.time import is_within, utc_literal
 from chandlery.operators.dedupe import deduplicate
+from chandlery.operators.layout import fold_in_ranges
 from chandlery.operators.sets import stack
-from chandlery.schema import AMOUNTS, CANDLE_KEY, CANDLE_SORT_KEY, COPY_ORDER, LOAD, SERIES
+from chandlery.schema import (
+    AMOUNTS,
+    CANDLE_KEY,
+    CANDLE_SORT_KEY,
+    CANDLE_TIME_KEY,
+    COPY_ORDER,
+    LOAD,
+    SERIES,
+)
 from chandlery.sources.feeds import Feed, RawTables
 from chandlery.storage.scratch import materialize
 
@@ -83,6 +92,11 @@ def latest_copies(copies: DataFrame) -> DataFrame:
     return latest.select("*", "_copy.*").select(*copies.columns)
 
 
+def latest_by_time(copies: DataFrame) -> DataFrame:
+    """``latest_copies`` with one stretch of time in each task, ready to be stored by the hour."""
+    return fold_in_ranges(copies, CANDLE_TIME_KEY, latest_copies)
+
+
 def rejected_rows(raw: RawTables) -> DataFrame:
     """The raw rows that staging cannot read, each with the first field at fault."""
     return stack(_rejects(feed, rows) for feed, rows in raw.items())

@@ -5,19 +5,20 @@ The audit builds its own tables in scratch space, and changes neither inputs nor
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chandlery.functions.time import add_periods, period_number
 from chandlery.operators.joins import at_greatest
-from chandlery.operators.sets import stack, tally_rows
+from chandlery.operators.sets import group_checksums, stack, tally_rows
 from chandlery.plans.fact import LOOKBACK_HOURS, fact_table, refresh_fact
 from chandlery.quality.checks import unique
 from chandlery.schema import AMOUNT, AMOUNTS, LOAD
 from chandlery.session import side_by_side
 from chandlery.sources.feeds import Feed, RawTables
 from chandlery.storage.scratch import materialize, scratch_folder
+from chandlery.storage.table import by_hour
 
 # What marks the candles that the audit lands a second time.
 PROBE_CLOSE = 99999
@@ -39,7 +40,7 @@ def audit_fact(
         first, kept, rebuilt = (fact_table(spark, folder, n) for n in ("first", "kept", "rebuilt"))
         refresh(first, raw)
         baseline = first.read()
-        kept.replace(baseline)
+        kept.replace(baseline, clustered=True)
         refresh(kept, raw)
         idempotent = materialize(compare_facts("idempotent", kept.read(), baseline), "finding")
 
@@ -60,19 +61,37 @@ def compare_facts(
 
     It has ``passed`` if they are equally long, no key repeats on the left, and the rows found on
     only one side are exactly those that are ``due`` there: none, unless given.
+
+    Hours are compared by checksum first. Those that differ, or in which a difference is due, are
+    then compared row by row.
     """
     due_left, due_right = due or (left.limit(0), right.limit(0))
-    tally = tally_rows(_left=left, _right=right, _due_left=due_left, _due_right=due_right)
+    sides = {"_left": left, "_right": right, "_due_left": due_left, "_due_right": due_right}
+    hour = by_hour("candle_start")
+    checksums = stack(
+        group_checksums(rows.select(*left.columns), hour).withColumn("side", F.lit(side))
+        for side, rows in sides.items()
+    )
+    by_side = [F.max(F.when(checksums.side == s, checksums.checksum)).alias(s) for s in sides]
+    hours = materialize(checksums.groupBy("group").agg(*by_side), "checksums")
+    is_due = F.isnotnull("_due_left") | F.isnotnull("_due_right")
+    doubted = hours.where(is_due | ~F.equal_null("_left", "_right")).select("group")
+
+    def in_doubt(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(doubted), hour.eqNullSafe(F.col("group")), "semi")
+
+    def length(side: str) -> Column:
+        return hours.agg(F.zeroifnull(F.sum(f"{side}.rows"))).scalar()
+
+    tally = tally_rows(**{side: in_doubt(rows) for side, rows in sides.items()})
     left_only = (F.col("_left") > 0) & (F.col("_right") == 0)
     right_only = (F.col("_right") > 0) & (F.col("_left") == 0)
     as_due = (left_only == (F.col("_due_left") > 0)) & (right_only == (F.col("_due_right") > 0))
     totals = tally.agg(
-        F.zeroifnull(F.sum("_left")).alias("left_rows"),
-        F.zeroifnull(F.sum("_right")).alias("right_rows"),
         F.count_if(left_only).alias("left_only"),
         F.count_if(right_only).alias("right_only"),
         F.count_if(~as_due).alias("_surprises"),
-    )
+    ).select(length("_left").alias("left_rows"), length("_right").alias("right_rows"), "*")
     passed = (
         (F.col("left_rows") == F.col("right_rows"))
         & (F.col("duplicate_keys") == 0)

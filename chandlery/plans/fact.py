@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.functions.time import EPOCH, as_utc, is_within
-from chandlery.operators.candles import candle_fact
-from chandlery.operators.staging import stage, starting_within
+from chandlery.operators.candles import candle_fact, fact_by_time
+from chandlery.operators.staging import latest_by_time, readable_copies, stage, starting_within
 from chandlery.schema import AMOUNTS, CANDLE_KEY, FACT_SCHEMA, LOAD
 from chandlery.sources.feeds import RawTables
 from chandlery.storage.table import StoredTable, by_hour, hour_name
@@ -45,7 +45,7 @@ def refresh_fact(
     if lookback_hours < 0:
         raise ValueError(f"the lookback cannot be negative, but is {lookback_hours}")
     if full_refresh or not table.exists():
-        table.replace(candle_fact(stage(raw), pair_map))
+        table.replace(fact_by_time(latest_by_time(readable_copies(raw)), pair_map), clustered=True)
     else:
         recent = starting_within(raw, window_start(table, lookback_hours))
         table.upsert(candle_fact(stage(recent), pair_map), CANDLE_KEY)

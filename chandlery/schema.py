@@ -8,6 +8,9 @@ SERIES = (*SYMBOL, "granularity")
 CANDLE_KEY = (*SERIES, "candle_start")
 # The same key with its most telling columns first, which is how Spark sorts it fastest.
 CANDLE_SORT_KEY = ("venue_symbol", "candle_start", "granularity", "venue")
+# The part of the key whose ranges keep the candles of an hour together. The other columns are often
+# constants, and Spark shuffles again if it drops one from a grouping but not from the ranges.
+CANDLE_TIME_KEY = ("candle_start", "venue_symbol")
 
 PAIR_COLUMNS = ("asset_pair", "base_asset", "quote_asset")
 PAIR_MAP_COLUMNS = (*SYMBOL, *PAIR_COLUMNS)

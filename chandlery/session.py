@@ -1,8 +1,11 @@
 """Creating a Spark session, and running independent Spark actions side by side."""
 
+import re
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,6 +32,12 @@ DEFAULT_SETTINGS = {
 }
 _CONCURRENT_ACTIONS = 8
 
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_SMALL_SPLIT_BYTES = 2**25
+_split_lock = threading.Lock()
+_split_users: Counter[SparkSession] = Counter()
+_split_undoing: dict[SparkSession, ExitStack] = {}
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """The running session or a new one. Without ``master``, ``spark-submit`` decides where."""
@@ -51,6 +60,25 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Scan files in pieces that a task can sort in memory. Threads may overlap in such blocks."""
+    with _split_lock:
+        undoing = _split_undoing.setdefault(spark, ExitStack())
+        if _as_bytes(spark.conf.get(_SPLIT_SETTING)) > _SMALL_SPLIT_BYTES:
+            smaller = {_SPLIT_SETTING: str(_SMALL_SPLIT_BYTES)}
+            undoing.enter_context(session_settings(spark, smaller))
+        _split_users[spark] += 1
+    try:
+        yield
+    finally:
+        with _split_lock:
+            _split_users[spark] -= 1
+            if not _split_users[spark]:
+                del _split_users[spark]
+                _split_undoing.pop(spark).close()
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -59,3 +87,9 @@ def side_by_side(
         # Wrapped once per item: every thread needs its own copy of the job properties.
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
+
+
+def _as_bytes(size: str) -> int:
+    """A size as Spark's settings give it, such as '128MB', '16m' or '4096'."""
+    number, unit = re.search(r"(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** ("", *"kmgtp").index(unit)

@@ -8,6 +8,9 @@ from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+# Hexadecimal keys and wide decimals hardly shrink under Snappy, which is Parquet's default.
+DENSE_CODEC = "zstd"
+
 
 def arrow_uri(qualified: str) -> str:
     """A qualified Hadoop path as PyArrow names it: escaped, and with its one scheme for S3."""

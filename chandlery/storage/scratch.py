@@ -33,15 +33,16 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, codec: str | None = None) -> DataFrame:
     """Write the rows to scratch space and read them back.
 
     This cuts the lineage, fixes the rows for every later use, and tells the optimizer their
-    true size, by which it decides whether they may be broadcast.
+    true size, by which it decides whether they may be broadcast. ``codec`` compresses the files in
+    place of the session's own.
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, _run_folder(spark).path, label)
-    rows.write.parquet(folder.path, "append")
+    rows.write.parquet(folder.path, "append", compression=codec)
     table = spark.read.schema(rows.schema).parquet(folder.path)
     _table_folders[table] = folder
     return table

@@ -8,6 +8,7 @@ finishes it. One job writes at a time.
 
 import uuid
 from collections.abc import Collection, Sequence
+from contextlib import nullcontext
 from datetime import datetime
 
 import pyarrow as pa
@@ -20,8 +21,9 @@ from pyspark.sql.types import StructType
 from chandlery.functions.columns import ColumnOrName, quoted, sql_text
 from chandlery.functions.time import utc_date
 from chandlery.operators.joins import join_lookup
+from chandlery.session import small_splits
 from chandlery.storage.catalog import notice_change
-from chandlery.storage.files import Location
+from chandlery.storage.files import DENSE_CODEC, Location
 from chandlery.storage.scratch import cached
 
 TABLE_SUFFIX = ".parquet"
@@ -117,16 +119,23 @@ class StoredTable:
         self.recover()
         return self.read(partitions) if self.exists() else self._scan([])
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Make ``rows`` the whole content of the given partitions. They may derive from them."""
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, *, clustered: bool = False
+    ) -> None:
+        """Make ``rows`` the whole content of the given partitions. They may derive from them.
+
+        Rows are ``clustered`` if each partition lies in few tasks already. Those are not shuffled.
+        """
         if partitions is not None and not partitions and self.exists():
             return
-        rows = self._laid_out(rows, partitions)
+        rows = self._laid_out(rows, partitions, clustered)
         self._begin()
         due = [name for name in self.partitions() if partitions is None or name in partitions]
         old_files = {name: self._a_file_in(name) for name in due}
         try:
-            self._write(rows, "overwrite")
+            # The writer sorts what a task holds, which without a shuffle is all that it scans.
+            with small_splits(self.spark) if clustered else nullcontext():
+                self._write(rows, "overwrite")
         except SparkRuntimeException as failure:
             if _STRAY in str(failure):
                 raise ValueError(failure.getMessageParameters()["errorMessage"]) from None
@@ -206,7 +215,9 @@ class StoredTable:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*map(quoted, self.schema.names)).to(self.schema)
 
-    def _laid_out(self, rows: DataFrame, allowed: Collection[str] | None) -> DataFrame:
+    def _laid_out(
+        self, rows: DataFrame, allowed: Collection[str] | None, clustered: bool = False
+    ) -> DataFrame:
         """Rows in stored form. Rebalancing merges small partitions and splits large ones."""
         rows = self._conformed(rows).withColumn(PARTITION, self._partition)
         if allowed:
@@ -214,12 +225,12 @@ class StoredTable:
             refusal = F.raise_error(F.format_string(f"rows of %s {_STRAY}", PARTITION))
             checked = F.when(is_allowed, F.col(PARTITION)).otherwise(refusal)
             rows = rows.withColumn(PARTITION, checked)
-        return rows if self._is_whole else rows.hint("rebalance", PARTITION)
+        return rows if self._is_whole or clustered else rows.hint("rebalance", PARTITION)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self.path, mode, partitionBy=PARTITION)
+        writer.parquet(self.path, mode, partitionBy=PARTITION, compression=DENSE_CODEC)
 
 
 def _folder_of(table_folder: str, partition: str) -> str:
