@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.columns import quoted
 
+_FILTER_WORDS = 2**20
+
 
 def join_lookup(
     rows: DataFrame,
@@ -33,6 +35,21 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may hold one of the ``keys``, and those that surely do not. None is shuffled.
+
+    The keys are broadcast as a Bloom filter of bounded size, so a join that follows has only the
+    first part to move. Their columns must have the same names and types as in ``rows``.
+    """
+    digest, one = F.xxhash64(*map(quoted, keys.columns)), F.lit(1).cast("long")
+    places = (F.shiftrightunsigned(digest, shift).cast("int") % 64 for shift in (52, 58))
+    low, high = (F.call_function("shiftleft", one, place) for place in places)
+    word, bits = F.pmod(digest, F.lit(_FILTER_WORDS)), low.bitwiseOR(high)
+    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    is_listed = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(words, is_listed, "semi"), rows.join(words, is_listed, "anti")
+
+
 def single_value(query: DataFrame, default: Any = None) -> Column:
     """The first cell of a query, as a column for any table. The query runs once.
 

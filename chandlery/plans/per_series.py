@@ -9,13 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions.time import add_periods
-from chandlery.operators.candles import candle_fact, newest_starts
-from chandlery.operators.joins import join_lookup
-from chandlery.operators.staging import latest_copies, readable_copies
+from chandlery.operators.candles import candle_fact, fact_by_time, newest_starts
+from chandlery.operators.joins import join_lookup, split_by_keys
+from chandlery.operators.staging import latest_by_time, latest_copies, readable_copies
 from chandlery.plans.fact import LOOKBACK_HOURS, refresh_fact
-from chandlery.schema import CANDLE_KEY, CANDLE_KEY_SCHEMA, PAIR_MAP_SCHEMA, SERIES, SYMBOL
+from chandlery.schema import (
+    CANDLE_KEY,
+    CANDLE_KEY_SCHEMA,
+    CANDLE_TIME_KEY,
+    PAIR_MAP_SCHEMA,
+    SERIES,
+    SYMBOL,
+)
 from chandlery.sources.feeds import RawTables
-from chandlery.storage.files import Location
+from chandlery.storage.files import DENSE_CODEC, Location
 from chandlery.storage.scratch import materialize, release
 from chandlery.storage.table import StoredTable
 
@@ -63,16 +70,27 @@ def _take_in(
 ) -> None:
     """Store the copies within their series' lookback that change a candle, and move the marks."""
     newest = marks.read_or_empty()
-    windows = newest.select(*SERIES, add_periods("hour", -hours, "candle_start").alias("_earliest"))
-    inside = F.isnull("_earliest") | (F.col("candle_start") >= F.col("_earliest"))
-    recent = join_lookup(copies, windows, SERIES, "left").where(inside).drop("_earliest")
-    recent = materialize(latest_copies(recent), "candidates")
+    marked = join_lookup(copies, newest.withColumnRenamed("candle_start", "_mark"), SERIES, "left")
+    is_new = F.isnull("_mark") | (F.col("candle_start") > F.col("_mark"))
+    inside = is_new | (F.col("candle_start") >= add_periods("hour", -hours, "_mark"))
+    recent = marked.where(inside).select(*copies.columns, is_new.alias("_is_new"))
+    recent = materialize(latest_by_time(recent), "candidates", DENSE_CODEC)
 
-    stored = table.read_or_empty(table.partitions_of(recent))
-    contested = stored.join(recent, list(CANDLE_KEY), "semi").select(*stored.columns)
-    winners = latest_copies(contested.select(*recent.columns).union(recent))
-    table.upsert(candle_fact(winners, pair_map).subtract(contested), CANDLE_KEY)
+    # A candle beyond its series' mark cannot be stored yet, so only the others are looked up.
+    new = recent.where("_is_new").drop("_is_new")
+    revised = _revisions(table, recent.where("NOT _is_new").drop("_is_new"), pair_map)
+    revised = materialize(revised.repartitionByRange(*CANDLE_TIME_KEY), "revised", DENSE_CODEC)
+    changes = fact_by_time(new, pair_map).unionByName(revised)
+    table.amend(revised.select(*CANDLE_KEY), changes, table.partitions_of(changes))
 
-    mapped = join_lookup(recent, pair_map, SYMBOL, "semi").select(*CANDLE_KEY)
-    marks.replace(newest_starts(newest.union(mapped)))
-    release(recent)
+    marks.replace(newest_starts(newest.union(changes.select(*CANDLE_KEY))))
+    release(recent, revised)
+
+
+def _revisions(table: StoredTable, candles: DataFrame, pair_map: DataFrame) -> DataFrame:
+    """The fact rows that these candles add or change. A stored copy that is newer prevails."""
+    keys, stored = candles.select(*CANDLE_KEY), table.read_or_empty(table.partitions_of(candles))
+    suspects, _ = split_by_keys(stored, keys)
+    contested = suspects.join(keys, list(CANDLE_KEY), "semi").select(*stored.columns)
+    winners = latest_copies(contested.select(*candles.columns).union(candles))
+    return candle_fact(winners, pair_map).subtract(contested)

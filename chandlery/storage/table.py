@@ -7,6 +7,7 @@ finishes it. One job writes at a time.
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
 from contextlib import nullcontext
 from datetime import datetime
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from chandlery.functions.columns import ColumnOrName, quoted, sql_text
 from chandlery.functions.time import utc_date
-from chandlery.operators.joins import join_lookup
+from chandlery.operators.joins import join_lookup, split_by_keys
 from chandlery.session import small_splits
 from chandlery.storage.catalog import notice_change
 from chandlery.storage.files import DENSE_CODEC, Location
@@ -33,6 +34,8 @@ _WHOLE = "all"
 _UNDATED = "undated"
 _STAGING = ".spark-staging-"
 _STRAY = "are not among the partitions to replace"
+_SPARE_FILES = 8
+_SMALL_FILE_BYTES = 2**23
 
 
 class UnfinishedWriteError(RuntimeError):
@@ -166,6 +169,23 @@ class StoredTable:
             kept = join_lookup(self.read_or_empty(touched), keys, key, "anti")
             self.replace(kept.unionByName(batch), touched)
 
+    def amend(self, keys: DataFrame, added: DataFrame, partitions: Collection[str] | None) -> None:
+        """In the given partitions, delete the rows that match a row of ``keys`` and add others.
+
+        This suits a change that is spread thinly over many partitions: the rows that stay go from
+        file to file without a shuffle, unless their partition has gathered many small files.
+        ``added`` is written as it lies, so each partition's share should be in few tasks.
+        """
+        stored = self.read_or_empty(partitions)
+        loose, staying = split_by_keys(stored, keys)
+        if scattered := self._scattered(stored):
+            is_scattered = self._partition.isin(scattered)
+            loose = loose.unionByName(staying.where(is_scattered))
+            staying = staying.where(~is_scattered)
+        spared = self._laid_out(join_lookup(loose, keys, keys.columns, "anti"), None)
+        rows = staying.unionByName(spared.drop(PARTITION)).unionByName(self._conformed(added))
+        self.replace(rows, partitions, clustered=True)
+
     def recover(self) -> None:
         """Finish the switch of a writer that was killed in it. Doing so twice is harmless."""
         if stagings := self._half_switched():
@@ -202,6 +222,16 @@ class StoredTable:
         names = Location(self.spark, path).names(f"{PARTITION}=*")
         return [name.removeprefix(f"{PARTITION}=") for name in names]
 
+    def _scattered(self, stored: DataFrame) -> list[str]:
+        """The partitions of a scan that have many more files than their size calls for."""
+        files = Counter(file.split("/")[-2].partition("=")[2] for file in stored.inputFiles())
+
+        def needed(name: str) -> int:
+            return Location(self.spark, _folder_of(self.path, name)).size() // _SMALL_FILE_BYTES
+
+        many = [name for name in self.partitions() if files[name] > _SPARE_FILES]
+        return [name for name in many if files[name] > _SPARE_FILES + needed(name)]
+
     def _a_file_in(self, partition: str) -> Location | None:
         folder = _folder_of(self.path, partition)
         names = Location(self.spark, folder).names("part-*")
