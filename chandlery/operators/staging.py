@@ -23,6 +23,7 @@ from chandlery.schema import (
     SERIES,
 )
 from chandlery.sources.feeds import Feed, RawTables
+from chandlery.storage.files import DENSE_CODEC
 from chandlery.storage.scratch import materialize
 
 _STAGED_COLUMNS = (*CANDLE_KEY, *AMOUNTS, *LOAD)
@@ -34,17 +35,26 @@ def stage(raw: RawTables) -> DataFrame:
 
 
 def stage_with_rejects(raw: RawTables) -> tuple[DataFrame, DataFrame]:
-    """``stage`` and ``rejected_rows`` from one scan, stored in scratch space for repeated use."""
+    """``stage`` and ``rejected_rows`` from one pass, stored in scratch space for repeated use.
+
+    Each of the files holds one stretch of time.
+    """
 
     def tag(feed: Feed, rows: DataFrame) -> DataFrame:
         readable, columns = _conversion(feed)
         return rows.select(*columns, F.when(~readable, F.struct(*_fault(feed))).alias("_reject"))
 
-    tagged = stack(tag(feed, rows) for feed, rows in raw.items())
-    folded = tagged.groupBy(*CANDLE_SORT_KEY, "_reject").agg(
-        F.max(F.struct(*COPY_ORDER)).alias("_copy"), F.count("*").alias("_copies")
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*CANDLE_SORT_KEY, "_reject").agg(
+            F.max("_copy").alias("_copy"), F.sum("_copies").alias("_copies")
+        )
+
+    tagged = stack(tag(feed, rows) for feed, rows in raw.items()).select(
+        *CANDLE_KEY, "_reject", F.struct(*COPY_ORDER).alias("_copy"), F.lit(1).alias("_copies")
     )
-    stored = materialize(folded.select(*CANDLE_KEY, "_copy.*", "_reject", "_copies"), "staged")
+    folded = fold_in_ranges(tagged, (*CANDLE_TIME_KEY, "_reject"), fold)
+    folded = folded.select(*CANDLE_KEY, "_copy.*", "_reject", "_copies")
+    stored = materialize(folded, "staged", DENSE_CODEC)
     each_copy = F.explode(F.sequence(F.lit(1), F.col("_copies")))
     rejects = stored.where(F.isnotnull("_reject")).withColumn("_copies", each_copy)
     staged = stored.where(F.isnull("_reject")).select(*_STAGED_COLUMNS)
@@ -52,16 +62,19 @@ def stage_with_rejects(raw: RawTables) -> tuple[DataFrame, DataFrame]:
 
 
 def staging_sql(feed: Feed, raw_query: str) -> str:
-    """``stage`` for one venue as SQL text, which is the form that a catalog view needs."""
+    """``stage`` for one venue as SQL text, which is the form that a catalog view needs.
+
+    The load time, which leads the order of copies, has an aggregate of its own. A query that asks
+    for no more than keys and load times then shuffles no amounts.
+    """
     epoch = sql_name(feed.epoch_field)
     amounts = {name: amount_sql(name) if feed.is_text(name) else name for name in AMOUNTS}
     readable = [f"({name} IS NULL OR {value} IS NOT NULL)" for name, value in amounts.items()]
+    columns = [f"latest.{name}" if name in COPY_ORDER[1:] else name for name in _STAGED_COLUMNS]
     return f"""
-        SELECT {", ".join(_STAGED_COLUMNS)} FROM (
-            SELECT *, row_number() OVER (
-                PARTITION BY {", ".join(CANDLE_SORT_KEY)}
-                ORDER BY struct({", ".join(COPY_ORDER)}) DESC
-            ) AS place
+        SELECT {", ".join(columns)} FROM (
+            SELECT {", ".join(CANDLE_KEY)}, max(_loaded_at) AS _loaded_at,
+                max(struct({", ".join(COPY_ORDER)})) AS latest
             FROM (
                 SELECT '{feed.venue}' AS venue, _venue_symbol AS venue_symbol,
                     _granularity AS granularity, {", ".join(LOAD)},
@@ -74,8 +87,8 @@ def staging_sql(feed: Feed, raw_query: str) -> str:
                 WHERE {epoch} BETWEEN 0 AND {feed.last_epoch} AND {" AND ".join(readable)}
                     AND _venue_symbol IS NOT NULL AND _granularity IS NOT NULL
             )
+            GROUP BY {", ".join(CANDLE_SORT_KEY)}
         )
-        WHERE place = 1
     """
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions.time import utc_literal, utc_now
-from chandlery.operators.candles import attach_pairs, settled_stored
+from chandlery.operators.candles import attach_pairs_by_time, settled_stored
 from chandlery.operators.sets import stack
 from chandlery.operators.staging import stage, stage_with_rejects
 from chandlery.plans.fact import LOOKBACK_HOURS
@@ -56,7 +56,7 @@ def build_warehouse(
     With ``hold_back``, nothing is published that depends on a relation with a failed check.
     ``as_of`` dates the snapshot of the map, and is now unless given. The check results and the
     description of the relations are also stored in the layer ``reports``. Building again, after
-    a stop or not, gives the same tables. A full build scans each raw table once.
+    a stop or not, gives the same tables. A full build stages the raw rows once.
     """
     suite = declared_checks(warehouse.feeds)
     steps = _steps(warehouse, pair_map, as_of or utc_now(), full_refresh, lookback_hours)
@@ -126,11 +126,11 @@ def _steps(
 
     def unified(stored_map: DataFrame, *_staged: DataFrame) -> DataFrame:
         warehouse.publish_unified(stage(raw), stored_map)
-        return attach_pairs(candles, stored_map)
+        return attach_pairs_by_time(candles, stored_map)
 
     def fact(stored_map: DataFrame, unified_view: DataFrame) -> DataFrame:
         if full_refresh or not warehouse.fact.exists():
-            return warehouse.rebuild_fact(unified_view)
+            return warehouse.rebuild_fact(unified_view, clustered=True)
         # An increment starts from the raw tables, where its lookback can skip files.
         return warehouse.publish_fact(stored_map, lookback_hours=lookback_hours)
 

@@ -181,9 +181,9 @@ class Warehouse:
 
             side_by_side(self.spark, report, arrived)
 
-    def rebuild_fact(self, unified: DataFrame) -> DataFrame:
-        """Replace the stored fact by the rows of the unified view."""
-        self.fact.replace(with_fact_key(unified))
+    def rebuild_fact(self, unified: DataFrame, *, clustered: bool = False) -> DataFrame:
+        """Replace the stored fact by the unified rows, which may be ``clustered`` by time."""
+        self.fact.replace(with_fact_key(unified), clustered=clustered)
         return self._register("marts", self.fact.name, self.fact.read())
 
     def publish_dislocation(self, settled_candles: DataFrame | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from chandlery.functions.time import add_periods, utc_date, utc_literal, utc_now
 
 # Repeated hashes are reduced by this modulus, which bounds their broadcast for a table of any size.
 _SUSPECT_SLOTS = 2**21
+_SCREEN_BUCKETS = 2**13
 
 
 def breaking(table: DataFrame, rule: Column) -> DataFrame:
@@ -30,8 +31,20 @@ def breaking_by_column(table: DataFrame, rules: Mapping[str, Column]) -> DataFra
     return offenders.select(F.explode(broken).alias("column_name"), "*")
 
 
-def unique_combination(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The combinations that occur more than once, with their ``row_count``. Null equals null."""
+def unique_combination(
+    table: DataFrame, columns: Sequence[str], *, screen: bool = False
+) -> DataFrame:
+    """The combinations that occur more than once, with their ``row_count``. Null equals null.
+
+    ``screen`` pays where repeats are rare, and gives the same rows. Short hashes are gathered in
+    buckets first, and combinations are shuffled only from the buckets in which a hash repeats.
+    """
+    if screen:
+        digest = F.xxhash64(*columns)
+        bucket, short = F.pmod(digest, F.lit(_SCREEN_BUCKETS)), F.shiftright(digest, 32).cast("int")
+        has_repeat = (F.count("*") > F.size(F.collect_set(short))).alias("_has_repeat")
+        suspects = table.groupBy(bucket.alias("_bucket")).agg(has_repeat).where("_has_repeat")
+        table = table.join(F.broadcast(suspects), bucket == F.col("_bucket"), "semi")
     return row_counts(table, columns).where(F.col("row_count") > 1)
 
 

@@ -49,7 +49,7 @@ def _expect(
 ) -> list[Check]:
     return [
         *[Check(relation, f"not_null:{name}", "not_null", {"column": name}) for name in required],
-        Check(relation, "unique", "unique_combination", {"columns": key}),
+        Check(relation, "unique", "unique_combination", {"columns": key, "screen": True}),
         *[
             Check(relation, name, "expression_is_true", {"expression": rule})
             for name, rule in row_rules.items()

@@ -48,6 +48,13 @@ def test_nulls_repeat_in_a_combination_but_not_in_a_column(spark):
     assert_rows(checks.unique_combination(rows, ["x"]), [(2, 2), (None, 2)])
 
 
+def test_screening_finds_the_same_repeated_combinations(spark):
+    odd = [("a", 1), (None, 1), (None, 1), (None, None), (None, None), ("a", None)]
+    rows = table(spark, GROUPED, [*odd, *(("a", number) for number in range(20_000))])
+    repeated = checks.unique_combination(rows, ["g", "x"], screen=True)
+    assert_rows(repeated, [("a", 1, 2), (None, 1, 2), (None, None, 2)])
+
+
 def test_listed_values(spark):
     rows = values(spark, "string", "a", "a", "A", "A", None)
     assert_rows(checks.accepted_values(rows, "x", ["a", "b"]), [("A", 2)])
