@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.operators.candles import candle_fact, settled_stored
+from chandlery.operators.candles import fact_by_time, settled_stored
 from chandlery.operators.dislocation import dislocation
 from chandlery.operators.joins import join_lookup
 from chandlery.operators.sets import symmetric_difference
-from chandlery.operators.staging import latest_copies, readable_copies
+from chandlery.operators.staging import latest_by_time, readable_copies
 from chandlery.plans.warehouse import Warehouse
 from chandlery.quality.declared import declared_checks
 from chandlery.quality.suite import ERROR, run_suite
-from chandlery.schema import MARKET_CANDLE, PAIR_COLUMNS, PAIR_MAP_COLUMNS, SYMBOL
+from chandlery.schema import CANDLE_TIME_KEY, MARKET_CANDLE, PAIR_COLUMNS, PAIR_MAP_COLUMNS, SYMBOL
+from chandlery.storage.files import DENSE_CODEC
 from chandlery.storage.scratch import materialize, release
 
 _PUBLISHED_FIGURES = ("venue_count", "min_close", "max_close", "total_volume")
@@ -70,13 +71,13 @@ def _restate_symbols(
     stored = join_lookup(fact.read_or_empty(), symbols, SYMBOL, "semi")
     candles = stored.drop("ohlc_key", *PAIR_COLUMNS)
     entering = join_lookup(symbols, old_map, SYMBOL, "anti")
-    if not entering.isEmpty():
+    if entering.isEmpty():
+        candles = candles.repartitionByRange(*CANDLE_TIME_KEY)
+    else:
         history = join_lookup(readable_copies(warehouse.raw_tables()), entering, SYMBOL, "semi")
-        candles = latest_copies(candles.unionByName(history))
-    candles = materialize(candles, "edited-candles")
-    hours = fact.partitions_of(candles)
-    others = join_lookup(fact.read(hours), symbols, SYMBOL, "anti")
-    fact.replace(others.unionByName(candle_fact(candles, new_map)), hours)
+        candles = latest_by_time(candles.unionByName(history))
+    candles = materialize(candles, "edited-candles", DENSE_CODEC)
+    fact.amend(symbols, fact_by_time(candles, new_map), fact.partitions_of(candles))
     release(candles)
 
 

@@ -12,13 +12,14 @@ from chandlery.plans.map_edit import InvalidMapError, apply_pair_map
 from chandlery.plans.warehouse import Warehouse
 from chandlery.schema import PAIR_MAP_SCHEMA
 from chandlery.sources.discovery import find_catalog_tables
-from chandlery.sources.feeds import FEEDS, KESTREL, VENUES
+from chandlery.sources.feeds import CINDER, FEEDS, KESTREL, VENUES
 from chandlery.sources.inputs import Inputs
 from chandlery.sources.loader import load_payloads
 from chandlery.storage.catalog import register_table
 from tests.build import copy, files_in, hour, land, pair_map, payloads, table
 from tests.compare import assert_rows, data_folder
 from tests.faults import stopped_at_write
+from tests.traffic import NAMES, minute_candles, traffic
 
 SYMBOLS = {"AB": (0, 1), "CD": (0, 1), "EF": (5, 6), "GH": (8, 9)}
 
@@ -59,6 +60,17 @@ def test_an_edit_gives_the_tables_of_a_rebuild(spark, warehouse, stop):
     assert untouched and untouched.items() < files_in(warehouse.fact.path).items()
 
 
+def test_an_edit_shuffles_only_the_candles_of_its_symbols(spark, folder):
+    house, new_map = Warehouse(spark, folder), pair_map(spark, NAMES[1:])
+    minute_candles(spark).write.parquet(f"{house.raw_folder}/{CINDER.table}.parquet")
+    house.publish_fact(house.publish_pair_map(pair_map(spark, NAMES[:-1])))
+    house.publish_dislocation()
+    with traffic(spark) as moved:
+        apply_pair_map(house, new_map)
+    assert moved.shuffled_rows < 4000
+    assert_rows(house.fact.read(), candle_fact(stage(house.raw_tables()), new_map))
+
+
 def test_an_invalid_map_changes_nothing(spark, warehouse):
     before = files_in(warehouse.root)
     with pytest.raises(InvalidMapError, match="unique"):
