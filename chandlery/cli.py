@@ -28,7 +28,7 @@ from chandlery.ready_made import ready_made_queries
 from chandlery.schema import PAIR_MAP_SCHEMA, SERIES
 from chandlery.session import get_session
 from chandlery.sources.archive import archive_payloads, as_payloads, read_archive
-from chandlery.sources.compaction import FILE_BYTES, compact_raw
+from chandlery.sources.compaction import FILE_BYTES, SORT_BYTES, compact_raw
 from chandlery.sources.feeds import FEEDS, Feed, chosen_feeds, parse_feeds
 from chandlery.sources.fetch import (
     CONNECTIONS_PER_VENUE,
@@ -99,7 +99,8 @@ def compact(spark: SparkSession, args: Namespace) -> bool:
     """Rewrite the raw tables' small loads into few files ordered by candle time."""
     folder = Warehouse(spark, args.target).raw_folder
     options = {"venues": args.venue, "feeds": args.feeds, "file_bytes": args.file_bytes}
-    log.info("compacted %d days of loads", compact_raw(spark, folder, **options))
+    days = compact_raw(spark, folder, sort_bytes=args.sort_bytes, **options)
+    log.info("compacted %d days of loads", days)
     return True
 
 
@@ -269,6 +270,7 @@ _OPTIONS = {
     "--timeout": {"type": float, "default": TIMEOUT_SECONDS, "help": "seconds to wait for a venue"},
     "--connections": {"type": int, "default": CONNECTIONS_PER_VENUE, "help": "at most, per venue"},
     "--file-bytes": {"type": int, "default": FILE_BYTES, "help": "the wanted size of a file"},
+    "--sort-bytes": {"type": int, "default": SORT_BYTES, "help": "the memory to sort a file in"},
     "--schema-prefix": {"default": "", "help": "what the name of each schema begins with"},
     "--archive": {"required": True, "help": "the archive's folder"},
     "--csv": {"required": True, "help": "the symbol map, with a header"},
@@ -284,7 +286,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], bool], tuple[str, ...]] = {
     poll: (*_REQUESTING, "--load-id"),
     archive: ("--source", "--archive"),
     load: ("--source", "--target", "--feeds", "--from-archive", "--venue", "--load-id"),
-    compact: ("--target", "--feeds", "--venue", "--file-bytes"),
+    compact: ("--target", "--feeds", "--venue", "--file-bytes", "--sort-bytes"),
     seed: ("--csv", "--target"),
     remap: ("--csv", "--target", "--feeds", "--raw"),
     build: _BUILDING,

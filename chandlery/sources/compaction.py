@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from chandlery.operators.layout import bytes_in_memory
 from chandlery.session import side_by_side
 from chandlery.sources.feeds import FEEDS, Feed, chosen_feeds
 from chandlery.sources.loader import DAY_FOLDER, LOAD_FOLDER, is_unfinished
@@ -20,6 +21,7 @@ from chandlery.storage.files import Location, OwnFolder
 from chandlery.storage.table import table_path
 
 FILE_BYTES = 2**28
+SORT_BYTES = 2**28
 
 
 def compact_raw(
@@ -29,11 +31,15 @@ def compact_raw(
     venues: Sequence[str] | None = None,
     feeds: Sequence[Feed] = FEEDS,
     file_bytes: int = FILE_BYTES,
+    sort_bytes: int = SORT_BYTES,
 ) -> int:
     """Compact the raw tables in the folder ``target``, and return how many days were rewritten.
 
     Every row stays as it is, repeats and unreadable rows included. A day with an unfinished load
     is left for a later run.
+
+    A file holds up to about ``file_bytes``. One task sorts it, and rows take several times their
+    stored size in memory, so it also holds no more rows than fit in about ``sort_bytes`` there.
     """
     due = []
     for feed in chosen_feeds(feeds, venues):
@@ -44,11 +50,14 @@ def compact_raw(
             loads = [name.removeprefix(LOAD_FOLDER) for name in folders]
             if loads and not any(is_unfinished(spark, target, load) for load in loads):
                 due.append((feed, day))
-    side_by_side(spark, lambda each: _compact_day(spark, target, *each, file_bytes), due)
+    sizes = file_bytes, sort_bytes
+    side_by_side(spark, lambda each: _compact_day(spark, target, *each, *sizes), due)
     return len(due)
 
 
-def _compact_day(spark: SparkSession, target: str, feed: Feed, day: str, file_bytes: int) -> None:
+def _compact_day(
+    spark: SparkSession, target: str, feed: Feed, day: str, file_bytes: int, sort_bytes: int
+) -> None:
     def read(path: str) -> DataFrame:
         return spark.read.schema(feed.raw_schema).parquet(path, recursiveFileLookup=True)
 
@@ -58,7 +67,8 @@ def _compact_day(spark: SparkSession, target: str, feed: Feed, day: str, file_by
         loads, rows = old.names(), read(old.path)
         # Beyond the epoch, the order only spreads a much-landed instant over several files.
         order = feed.epoch_field, F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        ordered = rows.repartitionByRange(old.size() // file_bytes + 1, *order)
+        files = max(old.size() // file_bytes, bytes_in_memory(rows) // sort_bytes) + 1
+        ordered = rows.repartitionByRange(files, *order)
         ordered.sortWithinPartitions(feed.epoch_field).write.parquet(f"{new.path}/load=compacted")
         if _checksum(read(new.path)) != _checksum(rows) or old.names() != loads:
             raise RuntimeError(f"{old.path} and its compacted copy differ; it is left as it was")

@@ -67,6 +67,17 @@ def test_a_stop_at_any_rename_leaves_each_row_readable_once(spark, folder, table
     assert len(files_in(table)) == 1
 
 
+def test_a_day_that_is_small_only_on_disk_is_sorted_by_several_tasks(spark, folder):
+    epochs = [number % 7 for number in range(6000)]
+    load(spark, folder, "one", epochs)
+    table = table_path(folder, CINDER.table)
+    assert Location(spark, table).size() < 100_000
+    compact_raw(spark, folder, sort_bytes=400_000)
+    files = [pq.read_table(file, partitioning=None)["time"].to_pylist() for file in files_in(table)]
+    assert all(len(times) < 2500 and times == sorted(times) for times in files)
+    assert_epochs(spark, folder, epochs)
+
+
 def test_a_copy_that_differs_is_not_switched_in(spark, folder, table):
     before = files_in(folder)
     with patch.object(compaction, "_checksum", side_effect=[1, 2]), pytest.raises(RuntimeError):
