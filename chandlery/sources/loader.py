@@ -25,13 +25,14 @@ from chandlery.sources.payloads import OK, judge_payloads, raw_rows
 from chandlery.storage.catalog import notice_change
 from chandlery.storage.exchange import finish_exchanges
 from chandlery.storage.files import Location
-from chandlery.storage.scratch import materialize, release
+from chandlery.storage.scratch import materialize, release, stored_bytes
 from chandlery.storage.table import table_path
 
 log = logging.getLogger(__name__)
 
 DAY_FOLDER, LOAD_FOLDER = "load_date=", "load=id-"
 ROWS_PER_FILE = 4_000_000
+BYTES_PER_TASK = 2**25
 REPORT_TABLE = "load_report"
 REPORT_SCHEMA = (
     "payload_id bigint, batch_id string, venue string, venue_symbol string, granularity string, "
@@ -62,10 +63,12 @@ def load_payloads(
     def folder_in(table: str) -> str:
         return f"{table_path(target, table)}/{DAY_FOLDER}{notes['day']}/{LOAD_FOLDER}{load_id}"
 
-    def write(table: str, rows: DataFrame, count: int) -> None:
+    def write(table: str, rows: DataFrame, count: int, scanned_bytes: int) -> None:
         finish_exchanges(spark, table_path(target, table))
         if not Location(spark, f"{folder_in(table)}/_SUCCESS").exists():
-            writer = rows.coalesce(count // ROWS_PER_FILE + 1).write
+            # However few rows a table gets, its tasks scan all the responses to find them.
+            tasks = max(count // ROWS_PER_FILE, scanned_bytes // BYTES_PER_TASK) + 1
+            writer = rows.coalesce(tasks).write
             writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder_in(table), "overwrite")
         notice_change(spark, table_path(target, table))
 
@@ -75,7 +78,8 @@ def load_payloads(
         total, failed, *counts = judged.agg(F.count("*"), F.count_if(_failed()), *landed).first()
         tables = [(f.table, raw_rows(judged, f), count or 0) for f, count in zip(feeds, counts)]
         tables.append((REPORT_TABLE, judged.to(StructType.fromDDL(REPORT_SCHEMA)), total))
-        side_by_side(spark, lambda table: write(*table), tables)
+        scanned_bytes = stored_bytes(judged)
+        side_by_side(spark, lambda table: write(*table, scanned_bytes), tables)
         _notes_of(spark, target, load_id).write_json(notes | {"done": True})
         release(judged)
         if failed:

@@ -48,6 +48,11 @@ def materialize(rows: DataFrame, label: str, codec: str | None = None) -> DataFr
     return table
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The scratch space that a result of ``materialize`` takes."""
+    return _table_folders[table].size()
+
+
 def release(*tables: DataFrame) -> None:
     """Free the scratch space of results of ``materialize``. Any other table is left alone."""
     for table in tables:
