@@ -4,11 +4,13 @@ import json
 
 import pytest
 
+from chandlery.plans.build import refresh_cycle
+from chandlery.plans.warehouse import Warehouse
 from chandlery.sources import loader
 from chandlery.sources.feeds import CINDER
 from chandlery.sources.inputs import Inputs
 from chandlery.storage.table import table_path
-from tests.build import files_in, payloads
+from tests.build import files_in, pair_map, payloads
 from tests.compare import assert_rows
 
 EPOCHS = range(0, 2400, 60)
@@ -31,3 +33,10 @@ def assert_landed_by_several_tasks(spark, target):
 def test_a_load_is_shared_among_tasks_by_the_size_of_its_responses(spark, folder, inbox):
     loader.load_payloads(Inputs(spark, inbox).payloads(), f"{folder}/raw")
     assert_landed_by_several_tasks(spark, f"{folder}/raw")
+
+
+def test_a_refresh_cycle_shares_its_load_among_tasks(spark, folder, inbox):
+    house = Warehouse(spark, f"{folder}/house")
+    refresh_cycle(house, Inputs(spark, inbox).payloads(), pair_map(spark))
+    assert_landed_by_several_tasks(spark, house.raw_folder)
+    assert house.fact.read().count() == len(EPOCHS)
