@@ -8,8 +8,9 @@ from chandlery.plans.build import refresh_cycle
 from chandlery.plans.warehouse import Warehouse
 from chandlery.sources import loader
 from chandlery.sources.feeds import CINDER
-from chandlery.sources.inputs import Inputs
+from chandlery.sources.inputs import Inputs, InputStreams
 from chandlery.storage.table import table_path
+from chandlery.streaming.responses import start_landing
 from tests.build import files_in, pair_map, payloads
 from tests.compare import assert_rows
 
@@ -40,3 +41,9 @@ def test_a_refresh_cycle_shares_its_load_among_tasks(spark, folder, inbox):
     refresh_cycle(house, Inputs(spark, inbox).payloads(), pair_map(spark))
     assert_landed_by_several_tasks(spark, house.raw_folder)
     assert house.fact.read().count() == len(EPOCHS)
+
+
+def test_a_stream_shares_a_batch_among_tasks(spark, folder, inbox):
+    arriving = InputStreams(spark, inbox).payloads()
+    start_landing(arriving, f"{folder}/raw", f"{folder}/checkpoint").awaitTermination()
+    assert_landed_by_several_tasks(spark, f"{folder}/raw")
