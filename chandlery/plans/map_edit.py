@@ -69,14 +69,16 @@ def _restate_symbols(
 ) -> None:
     fact = warehouse.fact
     stored = join_lookup(fact.read_or_empty(), symbols, SYMBOL, "semi")
-    candles = stored.drop("ohlc_key", *PAIR_COLUMNS)
-    entering = join_lookup(symbols, old_map, SYMBOL, "anti")
-    if entering.isEmpty():
-        candles = candles.repartitionByRange(*CANDLE_TIME_KEY)
-    else:
+    copies = stored.drop("ohlc_key", *PAIR_COLUMNS)
+    entering = materialize(join_lookup(symbols, old_map, SYMBOL, "anti"), "entering")
+    if any_enters := not entering.isEmpty():
         history = join_lookup(readable_copies(warehouse.raw_tables()), entering, SYMBOL, "semi")
-        candles = latest_by_time(candles.unionByName(history))
+        copies = copies.unionByName(history)
+    # Laying rows out by time samples them first. Stored, they are picked from the tables only once.
+    copies = materialize(copies, "edited-copies", DENSE_CODEC)
+    candles = latest_by_time(copies) if any_enters else copies.repartitionByRange(*CANDLE_TIME_KEY)
     candles = materialize(candles, "edited-candles", DENSE_CODEC)
+    release(entering, copies)
     fact.amend(symbols, fact_by_time(candles, new_map), fact.partitions_of(candles))
     release(candles)
 

@@ -71,6 +71,31 @@ def test_an_edit_shuffles_only_the_candles_of_its_symbols(spark, folder):
     assert_rows(house.fact.read(), candle_fact(stage(house.raw_tables()), new_map))
 
 
+def test_an_edit_picks_its_candles_from_the_tables_once(spark, folder):
+    house = Warehouse(spark, folder)
+    minute_candles(spark).write.parquet(f"{house.raw_folder}/{CINDER.table}.parquet")
+    house.publish_fact(house.publish_pair_map(pair_map(spark, NAMES[:-1])))
+    house.publish_dislocation()
+    with traffic(spark) as moved:
+        apply_pair_map(house, pair_map(spark, NAMES[1:]))
+    # The raw table once; the fact once to pick, twice to amend it and twice for the spreads.
+    assert moved.rows_read < 12_000 * 7
+
+
+def test_an_edit_copes_with_null_symbols_and_repeated_rows(spark, folder):
+    house, new_map = Warehouse(spark, folder), pair_map(spark, ["AB", "EF"])
+    copies = [copy("kestrel", 0, 1, symbol=name) for name in ("AB", "EF", None)]
+    copies += [copy("kestrel", 0, None, 2, "EF"), copy("kestrel", 0, "n/a", 3, "EF")]
+    land(spark, house.raw_folder, copies * 2)
+    odd = table(spark, PAIR_MAP_SCHEMA, [{"venue": "kestrel", "venue_symbol": "AB"}, {}])
+    house.publish_fact(house.publish_pair_map(pair_map(spark).union(odd)))
+    house.publish_dislocation()
+    assert apply_pair_map(house, new_map).isEmpty()
+    assert_rows(house.fact.read(), candle_fact(stage(house.raw_tables()), new_map))
+    assert apply_pair_map(house, pair_map(spark, [])).isEmpty()
+    assert house.fact.read().isEmpty()
+
+
 def test_an_invalid_map_changes_nothing(spark, warehouse):
     before = files_in(warehouse.root)
     with pytest.raises(InvalidMapError, match="unique"):

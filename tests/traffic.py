@@ -19,11 +19,12 @@ NAMES = [f"S{number}" for number in range(20)]
 class Traffic:
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
+    rows_read: int = 0
 
 
 @contextmanager
 def traffic(spark):
-    """What the stages that start in the block shuffle. It is filled in when the block ends."""
+    """What the stages that start in the block read and shuffle, filled in when the block ends."""
     context, moved, began = spark.sparkContext._jsc.sc(), Traffic(), time.time() * 1000
     yield moved
     context.listenerBus().waitUntilEmpty()
@@ -36,6 +37,7 @@ def traffic(spark):
             break
         moved.shuffled_rows += stage.shuffleWriteRecords()
         moved.shuffled_bytes += stage.shuffleWriteBytes()
+        moved.rows_read += stage.inputRecords()
 
 
 def minute_candles(spark, hours=10):
