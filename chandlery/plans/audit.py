audit_incremental: stop rescanning whole facts for each comparison

Symptom: Each of the audit's three comparisons read both of its facts in full, though there are only four states to compare.
Evidence: Six checksum scans, and two more full scans to reach the one hour that differs, each read all 189,303 fact rows of a 0.01 GB input.
Fix: A state of a table now keeps its checksums and its count of repeated keys for all comparisons, and opens only the partitions of the hours in doubt.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2498 -> 2056 s, shuffle 5.05 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 19.17 -> 14.04 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 591 -> 608 MB; at 6 GB of input CPU 12139 -> 9220 s, shuffle 30.07 -> 30.08 GB, spill 0.00 -> 0.00 GB, read 109.64 -> 80.49 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 755 -> 755 MB; with hot keys, at 1 GB of input CPU 2503 -> 2473 s, shuffle 4.95 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 20.29 -> 15.32 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 558 -> 558 MB.

@@ -3,9 +3,10 @@
 The audit builds its own tables in scratch space, and changes neither inputs nor warehouse.
 """
 
-from functools import partial
+from collections.abc import Collection
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,12 +19,42 @@ from chandlery.schema import AMOUNT, AMOUNTS, LOAD
 from chandlery.session import side_by_side
 from chandlery.sources.feeds import Feed, RawTables
 from chandlery.storage.scratch import materialize, scratch_folder
-from chandlery.storage.table import by_hour
+from chandlery.storage.table import StoredTable, by_hour
 
 # What marks the candles that the audit lands a second time.
 PROBE_CLOSE = 99999
 PROBE_BATCH = "restatement-proof"
 
+_NO_HOUR = ""
+
+
+class AuditedFact:
+    """A fact as it stands now, which is summed up once however often it is compared.
+
+    For a stored table, this holds until the table is next written.
+    """
+
+    def __init__(self, fact: StoredTable | DataFrame):
+        self._table = fact if isinstance(fact, StoredTable) else None
+        self._rows = fact.read() if self._table else fact
+        self._hour = F.coalesce(by_hour("candle_start"), F.lit(_NO_HOUR))
+
+    @cached_property
+    def checksums(self) -> DataFrame:
+        """The ``group_checksums`` of its hours, whatever the order of its columns."""
+        sums = group_checksums(self._rows.select(*sorted(self._rows.columns)), self._hour)
+        return materialize(sums, "checksums") if self._table else sums
+
+    @cached_property
+    def duplicate_keys(self) -> int:
+        """How many values of ``ohlc_key`` occur more than once."""
+        return unique(self._rows, "ohlc_key").count()
+
+    def in_hours(self, hours: Collection[str]) -> DataFrame:
+        """The rows of these hours. Of a stored table, only their partitions are opened."""
+        rows = self._table.read(hours) if self._table and _NO_HOUR not in hours else self._rows
+        return rows.where(self._hour.isin(list(hours)))
+
 
 def audit_fact(
     raw: RawTables, pair_map: DataFrame, feed: Feed, *, lookback_hours: int = LOOKBACK_HOURS
@@ -42,20 +73,25 @@ def audit_fact(
         baseline = first.read()
         kept.replace(baseline, clustered=True)
         refresh(kept, raw)
-        idempotent = materialize(compare_facts("idempotent", kept.read(), baseline), "finding")
+        before = AuditedFact(first)
+        idempotent = materialize(compare_facts("idempotent", AuditedFact(kept), before), "finding")
 
         forming = at_greatest(baseline.where(F.col("venue") == feed.venue), "candle_start")
         forming = materialize(forming, "forming")
         probes = _with_probe_values(forming)
         probed = raw | {feed: raw[feed].unionByName(_as_raw_rows(probes, feed))}
         side_by_side(spark, lambda table: refresh(table, probed), [kept, rebuilt])
-        restated = compare_facts("restated", kept.read(), baseline, due=(probes, forming))
-        equal = compare_facts("equals_full_refresh", kept.read(), rebuilt.read())
+        after = AuditedFact(kept)
+        restated = compare_facts("restated", after, before, due=(probes, forming))
+        equal = compare_facts("equals_full_refresh", after, AuditedFact(rebuilt))
         return materialize(stack([idempotent, restated, equal]), "findings")
 
 
 def compare_facts(
-    name: str, left: DataFrame, right: DataFrame, due: tuple[DataFrame, DataFrame] | None = None
+    name: str,
+    left: AuditedFact | DataFrame,
+    right: AuditedFact | DataFrame,
+    due: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """One row on how two facts differ, under the ``property`` name.
 
@@ -65,43 +101,39 @@ def compare_facts(
     Hours are compared by checksum first. Those that differ, or in which a difference is due, are
     then compared row by row.
     """
-    due_left, due_right = due or (left.limit(0), right.limit(0))
+    left, right = (f if isinstance(f, AuditedFact) else AuditedFact(f) for f in (left, right))
+    due_left, due_right = map(AuditedFact, due or (left.in_hours([]), right.in_hours([])))
     sides = {"_left": left, "_right": right, "_due_left": due_left, "_due_right": due_right}
-    hour = by_hour("candle_start")
-    checksums = stack(
-        group_checksums(rows.select(*left.columns), hour).withColumn("side", F.lit(side))
-        for side, rows in sides.items()
-    )
+    checksums = stack(fact.checksums.withColumn("side", F.lit(s)) for s, fact in sides.items())
     by_side = [F.max(F.when(checksums.side == s, checksums.checksum)).alias(s) for s in sides]
-    hours = materialize(checksums.groupBy("group").agg(*by_side), "checksums")
+    hours = checksums.groupBy("group").agg(*by_side)
     is_due = F.isnotnull("_due_left") | F.isnotnull("_due_right")
-    doubted = hours.where(is_due | ~F.equal_null("_left", "_right")).select("group")
-
-    def in_doubt(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(doubted), hour.eqNullSafe(F.col("group")), "semi")
-
-    def length(side: str) -> Column:
-        return hours.agg(F.zeroifnull(F.sum(f"{side}.rows"))).scalar()
-
-    tally = tally_rows(**{side: in_doubt(rows) for side, rows in sides.items()})
+    # The calendar bounds the number of hours that are collected.
+    left_rows, right_rows, doubted = hours.agg(
+        F.zeroifnull(F.sum("_left.rows")),
+        F.zeroifnull(F.sum("_right.rows")),
+        F.collect_list(F.when(is_due | ~F.equal_null("_left", "_right"), F.col("group"))),
+    ).first()
+
+    tally = tally_rows(**{side: fact.in_hours(set(doubted)) for side, fact in sides.items()})
     left_only = (F.col("_left") > 0) & (F.col("_right") == 0)
     right_only = (F.col("_right") > 0) & (F.col("_left") == 0)
     as_due = (left_only == (F.col("_due_left") > 0)) & (right_only == (F.col("_due_right") > 0))
     totals = tally.agg(
+        F.lit(left_rows).cast("long").alias("left_rows"),
+        F.lit(right_rows).cast("long").alias("right_rows"),
         F.count_if(left_only).alias("left_only"),
         F.count_if(right_only).alias("right_only"),
+        F.lit(left.duplicate_keys).cast("long").alias("duplicate_keys"),
         F.count_if(~as_due).alias("_surprises"),
-    ).select(length("_left").alias("left_rows"), length("_right").alias("right_rows"), "*")
+    )
     passed = (
         (F.col("left_rows") == F.col("right_rows"))
         & (F.col("duplicate_keys") == 0)
         & (F.col("_surprises") == 0)
     )
-    return (
-        totals.withColumn("duplicate_keys", unique(left, "ohlc_key").agg(F.count("*")).scalar())
-        .select(F.lit(name).alias("property"), "*", passed.alias("passed"))
-        .drop("_surprises")
-    )
+    finding = totals.select(F.lit(name).alias("property"), "*", passed.alias("passed"))
+    return finding.drop("_surprises")
 
 
 def _with_probe_values(candles: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How much a full refresh and an audit shuffle. All candles are made up."""
+"""How much a full refresh and an audit read and shuffle. All candles are made up."""
 
 from unittest.mock import patch
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chandlery.operators.candles import candle_fact
 from chandlery.operators.staging import stage
-from chandlery.plans.audit import compare_facts
+from chandlery.plans.audit import AuditedFact, audit_fact, compare_facts
 from chandlery.plans.fact import fact_table, refresh_fact
 from chandlery.session import small_splits
 from chandlery.sources.feeds import CINDER
@@ -50,6 +50,32 @@ def test_only_the_hours_that_differ_are_compared_row_by_row(spark):
     assert moved.shuffled_rows < 2500
 
 
+def test_an_audit_sums_up_each_state_of_the_fact_once(spark, folder):
+    minute_candles(spark).write.parquet(f"{folder}/raw")
+    raw = {CINDER: spark.read.parquet(f"{folder}/raw")}
+    with traffic(spark) as moved:
+        findings = audit_fact(raw, pair_map(spark, NAMES), CINDER, lookback_hours=0)
+    assert_rows(findings.select("left_only", "passed"), [(0, True), (20, True), (0, True)])
+    # Eleven passes fill the tables, four take checksums and two look for repeated keys.
+    assert moved.rows_read < 12_000 * 18
+
+
+@pytest.mark.parametrize("undated", [0, 1])
+def test_stored_facts_compare_like_their_rows(spark, folder, undated):
+    twice = [candle("cinder", 6, 1, ohlc_key="k"), candle("cinder", 7, None)] * 2
+    no_start = [candle("cinder", 0, 1, candle_start=None)] * undated
+    left, right = (fact_table(spark, folder, name) for name in ("left", "right"))
+    left.replace(fact(spark, [*twice, *no_start, candle("cinder", 8, 1)]))
+    right.replace(fact(spark, [*twice[1:], candle("cinder", 9, 1)]))
+    audited = AuditedFact(left)
+    expected = [("x", 5 + undated, 4, 1 + undated, 1, 1, False)]
+    assert_rows(compare_facts("x", audited, AuditedFact(right)), expected)
+    assert_rows(compare_facts("x", left.read(), right.read()), expected)
+    right.replace(fact(spark, []))
+    expected = [("x", 5 + undated, 0, 3 + undated, 0, 1, False)]
+    assert_rows(compare_facts("x", audited, AuditedFact(right)), expected)
+
+
 @pytest.mark.parametrize(("given", "used"), [("1GB", str(2**25)), ("4m", "4m")])
 def test_splits_stay_small_until_the_last_of_two_writes_ends(spark, settings, given, used):
     setting = "spark.sql.files.maxPartitionBytes"
