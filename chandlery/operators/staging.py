@@ -37,7 +37,8 @@ def stage(raw: RawTables) -> DataFrame:
 def stage_with_rejects(raw: RawTables) -> tuple[DataFrame, DataFrame]:
     """``stage`` and ``rejected_rows`` from one pass, stored in scratch space for repeated use.
 
-    Each of the files holds one stretch of time.
+    Each file of candles holds one stretch of time. The rejects are stored apart as well, so that
+    reading them scans no candles.
     """
 
     def tag(feed: Feed, rows: DataFrame) -> DataFrame:
@@ -56,7 +57,8 @@ def stage_with_rejects(raw: RawTables) -> tuple[DataFrame, DataFrame]:
     folded = folded.select(*CANDLE_KEY, "_copy.*", "_reject", "_copies")
     stored = materialize(folded, "staged", DENSE_CODEC)
     each_copy = F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    rejects = stored.where(F.isnotnull("_reject")).withColumn("_copies", each_copy)
+    rejects = stored.where(F.isnotnull("_reject")).select(*SERIES, "_reject", "_copies")
+    rejects = materialize(rejects, "rejects", DENSE_CODEC).withColumn("_copies", each_copy)
     staged = stored.where(F.isnull("_reject")).select(*_STAGED_COLUMNS)
     return staged, rejects.select(*SERIES, "_reject.*")
 

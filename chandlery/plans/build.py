@@ -1,13 +1,14 @@
 """The two jobs that cover a whole warehouse: a build of every layer, and a refresh cycle."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chandlery.functions.columns import sql_text
 from chandlery.functions.time import utc_literal, utc_now
 from chandlery.operators.candles import attach_pairs_by_time, settled_stored
 from chandlery.operators.sets import stack
@@ -15,12 +16,17 @@ from chandlery.operators.staging import stage, stage_with_rejects
 from chandlery.plans.fact import LOOKBACK_HOURS
 from chandlery.plans.warehouse import Warehouse
 from chandlery.quality.declared import declared_checks
-from chandlery.quality.suite import ERROR, Outcome, run_suite
+from chandlery.quality.suite import ERROR, Check, Outcome, run_suite
 from chandlery.session import side_by_side
 from chandlery.sources.feeds import Feed
 from chandlery.sources.loader import load_payloads
+from chandlery.storage.table import small_table
 
 _VIEW_LAYERS = ("staging", "intermediate")
+_ALL_STAGED = "staged"
+_DESCRIPTION_SCHEMA = (
+    "layer string, relation string, kind string, row_count bigint, newest_start timestamp_ntz"
+)
 
 
 @dataclass(frozen=True)
@@ -59,7 +65,9 @@ def build_warehouse(
     a stop or not, gives the same tables. A full build stages the raw rows once.
     """
     suite = declared_checks(warehouse.feeds)
-    steps = _steps(warehouse, pair_map, as_of or utc_now(), full_refresh, lookback_hours)
+    steps, candles = _steps(warehouse, pair_map, as_of or utc_now(), full_refresh, lookback_hours)
+    # The staging relations lie mixed in the same files, so they are checked and described together.
+    venues = {f"stage_{feed.venue}": feed.venue for feed in warehouse.feeds}
     published: dict[str, DataFrame] = {}
     outcomes: list[Outcome] = []
 
@@ -73,7 +81,9 @@ def build_warehouse(
     def check(wave: list[_Step]) -> None:
         names = {step.name for step in wave}
         due = [check for check in suite if check.relation in names]
-        outcomes.extend(run_suite(due, dict(published)))
+        pooled = [_pooled(check, venues) for check in due]
+        found = run_suite(pooled, published | {_ALL_STAGED: candles})
+        outcomes.extend(replace(outcome, check=check) for check, outcome in zip(due, found))
 
     # Unless they may hold it back, the checks of one wave of relations run beside the next.
     unchecked: list[_Step] = []
@@ -84,7 +94,8 @@ def build_warehouse(
         unchecked = [] if hold_back else wave
     check(unchecked)
     warehouse.report_checks("checks", outcomes)
-    described = [_describe(step, published) for step in steps if step.name in published]
+    others = [step for step in steps if step.name in published and step.name not in venues]
+    described = [_describe_staging(candles, venues), *(_describe(s, published) for s in others)]
     relations = warehouse.store_report("relations", stack(described))
     return Build(relations, outcomes, [step.name for step in steps if step.name not in published])
 
@@ -114,8 +125,11 @@ def _steps(
     as_of: datetime,
     full_refresh: bool,
     lookback_hours: int,
-) -> list[_Step]:
-    """The published views stay plans over the raw tables. Later steps read their stored rows."""
+) -> tuple[list[_Step], DataFrame]:
+    """The steps of a build, and all venues' staged candles.
+
+    The published views stay plans over the raw tables. Later steps read their stored rows.
+    """
     raw = warehouse.raw_tables()
     candles, rejects = stage_with_rejects(raw)
 
@@ -142,7 +156,7 @@ def _steps(
 
     staging = [_Step("staging", f"stage_{feed.venue}", (), partial(venue, feed)) for feed in raw]
     staged = [step.name for step in staging]
-    return [
+    steps = [
         _Step("seeds", "pair_map", (), partial(warehouse.publish_pair_map, pair_map)),
         *staging,
         _Step("intermediate", "unify_venue_candles", ("pair_map", *staged), unified),
@@ -150,6 +164,28 @@ def _steps(
         _Step("marts", "venue_dislocation", ("candle_fact",), spreads),
         _Step("snapshots", "pair_map_snapshot", ("pair_map",), snapshot),
     ]
+    return steps, candles
+
+
+def _pooled(check: Check, venues: dict[str, str]) -> Check:
+    """A check on a staging relation as one on all staged candles that counts only its venue's."""
+    if check.relation not in venues:
+        return check
+    is_own = f"venue = {sql_text(venues[check.relation])}"
+    pooled = replace(check, relation=_ALL_STAGED, name=check.failure_table)
+    is_key_check = check.kind == "unique_combination" and check.measure is None
+    if is_key_check and "venue" in check.arguments["columns"]:
+        return replace(pooled, measure=f"count_if({is_own})")
+    return replace(pooled, where=f"{is_own} AND ({check.where})")
+
+
+def _describe_staging(candles: DataFrame, venues: dict[str, str]) -> DataFrame:
+    by_venue = candles.groupBy("venue").agg(F.count("*"), F.max("candle_start"))
+    totals = {venue: figures for venue, *figures in by_venue.collect()}
+    rows = [
+        ("staging", name, "view", *totals.get(venue, (0, None))) for name, venue in venues.items()
+    ]
+    return small_table(candles.sparkSession, rows, _DESCRIPTION_SCHEMA)
 
 
 def _describe(step: _Step, published: dict[str, DataFrame]) -> DataFrame:

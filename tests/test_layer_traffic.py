@@ -1,15 +1,17 @@
-"""How much a build and its published views shuffle. All candles are made up."""
+"""How much a build and its published views read and shuffle. All candles are made up."""
 
 from unittest.mock import patch
 
 from pyspark.sql import functions as F
 
-from chandlery.operators.staging import staging_sql
+from chandlery.operators.staging import rejected_rows, stage, staging_sql
 from chandlery.plans.build import build_warehouse
 from chandlery.plans.warehouse import Warehouse
+from chandlery.quality.declared import declared_checks
+from chandlery.quality.suite import run_suite
 from chandlery.sources.feeds import CINDER
 from chandlery.storage.table import table_path
-from tests.build import hour, pair_map
+from tests.build import copy, hour, land, pair_map
 from tests.compare import assert_rows
 from tests.traffic import NAMES, minute_candles, traffic
 
@@ -30,3 +32,34 @@ def test_a_build_shuffles_candles_only_to_stage_and_to_compare_them(spark, folde
         build_warehouse(house, pair_map(spark, NAMES))
     assert house.fact.read().count() == 12_000
     assert moved.shuffled_rows < 12_000 * 2.5
+
+
+def test_a_build_does_not_scan_the_staged_candles_for_each_venue(spark, folder):
+    house = Warehouse(spark, folder)
+    minute_candles(spark).write.parquet(table_path(house.raw_folder, CINDER.table))
+    others = [copy(venue, n / 2, 1) for venue in ("bramble", "kestrel") for n in range(20)]
+    land(spark, house.raw_folder, others)
+    with traffic(spark) as moved:
+        build_warehouse(house, pair_map(spark, NAMES))
+    # Three passes over the raw rows, eight over the staged ones and five over the fact.
+    assert moved.rows_read < 12_000 * 17
+
+
+def test_each_venue_keeps_its_own_check_results_and_figures(spark, folder):
+    house = Warehouse(spark, folder)
+    copies = [copy("bramble", 0, None), copy("bramble", 1, 1), copy("kestrel", 2, 5, high=1)]
+    land(spark, house.raw_folder, [*copies, copy("kestrel", 3, 1, symbol=None)])
+    raw = house.raw_tables()
+    # Every candle is doubled on purpose: staging itself never repeats a key.
+    doubled, rejects = stage(raw).union(stage(raw)).localCheckpoint(), rejected_rows(raw)
+    with patch("chandlery.plans.build.stage_with_rejects", return_value=(doubled, rejects)):
+        build = build_warehouse(house, pair_map(spark), hold_back=True)
+    apart = {f"stage_{feed.venue}": doubled.where(F.col("venue") == feed.venue) for feed in raw}
+    expected = run_suite([check for check in declared_checks() if check.relation in apart], apart)
+    assert [each for each in build.checks if each.check.relation in apart] == expected
+    assert [each.failures for each in expected if each.check.name == "unique"] == [2, 0, 1]
+    assert "candle_fact" in build.held_back
+    assert_rows(
+        build.relations.where("layer = 'staging' AND kind = 'view'").drop("layer", "kind"),
+        [("stage_bramble", 4, hour(1)), ("stage_cinder", 0, None), ("stage_kestrel", 2, hour(2))],
+    )
